@@ -6,7 +6,7 @@ its `reason`; a well-formed line has none.
 
 from pyspark.sql import DataFrame
 
-from trailmill.plans.frames import aggregate
+from trailmill.plans.frames import aggregate, computed_once
 from trailmill.schemas import MAX_MODE_LENGTH
 from trailmill.sources.folder_tree import LABELS_FILE
 
@@ -57,12 +57,10 @@ def parse_track_lines(track_lines: DataFrame, max_points: int = MAX_POINTS) -> D
     Headers, lines past the size limit and files that are not tracks are not parsed and have neither.
     """
     checked = f"{_IS_TRACK} AND line_no - {TRACK_HEADER_LINES} BETWEEN 1 AND {max_points}"
-    split = (
-        track_lines.selectExpr("user_dir AS user_id", "file_name", "line_no", f"IF({checked}, {_TEXT}, NULL) AS line")
-        .selectExpr("*", f"IF(line RLIKE r'{_DATA_LINE}', split(line, ','), NULL) AS fields")
-        .selectExpr("*", "try_cast(concat(fields[5], ' ', fields[6]) AS TIMESTAMP_NTZ) AS date_time")
-    )
-    return split.selectExpr(
+    lines = track_lines.selectExpr("user_dir AS user_id", "file_name", "line_no", f"IF({checked}, {_TEXT}, NULL) AS line")
+    moment = "try_cast(replace(substring_index(line, ',', -2), ',', ' ') AS TIMESTAMP_NTZ)"
+    timed = computed_once(lines, f"IF(line RLIKE r'{_DATA_LINE}', {moment}, NULL) AS date_time")
+    return timed.selectExpr("*", "IF(date_time IS NULL, NULL, split(line, ',', 6)) AS fields").selectExpr(
         *FILE,
         "line_no",
         "double(fields[0]) AS lat",
@@ -115,22 +113,17 @@ def parse_label_lines(label_lines: DataFrame, labeled_ids: DataFrame) -> DataFra
         valid = rf"{text} RLIKE r'\A{_LABEL_DATE} {_TIME}\z'"
         return f"IF({valid}, try_cast(replace({text}, '/', '-') AS TIMESTAMP_NTZ), NULL)"
 
-    entries = (
+    lines = (
         label_lines.where(f"line_no > {LABEL_HEADER_LINES}")
         .selectExpr("user_dir AS user_id", "line_no", f"{_TEXT} AS line")
         .join(listed_users(labeled_ids), "user_id", "left_semi")
-        .selectExpr("*", r"regexp_extract_all(line, r'[^ \t]+', 0) AS tokens")
-        .selectExpr(
-            "user_id",
-            "line_no",
-            f"{moment(0)} AS start_date_time",
-            f"{moment(2)} AS end_date_time",
-            "get(tokens, 4) AS transportation_mode",
-            "line",
-        )
+    )
+    split = computed_once(lines, r"regexp_extract_all(line, r'[^ \t]+', 0) AS tokens")
+    entries = computed_once(
+        split, f"{moment(0)} AS start_date_time", f"{moment(2)} AS end_date_time", "get(tokens, 4) AS transportation_mode"
     )
     return entries.selectExpr(
-        "*",
+        "* EXCEPT (tokens)",
         f"""CASE WHEN transportation_mode IS NULL THEN 'field_count'
                  WHEN start_date_time IS NULL OR end_date_time IS NULL THEN 'time'
                  WHEN length(transportation_mode) > {MAX_MODE_LENGTH} THEN 'mode_length' END AS reason""",

@@ -1,16 +1,43 @@
-"""The streaming jobs, backfilled from recorded tables. Each leaves its tables and checkpoint in `output`."""
+"""The streaming jobs, live or backfilled from recorded tables. Each leaves its tables and checkpoint in `output`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.plans.workspace import new_folder
 from trailmill.sources.tables import read_table
-from trailmill.streaming.backfill import backfill
+from trailmill.streaming.backfill import backfill, landing_folder
 from trailmill.streaming.contacts import CloseUsers
 from trailmill.streaming.intake import CleanFixes, IngestTracks
 from trailmill.streaming.job import StreamJob
 from trailmill.streaming.monitors import CellOccupancy, FeedHealth, LatestPosition
 from trailmill.streaming.trips import DailyDistance, InvalidActivities, TripSessions
 
+STREAMS = {
+    "ingest_tracks": IngestTracks,
+    "clean_fixes": CleanFixes,
+    "latest_position": LatestPosition,
+    "trip_sessions": TripSessions,
+    "invalid_activities": InvalidActivities,
+    "close_users": CloseUsers,
+    "cell_occupancy": CellOccupancy,
+    "daily_distance": DailyDistance,
+    "feed_health": FeedHealth,
+}
+
+
+def follow(
+    spark: SparkSession, location: str, stream: str, output: str, landing: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Start or resume one of the `STREAMS` on the Parquet files that land in a folder.
+
+    `location` holds the static tables. By default the folder is the one that a backfill into `output`
+    used. With an `interval` the job runs until it is stopped, and without one until it has caught up.
+    """
+    if stream not in STREAMS:
+        raise ValueError(f"Unknown stream {stream!r}; the streams are {', '.join(STREAMS)}")
+    job = STREAMS[stream].with_tables(spark, output, location)
+    job.start(job.landing(landing or landing_folder(job)), interval).awaitTermination()
+    return job.result()
+
 
 def stream_ingest_tracks(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Load track files as they land, and list the stored ones."""

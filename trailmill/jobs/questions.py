@@ -1,16 +1,11 @@
 """The thirteen standing questions about the stored tables, their corrected forms, and the report of all."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmill.jobs.reporting import write_answers
 from trailmill.operators import altitude, distance, duplicates, gaps, proximity, usage
-from trailmill.plans.frames import together, union_all
 from trailmill.plans.workspace import new_folder
-from trailmill.sources.tables import StoredTables, read_table, read_tracks, write_result
-
-Question = Callable[[SparkSession, str], DataFrame]
+from trailmill.sources.tables import StoredTables, read_table, read_tracks
 
 
 def table_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -115,31 +110,6 @@ STANDING_QUESTIONS = (
 )
 
 
-def answer_report(
-    spark: SparkSession, location: str, output: str | None = None, questions: Sequence[Question] = STANDING_QUESTIONS
-) -> DataFrame:
-    """Write the answer to every standing question under its name, and count its rows and users.
-
-    A failure does not stop the other answers. It is raised at the end, naming the answers that are missing.
-    """
-    output = output or new_folder(spark, "answers")
-
-    def answer(question: Question) -> DataFrame | Exception:
-        try:
-            return _count_answer(question.__name__, write_result(question(spark, location), output, question.__name__))
-        except Exception as error:
-            return error
-
-    outcomes = together(spark, (partial(answer, question) for question in questions))
-    failures = {
-        question.__name__: outcome for question, outcome in zip(questions, outcomes) if isinstance(outcome, Exception)
-    }
-    if failures:
-        raise ExceptionGroup(f"These answers failed: {', '.join(failures)}", list(failures.values()))
-    return union_all(outcomes)
-
-
-def _count_answer(name: str, answer: DataFrame) -> DataFrame:
-    counts = {"n_users": "max(n_users)", "user_id": "count(DISTINCT user_id)", "top_user": "count(DISTINCT top_user)"}
-    n_users = next((counts[column] for column in answer.columns if column in counts), "CAST(NULL AS BIGINT)")
-    return answer.selectExpr(f"'{name}' AS answer", "count(*) AS n_rows", f"{n_users} AS n_users")
+def answer_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the answer to every standing question under its name, and count its rows and users."""
+    return write_answers(spark, location, output or new_folder(spark, "answers"), STANDING_QUESTIONS)

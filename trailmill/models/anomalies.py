@@ -30,7 +30,7 @@ MEASURES = {
     "median_kmh": ("median_kmh", "too_slow", "too_fast"),
     "detour_ratio": (f"(timed_km + {SLACK_KM}) / (direct_km + {SLACK_KM})", None, "detour"),
     "minutes": ("timed_seconds / 60", None, "too_long"),
-    "burst_ratio": ("fastest_kmh / median_kmh", None, "position_jump"),
+    "burst_ratio": ("fastest_kmh / top_kmh", None, "position_jump"),
 }
 
 

@@ -54,7 +54,8 @@ def train_classifier(examples: DataFrame, features: list[str]) -> PipelineModel:
 
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     labelled = assembler.transform(examples.fillna(MISSING)).select("features", label).where("label >= 0")
-    forest = RandomForestClassifier(numTrees=24, maxDepth=8, minInstancesPerNode=2, seed=0).fit(labelled)
+    learner = RandomForestClassifier(numTrees=16, maxDepth=6, seed=0, rawPredictionCol="", probabilityCol="")
+    forest = learner.fit(labelled)
     return PipelineModel([assembler, forest, IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=modes)])
 
 

@@ -8,26 +8,23 @@ from trailmill.operators.tracks import STEP_KM, tracks
 from trailmill.plans.sequences import Sequences
 
 
-def mark_position_faults(points: DataFrame, min_km: float = 1.0, min_detour: float = 5.0) -> DataFrame:
-    """Every point with the `reason` to remove it: 'out_of_range', 'spike' or null.
+def position_faults(points: DataFrame, min_km: float = 1.0, min_detour: float = 5.0) -> DataFrame:
+    """The points to remove, whole, with the `reason` 'out_of_range' or 'spike'.
 
     A spike lies over `min_km` from both of its in-range neighbours, and the way through it is over
     `min_detour` times the direct way between them. Neighbours may be spikes themselves.
     """
-    lat, lon = (f"IF({IN_RANGE}, {coordinate}, NULL)" for coordinate in ("lat", "lon"))
-    measured = (
-        tracks(points, *(column for column in points.columns if column not in ("activity_id", "id")))
-        .with_previous(previous_lat=lat, previous_lon=lon)
-        .with_next(next_lat=lat, next_lon=lon)
-        .with_columns(km_in=STEP_KM, km_out=distance_km("lat", "lon", "next_lat", "next_lon"))
-    )
-    direct = distance_km("previous_lat", "previous_lon", "next_lat", "next_lon")
-    return measured.rows.selectExpr(
-        *points.columns,
-        f"""CASE WHEN NOT {IN_RANGE} THEN 'out_of_range'
-                 WHEN km_in > {min_km}D AND km_out > {min_km}D AND km_in + km_out > {min_detour}D * {direct}
-                 THEN 'spike' END AS reason""",
+    direct = distance_km("previous_lat", "previous_lon", "next.lat", "next.lon")
+    spikes = (
+        tracks(points, "lat", "lon", "altitude", "date_days", "date_time")
+        .where(IN_RANGE)
+        .with_previous(previous_lat="lat", previous_lon="lon")
+        .with_next(next="struct(lat, lon)")
+        .with_columns(km_in=STEP_KM, km_out=distance_km("lat", "lon", "next.lat", "next.lon"))
+        .where(f"km_in > {min_km}D AND km_out > {min_km}D AND km_in + km_out > {min_detour}D * {direct}")
     )
+    out_of_range = points.where(f"NOT {IN_RANGE}").selectExpr("*", "'out_of_range' AS reason")
+    return out_of_range.unionByName(spikes.rows.selectExpr(*points.columns, "'spike' AS reason"))
 
 
 def resample_tracks(

@@ -23,10 +23,12 @@ from trailmill.plans.workspace import checkpoint
 METERS_APART = distance_meters("lat_a", "lon_a", "lat_b", "lon_b")
 USER_PAIR = ["user_a", "user_b"]
 
-# Wider cells repeat fewer fixes across borders but compare more of them. This makes about five copies.
-REACHES_PER_CELL = 4
+# Cell widths, in multiples of the reach. Wide cells repeat a fix 1.6 times across borders and narrow ones
+# 5 times, but wide ones compare far more fixes. They are used unless this share of fixes is in busy cells.
+WIDE, NARROW = 16, 4
+MAX_BUSY_SHARE = 0.2
 
-# Crowded cells are spotted in a sample in which a cell at the limit has about this many fixes.
+# Density is judged from a sample in which a cell at the pairing limit has about this many fixes.
 SAMPLED_FIXES_AT_LIMIT = 40
 
 _CELL = ["cell"]
@@ -43,10 +45,9 @@ class Closeness:
         if self.meters <= 0 or self.seconds < 0:
             raise ValueError("Closeness needs a positive distance and a time that is not negative")
 
-    @property
-    def grid(self) -> Grid:
-        space = [Axis(value, REACHES_PER_CELL * self.meters, self.meters) for value in earth_centred().values()]
-        return Grid([*space, Axis("second", REACHES_PER_CELL * max(self.seconds, 1), self.seconds)])
+    def grid(self, width: int) -> Grid:
+        space = [Axis(value, width * self.meters, self.meters) for value in earth_centred().values()]
+        return Grid([*space, Axis("second", width * max(self.seconds, 1), self.seconds)])
 
     @property
     def test(self) -> str:
@@ -69,19 +70,16 @@ class CloseSearch:
 
     fixes: DataFrame
     closeness: Closeness
+    grid: Grid
     crowded: HotGroups | None
 
     @classmethod
     def among(cls, fixes: DataFrame, closeness: Closeness = Closeness(), users: DataFrame | None = None) -> Self:
         """Prepare a search. Fixes that lack `user` take it from `users`, joined on `activity_id`."""
-        limit = max_pairing_rows(fixes.sparkSession)
-        sampled_limit = min(limit, SAMPLED_FIXES_AT_LIMIT)
-        # The sample only decides which of two exact plans a cell takes.
-        sample = fixes.sample(fraction=sampled_limit / limit, seed=0)
-        crowded = hot_groups(closeness.grid.home(sample), _CELL, sampled_limit)
+        grid, crowded = _choose_grid(fixes, closeness)
         if users is not None:
             fixes = fixes.join(users, "activity_id").drop("activity_id")
-        return cls(fixes, closeness, crowded)
+        return cls(fixes, closeness, grid, crowded)
 
     @classmethod
     def of_points(
@@ -137,8 +135,7 @@ class CloseSearch:
         return found.selectExpr("* EXCEPT (cell)", f"{METERS_APART} AS meters")
 
     def _in_ordinary_cells(self, seekers: DataFrame, users: str, how: str = "inner") -> DataFrame:
-        grid = self.closeness.grid
-        seekers, residents = grid.within_reach(seekers), grid.home(self.fixes)
+        seekers, residents = self.grid.within_reach(seekers), self.grid.home(self.fixes)
         if self.crowded:
             seekers, residents = self.crowded.outside(seekers), self.crowded.outside(residents)
         condition = f"{users} AND {self.closeness.test}"
@@ -147,11 +144,11 @@ class CloseSearch:
     @cached_property
     def _crowd(self) -> DataFrame:
         """The distinct fixes that lie in a crowded cell."""
-        return self._distinct_in_crowds(self.closeness.grid.home(self.fixes))
+        return self._distinct_in_crowds(self.grid.home(self.fixes))
 
     def _near_crowds(self, seekers: DataFrame) -> DataFrame:
         """The distinct seekers within reach of each crowded cell."""
-        return self._distinct_in_crowds(self.closeness.grid.within_reach(seekers))
+        return self._distinct_in_crowds(self.grid.within_reach(seekers))
 
     def _distinct_in_crowds(self, fixes: DataFrame) -> DataFrame:
         return checkpoint(aggregate(self.crowded.inside(fixes), fixes.columns, "count(*) AS copies"))
@@ -174,6 +171,21 @@ class CloseSearch:
         return certain.unionByName(confirmed.select(*USER_PAIR))
 
 
+def _choose_grid(fixes: DataFrame, closeness: Closeness) -> tuple[Grid, HotGroups | None]:
+    """The cheaper grid and its crowded cells. The sample only picks among exact plans; all fixes are searched."""
+    limit = max_pairing_rows(fixes.sparkSession)
+    sampled_limit = min(limit, SAMPLED_FIXES_AT_LIMIT)
+    sample = fixes.sample(fraction=sampled_limit / limit, seed=0)
+    wide = closeness.grid(WIDE)
+    fullest, busy_share = (
+        aggregate(wide.home(sample), _CELL, "count(*) AS n")
+        .selectExpr("coalesce(max(n), 0)", f"coalesce(sum(n) FILTER (WHERE 4 * n > {sampled_limit}) / sum(n), 0)")
+        .first()
+    )
+    grid = wide if busy_share <= MAX_BUSY_SHARE else closeness.grid(NARROW)
+    return grid, hot_groups(grid.home(sample), _CELL, sampled_limit) if fullest > sampled_limit else None
+
+
 def _visits(fixes: DataFrame) -> DataFrame:
     """Per cell and user, the bounding box of their fixes and the first of them."""
     visits = aggregate(

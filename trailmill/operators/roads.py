@@ -3,7 +3,7 @@
 Moving segments are traced through a fine grid and counted per move from cell to cell. From there on the
 work depends on the area covered and no longer on the number of points. Cells gather around the busiest
 one nearby, which merges the lanes that GPS noise draws beside a street (compare Stanojevic et al.,
-"Robust road map inference", SDM 2018). Links that several people used form the network, and its chains
+"Robust road map inference", SDM 2018). Links that several trips used form the network, and its chains
 between forks and dead ends are the streets.
 """
 
@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from trailmill.functions.clock import MAX_GAP_SECONDS
 from trailmill.functions.geo import AXES, XYZ_COLUMNS, earth_centred, latitude_of, longitude_of
 from trailmill.functions.grid import Axis, Grid
 from trailmill.functions.modes import any_spelling
-from trailmill.operators.tracks import owners, timed_segments
+from trailmill.operators.tracks import segments
 from trailmill.plans.components import connected_components
 from trailmill.plans.frames import aggregate, both_ways, side
 from trailmill.plans.skew import join_where
@@ -22,9 +23,12 @@ from trailmill.plans.workspace import stage
 
 OFF_ROAD_MODES = ("airplane", "boat", "kayak", "subway", "train")
 
-# Slower segments are the jitter of standing still, and faster or longer ones cut corners.
+# Slower segments are the jitter of standing still, and faster ones are faults or not on a road.
 MIN_KMH, MAX_KMH = 2.5, 160
-MAX_SEGMENT_METERS = 250
+
+# A long segment may cut a corner, so it is trusted only if it continues the direction of the one before.
+SHORT_SEGMENT_KM, LONGEST_SEGMENT_KM = 0.15, 1.2
+MAX_TURN_DEGREES = 4
 
 CELL_METERS = 25.0
 NODE_RADIUS_METERS = 40.0
@@ -43,8 +47,8 @@ class RoadNetwork(NamedTuple):
 
 
 def infer_road_network(activities: DataFrame, points: DataFrame, min_passes: int = 3) -> RoadNetwork:
-    """The ways that were passed at least `min_passes` times, by more than one user."""
-    moves = stage(_moves(activities, points))
+    """The ways that were passed at least `min_passes` times, on more than one trip."""
+    moves = stage(_moves(_road_segments(activities, points)))
     cells = stage(_gather_cells(moves))
     nodes = stage(aggregate(cells, ["node"], *(f"sum({axis} * weight) / sum(weight) AS {axis}" for axis in AXES)))
     links = stage(_links(moves, cells, nodes, min_passes))
@@ -80,26 +84,32 @@ def infer_road_network(activities: DataFrame, points: DataFrame, min_passes: int
     )
 
 
-def _moves(activities: DataFrame, points: DataFrame) -> DataFrame:
-    """Traffic from `cell_a` to `cell_b`, with the mean positions at which it left the one and entered the other."""
+def _road_segments(activities: DataFrame, points: DataFrame) -> DataFrame:
+    """The segments that plausibly run along a street: their end `x, y, z` and the vector `dx, dy, dz` to it."""
     off_road = any_spelling().isin(*OFF_ROAD_MODES).eqNullSafe(True)
     start = earth_centred("previous_lat", "previous_lon")
+    directed = (
+        segments(points, of=activities.where(~off_road).selectExpr("id AS activity_id"))
+        .with_columns(kmh="try_divide(km * 3600, gap_seconds)", **earth_centred())
+        .where(f"gap_seconds <= {MAX_GAP_SECONDS} AND kmh BETWEEN {MIN_KMH} AND {MAX_KMH}")
+        .with_columns(**{f"d{axis}": f"{axis} - {start[axis]}" for axis in AXES})
+        .with_previous(before="struct(dx, dy, dz, km)")
+    )
+    turn = "acos(least(try_divide(dx * before.dx + dy * before.dy + dz * before.dz, 1e6 * km * before.km), 1))"
+    straight = f"before IS NOT NULL AND degrees({turn}) <= {MAX_TURN_DEGREES}"
+    return directed.rows.where(f"km <= IF({straight}, {LONGEST_SEGMENT_KM}, {SHORT_SEGMENT_KM})")
+
+
+def _moves(road_segments: DataFrame) -> DataFrame:
+    """Traffic from `cell_a` to `cell_b`, with the mean positions at which it left the one and entered the other."""
     steps = (
-        timed_segments(points, of=owners(activities.where(~off_road)))
-        .where(f"kmh BETWEEN {MIN_KMH} AND {MAX_KMH} AND km * 1000 <= {MAX_SEGMENT_METERS}")
-        .selectExpr(
-            "user_id",
-            "kmh",
-            f"ceil(km * 1000 / {CELL_METERS / 2}D) AS n_steps",
-            *XYZ_COLUMNS,
-            *(f"{start[axis]} AS {axis}_start" for axis in AXES),
-        )
+        road_segments.selectExpr("*", f"ceil(km * 1000 / {CELL_METERS}D) AS n_steps")
         .selectExpr("*", "explode(sequence(1, n_steps)) AS step")
         .selectExpr(
-            "user_id",
+            "activity_id",
             "kmh",
-            *(f"{axis}_start + ({axis} - {axis}_start) * (step - 1) / n_steps AS {axis}_a" for axis in AXES),
-            *(f"{axis}_start + ({axis} - {axis}_start) * step / n_steps AS {axis}_b" for axis in AXES),
+            *(f"{axis} - d{axis} * step / n_steps AS {axis}_a" for axis in AXES),
+            *(f"{axis} - d{axis} * (step - 1) / n_steps AS {axis}_b" for axis in AXES),
         )
     )
     for end in "ab":
@@ -110,8 +120,8 @@ def _moves(activities: DataFrame, points: DataFrame) -> DataFrame:
         ["cell_a", "cell_b"],
         "count(*) AS n_passes",
         "sum(kmh) AS kmh_sum",
-        "min(xxhash64(user_id)) AS one_user",
-        "max(xxhash64(user_id)) AS other_user",
+        "min(activity_id) AS first_trip",
+        "max(activity_id) AS last_trip",
         *(f"avg({axis}_{end}) AS {axis}_{end}" for axis in AXES for end in "ab"),
     )
 
@@ -143,7 +153,7 @@ def _links(moves: DataFrame, cells: DataFrame, nodes: DataFrame, min_passes: int
         .where("node_a != node_b")
         .selectExpr("* EXCEPT (node_a, node_b)", "least(node_a, node_b) AS node_a", "greatest(node_a, node_b) AS node_b")
     )
-    used = aggregate(between, _LINK, *_TRAFFIC, "min(one_user) != max(other_user) AS is_shared")
+    used = aggregate(between, _LINK, *_TRAFFIC, "min(first_trip) != max(last_trip) AS is_shared")
     return (
         used.where(f"is_shared AND n_passes >= {min_passes}")
         .join(side(nodes, "a"), "node_a")

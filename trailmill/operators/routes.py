@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from trailmill.functions.geo import AXES, EARTH_RADIUS_METERS, IN_RANGE, XYZ_COLUMNS, distance_meters, earth_centred
 from trailmill.functions.grid import SLACK, Axis, Grid, bounding_box
-from trailmill.functions.vectors import positions
+from trailmill.functions.vectors import lengths, positions
 from trailmill.operators.tracks import owners, track_ends
 from trailmill.plans.copies import expand_pairs, fingerprint, with_original
 from trailmill.plans.frames import aggregate, side
@@ -21,6 +21,9 @@ _ENDS = ("first", "last")
 # With six axes, this makes about six copies of each route's outline.
 REACHES_PER_CELL = 6
 
+# Distance matrices are worked through in blocks of about this size, which fit the processor's cache.
+MATRIX_ENTRIES = 12_000
+
 
 def similar_routes(activities: DataFrame, points: DataFrame, meters: float = 200.0) -> DataFrame:
     """Every two trips whose starts, ends and whole shapes (by Hausdorff distance) are within `meters`.
@@ -93,12 +96,22 @@ def _nearest_chords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         from_a, from_b = [], []
         wholes = (batch[f"n_pieces_{name}"].to_numpy() == 1 for name in "ab")
         for path_a, path_b, a_is_whole, b_is_whole in zip(_paths(batch["path_a"]), _paths(batch["path_b"]), *wholes):
-            squared = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(path_a.T, path_b.T))
-            nearest_a, nearest_b = np.sqrt(squared.min(axis=1)), np.sqrt(squared.min(axis=0))
-            from_a.append(nearest_a.max(keepdims=True) if b_is_whole else nearest_a)
-            from_b.append(nearest_b.max(keepdims=True) if a_is_whole else nearest_b)
+            # Measured from a point of the track, the products below stay small enough to be precise.
+            path_a, path_b = path_a - path_a[0], path_b - path_a[0]
+            nearest_a, nearest_b = _to_nearest(path_a, path_b), _to_nearest(path_b, path_a)
+            from_a.append([nearest_a.max()] if b_is_whole else nearest_a)
+            from_b.append([nearest_b.max()] if a_is_whole else nearest_b)
         keys = batch.select([*_PAIR, "piece_a", "piece_b"])
-        yield keys.append_column("from_a", pa.array(from_a)).append_column("from_b", pa.array(from_b))
+        chords = [pa.array(values, pa.list_(pa.float64())) for values in (from_a, from_b)]
+        yield pa.record_batch([*keys.columns, *chords], [*keys.column_names, "from_a", "from_b"])
+
+
+def _to_nearest(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The q nearest to p has the largest p.q - q.q / 2, so one matrix product finds them all."""
+    halves = np.einsum("ij,ij->i", others, others) / 2
+    step = MATRIX_ENTRIES // len(others) + 1
+    nearest = [(points[start : start + step] @ others.T - halves).argmax(axis=1) for start in range(0, len(points), step)]
+    return lengths(points - others[np.concatenate(nearest)])
 
 
 def _paths(column: pa.ListArray) -> list[np.ndarray]:

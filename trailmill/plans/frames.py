@@ -36,6 +36,15 @@ def both_ways(rows: DataFrame, first: str, second: str) -> DataFrame:
     return rows.selectExpr(f"inline(array(struct({first}, {second}), {swapped}))", *others)
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add costly SQL columns that later filters use.
+
+    Spark copies a column's formula into every filter that it pushes down, and evaluates each copy. It
+    does not push filters through a generator, so the columns are produced by one that yields one row.
+    """
+    return rows.selectExpr("*", f"inline(array(struct({', '.join(columns)})))")
+
+
 def together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -12,7 +12,6 @@ systems (local, HDFS, S3 and GCS), and the listing is itself a table.
 from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +33,10 @@ LISTING_LEVELS = 4
 # Longer files are read by several tasks.
 SPLIT_BYTES = 32 * 2**20
 
-LINES_PER_BATCH = 50_000
+ENTRIES_PER_BATCH = 10_000
+CHARACTERS_PER_BATCH = 2**20
 
-_ENTRY_SCHEMA = "path STRING, size BIGINT, is_folder BOOLEAN, is_listed BOOLEAN"
+_ENTRY_SCHEMA = "path STRING, size BIGINT, is_folder BOOLEAN, level INT"
 
 
 def read_delivery(spark: SparkSession, location: str) -> Delivery:
@@ -78,32 +78,33 @@ def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _list_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file and folder, by its `path` below `root`."""
-    entries = spark.range(1, numPartitions=1).selectExpr(
-        "'' AS path", "0L AS size", "true AS is_folder", "false AS is_listed"
-    )
-    for level in range(1, LISTING_LEVELS + 1):
-        if level > 1:
-            entries = entries.repartition(shuffle_partitions(spark), "path")
-        entries = entries.mapInArrow(partial(_list_folders, root=root, recursive=level == LISTING_LEVELS), _ENTRY_SCHEMA)
-    return entries.where("path != ''").drop("is_listed")
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "0L AS size", "true AS is_folder", "0 AS level")
+    for level in range(LISTING_LEVELS):
+        dealt = entries.repartition(shuffle_partitions(spark), "path") if level else entries
+        entries = dealt.mapInArrow(partial(_open_folders, root=root, level=level), _ENTRY_SCHEMA)
+    return entries.where("level > 0").drop("level")
 
 
-def _list_folders(batches: Iterable[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+def _open_folders(batches: Iterable[pa.RecordBatch], root: str, level: int) -> Iterator[pa.RecordBatch]:
+    """Pass all entries on, and add the contents of the folders that were found at `level`."""
     system, top = open_file_system(root)
     for batch in batches:
-        yield batch.drop_columns("is_listed").append_column("is_listed", pa.repeat(True, batch.num_rows))
-        unlisted = np.invert(batch["is_listed"].to_numpy(zero_copy_only=False))
-        for folder in batch["path"].filter(unlisted).to_pylist():
-            found = system.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/"), recursive=recursive))
-            is_folder = np.array([entry.type == fs.FileType.Directory for entry in found], bool)
-            yield pa.record_batch(
+        entries = batch.to_pylist()
+        for folder in [entry["path"] for entry in entries if entry["is_folder"] and entry["level"] == level]:
+            contents = fs.FileSelector(f"{top}/{folder}".rstrip("/"), recursive=level == LISTING_LEVELS - 1)
+            entries += (
                 {
-                    "path": pa.array([entry.path[len(top) + 1 :] for entry in found], pa.string()),
-                    "size": pa.array([entry.size or 0 for entry in found], pa.int64()),
-                    "is_folder": is_folder,
-                    "is_listed": ~is_folder | recursive,
+                    "path": found.path[len(top) + 1 :],
+                    "size": found.size or 0,
+                    "is_folder": found.type == fs.FileType.Directory,
+                    "level": level + 1,
                 }
-            ).cast(batch.schema.set(3, pa.field("is_listed", pa.bool_())))
+                for found in system.get_file_info(contents)
+            )
+            if len(entries) >= ENTRIES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(entries, batch.schema)
+                entries = []
+        yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
 def _splits(files: DataFrame, root: str, split_bytes: int) -> DataFrame:
@@ -129,18 +130,19 @@ def _deal(splits: DataFrame) -> DataFrame:
 def _count_lines(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     system, top = open_file_system(root)
     for batch in batches:
-        counts = [len(_lines_of_split(system, top, split)) for split in batch.to_pylist()]
+        counts = [_text_of_split(system, top, split).count("\n") for split in batch.to_pylist()]
         yield batch.append_column("n_lines", pa.array(counts, pa.int64()))
 
 
 def _read_lines(splits: DataFrame, root: str) -> DataFrame:
-    """Tasks hand back one list of lines per split; Spark numbers them and repeats the file's name."""
-    read = _deal(splits).mapInArrow(
-        partial(_read_splits, root=root), "user_dir STRING, file_name STRING, lines_before BIGINT, lines ARRAY<STRING>"
+    """Python only fetches the text of each split; Spark cuts it into lines and numbers them."""
+    texts = _deal(splits).mapInArrow(
+        partial(_read_splits, root=root), "user_dir STRING, file_name STRING, lines_before BIGINT, text STRING"
     )
     return (
-        read.where("size(lines) > 0 OR lines_before = 0")
-        .selectExpr(*FILE_KEY, "lines_before", "posexplode_outer(lines) AS (position, line)")
+        texts.where("text != '' OR lines_before = 0")
+        .selectExpr(*FILE_KEY, "lines_before", r"split(text, '\n') AS parts")
+        .selectExpr(*FILE_KEY, "lines_before", "posexplode_outer(slice(parts, 1, size(parts) - 1)) AS (position, line)")
         .selectExpr(*FILE_KEY, "coalesce(lines_before + position + 1, 0) AS line_no", "coalesce(line, '') AS line")
     )
 
@@ -148,24 +150,25 @@ def _read_lines(splits: DataFrame, root: str) -> DataFrame:
 def _read_splits(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     system, top = open_file_system(root)
     for batch in batches:
-        held, n_lines = [], 0
+        texts, length = [], 0
         for n_read, split in enumerate(batch.to_pylist(), start=1):
-            held.append(_lines_of_split(system, top, split))
-            n_lines += len(held[-1])
-            if n_lines >= LINES_PER_BATCH or n_read == batch.num_rows:
-                names = batch.select([*FILE_KEY, "lines_before"]).slice(n_read - len(held), len(held))
-                yield names.append_column("lines", pa.array(held, pa.list_(pa.string())))
-                held, n_lines = [], 0
+            texts.append(_text_of_split(system, top, split))
+            length += len(texts[-1])
+            if length >= CHARACTERS_PER_BATCH or n_read == batch.num_rows:
+                names = batch.select([*FILE_KEY, "lines_before"]).slice(n_read - len(texts), len(texts))
+                yield names.append_column("text", pa.array(texts, pa.string()))
+                texts, length = [], 0
 
 
-def _lines_of_split(system: fs.FileSystem, top: str, split: dict) -> list[str]:
-    """The whole lines that begin in a byte range, without line feeds. Bytes that are not UTF-8 become U+FFFD."""
+def _text_of_split(system: fs.FileSystem, top: str, split: dict) -> str:
+    """The whole lines that begin in a byte range, each with a line feed. Bytes that are not UTF-8 become U+FFFD."""
     first = max(split["start"] - 1, 0)
     with system.open_input_file(f"{top}/{split['user_dir']}/{split['file_name']}") as file:
         file.seek(first)
         data = bytearray(file.read(split["stop"] - first))
         if split["start"] > 0:
             data = data.partition(b"\n")[2]
-        while data and not data.endswith(b"\n") and (more := file.read(2**16)):
-            data += b"".join(more.partition(b"\n")[:2])
-    return data.decode(errors="replace").removesuffix("\n").split("\n") if data else []
+        while data and not data.endswith(b"\n"):
+            rest, line_feed, _ = (file.read(2**16) or b"\n").partition(b"\n")
+            data += rest + line_feed
+    return data.decode(errors="replace")
