@@ -26,7 +26,8 @@ def connect(location: str) -> duckdb.DuckDBPyConnection:
         path = Path(location, f"{name}.parquet")
         if path.exists():
             files = path / "**/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', hive_partitioning = false)")
+            options = "hive_partitioning = false, can_have_nan = true"
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', {options})")
     return connection
 
 
