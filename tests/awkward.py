@@ -43,7 +43,10 @@ def _stored() -> dict[str, list[tuple]]:
 
     # A crowd, and one long track through it.
     for number in range(24):
-        fixes = [(40 * n + rng.randrange(30), 30 + rng.uniform(0, 130 * METER), 30 + rng.uniform(0, 130 * METER)) for n in range(5)]
+        fixes = [
+            (40 * n + rng.randrange(30), 30 + rng.uniform(0, 130 * METER), 30 + rng.uniform(0, 130 * METER))
+            for n in range(5)
+        ]
         made.track(f"u{number % 9}", fixes, rng.choice([None, "walk", "bike"]), at(rng.choice([0, 600])))
     wander = [(25 * n, 30 + n % 7 * 20 * METER, 30 + n * 3 * METER, rng.choice([-777, n, -n])) for n in range(70)]
     made.track("g", wander, "bike")
@@ -71,7 +74,10 @@ def _labels() -> list[tuple]:
         ("a", 9, at(0), at(300), "rival"),
         ("a", 7, at(180, CLOCK_CHANGE), at(200, CLOCK_CHANGE), "wálk"),
         ("d", 1, datetime(1901, 1, 1), datetime(2200, 1, 1), "forever"),
-        *(("g", n, at(start), at(start + rng.randrange(-20, 200)), rng.choice(["bike", "BIKE", "run"])) for n, start in enumerate(starts)),
+        *(
+            ("g", n, at(start), at(start + rng.randrange(-20, 200)), rng.choice(["bike", "BIKE", "run"]))
+            for n, start in enumerate(starts)
+        ),
     ]
 
 
@@ -97,7 +103,16 @@ def feed() -> list[tuple]:
             second, device = rng.randrange(0, 1500, 10), rng.randrange(3, 7)
             delay = rng.choice([0, 0.5, 3, 590, 600, 601, 90_000, -1])
             position = (rng.randrange(-2, 2) * 20 * METER, rng.choice([179.9999, -179.9999]))
-            rows += [(device, f"u{device % 3}x"[: device % 2 + 2], *position, 0, at(second, start), at(second + delay, start))]
+            rows += [
+                (
+                    device,
+                    f"u{device % 3}x"[: device % 2 + 2],
+                    *position,
+                    0,
+                    at(second, start),
+                    at(second + delay, start),
+                )
+            ]
     return rows + rows[-10:]
 
 

@@ -10,6 +10,8 @@ from tests.building import write_tables
 from trailmill.plans.skew import MAX_GROUP_ROWS_SETTING, MAX_PAIRING_ROWS_SETTING
 from trailmill.session import start_session
 
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -18,6 +20,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "2g",
+            # The tests run thousands of tiny tasks, which a quick compiler and little memory churn suit best.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

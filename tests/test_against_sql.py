@@ -112,6 +112,8 @@ SQL = {
     live.stream_feed_health: results_sql.FEED_HEALTH,
 }
 
+NEED_MORE_ARGUMENTS = [live.follow, upkeep.store_bucketed]
+
 # One job for each way in which a hot key changes the plan.
 SKEW_SENSITIVE = [
     questions.close_user_count,
@@ -160,7 +162,7 @@ def test_with_hot_keys(spark, awkward_tables, tiny_limits, job):
     assert_matches_sql(job(spark, awkward_tables), awkward_tables, SQL[job])
 
 
-@pytest.mark.parametrize("job", [job for job in all_jobs().values() if job is not live.follow])
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if job not in NEED_MORE_ARGUMENTS])
 def test_on_empty_tables(spark, empty_tables, job):
     result = job(spark, empty_tables)
     if job in SQL:

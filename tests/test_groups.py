@@ -20,12 +20,16 @@ def groups_by_brute_force(links: list[tuple], min_users: int = 3, min_minutes: i
     clusters = defaultdict(list)
     for minute, *pair in links:
         touched = [cluster for cluster in clusters[minute] if cluster & set(pair)]
-        clusters[minute] = [cluster for cluster in clusters[minute] if cluster not in touched] + [set(pair).union(*touched)]
+        clusters[minute] = [cluster for cluster in clusters[minute] if cluster not in touched] + [
+            set(pair).union(*touched)
+        ]
     found = []
     for first in list(clusters):
         groups = clusters[first]
         for last in count(first):
-            groups = [group & cluster for group in groups for cluster in clusters[last] if len(group & cluster) >= min_users]
+            groups = [
+                group & cluster for group in groups for cluster in clusters[last] if len(group & cluster) >= min_users
+            ]
             if not groups:
                 break
             found += [

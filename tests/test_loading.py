@@ -12,7 +12,7 @@ from trailmill.ingest.commits import FINISHED_LOG, DeliveryChanged
 from trailmill.ingest.load import FILE_LOG, QUARANTINE
 from trailmill.jobs import loading, questions
 from trailmill.operators.audit import ConstraintViolation, require_valid
-from trailmill.schemas import column_names, schema_of
+from trailmill.schemas import STORED_TABLES, column_names, schema_of
 from trailmill.sources.batches import BatchTable
 from trailmill.sources.tables import StoredTables, TableAlreadyFilled, table_path
 
@@ -52,7 +52,7 @@ def interrupt_load(spark, delivery: str, output: str, before_table: str, n_commi
 
 
 def test_load_writes_tables_log_and_quarantine(loaded, awkward_tables):
-    for name in StoredTables._fields:
+    for name in STORED_TABLES:
         assert list(read_rows(loaded, name)[0]) == column_names(schema_of(name))
     logged = [tuple(row.values())[:6] for row in read_rows(loaded, FILE_LOG)]
     assert_rows(logged, sql_rows(awkward_tables, parsing_sql.FILE_REPORT))

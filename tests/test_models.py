@@ -34,7 +34,9 @@ def test_modes_of_held_out_days(spark, large_sample, output, job):
     tested = job(spark, large_sample, output).where("role = 'test'")
     accuracy = tested.selectExpr("avg(int(actual_mode <=> predicted_mode))").first()[0]
     assert accuracy >= 0.65
-    assert {row["actual_mode"]: row["accuracy"] for row in read_rows(output, "accuracy")}[None] == pytest.approx(accuracy)
+    assert {
+        row["actual_mode"]: row["accuracy"] for row in read_rows(output, "accuracy")
+    }[None] == pytest.approx(accuracy)
     assert Path(output, "model").is_dir()
 
 
@@ -43,7 +45,9 @@ def test_held_out_modes_change_no_prediction(spark, store):
         learning.predict_transport_mode(spark, store(**commuters(mode).tables())) for mode in (None, "rocket")
     )
     assert honest.where("predicted_mode IS DISTINCT FROM actual_mode").isEmpty()
-    assert_rows(falsified.select("activity_id", "predicted_mode"), rows_of(honest.select("activity_id", "predicted_mode")))
+    assert_rows(
+        falsified.select("activity_id", "predicted_mode"), rows_of(honest.select("activity_id", "predicted_mode"))
+    )
 
 
 @pytest.mark.parametrize("day, predicted", [(TRAINING_DAY, "bús"), (HELD_OUT_DAY, None)])
@@ -128,7 +132,12 @@ def test_four_habits_give_four_segments_in_a_fixed_order(spark, store):
     activities = [(n, name, None, start, start) for n, (name, start) in enumerate(starts.items())]
     assert_rows(
         learning.user_segments(spark, store(activities=activities)),
-        [("noon", 0.0, 0.0, 0.0, 0), ("saturday", 0.0, 0.0, 1.0, 1), ("night", 0.0, 1.0, 0.0, 2), ("morning", 1.0, 0.0, 0.0, 3)],
+        [
+            ("noon", 0.0, 0.0, 0.0, 0),
+            ("saturday", 0.0, 0.0, 1.0, 1),
+            ("night", 0.0, 1.0, 0.0, 2),
+            ("morning", 1.0, 0.0, 0.0, 3),
+        ],
     )
 
 

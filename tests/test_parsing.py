@@ -55,7 +55,9 @@ def test_altitudes_take_halves_away_from_zero(spark, store):
     lines = [f"91.5,-200,0,{text},4.25,2024-3-10,2:30:0" for text in feet]
     points = loading.load_trackpoints(spark, store(**delivery_tables({"u/t.plt": [*HEADER, *lines]})))
     in_clock_gap = datetime(2024, 3, 10, 2, 30)
-    expected = [(n, 1, "u", "t.plt", n + 6, 91.5, -200.0, value, 4.25, in_clock_gap) for n, value in enumerate(feet.values(), 1)]
+    expected = [
+        (n, 1, "u", "t.plt", n + 6, 91.5, -200.0, value, 4.25, in_clock_gap) for n, value in enumerate(feet.values(), 1)
+    ]
     assert_rows(points, expected)
 
 

@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from trailmill.jobs import geography, loading, movement, questions, social
+from tests.comparison import assert_matches_sql
+from trailmill.jobs import geography, loading, movement, questions, social, upkeep
+from trailmill.operators import distance, distance_sql, usage_sql
+from trailmill.sources.catalog import read_database
 
 PER_POINT_JOBS = [
     loading.track_file_report,
@@ -52,3 +55,17 @@ def test_filters_and_columns_reach_the_scan(spark, small_sample, plan_of):
 
 def test_diary_lines_are_split_only_once(spark, small_sample, plan_of):
     assert plan_of(loading.scan_labels(spark, small_sample)).count("regexp_extract_all") == 1
+
+
+def test_a_hot_track_is_never_shuffled_by_its_activity_alone(spark, awkward_tables, tiny_limits, plan_of):
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(movement.segment_distances(spark, awkward_tables)))
+    assert keys and all("_slice" in key for key in keys)
+
+
+def test_bucketed_tables_need_no_shuffle(spark, small_sample, no_broadcasts, plan_of):
+    counts = upkeep.store_bucketed(spark, small_sample, "bucketed", n_buckets=4)
+    assert_matches_sql(counts, small_sample, usage_sql.TABLE_COUNTS)
+    _, activities, points = read_database(spark, "bucketed")
+    segments = distance.segment_distances(activities, points)
+    assert "Exchange" not in plan_of(segments)
+    assert_matches_sql(segments, small_sample, distance_sql.SEGMENT_DISTANCES)

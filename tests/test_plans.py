@@ -47,7 +47,9 @@ def test_sequences_per_group(spark, either_plan):
 
 
 def test_sequence_of_a_whole_table_across_several_slices(spark, no_coalescing):
-    sequence = Sequences.whole_table(spark.createDataFrame(skewed_rows(), "key STRING, position INT, value INT"), ["position"])
+    sequence = Sequences.whole_table(
+        spark.createDataFrame(skewed_rows(), "key STRING, position INT, value INT"), ["position"]
+    )
     assert sequence.slices.select(SLICE).distinct().count() > 1
     assert_rows(scan(sequence).rows, scanned(skewed_rows()))
 
@@ -61,8 +63,16 @@ def test_only_hot_groups_are_sliced_and_slices_are_small(spark, tiny_limits):
 
 def test_medians(spark, either_plan):
     rng = random.Random(1)
-    groups = {"odd": range(41), "even": range(40), "tied": [1] * 20 + [5] * 20, "small": [3, 8], "mixed": rng.choices(range(9), k=60)}
-    frame = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key STRING, value INT")
+    groups = {
+        "odd": range(41),
+        "even": range(40),
+        "tied": [1] * 20 + [5] * 20,
+        "small": [3, 8],
+        "mixed": rng.choices(range(9), k=60),
+    }
+    frame = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in values], "key STRING, value INT"
+    )
     assert_rows(
         aggregate_with_median(frame, ["key"], "count(*) AS n", median_of="value", name="middle"),
         [(key, len(values), float(statistics.median(values))) for key, values in groups.items()],
@@ -81,7 +91,11 @@ def test_components_of_long_chains_and_hubs(spark, either_plan):
     rng = random.Random(2)
     nodes = rng.sample(range(1000), 260)
     chain, hub, rest = nodes[:120], nodes[120:200], nodes[200:]
-    edges = [*zip(chain, chain[1:]), *((hub[0], node) for node in hub), *((rng.choice(rest), rng.choice(rest)) for _ in range(40))]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((hub[0], node) for node in hub),
+        *((rng.choice(rest), rng.choice(rest)) for _ in range(40)),
+    ]
     rng.shuffle(edges)
     component = defaultdict(set)
     for a, b in edges:

@@ -51,13 +51,18 @@ def test_search_equals_brute_force(spark, either_plan, closeness):
     search = CloseSearch.among(spark.createDataFrame(fixes, FIXES), closeness)
     assert_rows(search.users(), list(users))
     assert_rows(search.contacts(), list(set(close)))
-    assert_rows(search.pairs().groupBy("user_a", "user_b").sum("n_pairs"), [(*pair, close.count(pair)) for pair in set(close)])
+    assert_rows(
+        search.pairs().groupBy("user_a", "user_b").sum("n_pairs"), [(*pair, close.count(pair)) for pair in set(close)]
+    )
 
 
 def test_a_crowd_costs_far_less_than_its_pairs(spark):
     # Comparing these fixes pairwise would take tens of billions of steps.
     crowd = spark.range(300_000).selectExpr(
-        "IF(id < 100000, 'fleet', string(id)) AS user", "0L AS second", "IF(id < 100000, 0.0009D, 0) + id / 1e10 AS lat", "0D AS lon"
+        "IF(id < 100000, 'fleet', string(id)) AS user",
+        "0L AS second",
+        "IF(id < 100000, 0.0009D, 0) + id / 1e10 AS lat",
+        "0D AS lon",
     )
     assert CloseSearch.among(crowd).users().count() == 200_000
     copies = spark.range(300_000).selectExpr("string(id DIV 100000) AS user", "0L AS second", "1D AS lat", "1D AS lon")
@@ -65,7 +70,15 @@ def test_a_crowd_costs_far_less_than_its_pairs(spark):
 
 
 def test_chains_pass_on_only_strictly_later(spark):
-    meetings = [("a", "b", 10), ("b", "c", 10), ("b", "d", 5), ("a", "e", 99), ("b", "f", 11), ("e", "f", 12), ("e", "g", 13)]
+    meetings = [
+        ("a", "b", 10),
+        ("b", "c", 10),
+        ("b", "d", 5),
+        ("a", "e", 99),
+        ("b", "f", 11),
+        ("e", "f", 12),
+        ("e", "g", 13),
+    ]
     chains = network.contact_chains(spark.createDataFrame(meetings, "user_a STRING, user_b STRING, second BIGINT"), "a")
     assert_rows(chains.selectExpr("user_id", "second(reached_at)"), [("b", 10), ("f", 11), ("e", 12), ("g", 13)])
 

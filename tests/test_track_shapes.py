@@ -36,7 +36,9 @@ def stays_of(track: list[Point]) -> list[tuple]:
 
 def in_space(point: Point) -> list[float]:
     lat, lon = math.radians(point.lat), math.radians(point.lon)
-    return [EARTH_RADIUS * value for value in (math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat))]
+    return [
+        EARTH_RADIUS * value for value in (math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat))
+    ]
 
 
 def corners_between(track: list[Point]) -> list[Point]:

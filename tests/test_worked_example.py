@@ -75,7 +75,9 @@ ANSWERS = {
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory) -> str:
     location = str(tmp_path_factory.mktemp("tables"))
-    totals = loading.ingest_dataset(spark, write_tree(tmp_path_factory.mktemp("tree"), FILES, ["001", "002"], "\r\n"), location)
+    totals = loading.ingest_dataset(
+        spark, write_tree(tmp_path_factory.mktemp("tree"), FILES, ["001", "002"], "\r\n"), location
+    )
     assert_rows(
         totals,
         [

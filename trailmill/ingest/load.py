@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from trailmill.ingest.building import ParsedDelivery, activities_of, points_of, with_ids
 from trailmill.ingest.parsing import MAX_POINTS
@@ -11,10 +11,10 @@ from trailmill.operators.audit import require_valid
 from trailmill.operators.tracks import owners
 from trailmill.plans.frames import aggregate, together
 from trailmill.plans.workspace import stage
-from trailmill.schemas import MAX_USER_ID_LENGTH
+from trailmill.schemas import MAX_USER_ID_LENGTH, STORED_TABLES
 from trailmill.sources.delivery import Delivery
 from trailmill.sources.filesystem import Folder, draft_path
-from trailmill.sources.tables import StoredTables, append_table, require_empty, table_path
+from trailmill.sources.tables import StoredTables, append_table, conform, read_as, require_empty, table_path
 
 # Written beside the stored tables: what became of every file, and every malformed line.
 FILE_LOG = "load_log/files"
@@ -26,18 +26,23 @@ def publish(
 ) -> StoredTables:
     """Draft the tables, check the drafts, and only then give them their names and add the logs.
 
-    On a violation no table is written; the drafts stay in a folder starting with `_` for inspection.
+    On a violation no table is written; the drafts stay in folders starting with `_` for inspection.
     """
     spark = tables.spark
-    drafts = draft_path(table_path(location, "users"))
-    drafted = tables.create_at(drafts)
+    drafts = {name: draft_path(table_path(location, name)) for name in tables.by_name()}
+
+    def draft(name: str, rows: DataFrame) -> DataFrame:
+        conform(rows, name).write.parquet(drafts[name])
+        return read_as(spark, drafts[name], name)
+
+    drafted = StoredTables(*together(spark, (partial(draft, *table) for table in tables.by_name().items())))
     require_valid(drafted, max_user_id_length)
     together(spark, (partial(rows.write.parquet, table_path(location, name), "append") for name, rows in logs.items()))
     for name, rows in drafted.by_name().items():
         if Folder(spark, table_path(location, name)).exists():
             append_table(rows, location, name)
         else:
-            Folder(spark, table_path(drafts, name)).publish_as(table_path(location, name))
+            Folder(spark, drafts[name]).publish_as(table_path(location, name))
     return StoredTables.read(spark, location)
 
 
@@ -48,7 +53,7 @@ def load(
 
     Raises TableAlreadyFilled or ConstraintViolation without touching the tables.
     """
-    require_empty(delivery.spark, location, *StoredTables._fields)
+    require_empty(delivery.spark, location, *STORED_TABLES)
     parsed = ParsedDelivery.of(delivery, max_points)
     files = stage(with_ids(parsed.files()))
     tables = StoredTables(parsed.users, activities_of(files), points_of(files, parsed.lines))

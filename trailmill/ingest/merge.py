@@ -8,7 +8,7 @@ from trailmill.ingest.parsing import FILE, MAX_POINTS
 from trailmill.operators.diaries import first_label_per_interval
 from trailmill.plans.frames import aggregate
 from trailmill.plans.workspace import stage
-from trailmill.schemas import MAX_USER_ID_LENGTH
+from trailmill.schemas import MAX_USER_ID_LENGTH, STORED_TABLES
 from trailmill.sources.delivery import Delivery
 from trailmill.sources.tables import StoredTables, require_empty, table_path
 
@@ -29,7 +29,7 @@ def merge(
     activities of that trip keep their id and mode and take the file's points, and an unknown trip is
     inserted. Delivered users are added or get a fresh `has_labels`. Merging twice adds no rows.
     """
-    require_empty(stored.spark, location, *StoredTables._fields)
+    require_empty(stored.spark, location, *STORED_TABLES)
     parsed = ParsedDelivery.of(delivery, max_points)
     files = stage(parsed.files())
     targets = stage(_targets(files, stored))

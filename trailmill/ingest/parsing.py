@@ -57,7 +57,9 @@ def parse_track_lines(track_lines: DataFrame, max_points: int = MAX_POINTS) -> D
     Headers, lines past the size limit and files that are not tracks are not parsed and have neither.
     """
     checked = f"{_IS_TRACK} AND line_no - {TRACK_HEADER_LINES} BETWEEN 1 AND {max_points}"
-    lines = track_lines.selectExpr("user_dir AS user_id", "file_name", "line_no", f"IF({checked}, {_TEXT}, NULL) AS line")
+    lines = track_lines.selectExpr(
+        "user_dir AS user_id", "file_name", "line_no", f"IF({checked}, {_TEXT}, NULL) AS line"
+    )
     moment = "try_cast(replace(substring_index(line, ',', -2), ',', ' ') AS TIMESTAMP_NTZ)"
     timed = computed_once(lines, f"IF(line RLIKE r'{_DATA_LINE}', {moment}, NULL) AS date_time")
     return timed.selectExpr("*", "IF(date_time IS NULL, NULL, split(line, ',', 6)) AS fields").selectExpr(
@@ -120,7 +122,10 @@ def parse_label_lines(label_lines: DataFrame, labeled_ids: DataFrame) -> DataFra
     )
     split = computed_once(lines, r"regexp_extract_all(line, r'[^ \t]+', 0) AS tokens")
     entries = computed_once(
-        split, f"{moment(0)} AS start_date_time", f"{moment(2)} AS end_date_time", "get(tokens, 4) AS transportation_mode"
+        split,
+        f"{moment(0)} AS start_date_time",
+        f"{moment(2)} AS end_date_time",
+        "get(tokens, 4) AS transportation_mode",
     )
     return entries.selectExpr(
         "* EXCEPT (tokens)",

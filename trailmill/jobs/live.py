@@ -25,7 +25,12 @@ STREAMS = {
 
 
 def follow(
-    spark: SparkSession, location: str, stream: str, output: str, landing: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    location: str,
+    stream: str,
+    output: str,
+    landing: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Start or resume one of the `STREAMS` on the Parquet files that land in a folder.
 

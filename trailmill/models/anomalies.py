@@ -41,7 +41,9 @@ def trip_measures(activities: DataFrame, points: DataFrame) -> DataFrame:
         points, f"{distance_km(*ends)} AS direct_km", "max(km * 3600 / greatest(abs(gap_seconds), 1)) AS fastest_kmh"
     ).join(owners(activities, "lower(transportation_mode) AS mode"), "activity_id")
     values = ", ".join(f"'{name}', double({value})" for name, (value, _, _) in MEASURES.items())
-    measures = trips.selectExpr("activity_id", "user_id", "mode", f"stack({len(MEASURES)}, {values}) AS (measure, observed)")
+    measures = trips.selectExpr(
+        "activity_id", "user_id", "mode", f"stack({len(MEASURES)}, {values}) AS (measure, observed)"
+    )
     return measures.where("observed > 0")
 
 
@@ -52,7 +54,11 @@ def learn_usual(measures: DataFrame) -> DataFrame:
         grouped, ["peers", "measure"], "count(*) AS n_trips", "percentile_approx(observed, array(0.25, 0.5, 0.75)) AS q"
     )
     return quartiles.where(f"n_trips >= {MIN_PEERS}").selectExpr(
-        "peers", "measure", "n_trips", "q[1] AS usual", f"greatest(ln(q[2] / q[0]) / {NORMAL_IQR}, {MIN_SPREAD}) AS spread"
+        "peers",
+        "measure",
+        "n_trips",
+        "q[1] AS usual",
+        f"greatest(ln(q[2] / q[0]) / {NORMAL_IQR}, {MIN_SPREAD}) AS spread",
     )
 
 

@@ -63,9 +63,8 @@ def train(trips: DataFrame, model_path: str) -> None:
         "min(struct(-n, actual_y, actual_x)) AS best",
         "trust * max(n) / (sum(n) + 1) AS confidence",
     )
-    rules.selectExpr("kind", "situation", "best.actual_y AS cell_y", "best.actual_x AS cell_x", "confidence").write.parquet(
-        model_path
-    )
+    model = rules.selectExpr("kind", "situation", "best.actual_y AS cell_y", "best.actual_x AS cell_x", "confidence")
+    model.write.parquet(model_path)
 
 
 def predict(trips: DataFrame, model_path: str) -> DataFrame:

@@ -56,7 +56,10 @@ POINT_FEATURES = {
 def trip_features(points: DataFrame, *aggregates: str) -> DataFrame:
     """`TRIP_FEATURES` and further aggregates over the segments of each activity that has any."""
     speeds = (
-        segments(points).with_columns(kmh=_SPEED).with_columns(moving_kmh=_MOVING_SPEED).with_previous(previous_kmh="kmh")
+        segments(points)
+        .with_columns(kmh=_SPEED)
+        .with_columns(moving_kmh=_MOVING_SPEED)
+        .with_previous(previous_kmh="kmh")
     )
     features = (f"double({value}) AS {name}" for name, value in TRIP_FEATURES.items())
     return aggregate(speeds.rows, ["activity_id"], *features, *aggregates)

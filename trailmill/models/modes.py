@@ -56,7 +56,9 @@ def train_classifier(examples: DataFrame, features: list[str]) -> PipelineModel:
     labelled = assembler.transform(examples.fillna(MISSING)).select("features", label).where("label >= 0")
     learner = RandomForestClassifier(numTrees=16, maxDepth=6, seed=0, rawPredictionCol="", probabilityCol="")
     forest = learner.fit(labelled)
-    return PipelineModel([assembler, forest, IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=modes)])
+    return PipelineModel(
+        [assembler, forest, IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=modes)]
+    )
 
 
 def classify(examples: DataFrame, model_path: str) -> DataFrame:

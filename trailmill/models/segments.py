@@ -27,19 +27,27 @@ def user_segments(activities: DataFrame, n_segments: int = 4) -> DataFrame:
 
     Users with equal habits are clustered as one weighted row.
     """
-    habits = checkpoint(aggregate(activities, ["user_id"], *(f"avg(int({when})) AS {name}" for name, when in HABITS.items())))
+    habits = checkpoint(
+        aggregate(activities, ["user_id"], *(f"avg(int({when})) AS {name}" for name, when in HABITS.items()))
+    )
     assembler = VectorAssembler(inputCols=list(HABITS), outputCol="features")
-    distinct = checkpoint(assembler.transform(in_fixed_order(aggregate(habits, list(HABITS), "count(*) AS n_users"), *HABITS)))
+    distinct = checkpoint(
+        assembler.transform(in_fixed_order(aggregate(habits, list(HABITS), "count(*) AS n_users"), *HABITS))
+    )
     if distinct.isEmpty():
         return habits.selectExpr("*", "0 AS segment")
 
-    learners = (KMeans(k=n_segments, weightCol="n_users", initSteps=3, maxIter=100, seed=seed) for seed in range(STARTS))
+    learners = (
+        KMeans(k=n_segments, weightCol="n_users", initSteps=3, maxIter=100, seed=seed) for seed in range(STARTS)
+    )
     models = together(activities.sparkSession, [partial(learner.fit, distinct) for learner in learners])
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
 
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = ", ".join(str(sorted(centres).index(centre)) for centre in centres)
-    return best.transform(assembler.transform(habits)).selectExpr(*habits.columns, f"array({numbers})[prediction] AS segment")
+    return best.transform(assembler.transform(habits)).selectExpr(
+        *habits.columns, f"array({numbers})[prediction] AS segment"
+    )
 
 
 def describe_segments(users: DataFrame) -> DataFrame:

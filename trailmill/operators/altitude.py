@@ -20,10 +20,10 @@ KNOWN = f"altitude != {UNKNOWN_ALTITUDE}"
 _END_ALTITUDES = ("min_by(altitude, id) AS first_altitude", "max_by(altitude, id) AS last_altitude")
 
 
-def _steps_within(points: DataFrame) -> DataFrame:
+def _steps_within(points: DataFrame) -> Sequences:
     """The points of known altitude with `step_feet`, which is null for the first of an activity."""
     known = tracks(points, "altitude").where(KNOWN).with_previous(previous_altitude="altitude")
-    return known.with_columns(step_feet="bigint(altitude) - previous_altitude").rows
+    return known.with_columns(step_feet="bigint(altitude) - previous_altitude")
 
 
 def _steps_between(ends: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def altitude_steps(activities: DataFrame, points: DataFrame) -> DataFrame:
     users = owners(activities)
     ends = aggregate(points.where(KNOWN), ["activity_id"], "min(id) AS id", *_END_ALTITUDES)
     columns = ("user_id", "activity_id", "id AS point_id", "step_feet")
-    within = _steps_within(points).join(users, "activity_id").selectExpr(*columns, "false AS crosses_activity")
+    within = _steps_within(points).join(users).rows.selectExpr(*columns, "false AS crosses_activity")
     between = _steps_between(ends.join(users, "activity_id")).selectExpr(*columns, "true AS crosses_activity")
     return within.unionByName(between).where("step_feet IS NOT NULL")
 
@@ -50,7 +50,7 @@ def altitude_gain(
     With `across_activities`, the step into each activity counts as well, for that activity's user.
     """
     climbs = aggregate(
-        _steps_within(points), ["activity_id"], "sum(greatest(step_feet, 0)) AS feet", *_END_ALTITUDES
+        _steps_within(points).rows, ["activity_id"], "sum(greatest(step_feet, 0)) AS feet", *_END_ALTITUDES
     ).join(owners(activities), "activity_id")
     if across_activities:
         climbs = _steps_between(checkpoint(climbs)).selectExpr("user_id", "feet + greatest(step_feet, 0) AS feet")

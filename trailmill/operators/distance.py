@@ -14,8 +14,8 @@ from trailmill.plans.workspace import checkpoint
 
 def segment_distances(activities: DataFrame, points: DataFrame) -> DataFrame:
     """The length, duration and speed of every segment. The speed is null unless the clock ran forward."""
-    owned = segments(points).rows.join(owners(activities, "transportation_mode"), "activity_id")
-    return owned.selectExpr(
+    owned = segments(points).join(owners(activities, "transportation_mode"))
+    return owned.rows.selectExpr(
         "user_id",
         "activity_id",
         "id AS point_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trailmill.functions.modes import any_spelling
 from trailmill.plans.frames import aggregate
 from trailmill.plans.sequences import Sequences
-from trailmill.plans.workspace import checkpoint
+from trailmill.plans.workspace import stage
 
 _TRIP = ["user_id", "start_date_time", "end_date_time", "has_mode", "mode"]
 
@@ -45,7 +45,7 @@ def purge_duplicates(activities: DataFrame, points: DataFrame) -> Purge:
     """Keep the lowest id of each trip; drop its other registrations together with their points."""
     keyed = _with_trip_key(activities)
     repeated = aggregate(keyed, _TRIP, "min(id) AS survivor_id", "count(*) AS n_copies").where("n_copies > 1")
-    copies = checkpoint(
+    copies = stage(
         keyed.join(repeated, _TRIP).where("id != survivor_id").selectExpr("id AS activity_id", "survivor_id")
     )
     return Purge(

@@ -63,7 +63,9 @@ def travel_companions(
     )
     sizes = aggregate(fixes, ["activity_id"], "sum(weight) AS n_points").where("n_points >= 2")
     trips = checkpoint(
-        sizes.join(owners(activities), "activity_id").selectExpr("activity_id AS activity", "user_id AS user", "n_points")
+        sizes.join(owners(activities), "activity_id").selectExpr(
+            "activity_id AS activity", "user_id AS user", "n_points"
+        )
     )
     pairs = CloseSearch.among(fixes, closeness, trips.selectExpr("activity AS activity_id", "activity", "user")).pairs()
 

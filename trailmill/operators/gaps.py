@@ -15,10 +15,8 @@ def with_gaps(points: DataFrame) -> Sequences:
 
 def point_time_gaps(activities: DataFrame, points: DataFrame) -> DataFrame:
     """The time between each point and the one recorded before it."""
-    gaps = with_gaps(points).rows.where("previous_time IS NOT NULL")
-    return gaps.join(owners(activities), "activity_id").selectExpr(
-        "user_id", "activity_id", "id AS point_id", "gap_seconds"
-    )
+    gaps = with_gaps(points).where("previous_time IS NOT NULL").join(owners(activities))
+    return gaps.rows.selectExpr("user_id", "activity_id", "id AS point_id", "gap_seconds")
 
 
 def invalid_activity_counts(

@@ -7,6 +7,7 @@ from trailmill.functions.clock import wall_clock
 from trailmill.plans.components import connected_components
 from trailmill.plans.frames import aggregate, both_ways
 from trailmill.plans.iteration import repeat
+from trailmill.plans.skew import broadcast_if_small
 from trailmill.plans.workspace import checkpoint, stage
 
 BEFORE_ALL_TIME = -(2**62)
@@ -87,7 +88,8 @@ def contact_chains(meetings: DataFrame, source_user: str | None = None) -> DataF
     reached = meetings.sparkSession.range(1, numPartitions=1).select(
         source.alias("user_id"), F.lit(BEFORE_ALL_TIME).alias("since"), F.lit(True).alias("improved")
     )
-    while not (frontier := reached.where("improved")).isEmpty():
+    while n_improved := reached.where("improved").count():
+        frontier = broadcast_if_small(reached.where("improved"), n_improved)
         offers = links.join(frontier, "user_id").where("second > since")
         candidates = offers.selectExpr("contact AS user_id", "second AS since", "true AS is_offer").unionByName(
             reached.selectExpr("user_id", "since", "false AS is_offer")

@@ -47,7 +47,9 @@ def activity_summary(activities: DataFrame, points: DataFrame) -> DataFrame:
         f"max({STEP_SECONDS}) AS max_gap_seconds",
     )
     trips = owners(
-        activities, "transportation_mode", f"{seconds('end_date_time')} - {seconds('start_date_time')} AS duration_seconds"
+        activities,
+        "transportation_mode",
+        f"{seconds('end_date_time')} - {seconds('start_date_time')} AS duration_seconds",
     )
     return trips.join(facts, "activity_id", "left").selectExpr(
         *trips.columns,

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from trailmill.functions.clock import MAX_GAP_SECONDS
-from trailmill.functions.geo import AXES, XYZ_COLUMNS, earth_centred, latitude_of, longitude_of
+from trailmill.functions.geo import AXES, earth_centred, latitude_of, longitude_of
 from trailmill.functions.grid import Axis, Grid
 from trailmill.functions.modes import any_spelling
 from trailmill.operators.tracks import segments
@@ -130,7 +130,12 @@ def _gather_cells(moves: DataFrame) -> DataFrame:
     """Each cell's centre of traffic and `weight`, and its `node`: the busiest cell within the radius."""
     ends = moves.selectExpr("n_passes", "stack(2, cell_a, x_a, y_a, z_a, cell_b, x_b, y_b, z_b) AS (id, x, y, z)")
     cells = stage(
-        aggregate(ends, ["id"], "sum(n_passes) AS weight", *(f"sum({axis} * n_passes) / sum(n_passes) AS {axis}" for axis in AXES))
+        aggregate(
+            ends,
+            ["id"],
+            "sum(n_passes) AS weight",
+            *(f"sum({axis} * n_passes) / sum(n_passes) AS {axis}" for axis in AXES),
+        )
     )
     # A search cell has room for a fixed number of fine cells, so this join has no hot keys.
     grid = Grid([Axis(axis, 4 * NODE_RADIUS_METERS, NODE_RADIUS_METERS) for axis in AXES])
@@ -151,7 +156,9 @@ def _links(moves: DataFrame, cells: DataFrame, nodes: DataFrame, min_passes: int
         moves.join(side(membership, "a"), "cell_a")
         .join(side(membership, "b"), "cell_b")
         .where("node_a != node_b")
-        .selectExpr("* EXCEPT (node_a, node_b)", "least(node_a, node_b) AS node_a", "greatest(node_a, node_b) AS node_b")
+        .selectExpr(
+            "* EXCEPT (node_a, node_b)", "least(node_a, node_b) AS node_a", "greatest(node_a, node_b) AS node_b"
+        )
     )
     used = aggregate(between, _LINK, *_TRAFFIC, "min(first_trip) != max(last_trip) AS is_shared")
     return (
@@ -167,11 +174,19 @@ def _without_shortcuts(links: DataFrame) -> DataFrame:
     hops = both_ways(links.select("link", "meters", *_LINK), *_LINK)
     first = hops.selectExpr("node_a", "node_b AS via", "link AS first_link", "meters AS first_meters")
     second = hops.selectExpr("node_a AS via", "node_b", "link AS second_link", "meters AS second_meters")
-    triangles = links.join(first, "node_a").join(second, ["via", "node_b"]).where("meters > greatest(first_meters, second_meters)")
+    triangles = (
+        links.join(first, "node_a")
+        .join(second, ["via", "node_b"])
+        .where("meters > greatest(first_meters, second_meters)")
+    )
     shortcuts = aggregate(
-        triangles, ["link", "n_passes", "kmh_sum"], "min_by(array(first_link, second_link), first_meters + second_meters) AS way"
+        triangles,
+        ["link", "n_passes", "kmh_sum"],
+        "min_by(array(first_link, second_link), first_meters + second_meters) AS way",
+    )
+    changes = shortcuts.selectExpr(
+        "stack(3, link, true, way[0], false, way[1], false) AS (link, dropped)", "n_passes", "kmh_sum"
     )
-    changes = shortcuts.selectExpr("stack(3, link, true, way[0], false, way[1], false) AS (link, dropped)", "n_passes", "kmh_sum")
     merged = aggregate(
         links.unionByName(changes, allowMissingColumns=True),
         ["link"],

@@ -31,7 +31,9 @@ def similar_routes(activities: DataFrame, points: DataFrame, meters: float = 200
     Identical tracks are compared once. Candidates come from small outlines, and only their points are
     ever brought together.
     """
-    outlines = track_ends(points.selectExpr("*", *XYZ_COLUMNS), *bounding_box(AXES), f"{fingerprint('lat', 'lon')} AS shape")
+    outlines = track_ends(
+        points.selectExpr("*", *XYZ_COLUMNS), *bounding_box(AXES), f"{fingerprint('lat', 'lon')} AS shape"
+    )
     outlines = outlines.where("n_points >= 2").drop("first_date_time", "last_date_time")
     owned = checkpoint(outlines.join(owners(activities), "activity_id").withColumnRenamed("activity_id", "item"))
     trips = stage(with_original(owned, ["shape", "first_lat", "first_lon", "last_lat", "last_lon"]))
@@ -55,7 +57,10 @@ def _candidates(routes: DataFrame, meters: float) -> DataFrame:
     conditions = [
         "original_a < original_b",
         *(f"abs({name}_a - {name}_b) <= {meters + SLACK}D" for name in sides),
-        *(f"{distance_meters(f'{end}_lat_a', f'{end}_lon_a', f'{end}_lat_b', f'{end}_lon_b')} <= {meters}D" for end in _ENDS),
+        *(
+            f"{distance_meters(f'{end}_lat_a', f'{end}_lon_a', f'{end}_lat_b', f'{end}_lon_b')} <= {meters}D"
+            for end in _ENDS
+        ),
     ]
     residents, seekers = side(grid.home(routes), "a", ["cell"]), side(grid.within_reach(routes), "b", ["cell"])
     return spread_join(residents, seekers, ["cell"], " AND ".join(conditions)).select(*_PAIR)
@@ -64,7 +69,9 @@ def _candidates(routes: DataFrame, meters: float) -> DataFrame:
 def _hausdorff_distances(pairs: DataFrame, routes: DataFrame, points: DataFrame) -> DataFrame:
     """Long tracks are dealt into pieces, so that no distance matrix outgrows a task."""
     spark = points.sparkSession
-    wanted = routes.join(pairs.selectExpr("explode(array(original_a, original_b)) AS original"), "original", "left_semi")
+    wanted = routes.join(
+        pairs.selectExpr("explode(array(original_a, original_b)) AS original"), "original", "left_semi"
+    )
     sizes = wanted.selectExpr("original AS activity_id", f"ceil(n_points / {max_pairing_rows(spark)}) AS n_pieces")
     dealt = points.where(IN_RANGE).join(sizes, "activity_id").selectExpr(
         "activity_id AS original", "n_pieces", "pmod(xxhash64(lat, lon), n_pieces) AS piece", "lat", "lon"
@@ -77,7 +84,8 @@ def _hausdorff_distances(pairs: DataFrame, routes: DataFrame, points: DataFrame)
     )
     measured = confronted.mapInArrow(
         _nearest_chords,
-        "original_a BIGINT, original_b BIGINT, piece_a BIGINT, piece_b BIGINT, from_a ARRAY<DOUBLE>, from_b ARRAY<DOUBLE>",
+        "original_a BIGINT, original_b BIGINT, piece_a BIGINT, piece_b BIGINT, "
+        "from_a ARRAY<DOUBLE>, from_b ARRAY<DOUBLE>",
     )
     chords = measured.selectExpr(
         *_PAIR, "stack(2, 'a', piece_a, from_a, 'b', piece_b, from_b) AS (side, piece, chords)"
@@ -110,7 +118,9 @@ def _to_nearest(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The q nearest to p has the largest p.q - q.q / 2, so one matrix product finds them all."""
     halves = np.einsum("ij,ij->i", others, others) / 2
     step = MATRIX_ENTRIES // len(others) + 1
-    nearest = [(points[start : start + step] @ others.T - halves).argmax(axis=1) for start in range(0, len(points), step)]
+    nearest = [
+        (points[start : start + step] @ others.T - halves).argmax(axis=1) for start in range(0, len(points), step)
+    ]
     return lengths(points - others[np.concatenate(nearest)])
 
 

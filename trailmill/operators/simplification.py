@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from trailmill.functions.geo import AXES, IN_RANGE, XYZ_COLUMNS
 from trailmill.functions.vectors import lengths, positions
 from trailmill.plans.frames import aggregate, union_all
-from trailmill.plans.skew import hot_groups, max_group_rows
+from trailmill.plans.skew import broadcast_if_small, hot_groups, max_group_rows
 from trailmill.plans.sorted_groups import map_sorted_groups
-from trailmill.plans.workspace import stage
+from trailmill.plans.workspace import checkpoint, stage
 
 _SPAN = ["activity_id", "span"]
 _POINT = ["id", "activity_id", "lat", "lon"]
@@ -32,7 +32,7 @@ def simplify_tracks(activities: DataFrame, points: DataFrame, tolerance_meters:
     hot = hot_groups(points, ["activity_id"], limit)
     while hot:
         short.append(hot.outside(spans))
-        spans = stage(_split_spans(hot.inside(spans), tolerance_meters))
+        spans = stage(_split_spans(hot.inside(spans), hot.n_groups, tolerance_meters))
         hot = hot_groups(spans, _SPAN, limit)
     kept = map_sorted_groups(
         union_all([*short, spans]),
@@ -46,7 +46,7 @@ def simplify_tracks(activities: DataFrame, points: DataFrame, tolerance_meters:
     )
 
 
-def _split_spans(spans: DataFrame, tolerance: float) -> DataFrame:
+def _split_spans(spans: DataFrame, n_spans: int, tolerance: float) -> DataFrame:
     """Split every span once, or reduce it to its ends. The first half borrows the point where it is split."""
     placed = spans.selectExpr("*", *XYZ_COLUMNS)
     lines = aggregate(
@@ -59,7 +59,7 @@ def _split_spans(spans: DataFrame, tolerance: float) -> DataFrame:
     squared_length = " + ".join(f"line_{axis} * line_{axis}" for axis in AXES)
     squared_offset = " + ".join(f"pow({axis} - start_{axis} - along * line_{axis}, 2)" for axis in AXES)
     measured = (
-        placed.join(lines, _SPAN)
+        placed.join(broadcast_if_small(checkpoint(lines), n_spans), _SPAN)
         .selectExpr("*", f"least(greatest(try_divide({projected}, {squared_length}), 0), 1) AS along")
         .selectExpr("*", f"sqrt({squared_offset}) AS meters")
     )
@@ -71,7 +71,7 @@ def _split_spans(spans: DataFrame, tolerance: float) -> DataFrame:
         f"min_by(id, struct(-meters, id)) FILTER (WHERE meters > {tolerance}D) AS split_id",
     )
     return (
-        spans.join(splits, _SPAN)
+        spans.join(broadcast_if_small(checkpoint(splits), n_spans), _SPAN)
         .where("split_id IS NOT NULL OR id IN (first_id, last_id)")
         .selectExpr("*", "explode(IF(id = split_id, array(false, true), array(false))) AS is_copy")
         .selectExpr(

@@ -106,8 +106,14 @@ class Sequences:
         return replace(self, frame=self.frame.where(condition))
 
     def join(self, groups: DataFrame) -> Self:
-        """Keep the sequences that have a row in `groups`, and add its columns."""
-        return replace(self, frame=self.frame.join(groups, list(self.keys)))
+        """Keep the sequences that have a row in `groups`, and add its columns.
+
+        A join on the keys alone would reunite the slices of a hot group, so its row is repeated per slice.
+        """
+        if self.is_sliced:
+            slices = broadcast_if_small(self.slices.select(*self._parts).distinct(), self.max_slices)
+            groups = groups.join(slices, list(self.keys), "left").fillna(UNSLICED, [SLICE])
+        return replace(self, frame=self.frame.join(groups, self._parts))
 
     def with_columns(self, **values: str) -> Self:
         """Add columns that depend on their own row alone."""
@@ -125,14 +131,17 @@ class Sequences:
         """Add the sum of a never-null value up to and including each row."""
         return self._scan(_RUNNING_SUM, values)
 
+    @property
+    def _parts(self) -> list[str]:
+        return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
+
     def _scan(self, scan: _Scan, values: Mapping[str, str]) -> Self:
-        parts = [*self.keys, SLICE] if self.is_sliced else self.keys
-        window = _window(parts, self.order)
+        window = _window(self._parts, self.order)
         own = {name: scan.within_slice.format(value=value, window=window) for name, value in values.items()}
         if not self.is_sliced:
             return self.with_columns(**own)
         combined = {name: scan.combined.format(own=own[name], carried=f"_carried_{name}") for name in values}
-        joined = self.frame.join(self._carried(scan, values), parts, "left")
+        joined = self.frame.join(self._carried(scan, values), self._parts, "left")
         return replace(self, frame=joined.selectExpr(*self.frame.columns, *_named(combined)))
 
     def _carried(self, scan: _Scan, values: Mapping[str, str]) -> DataFrame:

@@ -10,6 +10,8 @@ UNKNOWN_ALTITUDE = -777
 MAX_USER_ID_LENGTH = 6
 MAX_MODE_LENGTH = 16
 
+STORED_TABLES = ("users", "activities", "trackpoints")
+
 SCHEMAS = {
     # The stored tables: a user has activities, and an activity has track points in id order.
     "users": "id STRING, has_labels BOOLEAN",

@@ -52,4 +52,5 @@ class Delivery:
         return self._match(files, "left_semi")
 
     def _match(self, files: DataFrame, how: str) -> Self:
-        return replace(self, tracks=self.tracks.join(files.selectExpr("user_id AS user_dir", "file_name"), FILE_KEY, how))
+        names = files.selectExpr("user_id AS user_dir", "file_name")
+        return replace(self, tracks=self.tracks.join(names, FILE_KEY, how))

@@ -109,7 +109,9 @@ def _open_folders(batches: Iterable[pa.RecordBatch], root: str, level: int) -> I
 
 def _splits(files: DataFrame, root: str, split_bytes: int) -> DataFrame:
     """The byte ranges to read, each with the number of lines that begin before it."""
-    whole = files.where(f"size <= {split_bytes}").selectExpr(*FILE_KEY, "0L AS start", "size AS stop", "0L AS lines_before")
+    whole = files.where(f"size <= {split_bytes}").selectExpr(
+        *FILE_KEY, "0L AS start", "size AS stop", "0L AS lines_before"
+    )
     long = files.where(f"size > {split_bytes}")
     if long.isEmpty():
         return whole

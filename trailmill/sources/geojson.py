@@ -18,9 +18,8 @@ def write_features(activities: DataFrame, points: DataFrame, folder: str) -> Non
 
     A feature is a single line of text, so unlike in the analyses, a whole track has to fit in one row.
     """
-    paths = aggregate(
-        points.where(IN_RANGE), ["activity_id"], "sort_array(collect_list(struct(id, array(lon, lat) AS at))).at AS path"
-    )
+    ordered = aggregate(points.where(IN_RANGE), ["activity_id"], "sort_array(collect_list((id, lon, lat))) AS fixes")
+    paths = ordered.selectExpr("activity_id", "transform(fixes, fix -> array(fix.lon, fix.lat)) AS path")
 
     def feature(geometry: str, coordinates: str) -> str:
         return f"""to_json(
@@ -33,7 +32,8 @@ def write_features(activities: DataFrame, points: DataFrame, folder: str) -> Non
         )"""
 
     owned = paths.join(activities.withColumnRenamed("id", "activity_id"), "activity_id")
-    owned.selectExpr(f"IF(size(path) = 1, {feature('Point', 'path[0]')}, {feature('LineString', 'path')})").write.text(folder)
+    lines = owned.selectExpr(f"IF(size(path) = 1, {feature('Point', 'path[0]')}, {feature('LineString', 'path')})")
+    lines.write.text(folder)
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:

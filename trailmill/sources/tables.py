@@ -6,7 +6,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.plans.frames import together
-from trailmill.schemas import column_names, schema_of
+from trailmill.schemas import STORED_TABLES, column_names, schema_of
 from trailmill.sources.filesystem import Folder
 
 # SQL statements may name the stored tables in the plural or in the singular.
@@ -23,8 +23,13 @@ def table_path(location: str, name: str) -> str:
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A whole table, by name, with its declared schema. An unknown name raises ValueError."""
+    return read_as(spark, table_path(location, name), name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at any path, with the declared schema of the table `name`."""
     schema = schema_of(name)
-    return spark.read.schema(schema).parquet(table_path(location, name)).selectExpr(*column_names(schema))
+    return spark.read.schema(schema).parquet(path).selectExpr(*column_names(schema))
 
 
 def read_tracks(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +78,7 @@ class StoredTables(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, location: str) -> Self:
-        return cls(*(read_table(spark, location, name) for name in cls._fields))
+        return cls(*(read_table(spark, location, name) for name in STORED_TABLES))
 
     @property
     def spark(self) -> SparkSession:
@@ -84,7 +89,7 @@ class StoredTables(NamedTuple):
 
     def create_at(self, location: str) -> Self:
         """Write all three tables to a location where they are absent or empty, and read them back."""
-        require_empty(self.spark, location, *self._fields)
+        require_empty(self.spark, location, *STORED_TABLES)
         writes = (partial(append_table, rows, location, name) for name, rows in self.by_name().items())
         return type(self)(*together(self.spark, writes))
 

@@ -25,7 +25,9 @@ class CloseUsers(StreamJob):
     def __init__(self, spark: SparkSession, location: str, closeness: Closeness = Closeness()):
         super().__init__(spark, location)
         self.closeness = closeness
-        self.recent = self.batch_table("recent_fixes", "user STRING, second BIGINT, lat DOUBLE, lon DOUBLE, is_new BOOLEAN")
+        self.recent = self.batch_table(
+            "recent_fixes", "user STRING, second BIGINT, lat DOUBLE, lon DOUBLE, is_new BOOLEAN"
+        )
         self.contacts = self.upsert_table(
             "daily_contacts",
             "user_a STRING, user_b STRING, day DATE, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, min_meters DOUBLE",
@@ -63,4 +65,6 @@ class CloseUsers(StreamJob):
     def _still_waiting(self, batch: int) -> DataFrame:
         fixes = self.recent.read([batch])
         oldest_partner = fixes.selectExpr(f"max(second) - {MAX_DELAY_SECONDS + self.closeness.seconds}").scalar()
-        return fixes.where(F.col("second") >= oldest_partner).selectExpr("user", "second", "lat", "lon", "false AS is_new")
+        return fixes.where(F.col("second") >= oldest_partner).selectExpr(
+            "user", "second", "lat", "lon", "false AS is_new"
+        )

@@ -41,7 +41,10 @@ class CleanFixes(StreamJob):
         unusable = rows.selectExpr("*", f"{FAULT} AS reason").where("reason IS NOT NULL")
         together(
             self.spark,
-            [lambda: self.fixes.add(batch, fresh.hint("rebalance", "day")), lambda: self.quarantine.add(batch, unusable)],
+            [
+                lambda: self.fixes.add(batch, fresh.hint("rebalance", "day")),
+                lambda: self.quarantine.add(batch, unusable),
+            ],
         )
 
     def result(self) -> DataFrame:

@@ -116,7 +116,9 @@ class DailyDistance(StreamJob):
 
 def _per_hour(fixes: DataFrame) -> DataFrame:
     """Each fix once for every `hour` in which a segment from or to it could end."""
-    return fixes.selectExpr("*", f"explode(sequence(floor(second / 3600), floor((second + {MAX_GAP_SECONDS}) / 3600))) AS hour")
+    return fixes.selectExpr(
+        "*", f"explode(sequence(floor(second / 3600), floor((second + {MAX_GAP_SECONDS}) / 3600))) AS hour"
+    )
 
 
 def _change_by(fixes: DataFrame, batch: int) -> DataFrame:
@@ -154,8 +156,12 @@ class InvalidActivities(StreamJob):
         super().__init__(spark, location)
         gaps = "n_gaps BIGINT, max_gap_seconds BIGINT, first_point_id BIGINT"
         self.owners = owners(activities)
-        self.progress = self.upsert_table("progress", f"activity_id BIGINT, last_second BIGINT, {gaps}", ["activity_id"])
-        self.flagged = self.upsert_table("invalid_activities", f"activity_id BIGINT, user_id STRING, {gaps}", ["activity_id"])
+        self.progress = self.upsert_table(
+            "progress", f"activity_id BIGINT, last_second BIGINT, {gaps}", ["activity_id"]
+        )
+        self.flagged = self.upsert_table(
+            "invalid_activities", f"activity_id BIGINT, user_id STRING, {gaps}", ["activity_id"]
+        )
 
     def write(self, rows: DataFrame, batch: int) -> None:
         is_gap = f"gap_seconds > {MAX_GAP_SECONDS}"
@@ -175,16 +181,19 @@ class InvalidActivities(StreamJob):
         progress = (
             summaries.join(side(before, "before", ["activity_id"]), "activity_id", "left")
             .selectExpr("*", "opening_second - last_second_before AS gap_seconds")
+            .selectExpr("*", f"IF({is_gap}, gap_seconds, NULL) AS opening_gap")
             .selectExpr(
                 "activity_id",
                 "last_second",
                 f"coalesce(n_gaps_before, 0) + IF({is_gap}, 1, 0) + n_gaps AS n_gaps",
-                f"greatest(max_gap_seconds_before, IF({is_gap}, gap_seconds, NULL), max_gap_seconds) AS max_gap_seconds",
+                "greatest(max_gap_seconds_before, opening_gap, max_gap_seconds) AS max_gap_seconds",
                 f"least(first_point_id_before, IF({is_gap}, opening_id, NULL), first_point_id) AS first_point_id",
             )
         )
         self.progress.upsert(batch, progress)
-        self.flagged.upsert(batch, self.progress.changes.read([batch]).where("n_gaps > 0").join(self.owners, "activity_id"))
+        self.flagged.upsert(
+            batch, self.progress.changes.read([batch]).where("n_gaps > 0").join(self.owners, "activity_id")
+        )
 
     def result(self) -> DataFrame:
         return self.flagged.rows()
