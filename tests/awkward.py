@@ -103,16 +103,8 @@ def feed() -> list[tuple]:
             second, device = rng.randrange(0, 1500, 10), rng.randrange(3, 7)
             delay = rng.choice([0, 0.5, 3, 590, 600, 601, 90_000, -1])
             position = (rng.randrange(-2, 2) * 20 * METER, rng.choice([179.9999, -179.9999]))
-            rows += [
-                (
-                    device,
-                    f"u{device % 3}x"[: device % 2 + 2],
-                    *position,
-                    0,
-                    at(second, start),
-                    at(second + delay, start),
-                )
-            ]
+            user = {3: "u0x", 4: "u1", 5: "u2x", 6: "u0"}[device]
+            rows.append((device, user, *position, 0, at(second, start), at(second + delay, start)))
     return rows + rows[-10:]
 
 

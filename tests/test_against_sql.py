@@ -134,6 +134,7 @@ SKEW_SENSITIVE = [
     social.close_users,
     social.encounter_episodes,
     social.travel_companions,
+    social.contact_components,
     live.stream_close_users,
 ]
 

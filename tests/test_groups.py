@@ -7,10 +7,9 @@ from itertools import count
 
 import pytest
 
-from tests.building import at
+from tests.building import METER, Recordings, at
 from tests.comparison import assert_rows, sql_rows
 from trailmill.jobs import social
-from trailmill.operators.groups import lasting_groups
 from trailmill.operators.proximity_sql import PAIRS
 
 EPOCH = datetime(1970, 1, 1)
@@ -20,9 +19,8 @@ def groups_by_brute_force(links: list[tuple], min_users: int = 3, min_minutes: i
     clusters = defaultdict(list)
     for minute, *pair in links:
         touched = [cluster for cluster in clusters[minute] if cluster & set(pair)]
-        clusters[minute] = [cluster for cluster in clusters[minute] if cluster not in touched] + [
-            set(pair).union(*touched)
-        ]
+        untouched = [cluster for cluster in clusters[minute] if cluster not in touched]
+        clusters[minute] = [*untouched, set(pair).union(*touched)]
     found = []
     for first in list(clusters):
         groups = clusters[first]
@@ -42,19 +40,37 @@ def groups_by_brute_force(links: list[tuple], min_users: int = 3, min_minutes: i
 
 
 @pytest.mark.parametrize("min_users, min_minutes", [(3, 3), (2, 1)])
-def test_random_links(spark, min_users, min_minutes):
+def test_random_links(spark, store, min_users, min_minutes):
     rng = random.Random(min_users)
     users = ["a", "b", "c", "d d", "", "é", "g", "h", "i"]
     links = [(minute, *rng.sample(users, 2)) for minute in range(-70, 130) for _ in range(rng.choice([2, 6, 8, 12]))]
     links += [(minute, user, "always") for minute in range(-20, 125) for user in ("a", "there")]
     expected = groups_by_brute_force(links, min_users, min_minutes)
     assert len(expected) > 100
-    frame = spark.createDataFrame(links, "minute BIGINT, user_a STRING, user_b STRING")
-    assert_rows(lasting_groups(frame, min_users, min_minutes), expected)
+    made = Recordings()
+    for place, (minute, first, second) in enumerate(links):
+        start = 60 * minute + rng.choice([0, 29, 30, 59])
+        made.track(first, [(start, place / 100, 0)], start=EPOCH)
+        made.track(second, [(start + rng.choice([0, 1, 30]), place / 100, 0)], start=EPOCH)
+    assert_rows(social.moving_groups(spark, store(**made.tables()), min_users, min_minutes), expected)
 
 
-def test_recorded_tracks(spark, sample):
-    links = sql_rows(sample, f"WITH {PAIRS} SELECT DISTINCT epoch(earlier)::BIGINT // 60, user_a, user_b FROM pairs")
+def check_against_close_pairs(spark, location: str) -> None:
+    links = sql_rows(location, f"WITH {PAIRS} SELECT DISTINCT epoch(earlier)::BIGINT // 60, user_a, user_b FROM pairs")
     expected = groups_by_brute_force(links)
-    assert expected
-    assert_rows(social.moving_groups(spark, sample), expected)
+    assert len(expected) > 5
+    assert_rows(social.moving_groups(spark, location), expected)
+
+
+def test_recorded_tracks(spark, sample):
+    check_against_close_pairs(spark, sample)
+
+
+def test_a_milling_crowd(spark, store, tiny_limits):
+    rng = random.Random(0)
+    made = Recordings()
+    for user in range(45):
+        home = rng.uniform(0, 450), rng.uniform(0, 450)
+        times = range(rng.randrange(35), 420, 35)
+        made.track(f"u{user}", [(time, *(rng.gauss(axis, 10) * METER for axis in home)) for time in times])
+    check_against_close_pairs(spark, store(**made.tables()))

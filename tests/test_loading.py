@@ -11,7 +11,7 @@ from trailmill.ingest import building_sql, parsing_sql
 from trailmill.ingest.commits import FINISHED_LOG, DeliveryChanged
 from trailmill.ingest.load import FILE_LOG, QUARANTINE
 from trailmill.jobs import loading, questions
-from trailmill.operators.audit import ConstraintViolation, require_valid
+from trailmill.operators.audit import ConstraintViolation, errors
 from trailmill.schemas import STORED_TABLES, column_names, schema_of
 from trailmill.sources.batches import BatchTable
 from trailmill.sources.tables import StoredTables, TableAlreadyFilled, table_path
@@ -90,7 +90,7 @@ def test_resumed_load_equals_an_unbroken_one(spark, awkward_tables, loaded, outp
     for sql in (POINTS_IN_ORDER, "FROM users"):
         assert_rows(sql_rows(output, sql), sql_rows(loaded, sql))
     assert_quarantined(output, awkward_tables)
-    require_valid(StoredTables.read(spark, output))
+    assert_rows(errors(StoredTables.read(spark, output)), [])
     done = snapshot(output)
     assert done_before.items() <= done.items()
 

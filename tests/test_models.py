@@ -34,9 +34,8 @@ def test_modes_of_held_out_days(spark, large_sample, output, job):
     tested = job(spark, large_sample, output).where("role = 'test'")
     accuracy = tested.selectExpr("avg(int(actual_mode <=> predicted_mode))").first()[0]
     assert accuracy >= 0.65
-    assert {
-        row["actual_mode"]: row["accuracy"] for row in read_rows(output, "accuracy")
-    }[None] == pytest.approx(accuracy)
+    written = {row["actual_mode"]: row["accuracy"] for row in read_rows(output, "accuracy")}
+    assert written[None] == pytest.approx(accuracy)
     assert Path(output, "model").is_dir()
 
 

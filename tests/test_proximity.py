@@ -64,7 +64,9 @@ def test_a_crowd_costs_far_less_than_its_pairs(spark):
         "IF(id < 100000, 0.0009D, 0) + id / 1e10 AS lat",
         "0D AS lon",
     )
-    assert CloseSearch.among(crowd).users().count() == 200_000
+    search = CloseSearch.among(crowd)
+    assert search.users().count() == 200_000
+    assert search.links().where("user_a != user_b").count() == 199_999
     copies = spark.range(300_000).selectExpr("string(id DIV 100000) AS user", "0L AS second", "1D AS lat", "1D AS lon")
     assert_rows(CloseSearch.among(copies).pairs().select("n_pairs"), [(10**10,)] * 3)
 

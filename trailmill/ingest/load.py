@@ -1,5 +1,6 @@
 """Loading a delivery into empty tables, all at once."""
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
@@ -7,13 +8,13 @@ from pyspark.sql import DataFrame
 
 from trailmill.ingest.building import ParsedDelivery, activities_of, points_of, with_ids
 from trailmill.ingest.parsing import MAX_POINTS
-from trailmill.operators.audit import require_valid
+from trailmill.operators import audit
 from trailmill.operators.tracks import owners
 from trailmill.plans.frames import aggregate, together
 from trailmill.plans.workspace import stage
 from trailmill.schemas import MAX_USER_ID_LENGTH, STORED_TABLES
 from trailmill.sources.delivery import Delivery
-from trailmill.sources.filesystem import Folder, draft_path
+from trailmill.sources.filesystem import Folder
 from trailmill.sources.tables import StoredTables, append_table, conform, read_as, require_empty, table_path
 
 # Written beside the stored tables: what became of every file, and every malformed line.
@@ -26,17 +27,17 @@ def publish(
 ) -> StoredTables:
     """Draft the tables, check the drafts, and only then give them their names and add the logs.
 
-    On a violation no table is written; the drafts stay in folders starting with `_` for inspection.
+    On a violation no table is written; the drafts stay for inspection.
     """
     spark = tables.spark
-    drafts = {name: draft_path(table_path(location, name)) for name in tables.by_name()}
+    drafts = {name: f"{location}/{name}-draft-{uuid.uuid4().hex}" for name in tables.by_name()}
 
     def draft(name: str, rows: DataFrame) -> DataFrame:
         conform(rows, name).write.parquet(drafts[name])
         return read_as(spark, drafts[name], name)
 
     drafted = StoredTables(*together(spark, (partial(draft, *table) for table in tables.by_name().items())))
-    require_valid(drafted, max_user_id_length)
+    audit.require_none(audit.errors(drafted, max_user_id_length))
     together(spark, (partial(rows.write.parquet, table_path(location, name), "append") for name, rows in logs.items()))
     for name, rows in drafted.by_name().items():
         if Folder(spark, table_path(location, name)).exists():

@@ -33,7 +33,8 @@ def moving_groups(spark: SparkSession, location: str, min_users: int = 3, min_mi
 
 def contact_components(spark: SparkSession, location: str) -> DataFrame:
     """The groups of users linked by any chain of encounters."""
-    return network.contact_components(read_table(spark, location, "users"), _contacts(spark, location))
+    links = proximity.CloseSearch.of_points(*read_tracks(spark, location)).links()
+    return network.contact_components(read_table(spark, location, "users"), links)
 
 
 def contact_rank(spark: SparkSession, location: str, iterations: int = 20) -> DataFrame:

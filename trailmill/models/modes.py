@@ -28,7 +28,7 @@ def predict_trip_modes(activities: DataFrame, points: DataFrame, model_path: str
 
 def predict_point_modes(activities: DataFrame, points: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
     """Learn from the points on whose mode the diary is unanimous, and predict that of every in-range point."""
-    owned = stage(point_features(points).join(owners(activities, f"{HELD_OUT} AS held_out"), "activity_id"))
+    owned = point_features(points).join(owners(activities, f"{HELD_OUT} AS held_out"), "activity_id")
     examples = with_covering_labels(owned, labels).withColumnsRenamed({"id": "point_id", "agreed_mode": "actual_mode"})
     return _learn_and_predict(examples, ["point_id", "activity_id"], list(POINT_FEATURES), model_path)
 

@@ -6,7 +6,7 @@ from trailmill.functions.clock import seconds
 from trailmill.operators.tracks import owners
 from trailmill.plans.frames import aggregate
 from trailmill.plans.sequences import Sequences
-from trailmill.plans.workspace import checkpoint
+from trailmill.plans.workspace import checkpoint, stage
 
 # What is kept of the labels that cover a moment. All three can be merged in any order.
 _COVER = ("min(first_label) AS first_label", "min(lowest_mode) AS lowest_mode", "max(highest_mode) AS highest_mode")
@@ -59,9 +59,9 @@ def with_covering_labels(points: DataFrame, labels: DataFrame) -> DataFrame:
     """
     # A change has no id, so it sorts before the points of its own second.
     events = points.selectExpr("*", f"{seconds('date_time')} AS second").unionByName(
-        checkpoint(_timeline(labels)), allowMissingColumns=True
+        _timeline(labels), allowMissingColumns=True
     )
-    merged = Sequences.per_group(events, ["user_id"], ["second", "id"]).with_previous(current="cover")
+    merged = Sequences.per_group(stage(events), ["user_id"], ["second", "id"]).with_previous(current="cover")
     return merged.rows.where("id IS NOT NULL").selectExpr(*points.columns, "current.*")
 
 

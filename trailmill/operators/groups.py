@@ -8,10 +8,14 @@ lose somebody. For each such beginning and end, the users whose clusters agree a
 That needs no pass per minute, so the cost does not depend on how long groups last.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from trailmill.functions.clock import wall_clock
+from trailmill.functions.clock import seconds, wall_clock
+from trailmill.functions.geo import IN_RANGE
 from trailmill.operators.proximity import Closeness, CloseSearch
+from trailmill.operators.tracks import owners
 from trailmill.plans.components import connected_components
 from trailmill.plans.frames import aggregate
 from trailmill.plans.skew import join_where
@@ -30,16 +34,10 @@ def moving_groups(
     min_minutes: int = 3,
 ) -> DataFrame:
     """Every maximal group among the track points. A close pair counts in the minute of its earlier fix."""
-    pairs = CloseSearch.of_points(activities, points, closeness=closeness).pairs()
-    links = pairs.selectExpr("floor(least(second_a, second_b) / 60) AS minute", "user_a", "user_b").distinct()
-    return lasting_groups(links, min_users, min_minutes)
-
-
-def lasting_groups(links: DataFrame, min_users: int = 3, min_minutes: int = 3) -> DataFrame:
-    """Every maximal group, given the `minute, user_a, user_b` of each link."""
     if min_users < 2:
         raise ValueError("A group has at least two users")
-    history = checkpoint(_histories(_clusters(links, min_users), min_minutes))
+    clusters = _clusters(_links_per_minute(activities, points, closeness), min_users)
+    history = checkpoint(_histories(clusters, min_minutes))
     periods = join_where(
         _beginnings(history, min_minutes),
         _ends(history),
@@ -65,9 +63,32 @@ def _all_in_one(cluster: str) -> str:
     return f"(count({cluster}) = count(*) AND min({cluster}) = max({cluster}))"
 
 
+def _links_per_minute(activities: DataFrame, points: DataFrame, closeness: Closeness) -> DataFrame:
+    """Links between nodes named `<minute> <user>`, from a single search in which no two minutes meet.
+
+    Each minute is moved to a time of its own. It takes along the later fixes that its own can reach;
+    those can be found, but do not search.
+    """
+    stride = 60 + 2 * closeness.seconds
+    fixes = (
+        points.where(IN_RANGE)
+        .selectExpr("activity_id", "lat", "lon", f"{seconds('date_time')} AS time")
+        .selectExpr("*", f"explode(sequence(floor((time - {closeness.seconds}) / 60), floor(time / 60))) AS minute")
+        .selectExpr("* EXCEPT (time)", "time - 60 * minute AS into_minute")
+        .selectExpr("*", f"{stride} * minute + into_minute AS second")
+    )
+    search = CloseSearch.among(fixes, closeness, owners(activities))
+    named = search.fixes.selectExpr("concat(minute, ' ', user_id) AS user", "second", "lat", "lon", "into_minute")
+    return replace(search, fixes=named).links("into_minute < 60")
+
+
 def _clusters(links: DataFrame, min_users: int) -> DataFrame:
     """`minute, user_id, cluster` for the clusters that are large enough. Names differ between minutes."""
-    edges = links.hint("rebalance", "minute").selectExpr("concat(minute, ' ', user_a)", "concat(minute, ' ', user_b)")
+    edges = (
+        links.selectExpr("*", "substring_index(user_a, ' ', 1) AS minute")
+        .hint("rebalance", "minute")
+        .drop("minute")
+    )
     members = connected_components(edges).toDF("node", "cluster")
     large = aggregate(members, ["cluster"], "count(*) AS n_users").where(f"n_users >= {min_users}")
     return members.join(large, "cluster", "left_semi").selectExpr(

@@ -32,7 +32,7 @@ def contact_counts(contacts: DataFrame) -> DataFrame:
 
 def contact_components(users: DataFrame, contacts: DataFrame) -> DataFrame:
     """The groups linked by any chain of contacts, named by their lowest user. Loners are groups of one."""
-    linked = connected_components(contacts).withColumnRenamed("node", "user_id")
+    linked = connected_components(contacts.where("user_a != user_b")).withColumnRenamed("node", "user_id")
     everybody = users.selectExpr("id AS user_id").join(linked, "user_id", "full")
     return _with_group_size(everybody.selectExpr("user_id", "coalesce(component, user_id) AS component"), "component")
 

@@ -16,6 +16,7 @@ from trailmill.functions import clock
 from trailmill.functions.geo import AXES, IN_RANGE, XYZ_COLUMNS, distance_meters, earth_centred
 from trailmill.functions.grid import Axis, Grid, bounding_box, boxes_within, pocket_width
 from trailmill.operators.tracks import owners
+from trailmill.plans.components import connected_components
 from trailmill.plans.frames import aggregate, side, union_all
 from trailmill.plans.skew import HotGroups, hot_groups, join_where, max_pairing_rows, spread_join
 from trailmill.plans.workspace import checkpoint
@@ -109,6 +110,30 @@ class CloseSearch:
             found = found.unionByName(self._crowd_contacts(self._near_crowds(self.fixes), "user_a < user_b"))
         return found.distinct()
 
+    def links(self, condition: str = "true") -> DataFrame:
+        """Enough `user_a, user_b` to connect all whom close pairs connect, if one fix of the pair meets `condition`.
+
+        A crowd does not need all its contacts for that. Everybody is linked to the lowest user of their
+        pocket, who then searches for all of them, and nobody is compared with users already connected.
+        """
+        seekers = self.fixes.where(condition)
+        found = self._in_ordinary_cells(seekers, "user_a != user_b").select(*USER_PAIR).distinct()
+        if not self.crowded:
+            return found
+        pocketed = self._near_crowds(seekers).selectExpr("*", f"{self.closeness.pocket} AS pocket")
+        led = checkpoint(pocketed.join(aggregate(pocketed, ["pocket"], "min(user) AS leader"), "pocket"))
+        leaders = led.selectExpr("* EXCEPT (pocket, user, leader)", "leader AS user")
+        visits = self._near_visits(leaders, "user_a != user_b")
+        followers = led.selectExpr("leader AS user_a", "user AS user_b").distinct()
+        known = connected_components(union_all([found, followers, visits.where("certain").select(*USER_PAIR)]))
+        apart = (
+            visits.join(known.toDF("user_a", "group_a"), "user_a")
+            .join(known.toDF("user_b", "group_b"), "user_b", "left")
+            .where("group_a IS DISTINCT FROM group_b")
+        )
+        bridges = self._compare_fixes(apart.select(*visits.columns), leaders, "left_semi")
+        return known.toDF(*USER_PAIR).unionByName(bridges.select(*USER_PAIR).distinct())
+
     def users(self) -> DataFrame:
         """The distinct `user_id` of everybody who was close to somebody.
 
