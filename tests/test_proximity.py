@@ -5,9 +5,10 @@ import pytest
 
 from tests.building import METER, Recordings, at, meters_between
 from tests.comparison import assert_matches_sql, assert_rows
+from trailmill.functions.closeness import Closeness
 from trailmill.jobs import geography, social
 from trailmill.operators import clusters_sql, network, routes_sql
-from trailmill.operators.proximity import Closeness, CloseSearch
+from trailmill.operators.proximity import CloseSearch
 
 FIXES = "user STRING, second BIGINT, lat DOUBLE, lon DOUBLE"
 
@@ -67,6 +68,16 @@ def test_a_crowd_costs_far_less_than_its_pairs(spark):
     search = CloseSearch.among(crowd)
     assert search.users().count() == 200_000
     assert search.links().where("user_a != user_b").count() == 199_999
+
+
+def test_two_fleets_meet_without_comparing_all_their_fixes(spark):
+    fleets = spark.range(300_000).selectExpr(
+        "string(id DIV 150000) AS user", "0L AS second", "(id - 100000 * (id DIV 150000)) / 1e8 AS lat", "0D AS lon"
+    )
+    assert_rows(CloseSearch.among(fleets).contacts(), [("0", "1")])
+
+
+def test_copies_of_a_fix_are_paired_once(spark):
     copies = spark.range(300_000).selectExpr("string(id DIV 100000) AS user", "0L AS second", "1D AS lat", "1D AS lon")
     assert_rows(CloseSearch.among(copies).pairs().select("n_pairs"), [(10**10,)] * 3)
 

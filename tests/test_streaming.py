@@ -10,7 +10,7 @@ from tests.building import METER, at, write_table
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 from trailmill.ingest import building_sql
 from trailmill.jobs import live
-from trailmill.sources.tables import read_table
+from trailmill.sources.tables import TableAlreadyFilled, read_table
 from trailmill.streaming import results_sql
 from trailmill.streaming.backfill import backfill
 from trailmill.streaming.job import StreamJob
@@ -82,6 +82,11 @@ def test_a_replayed_batch_is_neither_lost_nor_repeated(spark, awkward_tables, ou
         assert_rows(job.quarantine.rows().select("reason"), [(reason,) for reason in reasons])
 
 
+def test_a_new_stream_refuses_a_location_with_tables(spark, awkward_tables):
+    with pytest.raises(TableAlreadyFilled):
+        live.follow(spark, awkward_tables, "latest_position", output=awkward_tables, landing=awkward_tables)
+
+
 def test_a_fix_at_the_limit_of_lateness_joins_two_trips(deliver):
     deliver("trip_sessions", fix(0, 0), fix(600, 600), fix(900, 900, user="b"))
     deliver("trip_sessions", fix(0, 900))

@@ -6,7 +6,7 @@ import pytest
 
 from tests.building import HEADER, data_line, label_line, read_rows, write_tree
 from tests.comparison import assert_rows, rows_of
-from trailmill.jobs import loading, questions
+from trailmill.jobs import loading, questions, reporting
 
 
 def moment(text: str) -> datetime:
@@ -110,7 +110,7 @@ def test_report_names_a_failed_answer_and_keeps_the_others(spark, tables, tmp_pa
         return spark.read.parquet(f"{location}/missing")
 
     with pytest.raises(ExceptionGroup, match="unanswerable"):
-        questions.write_answers(spark, tables, str(tmp_path), [unanswerable, questions.table_counts])
+        reporting.write_answers(spark, tables, str(tmp_path), [unanswerable, questions.table_counts])
     assert [path.name for path in tmp_path.iterdir()] == ["table_counts.parquet"]
 
 

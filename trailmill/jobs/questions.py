@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmill.functions.closeness import Closeness
 from trailmill.jobs.reporting import write_answers
 from trailmill.operators import altitude, distance, duplicates, gaps, proximity, usage
 from trailmill.plans.workspace import new_folder
@@ -60,7 +61,7 @@ def overnight_user_count_corrected(spark: SparkSession, location: str) -> DataFr
 
 def close_user_count(spark: SparkSession, location: str, meters: float = 50.0, seconds: int = 30) -> DataFrame:
     """How many users have been close to another user in space and time."""
-    return proximity.close_user_count(*read_tracks(spark, location), proximity.Closeness(meters, seconds))
+    return proximity.close_user_count(*read_tracks(spark, location), Closeness(meters, seconds))
 
 
 def altitude_gain(spark: SparkSession, location: str, count: int = 15) -> DataFrame:

@@ -10,10 +10,10 @@ import math
 
 from pyspark.sql import DataFrame
 
+from trailmill.functions.closeness import METERS_APART
 from trailmill.functions.geo import AXES, XYZ_COLUMNS
 from trailmill.functions.grid import Axis, Grid, bounding_box, boxes_within, pocket_width
 from trailmill.operators.places import arrivals
-from trailmill.operators.proximity import METERS_APART
 from trailmill.plans.components import connected_components
 from trailmill.plans.frames import aggregate, side, union_all
 from trailmill.plans.skew import max_pairing_rows, spread_join

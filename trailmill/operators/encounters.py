@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from trailmill.functions.clock import MAX_GAP_SECONDS, seconds, wall_clock
+from trailmill.functions.closeness import USER_PAIR, Closeness
 from trailmill.functions.geo import IN_RANGE
-from trailmill.operators.proximity import USER_PAIR, Closeness, CloseSearch
+from trailmill.operators.proximity import CloseSearch
 from trailmill.operators.tracks import owners
 from trailmill.plans.frames import aggregate, side
 from trailmill.plans.workspace import checkpoint

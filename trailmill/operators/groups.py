@@ -13,8 +13,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from trailmill.functions.clock import seconds, wall_clock
+from trailmill.functions.closeness import Closeness
 from trailmill.functions.geo import IN_RANGE
-from trailmill.operators.proximity import Closeness, CloseSearch
+from trailmill.operators.proximity import CloseSearch
 from trailmill.operators.tracks import owners
 from trailmill.plans.components import connected_components
 from trailmill.plans.frames import aggregate

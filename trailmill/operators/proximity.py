@@ -1,68 +1,37 @@
-"""Who was close to whom: different users within a distance and a time of each other, both inclusive.
+"""Who was close to whom in space and time.
 
-Fixes meet in the cells of a space-time grid. An ordinary cell holds a bounded number of them and is
-joined directly. In a crowded cell, copies are merged and each user's fixes are summarised as a visit
-with a bounding box. Visits are paired first, and fixes are compared only where that leaves the answer
-open, so a parked fleet or a full stadium does not cost the square of its fixes.
+Fixes meet in the cells of a space-time grid: each resides in one cell, and seeks partners in all cells
+within its reach. An ordinary cell holds a bounded number of fixes and is joined directly. Crowded cells
+are spotted beforehand and left to `crowds`.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from trailmill.functions import clock
-from trailmill.functions.geo import AXES, IN_RANGE, XYZ_COLUMNS, distance_meters, earth_centred
-from trailmill.functions.grid import Axis, Grid, bounding_box, boxes_within, pocket_width
+from trailmill.functions.clock import seconds
+from trailmill.functions.closeness import EITHER_WAY, METERS_APART, ONE_WAY, USER_PAIR, Closeness
+from trailmill.functions.geo import IN_RANGE
+from trailmill.functions.grid import Grid
+from trailmill.operators.crowds import Crowds
 from trailmill.operators.tracks import owners
-from trailmill.plans.components import connected_components
-from trailmill.plans.frames import aggregate, side, union_all
-from trailmill.plans.skew import HotGroups, hot_groups, join_where, max_pairing_rows, spread_join
-from trailmill.plans.workspace import checkpoint
-
-METERS_APART = distance_meters("lat_a", "lon_a", "lat_b", "lon_b")
-USER_PAIR = ["user_a", "user_b"]
+from trailmill.plans.frames import aggregate, side
+from trailmill.plans.skew import HotGroups, hot_groups, join_where, max_pairing_rows
 
 # Cell widths, in multiples of the reach. Wide cells repeat a fix 1.6 times across borders and narrow ones
-# 5 times, but wide ones compare far more fixes. They are used unless this share of fixes is in busy cells.
+# 5 times, but wide ones compare far more fixes. They are used unless this share of fixes is in busy cells,
+# those filled to a quarter of the pairing limit.
 WIDE, NARROW = 16, 4
 MAX_BUSY_SHARE = 0.2
 
 # Density is judged from a sample in which a cell at the pairing limit has about this many fixes.
 SAMPLED_FIXES_AT_LIMIT = 40
 
-_CELL = ["cell"]
-
-
-@dataclass(frozen=True)
-class Closeness:
-    """How near two fixes must be to count as close. Altitude is ignored."""
-
-    meters: float = 50.0
-    seconds: int = 30
-
-    def __post_init__(self) -> None:
-        if self.meters <= 0 or self.seconds < 0:
-            raise ValueError("Closeness needs a positive distance and a time that is not negative")
-
-    def grid(self, width: int) -> Grid:
-        space = [Axis(value, width * self.meters, self.meters) for value in earth_centred().values()]
-        return Grid([*space, Axis("second", width * max(self.seconds, 1), self.seconds)])
-
-    @property
-    def test(self) -> str:
-        """The exact condition on two fixes. Time and latitude reject most before any trigonometry."""
-        return (
-            f"abs(second_a - second_b) <= {self.seconds} "
-            f"AND abs(lat_a - lat_b) <= {self.meters / 111_000}D AND {METERS_APART} <= {self.meters}D"
-        )
+# Seekers from outside count this much towards a cell's size, so the cells beside a large crowd are crowded too.
+OUTSIDER_WEIGHT = 0.1
 
-    @property
-    def pocket(self) -> str:
-        """A cell so small that all fixes in it are close to each other."""
-        space = (f"floor({value} / {pocket_width(self.meters)}D)" for value in earth_centred().values())
-        return f"struct({', '.join(space)}, floor(second / {self.seconds + 1}))"
+_CELL = ["cell"]
 
 
 @dataclass(frozen=True)
@@ -88,7 +57,7 @@ class CloseSearch:
     ) -> Self:
         """Prepare a search among the in-range track points, carrying further SQL columns of theirs."""
         fixes = points.where(IN_RANGE).selectExpr(
-            "activity_id", "lat", "lon", f"{clock.seconds('date_time')} AS second", *columns
+            "activity_id", "lat", "lon", f"{seconds('date_time')} AS second", *columns
         )
         return cls.among(fixes, closeness, owners(activities).withColumnRenamed("user_id", "user"))
 
@@ -97,103 +66,51 @@ class CloseSearch:
 
         Pairs of fixes that agree in all their columns may share a row; `n_pairs` says how many do.
         """
-        return self._pairs(self.fixes, "user_a < user_b")
+        return self._pairs(self.fixes, ONE_WAY)
 
     def pairs_from(self, condition: str) -> DataFrame:
         """Like `pairs`, but from each fix that meets `condition` (as `_a`) to all fixes close to it."""
-        return self._pairs(self.fixes.where(condition), "user_a != user_b")
+        return self._pairs(self.fixes.where(condition), EITHER_WAY)
 
     def contacts(self) -> DataFrame:
         """The distinct `user_a, user_b` that own a close pair."""
-        found = self._in_ordinary_cells(self.fixes, "user_a < user_b").select(*USER_PAIR)
+        found = self._in_ordinary_cells(self.fixes, ONE_WAY).select(*USER_PAIR)
         if self.crowded:
-            found = found.unionByName(self._crowd_contacts(self._near_crowds(self.fixes), "user_a < user_b"))
+            found = found.unionByName(self._crowds(self.fixes).contacts(ONE_WAY))
         return found.distinct()
 
     def links(self, condition: str = "true") -> DataFrame:
-        """Enough `user_a, user_b` to connect all whom close pairs connect, if one fix of the pair meets `condition`.
+        """Enough `user_a, user_b` to connect all whom close pairs connect; in a crowd, far fewer than its contacts.
 
-        A crowd does not need all its contacts for that. Everybody is linked to the lowest user of their
-        pocket, who then searches for all of them, and nobody is compared with users already connected.
+        Only pairs count in which at least one fix meets `condition`.
         """
-        seekers = self.fixes.where(condition)
-        found = self._in_ordinary_cells(seekers, "user_a != user_b").select(*USER_PAIR).distinct()
-        if not self.crowded:
-            return found
-        pocketed = self._near_crowds(seekers).selectExpr("*", f"{self.closeness.pocket} AS pocket")
-        led = checkpoint(pocketed.join(aggregate(pocketed, ["pocket"], "min(user) AS leader"), "pocket"))
-        leaders = led.selectExpr("* EXCEPT (pocket, user, leader)", "leader AS user")
-        visits = self._near_visits(leaders, "user_a != user_b")
-        followers = led.selectExpr("leader AS user_a", "user AS user_b").distinct()
-        known = connected_components(union_all([found, followers, visits.where("certain").select(*USER_PAIR)]))
-        apart = (
-            visits.join(known.toDF("user_a", "group_a"), "user_a")
-            .join(known.toDF("user_b", "group_b"), "user_b", "left")
-            .where("group_a IS DISTINCT FROM group_b")
-        )
-        bridges = self._compare_fixes(apart.select(*visits.columns), leaders, "left_semi")
-        return known.toDF(*USER_PAIR).unionByName(bridges.select(*USER_PAIR).distinct())
+        seeking = self.fixes.where(condition)
+        found = self._in_ordinary_cells(seeking, EITHER_WAY).select(*USER_PAIR).distinct()
+        return found.unionByName(self._crowds(seeking).links()) if self.crowded else found
 
     def users(self) -> DataFrame:
-        """The distinct `user_id` of everybody who was close to somebody.
-
-        In crowds, sharing a pocket with another user settles it. The rest are alone in their pockets,
-        so a cell has a bounded number of them and the work stays linear in the size of the crowd.
-        """
-        found = [self._in_ordinary_cells(self.fixes, "user_a != user_b", "left_semi").selectExpr("user_a AS user")]
+        """The distinct `user_id` of everybody who was close to somebody. The cost is linear in a crowd's size."""
+        found = self._in_ordinary_cells(self.fixes, EITHER_WAY, "left_semi").selectExpr("user_a AS user")
         if self.crowded:
-            present = self._crowd.selectExpr(f"{self.closeness.pocket} AS pocket", "user").distinct()
-            shared = aggregate(present, ["pocket"], "count(*) AS n_users").where("n_users > 1")
-            settled = checkpoint(present.join(shared, "pocket", "left_semi").select("user").distinct())
-            seekers = self._near_crowds(self.fixes).join(settled, "user", "left_anti")
-            found += [settled, self._crowd_contacts(seekers, "user_a != user_b").selectExpr("user_a AS user")]
-        return union_all(found).distinct().toDF("user_id")
-
-    def _pairs(self, seekers: DataFrame, users: str) -> DataFrame:
-        found = self._in_ordinary_cells(seekers, users).selectExpr("*", "1L AS n_pairs")
+            found = found.unionByName(self._crowds(self.fixes).users())
+        return found.distinct().toDF("user_id")
+
+    def _pairs(self, seeking: DataFrame, users: str) -> DataFrame:
+        found = self._in_ordinary_cells(seeking, users).selectExpr("*", "1L AS n_pairs")
         if self.crowded:
-            seekers = self._near_crowds(seekers)
-            in_crowds = self._compare_fixes(self._near_visits(seekers, users), seekers, "inner")
-            found = found.unionByName(
-                in_crowds.selectExpr("* EXCEPT (copies_a, copies_b)", "copies_a * copies_b AS n_pairs")
-            )
+            found = found.unionByName(self._crowds(seeking).pairs(users))
         return found.selectExpr("* EXCEPT (cell)", f"{METERS_APART} AS meters")
 
-    def _in_ordinary_cells(self, seekers: DataFrame, users: str, how: str = "inner") -> DataFrame:
-        seekers, residents = self.grid.within_reach(seekers), self.grid.home(self.fixes)
+    def _in_ordinary_cells(self, seeking: DataFrame, users: str, how: str = "inner") -> DataFrame:
+        seekers, residents = self.grid.within_reach(seeking), self.grid.home(self.fixes)
         if self.crowded:
             seekers, residents = self.crowded.outside(seekers), self.crowded.outside(residents)
-        condition = f"{users} AND {self.closeness.test}"
+        condition = f"{users} AND {self.closeness.condition}"
         return join_where(side(seekers, "a", _CELL), side(residents, "b", _CELL), _CELL, condition, how)
 
-    @cached_property
-    def _crowd(self) -> DataFrame:
-        """The distinct fixes that lie in a crowded cell."""
-        return self._distinct_in_crowds(self.grid.home(self.fixes))
-
-    def _near_crowds(self, seekers: DataFrame) -> DataFrame:
-        """The distinct seekers within reach of each crowded cell."""
-        return self._distinct_in_crowds(self.grid.within_reach(seekers))
-
-    def _distinct_in_crowds(self, fixes: DataFrame) -> DataFrame:
-        return checkpoint(aggregate(self.crowded.inside(fixes), fixes.columns, "count(*) AS copies"))
-
-    def _near_visits(self, seekers: DataFrame, users: str) -> DataFrame:
-        """`cell, user_a, user_b` whose boxes are within reach; `certain` if their first fixes are close."""
-        near = f"{boxes_within(['second'], self.closeness.seconds)} AND {boxes_within(AXES, self.closeness.meters)}"
-        left, right = checkpoint(side(_visits(seekers), "a", _CELL)), side(_visits(self._crowd), "b", _CELL)
-        paired = spread_join(left, right, _CELL, f"{users} AND {near}")
-        return checkpoint(paired.selectExpr("cell", *USER_PAIR, f"{self.closeness.test} AS certain"))
-
-    def _compare_fixes(self, visits: DataFrame, seekers: DataFrame, how: str) -> DataFrame:
-        asking = spread_join(side(seekers, "a", _CELL), visits.drop("certain"), ["cell", "user_a"])
-        return spread_join(asking, side(self._crowd, "b", _CELL), ["cell", "user_b"], self.closeness.test, how)
-
-    def _crowd_contacts(self, seekers: DataFrame, users: str) -> DataFrame:
-        visits = self._near_visits(seekers, users)
-        certain = visits.where("certain").select(*USER_PAIR)
-        confirmed = self._compare_fixes(visits.join(certain, USER_PAIR, "left_anti"), seekers, "left_semi")
-        return certain.unionByName(confirmed.select(*USER_PAIR))
+    def _crowds(self, seeking: DataFrame) -> Crowds:
+        seekers, residents = self.grid.within_reach(seeking), self.grid.home(self.fixes)
+        return Crowds.of(self.crowded.inside(seekers), self.crowded.inside(residents), self.closeness)
 
 
 def _choose_grid(fixes: DataFrame, closeness: Closeness) -> tuple[Grid, HotGroups | None]:
@@ -208,18 +125,10 @@ def _choose_grid(fixes: DataFrame, closeness: Closeness) -> tuple[Grid, HotGroup
         .first()
     )
     grid = wide if busy_share <= MAX_BUSY_SHARE else closeness.grid(NARROW)
-    return grid, hot_groups(grid.home(sample), _CELL, sampled_limit) if fullest > sampled_limit else None
-
-
-def _visits(fixes: DataFrame) -> DataFrame:
-    """Per cell and user, the bounding box of their fixes and the first of them."""
-    visits = aggregate(
-        fixes.selectExpr("*", *XYZ_COLUMNS),
-        ["cell", "user"],
-        *bounding_box([*AXES, "second"]),
-        "min(struct(second, lat, lon)) AS first_fix",
-    )
-    return visits.select("*", "first_fix.*").drop("first_fix")
+    if fullest <= sampled_limit:
+        return grid, None
+    callers = grid.within_reach(grid.home(sample).withColumnRenamed("cell", "home"))
+    return grid, hot_groups(callers.where(f"cell = home OR rand(1) < {OUTSIDER_WEIGHT}"), _CELL, sampled_limit)
 
 
 def close_point_pairs(activities: DataFrame, points: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:

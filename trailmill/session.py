@@ -18,4 +18,8 @@ SETTINGS = {
 
 def start_session(name: str = "trailmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; the master and the resources come from `spark-submit` or from `settings`."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark

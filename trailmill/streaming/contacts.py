@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmill.functions.clock import seconds, wall_clock
+from trailmill.functions.closeness import Closeness
 from trailmill.operators.encounters import PAIR_SECOND
-from trailmill.operators.proximity import Closeness, CloseSearch
+from trailmill.operators.proximity import CloseSearch
 from trailmill.plans.frames import aggregate, side
 from trailmill.streaming.feed import MAX_DELAY_SECONDS, ON_TIME, on_days
 from trailmill.streaming.job import StreamJob

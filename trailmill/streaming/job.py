@@ -9,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailmill.schemas import schema_of
 from trailmill.sources.batches import BatchTable, UpsertTable
-from trailmill.sources.tables import read_table, table_path
+from trailmill.sources.filesystem import Folder
+from trailmill.sources.tables import TableAlreadyFilled, read_table, table_path
+
+CHECKPOINT = "checkpoint"
 
 _EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -47,10 +50,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an `interval`, such as '1 minute', the job stops once it has caught up."""
+        existing = Folder(self.spark, self.location).names()
+        if CHECKPOINT not in existing and any(name.endswith(".parquet") for name in existing):
+            # Batches would be numbered from 0 again, and be mistaken for ones that are already stored.
+            raise TableAlreadyFilled(f"{self.location} holds tables but no checkpoint to resume from")
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.location}/checkpoint")
+            .option("checkpointLocation", f"{self.location}/{CHECKPOINT}")
             .foreachBatch(self.write)
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
