@@ -81,6 +81,8 @@ SQL = {
     movement.resample_tracks: cleaning_sql.RESAMPLED_TRACKS,
     movement.overlapping_activities: duplicates_sql.OVERLAPPING_ACTIVITIES,
     movement.label_points_by_interval: diaries_sql.POINTS_LABELLED_BY_INTERVAL,
+    movement.trip_legs: diaries_sql.TRIP_LEGS,
+    movement.diary_match_report: diaries_sql.DIARY_MATCH_REPORT,
     movement.mode_transitions: diaries_sql.MODE_TRANSITIONS,
     movement.activity_summary: profiles_sql.ACTIVITY_SUMMARY,
     movement.user_profile: profiles_sql.USER_PROFILE,

@@ -65,6 +65,17 @@ def label_points_by_interval(spark: SparkSession, location: str) -> DataFrame:
     return diaries.label_points_by_interval(*read_tracks(spark, location), read_table(spark, location, "mode_labels"))
 
 
+def trip_legs(spark: SparkSession, location: str) -> DataFrame:
+    """The activities cut into legs wherever the diary's mode changes, with the length of each."""
+    return diaries.trip_legs(*read_tracks(spark, location), read_table(spark, location, "mode_labels"))
+
+
+def diary_match_report(spark: SparkSession, location: str) -> DataFrame:
+    """Per user, how many diary entries match an activity exactly, and why the others do not."""
+    activities, labels = (read_table(spark, location, name) for name in ("activities", "mode_labels"))
+    return diaries.diary_match_report(activities, labels)
+
+
 def mode_transitions(spark: SparkSession, location: str) -> DataFrame:
     """How often each mode follows another in the diaries."""
     return diaries.mode_transitions(read_table(spark, location, "mode_labels"))

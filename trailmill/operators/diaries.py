@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from trailmill.functions.clock import seconds
-from trailmill.operators.tracks import owners
+from trailmill.functions.geo import IN_RANGE
+from trailmill.operators.tracks import STEP_KM, owners, tracks
 from trailmill.plans.frames import aggregate
 from trailmill.plans.sequences import Sequences
 from trailmill.plans.workspace import checkpoint, stage
@@ -73,6 +74,50 @@ def label_points_by_interval(activities: DataFrame, points: DataFrame, labels: D
     )
 
 
+def trip_legs(activities: DataFrame, points: DataFrame, labels: DataFrame) -> DataFrame:
+    """Cut each track of in-range points into legs, numbered from 1, wherever the diary's mode changes.
+
+    Modes are lower-cased, and points that no entry covers form legs without one. A segment belongs to
+    the leg of its later point, so the legs of an activity add up to its length.
+    """
+    located = points.where(IN_RANGE).select("id", "activity_id", "lat", "lon", "date_time")
+    labelled = with_covering_labels(located.join(owners(activities), "activity_id"), labels)
+    with_mode = stage(labelled.selectExpr(*located.columns, "user_id", "lower(label_mode) AS transportation_mode"))
+    numbered = (
+        tracks(with_mode, "user_id", "transportation_mode", "lat", "lon", "date_time")
+        .with_previous(previous_lat="lat", previous_lon="lon", previous_mode="struct(transportation_mode)")
+        .with_running_sum(leg_no="IF(previous_mode = struct(transportation_mode), 0, 1)")
+    )
+    return aggregate(
+        numbered.rows,
+        ["activity_id", "leg_no", "user_id", "transportation_mode"],
+        "min_by(date_time, id) AS start_date_time",
+        "max_by(date_time, id) AS end_date_time",
+        "count(*) AS n_points",
+        f"coalesce(sum({STEP_KM}), 0) AS km",
+    )
+
+
+def diary_match_report(activities: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per user, how many diary entries a load can use, and why it cannot use the others.
+
+    An entry is matched if it is the first with exactly the start and end of an activity, and shadowed if
+    an earlier line has the same interval. The rest are reversed or simply unmatched.
+    """
+    interval = ["user_id", "start_date_time", "end_date_time"]
+    recorded = activities.selectExpr(*interval, "true AS is_recorded").distinct()
+    entries = aggregate(labels, interval, "count(*) AS n").join(recorded, interval, "left").fillna(False)
+    return aggregate(
+        entries,
+        ["user_id"],
+        "sum(n) AS n_entries",
+        "count_if(is_recorded) AS n_matched",
+        "sum(n - 1) AS n_shadowed",
+        "count_if(NOT is_recorded AND end_date_time < start_date_time) AS n_reversed",
+        "count_if(NOT is_recorded AND end_date_time >= start_date_time) AS n_unmatched",
+    )
+
+
 def first_label_per_interval(labels: DataFrame) -> DataFrame:
     """One `transportation_mode` per user, start and end: that of the first such line."""
     return aggregate(

@@ -1,6 +1,6 @@
 """The results of `diaries`, in plain DuckDB SQL."""
 
-from trailmill.operators.tracks_sql import POINTS
+from trailmill.operators.tracks_sql import IN_TRACK, POINTS, SEGMENTS
 
 POINTS_LABELLED_BY_INTERVAL = f"""
     WITH {POINTS}
@@ -11,6 +11,40 @@ POINTS_LABELLED_BY_INTERVAL = f"""
     GROUP BY ALL
 """
 
+TRIP_LEGS = f"""
+    WITH {SEGMENTS},
+    marked AS (
+        SELECT id, activity_id, user_id, date_time, km, lower(label_mode) AS mode,
+               row_number() {IN_TRACK} = 1 OR mode IS DISTINCT FROM lag(mode) {IN_TRACK} AS is_new
+        FROM located
+        JOIN (SELECT point_id AS id, label_mode FROM ({POINTS_LABELLED_BY_INTERVAL})) USING (id)
+        LEFT JOIN (SELECT id, km FROM segments) USING (id)
+    )
+    SELECT activity_id, leg_no, user_id, mode AS transportation_mode,
+           arg_min(date_time, id) AS start_date_time, arg_max(date_time, id) AS end_date_time,
+           count(*) AS n_points, coalesce(sum(km), 0) AS km
+    FROM (SELECT *, count(*) FILTER (is_new) {IN_TRACK} AS leg_no FROM marked)
+    GROUP BY ALL
+"""
+
+DIARY_MATCH_REPORT = """
+    WITH judged AS (
+        SELECT user_id,
+               CASE WHEN line_no > min(line_no) OVER (PARTITION BY user_id, start_date_time, end_date_time)
+                        THEN 'shadowed'
+                    WHEN EXISTS (
+                        FROM activities a WHERE a.user_id = l.user_id
+                        AND a.start_date_time = l.start_date_time AND a.end_date_time = l.end_date_time
+                    ) THEN 'matched'
+                    WHEN end_date_time < start_date_time THEN 'reversed' ELSE 'unmatched' END AS fate
+        FROM mode_labels l
+    )
+    SELECT user_id, count(*) AS n_entries,
+           count(*) FILTER (fate = 'matched') AS n_matched, count(*) FILTER (fate = 'shadowed') AS n_shadowed,
+           count(*) FILTER (fate = 'reversed') AS n_reversed, count(*) FILTER (fate = 'unmatched') AS n_unmatched
+    FROM judged GROUP BY ALL
+"""
+
 MODE_TRANSITIONS = """
     WITH entries AS (
         SELECT user_id, start_date_time, end_date_time, lower(arg_min(transportation_mode, line_no)) AS mode

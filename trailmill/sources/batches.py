@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.plans.frames import aggregate
 from trailmill.schemas import column_names
-from trailmill.sources.filesystem import Folder, draft_path
+from trailmill.sources.filesystem import Folder, write_whole
 
 # Every batch of an upsert table whose number is a multiple of this holds all rows, not just changes.
 SNAPSHOT_EVERY = 16
@@ -42,9 +42,7 @@ class BatchTable:
     def add(self, batch: int, rows: DataFrame) -> None:
         """Publish a batch, unless that has been done already."""
         if not self.has(batch):
-            draft = draft_path(self._path_of(batch))
-            rows.selectExpr(*self.columns).write.parquet(draft, partitionBy=self.partition_by)
-            Folder(self.spark, draft).publish_as(self._path_of(batch))
+            write_whole(rows.selectExpr(*self.columns), self._path_of(batch), self.partition_by)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their `batch` number."""

@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -43,3 +43,12 @@ class Folder:
 def draft_path(path: str) -> str:
     """An unused path beside `path` that readers of the parent folder pass over."""
     return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+
+
+def write_whole(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a new Parquet folder that appears complete or, if the job fails, not at all."""
+    if Folder(rows.sparkSession, path).exists():
+        raise FileExistsError(path)
+    draft = draft_path(path)
+    rows.write.parquet(draft, partitionBy=partition_by)
+    Folder(rows.sparkSession, draft).publish_as(path)

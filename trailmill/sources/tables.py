@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.plans.frames import together
 from trailmill.schemas import STORED_TABLES, column_names, schema_of
-from trailmill.sources.filesystem import Folder
+from trailmill.sources.filesystem import Folder, write_whole
 
 # SQL statements may name the stored tables in the plural or in the singular.
 SINGULAR_NAMES = {"users": "User", "activities": "Activity", "trackpoints": "TrackPoint"}
@@ -52,7 +52,11 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 def append_table(rows: DataFrame, location: str, name: str) -> DataFrame:
     """Create a declared table if it is absent, add `rows` and return the table."""
-    conform(rows, name).write.mode("append").parquet(table_path(location, name))
+    path = table_path(location, name)
+    if Folder(rows.sparkSession, path).exists():
+        conform(rows, name).write.parquet(path, mode="append")
+    else:
+        write_whole(conform(rows, name), path)
     return read_table(rows.sparkSession, location, name)
 
 
@@ -65,7 +69,7 @@ def create_table(rows: DataFrame, location: str, name: str) -> DataFrame:
 def write_result(rows: DataFrame, location: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write a new table of any schema and read it back. An existing table raises an error."""
     path = table_path(location, name)
-    rows.write.parquet(path, partitionBy=partition_by)
+    write_whole(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
