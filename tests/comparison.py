@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -68,3 +70,15 @@ def assert_matches_sql(frame: DataFrame, location: str, sql: str) -> None:
         columns = [(name, DUCKDB_TYPES[kind]) for name, kind in frame.dtypes]
         assert columns == [(name, str(kind)) for name, kind in zip(relation.columns, relation.types)], columns
         assert_rows(frame, relation.fetchall())
+
+
+def check_each(cases: Iterable, check: Callable) -> None:
+    """Run `check` on all cases and report every failure by name.
+
+    Jobs on tiny tables spend most of their time waiting, so several run at once.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {getattr(case, "__name__", case): pool.submit(check, case) for case in cases}
+    failures = {name: outcome.exception() for name, outcome in outcomes.items() if outcome.exception()}
+    if failures:
+        raise ExceptionGroup(f"Failed: {', '.join(failures)}", list(failures.values()))

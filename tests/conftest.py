@@ -18,8 +18,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = start_session(
         "trailmill tests",
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "2g",
+            "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
             # The tests run thousands of tiny tasks, which a quick compiler and little memory churn suit best.
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",

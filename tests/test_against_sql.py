@@ -3,7 +3,7 @@
 import pytest
 
 from tests import awkward
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, check_each
 from trailmill.cli import all_jobs
 from trailmill.ingest import building_sql, merge_sql, parsing_sql
 from trailmill.jobs import geography, live, loading, movement, questions, social, upkeep, upkeep_sql
@@ -141,14 +141,16 @@ SKEW_SENSITIVE = [
 ]
 
 
-@pytest.mark.parametrize("job", SQL)
-def test_on_recorded_data(spark, small_sample, job):
-    assert_matches_sql(job(spark, small_sample), small_sample, SQL[job])
+def compare(spark, location: str, jobs) -> None:
+    check_each(jobs, lambda job: assert_matches_sql(job(spark, location), location, SQL[job]))
 
 
-@pytest.mark.parametrize("job", [job for job in SQL if job is not loading.merge_delivery])
-def test_on_edge_cases(spark, awkward_tables, job):
-    assert_matches_sql(job(spark, awkward_tables), awkward_tables, SQL[job])
+def test_on_recorded_data(spark, small_sample):
+    compare(spark, small_sample, SQL)
+
+
+def test_on_edge_cases(spark, awkward_tables):
+    compare(spark, awkward_tables, [job for job in SQL if job is not loading.merge_delivery])
 
 
 def test_merge_on_edge_cases_once_stray_points_are_gone(spark, awkward_tables, store):
@@ -160,15 +162,16 @@ def test_merge_on_edge_cases_once_stray_points_are_gone(spark, awkward_tables, s
     assert_matches_sql(loading.merge_delivery(spark, location), location, merge_sql.MERGE_REPORT)
 
 
-@pytest.mark.parametrize("job", SKEW_SENSITIVE)
-def test_with_hot_keys(spark, awkward_tables, tiny_limits, job):
-    assert_matches_sql(job(spark, awkward_tables), awkward_tables, SQL[job])
+def test_with_hot_keys(spark, awkward_tables, tiny_limits):
+    compare(spark, awkward_tables, SKEW_SENSITIVE)
+
 
+def test_on_empty_tables(spark, empty_tables):
+    def check(job):
+        result = job(spark, empty_tables)
+        if job in SQL:
+            assert_matches_sql(result, empty_tables, SQL[job])
+        else:
+            assert result.count() == (len(questions.STANDING_QUESTIONS) if job is questions.answer_report else 0)
 
-@pytest.mark.parametrize("job", [job for job in all_jobs().values() if job not in NEED_MORE_ARGUMENTS])
-def test_on_empty_tables(spark, empty_tables, job):
-    result = job(spark, empty_tables)
-    if job in SQL:
-        assert_matches_sql(result, empty_tables, SQL[job])
-    else:
-        assert result.count() == (len(questions.STANDING_QUESTIONS) if job is questions.answer_report else 0)
+    check_each([job for job in all_jobs().values() if job not in NEED_MORE_ARGUMENTS], check)

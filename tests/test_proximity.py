@@ -9,6 +9,7 @@ from trailmill.functions.closeness import Closeness
 from trailmill.jobs import geography, social
 from trailmill.operators import clusters_sql, network, routes_sql
 from trailmill.operators.proximity import CloseSearch
+from trailmill.plans.frames import together
 
 FIXES = "user STRING, second BIGINT, lat DOUBLE, lon DOUBLE"
 
@@ -50,20 +51,22 @@ def test_search_equals_brute_force(spark, either_plan, closeness):
     assert 0 < len(users) < 40
 
     search = CloseSearch.among(spark.createDataFrame(fixes, FIXES), closeness)
-    assert_rows(search.users(), list(users))
-    assert_rows(search.contacts(), list(set(close)))
-    assert_rows(
-        search.pairs().groupBy("user_a", "user_b").sum("n_pairs"), [(*pair, close.count(pair)) for pair in set(close)]
-    )
+    pair_counts = [(*pair, close.count(pair)) for pair in set(close)]
+    checks = [
+        lambda: assert_rows(search.users(), list(users)),
+        lambda: assert_rows(search.contacts(), list(set(close))),
+        lambda: assert_rows(search.pairs().groupBy("user_a", "user_b").sum("n_pairs"), pair_counts),
+    ]
+    together(spark, checks)
 
 
 def test_a_crowd_costs_far_less_than_its_pairs(spark):
     # Comparing these fixes pairwise would take tens of billions of steps.
     crowd = spark.range(300_000).selectExpr(
         "IF(id < 100000, 'fleet', string(id)) AS user",
-        "0L AS second",
+        "60L AS second",
         "IF(id < 100000, 0.0009D, 0) + id / 1e10 AS lat",
-        "0D AS lon",
+        "0.001D AS lon",
     )
     search = CloseSearch.among(crowd)
     assert search.users().count() == 200_000
@@ -72,7 +75,10 @@ def test_a_crowd_costs_far_less_than_its_pairs(spark):
 
 def test_two_fleets_meet_without_comparing_all_their_fixes(spark):
     fleets = spark.range(300_000).selectExpr(
-        "string(id DIV 150000) AS user", "0L AS second", "(id - 100000 * (id DIV 150000)) / 1e8 AS lat", "0D AS lon"
+        "string(id DIV 150000) AS user",
+        "60L AS second",
+        "(id - 100000 * (id DIV 150000)) / 1e8 AS lat",
+        "0.001D AS lon",
     )
     assert_rows(CloseSearch.among(fleets).contacts(), [("0", "1")])
 

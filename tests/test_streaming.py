@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.building import METER, at, write_table
-from tests.comparison import assert_matches_sql, assert_rows, sql_rows
+from tests.comparison import assert_matches_sql, assert_rows, check_each, sql_rows
 from trailmill.ingest import building_sql
 from trailmill.jobs import live
 from trailmill.sources.tables import TableAlreadyFilled, read_table
@@ -68,8 +68,11 @@ def crash_once_after_writing(job: StreamJob, failing_batch: int) -> list[int]:
     return written
 
 
-@pytest.mark.parametrize("name", live.STREAMS)
-def test_a_replayed_batch_is_neither_lost_nor_repeated(spark, awkward_tables, output, name):
+def test_a_replayed_batch_is_neither_lost_nor_repeated(spark, awkward_tables, output):
+    check_each(live.STREAMS, lambda name: check_replay(spark, awkward_tables, f"{output}/{name}", name))
+
+
+def check_replay(spark, awkward_tables: str, output: str, name: str) -> None:
     job = live.STREAMS[name].with_tables(spark, output, awkward_tables)
     written = crash_once_after_writing(job, failing_batch=1)
     result = backfill(job, read_table(spark, awkward_tables, job.input_table), n_batches=5)

@@ -1,7 +1,9 @@
 """What all streaming jobs share: a checkpoint and restart-safe tables below one location."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,22 @@ from trailmill.sources.tables import TableAlreadyFilled, read_table, table_path
 CHECKPOINT = "checkpoint"
 
 _EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+_SETTING_LOCK = threading.Lock()
+
+
+@contextmanager
+def _without_empty_batches(spark: SparkSession) -> Iterator[None]:
+    """In update mode a batch without input has no output; old state is dropped with the next real one.
+
+    A query copies the session's settings when it starts, so the change can be undone right afterwards.
+    """
+    with _SETTING_LOCK:
+        before = spark.conf.get(_EMPTY_BATCHES_SETTING)
+        spark.conf.set(_EMPTY_BATCHES_SETTING, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(_EMPTY_BATCHES_SETTING, before)
 
 
 class StreamJob(ABC):
@@ -61,13 +79,8 @@ class StreamJob(ABC):
             .foreachBatch(self.write)
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        # In update mode a batch without input has no output; old state is dropped with the next real one.
-        before = self.spark.conf.get(_EMPTY_BATCHES_SETTING)
-        self.spark.conf.set(_EMPTY_BATCHES_SETTING, "false")
-        try:
+        with _without_empty_batches(self.spark):
             return writer.start()
-        finally:
-            self.spark.conf.set(_EMPTY_BATCHES_SETTING, before)
 
     def batch_table(self, name: str, schema: str, partition_by: str | None = None) -> BatchTable:
         return BatchTable(self.spark, table_path(self.location, name), schema, partition_by)
