@@ -59,15 +59,15 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
             held.append(batch)
             n_held += batch.num_rows
             if n_held >= limit:
-                yield _stars(pa.concat_batches(held))
+                yield stars(pa.concat_batches(held))
                 held, n_held = [], 0
         if n_held:
-            yield _stars(pa.concat_batches(held))
+            yield stars(pa.concat_batches(held))
 
     return stage(links.mapInArrow(contract, links.schema))
 
 
-def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+def stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Replace edges by one link from each of their nodes to the lowest node that they connect it to."""
     nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
     left, right = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
