@@ -75,7 +75,7 @@ def _positions(events: DataFrame) -> DataFrame:
     heads = settle(heads.distinct())
     slots = heads.join(_linked_slots(heads), _EVENT_KEY, "left").selectExpr(
         *_EVENT_KEY,
-        "coalesce(anchor, turn) AS anchor",
+        "coalesce(anchor, call_turn, turn) AS anchor",
         "coalesce(delay, 0) AS delay",
         "coalesce(call_turn, turn) AS turn",
         "coalesce(call_event, event) AS tie",
