@@ -1,5 +1,6 @@
 """Language identification by words first, backing off to character n-grams (Jauhiainen et al., 2016)."""
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +24,6 @@ from trailmill.llm.arrays import (
     surrounded,
     text_chunks,
     with_text_columns,
-    without_blanks,
 )
 from trailmill.llm.spreading import settle
 from trailmill.plans.frames import aggregate
@@ -34,7 +34,7 @@ UNDETERMINED = "und"
 # Features are grouped by order: the length of an n-gram, or this for whole words.
 _WORDS = 0
 
-# Sorted feature hashes, the bounds of each one's entries, and per entry a language and its gain.
+# Feature hashes, the bounds of each one's entries, and per entry a language and its gain.
 _Table = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -49,13 +49,16 @@ class LanguageIdentifier:
     tables: dict[int, _Table]
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_order: int = 4, max_entries: int = 2_000_000) -> Self:
-        """Count the features of all rows of `text, lang` that have both. A repeated row counts each time.
+    def fit(
+        cls, docs: DataFrame, max_docs_per_language: int = 10_000, max_order: int = 4, max_entries: int = 2_000_000
+    ) -> Self:
+        """Learn from the whole texts in rows of `doc_id, text, lang` that have a language. Repeated rows all count.
 
+        A language with more than `max_docs_per_language` rows gives a sample of them, drawn by a hash of the id.
         The model is broadcast, so each order has at most `max_entries` entries: with L languages, those whose
         frequency in their language is at least L / `max_entries`. Rarer words are scored by their n-grams.
         """
-        labelled = docs.where("lang IS NOT NULL").select("lang", readable_text())
+        labelled = _sample(docs, max_docs_per_language).select("lang", readable_text())
         words = labelled.mapInArrow(_count_words, "lang STRING, word STRING, n BIGINT")
         words = settle(aggregate(words, ["lang", "word"], "sum(n) AS n"))
         count = partial(_count_ngrams, max_order=max_order)
@@ -85,6 +88,15 @@ class LanguageIdentifier:
         return with_text_columns(docs, lambda texts: _identify(texts, *model.value), "lang_pred STRING, score DOUBLE")
 
 
+def _sample(docs: DataFrame, max_docs: int) -> DataFrame:
+    """Languages are thinned to about `max_docs` before they are ranked, so no task sees all of a large one."""
+    labelled = docs.where("lang IS NOT NULL").selectExpr("lang", "text", "xxhash64(doc_id) AS draw")
+    sizes = settle(aggregate(labelled, ["lang"], "count(*) AS n_docs"))
+    thinned = labelled.join(broadcast_if_small(sizes, sizes.count()), "lang").where(f"pmod(draw, n_docs) < {max_docs}")
+    ranked = thinned.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS rank")
+    return ranked.where(f"rank <= {max_docs}").repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
+
+
 def _as_table(entries: pa.Table, languages: list[str]) -> _Table:
     entries = entries.sort_by("feature")
     features, n_entries = np.unique(entries["feature"].to_numpy(), return_counts=True)
@@ -95,12 +107,16 @@ def _as_table(entries: pa.Table, languages: list[str]) -> _Table:
 
 
 def _letter_runs(tokens: pa.Array) -> Ragged:
-    return without_blanks(pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM]+"))
+    """The words in each token, in lower case. Most tokens are one word, and are spared the regular expression."""
+    trimmed = pc.utf8_lower(pc.ascii_trim(tokens, string.punctuation))
+    mixed = pc.invert(pc.utf8_is_alpha(trimmed))
+    spaced = pc.replace_substring_regex(trimmed.filter(mixed), r"[^\pL\pM]+", " ")
+    return split_words(pc.replace_with_mask(trimmed, mixed, spaced))
 
 
 def _ngrams(words: pa.Array, order: int) -> Ragged:
-    """The hashed n-grams of each word, with a space on either side of it."""
-    padded = surrounded(" ", words, " ")
+    """The hashed n-grams of each word, with a space on either side of it. A space alone tells nothing."""
+    padded = surrounded(" ", words, " ") if order > 1 else words
     code_points = np.frombuffer(end_to_end(padded)[0].decode().encode("utf-32-le"), "<u4")
     lengths = pc.utf8_length(padded).to_numpy()
     sizes = np.maximum(lengths - order + 1, 0)
@@ -158,9 +174,8 @@ def _score(words: pa.Array, n_languages: int, tables: dict[int, _Table]) -> np.n
             features = Ragged(hash_strings(words).view(np.int64), np.arange(len(words) + 1))
         else:
             features = _ngrams(words.take(unknown), order)
-        at = np.searchsorted(known_features, features.items).clip(max=len(known_features) - 1)
-        known = known_features[at] == features.items
-        at, owner = at[known], features.owners[known]
+        at = pc.index_in(features.items, pa.array(known_features)).fill_null(-1).to_numpy()
+        at, owner = at[at >= 0], features.owners[at >= 0]
         n_entries, n_known = bounds[at + 1] - bounds[at], np.bincount(owner, minlength=len(unknown))
         entries = ranges(bounds[at], n_entries)
         cells = np.repeat(owner, n_entries) * n_languages + language[entries]
