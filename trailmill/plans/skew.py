@@ -5,6 +5,7 @@ not see that a many-to-many join grows with the square of a group. Both cases ar
 that ordinary data keeps the plain plan. The limits only choose a plan; they never change a result.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 
 from trailmill.plans.frames import aggregate
 from trailmill.plans.workspace import checkpoint
+from trailmill.sources.filesystem import parquet_rows
 
 MAX_GROUP_ROWS_SETTING = "spark.trailmill.maxGroupRows"
 MAX_PAIRING_ROWS_SETTING = "spark.trailmill.maxPairingRows"
 
 MAX_BROADCAST_ROWS = 100_000
 
-# A low guess at the stored size of a row, to tell from file sizes that an input has few rows.
-MIN_ROW_BYTES = 8
+# Up to this many files, reading their footers is quicker than a job that counts groups.
+MAX_FOOTERS = 16
+
+_ADD_NO_ROWS = {"Relation", "Project", "Filter", "Aggregate", "Window", "Sort"}
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -61,19 +65,23 @@ class HotGroups:
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> HotGroups | None:
     """The groups with more than `limit` rows, or None if there are none. Keys must not be null."""
-    if _estimated_bytes(rows) <= limit * MIN_ROW_BYTES:
-        return None
-    sizes = aggregate(rows, keys, "count(*) AS group_rows").where(f"group_rows > {limit}")
-    if sizes.isEmpty():
+    if _is_short(rows, limit):
         return None
-    sizes = checkpoint(sizes)
-    n_groups, n_rows = sizes.selectExpr("count(*)", "coalesce(sum(group_rows), 0)").first()
-    return HotGroups(broadcast_if_small(sizes, n_groups), list(keys), n_groups, n_rows)
+    sizes = checkpoint(aggregate(rows, keys, "count(*) AS group_rows").where(f"group_rows > {limit}"))
+    n_groups, n_rows = sizes.selectExpr("count(*)", "sum(group_rows)").first()
+    return HotGroups(broadcast_if_small(sizes, n_groups), list(keys), n_groups, n_rows) if n_groups else None
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows; asking for it starts no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _is_short(rows: DataFrame, limit: int) -> bool:
+    """Whether the rows come from a few Parquet files with at most `limit` rows, and no join or generator adds any.
+
+    Sizes in bytes would not tell, because a regular track compresses to almost nothing.
+    """
+    files = rows.inputFiles()
+    if not 0 < len(files) <= MAX_FOOTERS or not all(file.endswith(".parquet") for file in files):
+        return False
+    steps = re.findall(r"^\W*(\w+)", rows._jdf.queryExecution().optimizedPlan().toString(), re.MULTILINE)
+    return set(steps) <= _ADD_NO_ROWS and sum(parquet_rows(rows.sparkSession, file) for file in files) <= limit
 
 
 def spread_join(

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 Kernel = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
 
-def map_sorted_groups(rows: DataFrame, keys: Sequence[str], order: str, kernel: Kernel, schema: str) -> DataFrame:
+def map_sorted_groups(
+    rows: DataFrame, keys: Sequence[str], order: str, kernel: Kernel, schema: str, n_tasks: int | None = None
+) -> DataFrame:
     """Call `kernel(batch, bounds)`, in which group i is rows `bounds[i]` up to `bounds[i + 1]`.
 
-    Keys must be numbers, and the caller must have split any group that is too large for a task.
+    Keys must be numbers, and the caller must have split any group that is too large for a task. Give
+    `n_tasks` if the kernel costs far more than the size of its input suggests.
     """
 
     def call(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -34,7 +37,8 @@ def map_sorted_groups(rows: DataFrame, keys: Sequence[str], order: str, kernel:
         if unfinished:
             yield call(unfinished)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(run, schema)
+    dealt = rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, order).mapInArrow(run, schema)
 
 
 def _group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -1,16 +1,22 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmill.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RESULTS_FOLDER = "results"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below `spark.checkpoint.dir`.
+    """This application's scratch folder below `spark.checkpoint.dir`.
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
@@ -26,8 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path for a job's output, apart from the scratch folders, which may be expired."""
+    return f"{posixpath.dirname(shared_folder(spark))}/{RESULTS_FOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -38,6 +44,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet: it can be pruned, has a known size and can change session."""
-    path = new_folder(rows.sparkSession, "stage")
+    return _write_and_read(rows, _new_stage(rows), reader)
+
+
+@contextmanager
+def temporary_stage(rows: DataFrame) -> Iterator[DataFrame]:
+    """A `stage` whose folder, made here under a new name, is removed again when the block ends."""
+    path = _new_stage(rows)
+    staged = _write_and_read(rows, path)
+    try:
+        yield staged
+    finally:
+        Folder(rows.sparkSession, path).remove()
+
+
+def _new_stage(rows: DataFrame) -> str:
+    return f"{shared_folder(rows.sparkSession)}/stage-{uuid.uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

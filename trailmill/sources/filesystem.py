@@ -2,9 +2,13 @@
 
 import posixpath
 import uuid
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+Check = Callable[[DataFrame], None]
+
 
 class Folder:
     """A path on a Hadoop-compatible file system."""
@@ -30,6 +34,10 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Only for scratch folders that the caller has just made."""
+        self._system.delete(self._path, True)
+
     def publish_as(self, path: str) -> None:
         """Give a finished folder its final, still unused name. Readers see all of it or nothing."""
         target = self._path_class(path)
@@ -40,15 +48,27 @@ class Folder:
             raise OSError(f"Could not rename {self.uri()} to {path}")
 
 
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows that the footer of a Parquet file states."""
+    java = spark._jvm
+    path = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(uri))
+    inputs = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(inputs.fromPath(path, spark._jsc.hadoopConfiguration()))) as reader:
+        return reader.getRecordCount()
+
+
 def draft_path(path: str) -> str:
     """An unused path beside `path` that readers of the parent folder pass over."""
     return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
 
 
-def write_whole(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a new Parquet folder that appears complete or, if the job fails, not at all."""
+def write_whole(rows: DataFrame, path: str, partition_by: str | None = None, check: Check | None = None) -> None:
+    """Write a new Parquet folder that appears complete or, if the job or a `check` of its rows fails, not at all."""
     if Folder(rows.sparkSession, path).exists():
         raise FileExistsError(path)
     draft = draft_path(path)
     rows.write.parquet(draft, partitionBy=partition_by)
+    if check:
+        check(rows.sparkSession.read.schema(rows.schema).parquet(draft))
     Folder(rows.sparkSession, draft).publish_as(path)
