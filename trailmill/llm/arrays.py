@@ -62,16 +62,11 @@ def flattened(lists: pa.ListArray) -> Ragged:
     return Ragged(lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
 
 
-def without_blanks(lists: pa.ListArray) -> Ragged:
-    """Lists of strings, with the empty strings taken out."""
-    items, bounds = flattened(lists)
-    filled = byte_lengths(items) > 0
-    return Ragged(items.filter(filled), bounds_of(filled)[bounds])
-
-
 def split_words(texts: pa.Array) -> Ragged:
     """The runs of characters other than ASCII white space."""
-    return without_blanks(pc.ascii_split_whitespace(texts))
+    items, bounds = flattened(pc.ascii_split_whitespace(texts))
+    filled = byte_lengths(items) > 0
+    return Ragged(items, bounds) if filled.all() else Ragged(items.filter(filled), bounds_of(filled)[bounds])
 
 
 def byte_lengths(strings: pa.Array) -> np.ndarray:
@@ -142,14 +137,25 @@ def with_text_columns(
     return docs.drop(*names).select("*", F.inline(F.array(computed)))
 
 
+def as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        step = min(len(batch) * CHUNK_BYTES // max(batch.nbytes, 1), 1024) + 1
+        for start in range(0, len(batch), step):
+            yield from batch[start : start + step].to_pylist()
+
+
 def map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
-    """Stream each task's rows through a parser or serialiser, in Arrow batches of bounded size."""
+    """Stream each task's rows through a parser or serialiser."""
+    return emit_rows(rows, lambda batches: convert(as_rows(batches)), schema)
+
+
+def emit_rows(rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
+    """Turn each task's Arrow batches into rows of any size, which go back in batches of bounded size."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256))
         held, n_bytes = [], 0
-        for row in convert(row for part in slices for row in part.to_pylist()):
+        for row in produce(batches):
             held.append(row)
             n_bytes += sum(8 + len(value) if isinstance(value, str | bytes) else 8 for value in row.values())
             if n_bytes >= CHUNK_BYTES:

@@ -52,9 +52,9 @@ def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """Per document, its words, those that lie in 13 words of an earlier document, and a digest of the others."""
-    cleaned = repeats.remove_repeats(read(spark, location, "documents").select("doc_id", "text"), min_words=13)
-    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    docs = read(spark, location, "documents").select("doc_id", "text")
+    cleaned = repeats.remove_repeats(docs, min_words=13, keep_spacing=False)
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:

@@ -1,51 +1,68 @@
 """Substring deduplication: every passage stays only in the first document that has it."""
 
 import re
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.arrays import CHUNK_BYTES, byte_lengths, flattened, portions, readable_text
+from trailmill.llm import parcels, suffix_trees
+from trailmill.llm.arrays import CHUNK_BYTES, Ragged, byte_lengths, flattened, portions, readable_text
 from trailmill.llm.spreading import settle
-from trailmill.llm.suffix_trees import earlier_matches
-from trailmill.llm.suffixes import DOCUMENT, candidate_suffixes
+from trailmill.llm.suffixes import DOCUMENT, in_text_order, mark_windows, suffixes_of
 from trailmill.plans.frames import aggregate
+from trailmill.plans.skew import shuffle_partitions
 
-# The words of one subtree; building it takes about 60 bytes for each.
-GROUP_WORDS = 1_000_000
+# The words of one group of suffixes; building its subtrees takes at most about 60 bytes for each.
+GROUP_WORDS = 2_000_000
 
+# Seeds and matches are handled in parts that each stem from about this much text.
+_PART_BYTES = 8 << 20
+
+_CUT = "STRUCT<kept: BINARY, n_words: BIGINT, n_removed: BIGINT>"
 _WORD_AND_BLANKS = re.compile(rb"\S+\s*")
 
 
 def find_repeats(docs: DataFrame, min_words: int = 13, group_words: int = GROUP_WORDS) -> DataFrame:
-    """`doc_id, version, start, n_words, source_id`: the passages that a document with a lower id has too.
+    """`doc_id, version, start, n_words, source_id`: the stretches of text that lower document ids have too.
 
-    Together they cover exactly the repeated windows of `min_words` words. None lies inside another, but they
-    may overlap: a long repeat is cut where another may begin. `start` counts words from 0, and `version` is
-    the `hash` of the text. `group_words` bounds the memory of a task and does not affect what is covered.
+    A stretch is a longest run of words that lie in repeats of `min_words` words or more, and `source_id` is a
+    document with one of those. `start` counts words from 0, and `version` is the `hash` of the text.
+    `group_words` bounds the memory of a task and does not affect the stretches.
     """
     if min_words < 1 or group_words < 1:
         raise ValueError("min_words and group_words must be positive")
     named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), _version(), readable_text())
-    matches = earlier_matches(candidate_suffixes(named, min_words), min_words, group_words)
-    reached = """max(start + n_words) OVER (PARTITION BY doc_id, version ORDER BY start, n_words DESC, source_id
-                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached"""
-    return matches.selectExpr("*", reached).where("start + n_words > coalesce(reached, 0)").drop("reached")
-
-
-def remove_repeats(docs: DataFrame, min_words: int = 13, group_words: int = GROUP_WORDS) -> DataFrame:
-    """Cut the passages of `find_repeats` out of `text`, and add or replace `n_words` and `n_removed`.
+    n_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    n_parts = max(n_bytes // _PART_BYTES, shuffle_partitions(docs.sparkSession))
+    marks = mark_windows(named, min_words, n_parts)
+    n_words = marks.selectExpr("coalesce(sum(n_words), 0)").first()[0]
+    suffixes = partial(suffixes_of, min_words=min_words)
+    groups = suffix_trees.group_by_first_word(named.join(marks, DOCUMENT), suffixes, n_words, group_words)
+    groups = suffix_trees.lengthen_prefixes(groups, min_words, group_words)
+    matches = parcels.send(suffix_trees.earlier_matches(groups, min_words, n_parts))
+    return matches.mapInArrow(_stretches, "doc_id BIGINT, version INT, start INT, n_words BIGINT, source_id BIGINT")
+
+
+def remove_repeats(
+    docs: DataFrame, min_words: int = 13, group_words: int = GROUP_WORDS, keep_spacing: bool = True
+) -> DataFrame:
+    """Cut the stretches of `find_repeats` out of `text`, and add or replace `n_words` and `n_removed`.
 
     Words are separated by ASCII white space and compared exactly. A word goes with the white space after it;
     everything else, and every other column, stays as it is. Repeats are judged on the input, in texts of
     any length, and those within one document stay. Null, empty and short texts, and rows without an id, are
     returned unchanged. Rows with the same id never cut each other, and an empty table gives no rows.
+
+    Without `keep_spacing`, every text, null included, becomes its remaining words joined by single spaces.
     """
     repeats = find_repeats(docs, min_words, group_words)
     cuts = settle(aggregate(repeats, DOCUMENT, "sort_array(collect_list(struct(start, n_words))) AS cuts"))
     rows = docs.select("doc_id", _version(), F.struct("*").alias("original")).join(cuts, DOCUMENT, "left")
-    cut = F.arrow_udf(_cut_texts, "STRUCT<kept: BINARY, n_words: BIGINT, n_removed: BIGINT>")
+    cut = F.arrow_udf(lambda texts, spans: _cut_texts(texts, spans, keep_spacing), _CUT)
     rows = rows.select("original", F.inline(F.array(cut(F.expr("binary(original.text)"), "cuts"))))
     result = F.col("original").withField("text", F.expr("coalesce(string(kept), original.text)"))
     result = result.withField("n_words", F.col("n_words")).withField("n_removed", F.col("n_removed"))
@@ -56,25 +73,41 @@ def _version() -> Column:
     return F.hash("text").alias("version")
 
 
-def _cut_texts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each document's matches where they touch or overlap."""
+    for matches in map(in_text_order, parcels.received(batches)):
+        documents = parcels.run_starts(matches["doc_id"], matches["version"])
+        start = Ragged(matches["start"], np.r_[documents, len(matches["start"])]).owners << 32 | matches["start"]
+        stop = start + matches["n_words"]
+        first = np.flatnonzero(start > np.r_[-1, np.maximum.accumulate(stop)[:-1]])
+        yield pa.record_batch(
+            {
+                **{name: matches[name][first] for name in (*DOCUMENT, "start")},
+                "n_words": np.maximum.reduceat(stop, first) - start[first],
+                "source_id": np.minimum.reduceat(matches["source_id"], first),
+            }
+        )
+
+
+def _cut_texts(texts: pa.Array, cuts: pa.Array, keep_spacing: bool) -> pa.Array:
     kind = pa.struct({"kept": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()})
     parts = []
     for first, last in portions(byte_lengths(texts), CHUNK_BYTES):
         spans, bounds = flattened(cuts[first:last])
         spans = list(zip(*(field.to_numpy().tolist() for field in spans.flatten())))
         rows = zip(texts[first:last].to_pylist(), bounds, bounds[1:])
-        parts.append(pa.array([_cut(text or b"", spans[begin:end]) for text, begin, end in rows], kind))
+        parts.append(pa.array([_cut(text or b"", spans[begin:end], keep_spacing) for text, begin, end in rows], kind))
     return pa.concat_arrays(parts)
 
 
-def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes | None, int, int]:
-    """What is left of a text (None if all of it), its words, and how many of them went."""
-    if not spans:
+def _cut(text: bytes, spans: list[tuple[int, int]], keep_spacing: bool) -> tuple[bytes | None, int, int]:
+    """What is left of a text (None if it is unchanged), its words, and how many of them went."""
+    if keep_spacing and not spans:
         return None, len(text.split()), 0
-    words, kept, reached = _WORD_AND_BLANKS.findall(text), [], 0
+    words, kept, reached = _WORD_AND_BLANKS.findall(text) if keep_spacing else text.split(), [], 0
     for start, n_words in spans:
         kept += words[reached:start]
         reached = start + n_words
     kept += words[reached:]
-    indent = text[: len(text) - len(text.lstrip())]
-    return indent + b"".join(kept), len(words), len(words) - len(kept)
+    rest = text[: len(text) - len(text.lstrip())] + b"".join(kept) if keep_spacing else b" ".join(kept)
+    return rest, len(words), len(words) - len(kept)

@@ -1,29 +1,46 @@
 """A suffix tree over words, built as independent subtrees below prefixes of varying length.
 
-As in ERA (Mansour et al., 2011), a prefix whose suffixes do not fit in memory is lengthened until they do.
-An internal node at least `min_words` deep is a repeat that cannot be extended to the right, and the lowest
-document id below it tells where the repeat occurred first. Words are compared as text, not by hash.
+As in ERA (Mansour et al., 2011), a prefix whose suffixes do not fit in memory is lengthened until they do,
+and rare prefixes share a group. An internal node at least `min_words` deep is a repeat that cannot be
+extended to the right, and the lowest document id below it tells where the repeat occurred first. Words are
+compared as text, not by hash.
 """
 
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from trailmill.llm.arrays import bounds_of, portions, ranges, split_words
+from xxhash import xxh64_intdigest
+
+from trailmill.llm import parcels
+from trailmill.llm.arrays import (
+    Ragged,
+    as_rows,
+    bounds_of,
+    emit_rows,
+    hash_runs,
+    hash_strings,
+    map_rows,
+    ranges,
+    split_words,
+)
 from trailmill.llm.spreading import attach, settle
+from trailmill.llm.suffixes import by_document
 from trailmill.plans.frames import aggregate, union_all
-from trailmill.plans.skew import broadcast_if_small
-from trailmill.plans.sorted_groups import map_sorted_groups
+from trailmill.plans.skew import broadcast_if_small, shuffle_partitions
 
 _PLACE = ["doc_id", "version", "start"]
-_MATCHES = "doc_id BIGINT, version INT, start INT, n_words BIGINT, source_id BIGINT"
 
-_WORDS_ON_TRUNK = """array_position(
-    zip_with(split(label, ' '), split(left(trunk, length(label)), ' '), (own, other) -> own <=> other AND own != ''),
-    false) - 1"""
+# A parcel of suffixes for one group, with their total `size` in words and the label of the lowest document.
+# A parcel without a group holds matches.
+_GROUPS = f"{parcels.PARCELS}, size BIGINT, source_id BIGINT, trunk STRING"
+
+Suffixes = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class _Subtrees(NamedTuple):
@@ -35,79 +52,114 @@ class _Subtrees(NamedTuple):
     parent_of_leaf: np.ndarray
 
 
-def earlier_matches(suffixes: DataFrame, min_words: int, group_words: int) -> DataFrame:
-    """`doc_id, version, start, n_words, source_id`: beginnings of suffixes that a lower document id has too.
+def group_by_first_word(texts: DataFrame, suffixes_of: Suffixes, n_words: int, group_words: int) -> DataFrame:
+    """Parcels of the suffixes of some texts, about `n_words` in all, in groups that are half full on average."""
+    n_groups = max(_n_groups(n_words, group_words), shuffle_partitions(texts.sparkSession))
 
-    Every suffix's longest such beginning is among them, if it has at least `min_words` words.
-    """
-    groups, on_trunks = partition_by_prefix(suffixes, group_words)
-    search = partial(_search_groups, min_words=min_words, group_words=group_words)
-    in_subtrees = map_sorted_groups(groups, ["prefix"], "label", search, _MATCHES)
-    return union_all([in_subtrees, *(rows.where(f"n_words >= {min_words}") for rows in on_trunks)])
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for pool in parcels.pooled(suffixes_of(batches)):
+            yield from _as_groups(pool.drop_columns("first_word"), pool["first_word"].to_numpy(), 0, n_groups)
 
+    return settle(emit_rows(texts, deal, _GROUPS))
 
-def partition_by_prefix(suffixes: DataFrame, group_words: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Add a `prefix` that groups at most `group_words` words, and return the matches found above the groups.
 
-    Prefixes start as one word. The trunk of an oversized group is the suffix with the lowest document id, and
-    the others get the prefix with which they leave it. What they share with the trunk is settled on the spot,
-    so a passage that millions of documents share takes one step, however long it is.
+def lengthen_prefixes(groups: DataFrame, min_words: int, group_words: int) -> DataFrame:
+    """Split groups until none has over `group_words` words. The matches found on the way come without a group.
+
+    The trunk of an oversized group is its suffix with the lowest document id, and the others get the prefix
+    with which they leave it. What they share with the trunk is settled on the spot, so a passage that
+    millions of documents share takes one step, however long it is.
     """
-    fitting, on_trunks = [], []
-    pending = suffixes.selectExpr("*", _prefix("1"))
+    finished = []
     while True:
-        sizes = ["sum(n_words) AS size", "count(*) AS n_rows", "min(struct(doc_id, version, start)) AS leader"]
-        oversized = settle(aggregate(pending, ["prefix"], *sizes).where(f"size > {group_words}"))
-        n_oversized = oversized.count()
-        if not n_oversized:
-            return union_all([*fitting, pending]), on_trunks
-        oversized = broadcast_if_small(oversized, n_oversized)
-        fitting.append(pending.join(oversized, "prefix", "left_anti"))
-        leaders = pending.join(oversized, "prefix").where("struct(doc_id, version, start) = leader")
-        trunks = settle(leaders.selectExpr("prefix", "n_rows", "label AS trunk", "doc_id AS source_id").distinct())
-        crowd = attach(pending.join(oversized, "prefix", "left_semi"), trunks, "prefix", "doc_id, start")
-        crowd = settle(crowd.selectExpr(*suffixes.columns, "source_id", f"{_WORDS_ON_TRUNK} AS shared"))
-        on_trunks.append(crowd.where("doc_id > source_id").selectExpr(*_PLACE, "shared AS n_words", "source_id"))
-        pending = crowd.where("shared < n_words").selectExpr(*suffixes.columns, _prefix("int(shared) + 1"))
-
-
-def _prefix(n_words: str) -> str:
-    return f"xxhash64(substring_index(label, ' ', {n_words})) AS prefix"
-
-
-def _search_groups(batch: pa.RecordBatch, bounds: np.ndarray, min_words: int, group_words: int) -> pa.RecordBatch:
-    """Take as many small groups at a time as one large group would fill."""
-    sizes = np.diff(bounds_of(batch["n_words"].to_numpy())[bounds])
-    return pa.concat_batches(
-        [
-            _search(batch[bounds[first] : bounds[last]], bounds[first:last] - bounds[first], min_words)
-            for first, last in portions(sizes, group_words)
-        ]
-    )
-
-
-def _search(leaves: pa.RecordBatch, group_starts: np.ndarray, min_words: int) -> pa.RecordBatch:
-    """Climb from every leaf to the deepest node that also has a leaf of an earlier document."""
-    shared = _shared_with_previous(leaves["label"])
-    shared[group_starts] = 0
+        totals = ["sum(size) AS total", "count(*) AS n_rows", "min(struct(source_id, trunk)) AS lowest"]
+        oversized = aggregate(groups, ["part"], *totals).where(f"total > {group_words}")
+        oversized = settle(oversized.select("part", "total", "n_rows", "lowest.*"))
+        if not (n_oversized := oversized.count()):
+            return union_all([*finished, groups])
+        parts = broadcast_if_small(oversized.select("part"), n_oversized)
+        finished.append(groups.join(parts, "part", "left_anti"))
+        crowds = attach(groups.join(parts, "part").select("part", "parcel"), oversized, "part", "parcel")
+        groups = settle(map_rows(crowds, partial(_leave_trunks, min_words=min_words, group_words=group_words), _GROUPS))
+
+
+def earlier_matches(groups: DataFrame, min_words: int, n_parts: int) -> DataFrame:
+    """Parcels, by document, of `doc_id, version, start, n_words, source_id`.
+
+    They hold every suffix's longest beginning that a lower document id has too, if it has `min_words` words.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return by_document((_search(leaves, min_words) for leaves in parcels.received(batches)), n_parts)
+
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return by_document((parcels.unwrap(row["parcel"]) for row in as_rows(batches)), n_parts)
+
+    suffixes = parcels.send(groups.where("part IS NOT NULL").select("part", "parcel"))
+    on_trunks = emit_rows(groups.where("part IS NULL"), forward, parcels.PARCELS)
+    return emit_rows(suffixes, search, parcels.PARCELS).unionByName(on_trunks)
+
+
+def _n_groups(n_words: int, group_words: int) -> int:
+    return math.ceil(2 * n_words / group_words)
+
+
+def _as_groups(suffixes: pa.RecordBatch, prefixes: np.ndarray, parent: int, n_groups: int) -> Iterator[dict]:
+    for number, rows in parcels.deal(suffixes, prefixes, n_groups):
+        lowest = int(rows["doc_id"].to_numpy().argmin())
+        yield {
+            "part": xxh64_intdigest(f"{parent}/{number}".encode()) >> 1,
+            "parcel": parcels.wrap(rows),
+            "size": int(rows["n_words"].to_numpy().sum()),
+            "source_id": rows["doc_id"][lowest].as_py(),
+            "trunk": rows["label"][lowest].as_py(),
+        }
+
+
+def _leave_trunks(crowds: Iterator[dict], min_words: int, group_words: int) -> Iterator[dict]:
+    for crowd in crowds:
+        suffixes = parcels.unwrap(crowd["parcel"])
+        words = split_words(pa.concat_arrays([suffixes["label"], pa.array([crowd["trunk"]])]))
+        own = np.arange(len(suffixes))
+        shared = _shared_words(words, own, np.full_like(own, len(own)))
+        repeats = (shared >= min_words) & (suffixes["doc_id"].to_numpy() > crowd["source_id"])
+        if repeats.any():
+            matches = _matches(suffixes, shared, np.full_like(own, crowd["source_id"]))
+            yield {"parcel": parcels.wrap(matches.filter(repeats))}
+        leaving = np.flatnonzero(shared < words.sizes[:-1])
+        turn = words.items.take(words.bounds[leaving] + shared[leaving])
+        prefixes = hash_strings(turn) + hash_runs(shared[leaving], 1)
+        yield from _as_groups(suffixes.take(leaving), prefixes, crowd["part"], _n_groups(crowd["total"], group_words))
+
+
+def _search(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """Build a group's subtrees, and climb from every leaf to the deepest node with an earlier document."""
+    leaves = suffixes.sort_by("label")
+    labels, shared = leaves["label"], leaves["n_words"].to_numpy().copy()
+    # Most labels equal the one before them, and only the others have to be taken apart.
+    new = np.flatnonzero(np.r_[True, pc.not_equal(labels[1:], labels[:-1])])
+    later = np.arange(1, len(new))
+    shared[new] = np.r_[0, _shared_words(split_words(labels.take(new)), later - 1, later)]
     docs = leaves["doc_id"].to_numpy()
     trees = _build_subtrees(np.where(shared >= min_words, shared, 0), docs)
     node, climbing = trees.parent_of_leaf, np.arange(len(docs))
     while len(climbing):
         climbing = climbing[(node[climbing] > 0) & (trees.first_doc[node[climbing]] >= docs[climbing])]
         node[climbing] = trees.parent[node[climbing]]
-    place = {name: leaves[name] for name in _PLACE}
-    return pa.record_batch({**place, "n_words": trees.depth[node], "source_id": trees.first_doc[node]}).filter(node > 0)
+    return _matches(leaves, trees.depth[node], trees.first_doc[node]).filter(node > 0)
+
+
+def _matches(suffixes: pa.RecordBatch, n_words: np.ndarray, source_id: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({**{name: suffixes[name] for name in _PLACE}, "n_words": n_words, "source_id": source_id})
 
 
-def _shared_with_previous(labels: pa.Array) -> np.ndarray:
-    """How many leading words each label has in common with the one before it."""
-    words = split_words(labels)
-    symbols = words.items.dictionary_encode().indices.to_numpy()
-    overlap = np.minimum(words.sizes[:-1], words.sizes[1:])
-    unequal = symbols[ranges(words.bounds[:-2], overlap)] != symbols[ranges(words.bounds[1:-1], overlap)]
+def _shared_words(labels: Ragged, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many leading words each pair of labels has in common."""
+    symbols = labels.items.dictionary_encode().indices.to_numpy()
+    overlap = np.minimum(labels.sizes[first], labels.sizes[second])
+    unequal = symbols[ranges(labels.bounds[first], overlap)] != symbols[ranges(labels.bounds[second], overlap)]
     begin, differences = bounds_of(overlap)[:-1], np.flatnonzero(np.r_[unequal, True])
-    return np.r_[0, np.minimum(differences[np.searchsorted(differences, begin)] - begin, overlap)]
+    return np.minimum(differences[np.searchsorted(differences, begin)] - begin, overlap)
 
 
 def _build_subtrees(shared: np.ndarray, docs: np.ndarray) -> _Subtrees:

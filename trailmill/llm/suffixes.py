@@ -13,46 +13,99 @@ These verdicts depend on a window's words alone, so all occurrences of a passage
 and no repeat is lost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
+from trailmill.llm import parcels
 from trailmill.llm.arrays import (
+    Ragged,
+    as_rows,
+    emit_rows,
     end_to_end,
-    flattened,
     hash_runs,
     hash_strings,
+    map_rows,
     ranges,
     split_words,
     surrounded,
     text_chunks,
 )
-from trailmill.llm.spreading import attach, settle
-from trailmill.plans.frames import aggregate
+from trailmill.llm.spreading import settle
+from trailmill.plans.skew import broadcast_if_small
+from trailmill.plans.workspace import temporary_stage
 
 # `version` tells apart different texts that were given the same id.
 DOCUMENT = ["doc_id", "version"]
 
-_SEEDS = "doc_id BIGINT, version INT, start INT, n_windows INT, seed BIGINT, context BIGINT"
-_SUFFIXES = "doc_id BIGINT, version INT, start INT, n_words INT, label STRING"
+# A mark is a run of windows that may be repeated: its start, its length, and whether they open suffixes.
+_MARK = np.dtype(("<i4", 3))
 
+_SEEDS_BETWEEN_MERGES = 1 << 20
 
-def candidate_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """`doc_id, version, start, n_words, label`; a label has the suffix's words, each followed by a space."""
-    seeds = docs.mapInArrow(partial(_seeds, min_words=min_words), _SEEDS)
-    varied = "min(coalesce(context, 0)) != max(coalesce(context, 1)) AS opens"
-    repeated = settle(aggregate(seeds, ["seed"], "count(*) AS n_rows", varied).where("n_rows > 1"))
-    marked = attach(seeds.drop("context"), repeated, "seed", "doc_id, start")
-    marks = settle(aggregate(marked, DOCUMENT, "sort_array(collect_set(struct(start, n_windows, opens))) AS marks"))
-    return settle(docs.join(marks, DOCUMENT).mapInArrow(partial(_suffixes, min_words=min_words), _SUFFIXES))
+_SEEDS = "part BIGINT, n_rows BIGINT, summary BINARY, places BINARY"
+_VERDICTS = "part BIGINT, n_rows BIGINT, verdict BINARY"
+_MARKS = "doc_id BIGINT, version INT, marks BINARY, n_words BIGINT"
+
+
+def mark_windows(docs: DataFrame, min_words: int, n_parts: int) -> DataFrame:
+    """`doc_id, version, marks, n_words`: the windows that may be repeated, and about how long their suffixes are.
+
+    Each task first sums up its own seeds. The summaries give the verdicts, which then meet the seeds' places.
+    """
+    sow = partial(_seed_parcels, min_words=min_words, n_parts=n_parts)
+    with temporary_stage(emit_rows(docs, sow, _SEEDS)) as seeds:
+        verdicts = settle(map_rows(parcels.send(seeds.drop("places")), _judge, _VERDICTS))
+        marks = emit_rows(_confront(seeds, verdicts), partial(_mark, n_parts=n_parts), parcels.PARCELS)
+        gather = partial(_marks_per_document, min_words=min_words)
+        return settle(emit_rows(parcels.send(marks), gather, _MARKS))
+
+
+def suffixes_of(marked_texts: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """`doc_id, version, start, n_words, label` and a hash of the `first_word`. Each word of a label ends in a space."""
+    for chunk in text_chunks(marked_texts):
+        words, (packed, bounds) = split_words(chunk["text"]), end_to_end(chunk["marks"])
+        marks = Ragged(np.frombuffer(packed, _MARK), bounds // _MARK.itemsize)
+        start, n_windows, opens = marks.items.T
+        windows = ranges(words.bounds[marks.owners] + start, n_windows)
+        heads = np.flatnonzero(np.repeat(opens, n_windows) | (np.diff(windows, prepend=-2) != 1))
+        first, n_words = windows[heads], np.diff(heads, append=len(windows)) + min_words - 1
+        data, at = end_to_end(surrounded("", words.items, " "))
+        labels = [data[begin:end] for begin, end in zip(at[first].tolist(), at[first + n_words].tolist())]
+        first_words, doc = words.items.take(first).dictionary_encode(), words.owners[first]
+        yield pa.record_batch(
+            {
+                **{name: chunk[name].take(doc) for name in DOCUMENT},
+                "start": (first - words.bounds[doc]).astype(np.int32),
+                "n_words": n_words.astype(np.int32),
+                "label": pa.array(labels, pa.binary()).view(pa.string()),
+                "first_word": hash_strings(first_words.dictionary)[first_words.indices.to_numpy()],
+            }
+        )
+
+
+def by_document(batches: Iterable[pa.RecordBatch], n_parts: int) -> Iterator[dict]:
+    """Parcels that bring together the rows of each document."""
+    for pool in parcels.pooled(batches):
+        for part, rows in parcels.deal(pool, hash_runs(pool["doc_id"].to_numpy(), 1), n_parts):
+            yield {"part": part, "parcel": parcels.wrap(rows)}
+
+
+def in_text_order(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+    columns = {name: rows[name].to_numpy(zero_copy_only=False) for name in rows.column_names}
+    order = np.lexsort([columns[name] for name in ("start", "version", "doc_id")])
+    return {name: values[order] for name, values in columns.items()}
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """A row per run of windows with one seed. `context` hashes the words before it, if the text has enough."""
+    """A row per run of windows with one seed. `context` hashes the words before it; without enough, it `opens`."""
     seed_words = max(min_words // 2, 1)
     n_choices = min_words - seed_words + 1
     for chunk in text_chunks(batches):
@@ -73,26 +126,76 @@ def _seeds(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
                 "start": (windows[runs] - words.bounds[doc]).astype(np.int32),
                 "n_windows": np.diff(runs, append=len(windows)).astype(np.int32),
                 "seed": hashes[chosen],
-                "context": pa.array(context, mask=chosen - n_choices < words.bounds[doc]),
+                "context": context,
+                "opens": chosen - n_choices < words.bounds[doc],
+                "repeats": np.zeros(len(runs), bool),
             }
         )
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        words, marks = split_words(chunk["text"]), flattened(chunk["marks"])
-        start, n_windows, opens = (field.to_numpy(zero_copy_only=False) for field in marks.items.flatten())
-        windows = ranges(words.bounds[marks.owners] + start, n_windows)
-        heads = np.flatnonzero(np.repeat(opens, n_windows) | (np.diff(windows, prepend=-2) != 1))
-        first, n_words = windows[heads], np.diff(heads, append=len(windows)) + min_words - 1
-        data, at = end_to_end(surrounded("", words.items, " "))
-        labels = [data[begin:end] for begin, end in zip(at[first].tolist(), at[first + n_words].tolist())]
-        doc = words.owners[first]
-        yield pa.record_batch(
-            {
-                **{name: chunk[name].take(doc) for name in DOCUMENT},
-                "start": (first - words.bounds[doc]).astype(np.int32),
-                "n_words": n_words.astype(np.int32),
-                "label": pa.array(labels, pa.string()),
-            }
-        )
+def _summarise(seeds: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per seed: one of its contexts, whether it `repeats`, and whether it `opens` suffixes."""
+    order = np.argsort(seeds["seed"].to_numpy())
+    seed, context, opens, repeats = (
+        seeds[name].to_numpy(zero_copy_only=False)[order] for name in ("seed", "context", "opens", "repeats")
+    )
+    first = parcels.run_starts(seed)
+    sizes = np.diff(first, append=len(seed))
+    opens = np.logical_or.reduceat(opens | (context != np.repeat(context[first], sizes)), first)
+    return pa.record_batch(
+        {"seed": seed[first], "context": context[first], "opens": opens, "repeats": repeats[first] | (sizes > 1)}
+    )
+
+
+def _seed_parcels(batches: Iterator[pa.RecordBatch], min_words: int, n_parts: int) -> Iterator[dict]:
+    for pool in parcels.pooled(_seeds(batches, min_words)):
+        for part, seeds in parcels.deal(pool, pool["seed"].to_numpy(), n_parts):
+            places = parcels.wrap(seeds.select([*DOCUMENT, "start", "n_windows", "seed"]))
+            yield {"part": part, "n_rows": len(seeds), "summary": parcels.wrap(_summarise(seeds)), "places": places}
+
+
+def _judge(summaries: Iterator[dict]) -> Iterator[dict]:
+    for part, rows in groupby(summaries, itemgetter("part")):
+        held, n_rows, n_new = [], 0, 0
+        for row in rows:
+            held.append(parcels.unwrap(row["summary"]))
+            n_rows, n_new = n_rows + row["n_rows"], n_new + len(held[-1])
+            if n_new >= _SEEDS_BETWEEN_MERGES:
+                held, n_new = [_summarise(pa.concat_batches(held))], 0
+        seeds = _summarise(pa.concat_batches(held))
+        verdict = parcels.wrap(seeds.select(["seed", "opens"]).filter(seeds["repeats"]))
+        yield {"part": part, "n_rows": n_rows, "verdict": verdict}
+
+
+def _confront(seeds: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each part's verdict, followed by its places. A part with hot seeds is dealt into lots that each get a copy."""
+    n_parts, mean = verdicts.selectExpr("count(*)", "coalesce(ceil(avg(n_rows)), 1)").first()
+    lots = f"ceil(n_rows / {2 * mean})"
+    places = seeds.join(broadcast_if_small(verdicts.selectExpr("part", f"{lots} AS n_lots"), n_parts), "part")
+    places = places.selectExpr("part", "pmod(xxhash64(places), n_lots) AS lot", "1 AS turn", "places AS parcel")
+    copies = verdicts.selectExpr("part", f"explode(sequence(0, {lots} - 1)) AS lot", "0 AS turn", "verdict AS parcel")
+    return parcels.send(copies.unionByName(places), ["part", "lot"], "turn")
+
+
+def _mark(batches: Iterator[pa.RecordBatch], n_parts: int) -> Iterator[dict]:
+    def repeated_places() -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(as_rows(batches), itemgetter("part", "lot")):
+            contents = (parcels.unwrap(row["parcel"]) for row in rows)
+            verdict = next(contents)
+            for places in parcels.pooled(contents):
+                opens = verdict["opens"].take(pc.index_in(places["seed"], verdict["seed"]))
+                yield places.drop_columns("seed").append_column("opens", opens).drop_null()
+
+    return by_document(repeated_places(), n_parts)
+
+
+def _marks_per_document(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[dict]:
+    for part in map(in_text_order, parcels.received(batches)):
+        once = parcels.run_starts(part["doc_id"], part["version"], part["start"])
+        doc_id, version = part["doc_id"][once], part["version"][once]
+        marks = np.column_stack([part[name][once] for name in ("start", "n_windows", "opens")]).astype(_MARK.base)
+        first = parcels.run_starts(doc_id, version)
+        n_words = np.add.reduceat(marks[:, 1] * np.where(marks[:, 2], min_words, 1), first)
+        for (start, stop), size in zip(pairwise([*first.tolist(), len(marks)]), n_words.tolist()):
+            document = {"doc_id": int(doc_id[start]), "version": int(version[start])}
+            yield {**document, "marks": marks[start:stop].tobytes(), "n_words": size}
