@@ -44,7 +44,8 @@ def test_odd_rows(spark, identifier):
 
 
 def test_the_model_stays_within_its_bound(spark, small_sample):
-    model = LanguageIdentifier.fit(jobs.read(spark, small_sample, "documents"), max_docs_per_language=12, max_entries=400)
+    docs = jobs.read(spark, small_sample, "documents")
+    model = LanguageIdentifier.fit(docs, max_docs_per_language=12, max_entries=400)
     assert model.languages == ["de", "en", "es", "fr"]
     assert model.tables and all(len(gains) <= 400 for *_, gains in model.tables.values())
 

@@ -20,7 +20,8 @@ def plain_root(text: str | None) -> str:
 
 def test_roots_match_a_plain_tree_and_tell_all_texts_apart(spark, small_sample):
     texts = [doc["text"] for doc in table(small_sample, "documents")]
-    texts += [None, "", "\n", "a\nb", "a\nb", "a\n\nb", "a\nb\n", "a\r\nb", "b\na", "😀", "\n".join(map(str, range(10**5)))]
+    texts += [None, "", "\n", "a\nb", "a\nb", "a\n\nb", "a\nb\n", "a\r\nb", "b\na", "😀"]
+    texts.append("\n".join(map(str, range(10**5))))
     trees = merkle.with_tree(documents(spark, [(None, text) for text in texts], "tree", "leaves", "line", "n", "cuts"))
     roots = [row.root for row in trees.select("tree.root").collect()]
     assert roots == [plain_root(text) for text in texts]

@@ -18,7 +18,9 @@ from trailmill.plans.frames import aggregate
 from trailmill.plans.sequences import Sequences
 
 CALL, RESULT = "tool_call", "tool_result"
-MESSAGES = "conv_id BIGINT, position BIGINT, turn BIGINT, role STRING, call_id STRING, faults ARRAY<STRING>, json STRING"
+MESSAGES = (
+    "conv_id BIGINT, position BIGINT, turn BIGINT, role STRING, call_id STRING, faults ARRAY<STRING>, json STRING"
+)
 
 _LAST_TURN = 2**63 - 1
 _CALL_KEY = ["conversation", "call_id"]

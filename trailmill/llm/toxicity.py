@@ -66,7 +66,8 @@ class ToxicityModel:
         if not n_training:
             return cls(kernel)
         training = training.repartition(n_training // _EXAMPLES_PER_TASK + 1).sortWithinPartitions("doc_id")
-        trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=3, seed=1).fit(training)
+        learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=3, seed=1)
+        trees = learner.fit(training)
 
         # The two ends of the scale keep the curve from being flat if few texts calibrate, or those of one label.
         ends = docs.sparkSession.sql("VALUES (0D, 0), (1D, 1) AS ends(raw_score, label)")
