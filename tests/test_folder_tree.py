@@ -1,9 +1,11 @@
+import pyarrow as pa
 import pytest
 
 from tests import awkward
-from tests.building import at, delivery_tables, track_file, write_tree
+from tests.building import at, delivery_tables, label_line, track_file, write_tree
 from tests.comparison import assert_rows
 from trailmill.jobs import loading
+from trailmill.sources import folder_tree
 from trailmill.sources.folder_tree import SPLIT_BYTES, read_folder_tree
 
 
@@ -35,3 +37,23 @@ def test_files_that_tables_cannot_express(spark, tmp_path):
 def test_missing_dataset_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_folder_tree(spark, str(tmp_path))
+
+
+def test_diaries_are_read_without_listing_any_user_folder(spark, tmp_path, monkeypatch):
+    files = {"u/labels.txt": ["header", label_line(at(0), at(5), "bus")], "u/t.plt": track_file(1), "v/": []}
+    dataset, open_folders = write_tree(tmp_path, files, ["u", "v"]), folder_tree._open_folders
+
+    def open_only_the_top(batches, root, level):
+        if level > 0:
+            raise PermissionError(root)
+        return open_folders(batches, root, level)
+
+    monkeypatch.setattr(folder_tree, "_open_folders", open_only_the_top)
+    assert_rows(loading.scan_labels(spark, dataset), [("u", 2, at(0), at(5), "bus")])
+
+
+def test_a_large_folder_is_passed_on_in_bounded_batches(tmp_path, monkeypatch):
+    write_tree(tmp_path, {f"{n}/": [] for n in range(25)})
+    monkeypatch.setattr(folder_tree, "ENTRIES_PER_BATCH", 10)
+    top = pa.RecordBatch.from_pylist([{"path": "", "size": 0, "is_folder": True, "level": 0}])
+    assert [len(batch) for batch in folder_tree._open_folders([top], f"file:{tmp_path}/Data", 0)] == [1, 10, 10, 5]

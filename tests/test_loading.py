@@ -2,18 +2,21 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
 from tests.building import delivery_tables, read_rows, snapshot, track_file, write_tree
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
-from trailmill.ingest import building_sql, parsing_sql
-from trailmill.ingest.commits import FINISHED_LOG, DeliveryChanged
+from trailmill.ingest import building, building_sql, parsing_sql
+from trailmill.ingest.building import DeliveryChanged
+from trailmill.ingest.commits import FINISHED_LOG
 from trailmill.ingest.load import FILE_LOG, QUARANTINE
 from trailmill.jobs import loading, questions
 from trailmill.operators.audit import ConstraintViolation, errors
 from trailmill.schemas import STORED_TABLES, column_names, schema_of
 from trailmill.sources.batches import BatchTable
+from trailmill.sources.filesystem import Folder
 from trailmill.sources.tables import StoredTables, TableAlreadyFilled, table_path
 
 POINTS_IN_ORDER = """
@@ -41,10 +44,10 @@ def assert_quarantined(location: str, delivery: str) -> None:
 def interrupt_load(spark, delivery: str, output: str, before_table: str, n_commits: int) -> None:
     add = BatchTable.add
 
-    def fail_in_last_commit(table, batch, rows):
+    def fail_in_last_commit(table, batch, *contents):
         if table.path == table_path(output, before_table) and batch == n_commits - 1:
             raise Interrupted
-        add(table, batch, rows)
+        add(table, batch, *contents)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(BatchTable, "add", fail_in_last_commit)
@@ -77,7 +80,53 @@ def test_load_fills_tables_that_exist_but_are_empty(spark, empty_tables, store,
 def test_violation_stops_a_load_before_any_table_appears(spark, store, output, job):
     with pytest.raises(ConstraintViolation, match="long_user_id in users: 1 row.*toolong"):
         job(spark, store(**delivery_tables({"toolong/t.plt": track_file(1)})), output)
-    assert not list(Path(output).glob("*.parquet"))
+    assert not list(Path(output).glob("*"))
+
+
+@pytest.mark.parametrize("job", [loading.ingest_dataset, loading.merge_delivery])
+def test_failing_at_each_rename_in_turn_ends_like_an_unbroken_load(spark, store, loaded, output, job, monkeypatch):
+    delivery = store(**delivery_tables(awkward.DELIVERY, awkward.LISTED))
+    rename, failed = Folder.publish_as, set()
+
+    def fail_once_per_target(folder, path):
+        target = path.removeprefix(output).split("/")[1]
+        if target not in failed:
+            failed.add(target)
+            raise Interrupted
+        rename(folder, path)
+
+    monkeypatch.setattr(Folder, "publish_as", fail_once_per_target)
+    for _ in ("commit", *STORED_TABLES, FILE_LOG, QUARANTINE, "finish"):
+        with pytest.raises(Interrupted):
+            job(spark, delivery, output=output)
+    job(spark, delivery, output=output)
+    assert_rows(errors(StoredTables.read(spark, output)), [])
+    assert_rows(sql_rows(output, "FROM users"), sql_rows(loaded, "FROM users"))
+    assert len(read_rows(output, FILE_LOG)) == len(read_rows(loaded, FILE_LOG))
+    assert_quarantined(output, delivery)
+    trips = POINTS_IN_ORDER if job is loading.ingest_dataset else f"SELECT DISTINCT #1, #2 FROM ({POINTS_IN_ORDER})"
+    assert_rows(sql_rows(output, trips), sql_rows(loaded, trips))
+
+
+def test_files_of_points_cover_separate_ranges_of_activities(spark, small_sample, output):
+    loading.load_trackpoints(spark, small_sample, output)
+    ids = [pq.read_table(file)["activity_id"].to_pylist() for file in Path(output).glob("trackpoints.parquet/part-*")]
+    borders = [border for own in sorted(ids) for border in (min(own), max(own) + 0.5)]
+    assert len(ids) > 1 and borders == sorted(borders)
+
+
+def test_a_file_that_shrinks_between_the_two_passes_stops_the_load(spark, tmp_path, output, monkeypatch):
+    dataset, judge = write_tree(tmp_path / "tree", {"u/t.plt": track_file(1, 2)}), building.judge_files
+
+    def judge_then_shrink(*arguments):
+        report = judge(*arguments)
+        write_tree(tmp_path / "tree", {"u/t.plt": track_file(1)})
+        return report
+
+    monkeypatch.setattr(building, "judge_files", judge_then_shrink)
+    with pytest.raises(DeliveryChanged):
+        loading.ingest_dataset(spark, dataset, output)
+    assert not list(Path(output).glob("[!_]*"))
 
 
 @pytest.mark.parametrize("before_table", [FILE_LOG, "trackpoints", FINISHED_LOG])

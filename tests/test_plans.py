@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
+from tests.conftest import settings
+from trailmill.operators.tracks import tracks
 from trailmill.plans import skew, workspace
 from trailmill.plans.components import connected_components
 from trailmill.plans.medians import aggregate_with_median
@@ -117,14 +119,29 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(cluster)
 
 
-def test_upserts_survive_replays_and_snapshots(spark, output, monkeypatch):
-    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 2)
+def test_upserts_survive_replays_and_merges(spark, output, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_FACTOR", 2)
     table = batches.UpsertTable(batches.BatchTable(spark, output, "key STRING, value INT"), ["key"])
     expected = {}
     assert_rows(table.rows(), [])
-    for batch, changes in enumerate([{"a": 1, "b": 1}, {"b": None}, {}, {"c": 3, "a": 4}]):
+    for batch, changes in enumerate([{"a": 1, "b": 1}, {"b": None}, {}, {"c": 3, "a": 4}, {"c": 5}]):
         table.upsert(batch, spark.createDataFrame(changes.items(), table.changes.schema))
         table.upsert(batch, spark.createDataFrame([("replayed", 0)], table.changes.schema))
         expected |= changes
         assert_rows(table.rows(), list(expected.items()))
-    assert {Path(file).parent.name for file in table.rows().inputFiles()} == {"batch=2", "batch=3"}
+    assert {Path(file).parent.name for file in table.rows().inputFiles()} == {"batch=3", "batch=4"}
+
+
+def test_a_long_track_is_sliced_however_well_it_compresses(spark, output):
+    spark.range(50_000, numPartitions=1).selectExpr("1 AS activity_id", "id").write.parquet(output)
+    with settings(spark, {skew.MAX_GROUP_ROWS_SETTING: "49999"}):
+        assert tracks(spark.read.parquet(output)).is_sliced
+    assert not tracks(spark.read.parquet(output)).is_sliced
+
+
+def test_results_lie_apart_from_scratch_data(spark):
+    assert not workspace.new_folder(spark, "tables").startswith(workspace.shared_folder(spark))
+    with workspace.temporary_stage(spark.range(3)) as staged:
+        (folder,) = {Path(urlparse(file).path).parent for file in staged.inputFiles()}
+        assert staged.count() == 3 and folder.parent == Path(urlparse(workspace.shared_folder(spark)).path)
+    assert not folder.exists() and folder.parent.exists()

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import METER, at, write_table
+from tests.building import METER, at, delivery_tables, track_file, write_table
 from tests.comparison import assert_matches_sql, assert_rows, check_each, sql_rows
 from trailmill.ingest import building_sql
 from trailmill.jobs import live
+from trailmill.sources.batches import DailyTable
 from trailmill.sources.tables import TableAlreadyFilled, read_table
 from trailmill.streaming import results_sql
 from trailmill.streaming.backfill import backfill
@@ -85,6 +86,29 @@ def check_replay(spark, awkward_tables: str, output: str, name: str) -> None:
         assert_rows(job.quarantine.rows().select("reason"), [(reason,) for reason in reasons])
 
 
+def test_a_file_that_lands_again_adds_nothing_even_across_a_crash(spark, empty_tables, output):
+    job = live.STREAMS["ingest_tracks"].with_tables(spark, output, empty_tables)
+    written = crash_once_after_writing(job, failing_batch=1)
+    old, new = (delivery_tables({name: track_file(1, 2)})["track_lines"] for name in ("u/old.plt", "u/new.plt"))
+    for number, lines in enumerate([old, old + new + new]):
+        write_table(Path(output, "in", f"{number}.parquet"), "track_lines", lines)
+        job.start(job.landing(f"{output}/in")).awaitTermination()
+    assert written == [0, 1, 1]
+    assert_rows(job.result().select("file_name", "n_points"), [("old.plt", 2), ("new.plt", 2)])
+    assert_rows(sql_rows(output, "SELECT id, activity_id FROM trackpoints"), [(1, 1), (2, 1), (3, 2), (4, 2)])
+
+
+def test_a_late_batch_lists_no_more_folders_than_an_early_one(spark, output):
+    table, opened = DailyTable(spark, output, "id BIGINT, day DATE"), []
+    for batch in range(6):
+        days = [f"2024-03-0{batch + 1}", f"2024-03-0{batch + 2}"]
+        table.add_days(batch, spark.range(2).selectExpr("id", f"DATE '{days[0]}' + int(id) AS day"), days)
+        opened.append(len(table.read_days(days).inputFiles()))
+    assert opened == [2, 3, 3, 3, 3, 3]
+    assert_rows(table.read_days(["2024-03-03", "2031-01-01"]).drop("day"), [(1, 1), (0, 2)])
+    assert table.rows().count() == 12
+
+
 def test_a_new_stream_refuses_a_location_with_tables(spark, awkward_tables):
     with pytest.raises(TableAlreadyFilled):
         live.follow(spark, awkward_tables, "latest_position", output=awkward_tables, landing=awkward_tables)

@@ -1,4 +1,8 @@
-"""Building users, activities and points from parsed lines."""
+"""Building users, activities and points from a delivery.
+
+Track files are read twice and never copied. The first pass leaves one row per file, from which ids and the
+layout of the output follow. The second opens only the accepted files, each in the task that writes its points.
+"""
 
 from typing import NamedTuple, Self
 
@@ -7,10 +11,10 @@ from pyspark.sql import DataFrame
 from trailmill.ingest import parsing
 from trailmill.ingest.parsing import FILE, MAX_POINTS, TRACK_HEADER_LINES
 from trailmill.operators.diaries import first_label_per_interval
-from trailmill.plans.frames import together
 from trailmill.plans.sequences import Sequences
+from trailmill.plans.skew import shuffle_partitions
 from trailmill.plans.workspace import stage
-from trailmill.sources.delivery import Delivery
+from trailmill.sources.delivery import Delivery, TextFiles
 
 TRIP = ["user_id", "start_date_time", "end_date_time"]
 ACCEPTED = "status = 'accepted'"
@@ -18,34 +22,46 @@ ACCEPTED = "status = 'accepted'"
 _POINT_VALUES = ("lat", "lon", "altitude", "date_days", "date_time")
 
 
+class DeliveryChanged(RuntimeError):
+    """Files are no longer what they were when their load began."""
+
+
 class ParsedDelivery(NamedTuple):
-    """A delivery whose text has been read and parsed once, for all the steps of a load to share."""
+    """A delivery whose diaries have been read and parsed once, for all the steps of a load to share."""
 
     users: DataFrame
-    lines: DataFrame
+    tracks: TextFiles
     labels: DataFrame
     max_points: int
 
     @classmethod
     def of(cls, delivery: Delivery, max_points: int = MAX_POINTS) -> Self:
-        lines, labels = together(
-            delivery.spark,
-            [
-                lambda: stage(parsing.parse_track_lines(delivery.track_lines, max_points)),
-                lambda: stage(parsing.parse_label_lines(delivery.label_lines, delivery.labeled_ids)),
-            ],
-        )
-        return cls(users_of(delivery.user_dirs, delivery.labeled_ids), lines, labels, max_points)
+        labels = stage(parsing.parse_label_lines(delivery.label_lines, delivery.labeled_ids))
+        return cls(users_of(delivery.user_dirs, delivery.labeled_ids), delivery.tracks, labels, max_points)
 
     def files(self) -> DataFrame:
         """The report on every file, with the mode of the accepted ones."""
-        return with_modes(parsing.file_report(self.lines, self.max_points), parsing.mode_labels(self.labels))
+        return with_modes(judge_files(self.tracks, self.max_points), parsing.mode_labels(self.labels))
 
-    def rejected_lines(self) -> DataFrame:
-        tracks = parsing.rejected_track_lines(self.lines, self.max_points)
+    def points(self, files: DataFrame) -> DataFrame:
+        return points_of(files, self.tracks, self.max_points)
+
+    def rejected_lines(self, files: DataFrame) -> DataFrame:
+        tracks = faults_of(files, self.tracks, self.max_points)
         return tracks.unionByName(parsing.rejected_label_lines(self.labels))
 
 
+def judge_files(tracks: TextFiles, max_points: int = MAX_POINTS) -> DataFrame:
+    """The first pass: a staged `file_report`."""
+    return stage(parsing.file_report(parsing.parse_track_lines(tracks.lines(), max_points), max_points))
+
+
+def faults_of(files: DataFrame, tracks: TextFiles, max_points: int = MAX_POINTS) -> DataFrame:
+    """The rejected lines of the malformed files. No other file is opened."""
+    malformed = tracks.only(files.where("status = 'malformed'"))
+    return parsing.malformed_lines(parsing.parse_track_lines(malformed.lines(), max_points))
+
+
 def users_of(user_dirs: DataFrame, labeled_ids: DataFrame) -> DataFrame:
     """One user per folder, even an empty one; `has_labels` tells whether the user is listed."""
     listed = parsing.listed_users(labeled_ids).selectExpr("user_id AS id", "true AS has_labels")
@@ -82,10 +98,13 @@ def activities_of(files: DataFrame) -> DataFrame:
     )
 
 
-def points_of(files: DataFrame, parsed_lines: DataFrame) -> DataFrame:
-    """One point per data line of the accepted files."""
-    blocks = files.where(ACCEPTED).select(*FILE, "activity_id", "first_point_id")
-    points = parsed_lines.where(f"line_no > {TRACK_HEADER_LINES}").join(blocks, FILE)
+def points_of(files: DataFrame, tracks: TextFiles, max_points: int = MAX_POINTS) -> DataFrame:
+    """One point per data line of the accepted files. Tasks get even, separate ranges of ids, so scans can skip."""
+    accepted, n_tasks = files.where(ACCEPTED), shuffle_partitions(files.sparkSession)
+    lowest, highest = accepted.selectExpr(*(f"coalesce({end}(first_point_id), 0)" for end in ("min", "max"))).first()
+    task = f"int((first_point_id - {lowest}) DIV {(highest - lowest) // n_tasks + 1}) AS task"
+    lines = tracks.only(accepted, "activity_id", "first_point_id", task).lines_by_task(n_tasks, "task")
+    points = parsing.parse_track_lines(lines.where(f"line_no > {TRACK_HEADER_LINES}"), max_points)
     return points.selectExpr(
         f"first_point_id + line_no - {TRACK_HEADER_LINES + 1} AS id",
         "activity_id",
@@ -93,6 +112,14 @@ def points_of(files: DataFrame, parsed_lines: DataFrame) -> DataFrame:
     ).sortWithinPartitions("id")
 
 
+def require_all_points(points: DataFrame, files: DataFrame) -> None:
+    """Raise DeliveryChanged unless the second pass found as many points as the first."""
+    expected = files.where(ACCEPTED).selectExpr("n_data_lines AS n")
+    found = points.selectExpr("-count(date_time) AS n")
+    if missing := expected.unionByName(found).selectExpr("sum(n)").first()[0]:
+        raise DeliveryChanged(f"Files changed during their load: the count of points is off by {abs(missing)}")
+
+
 def trace_activities(activities: DataFrame, files: DataFrame) -> DataFrame:
     """Stored activities with the `file_name` that each came from, according to the log of `files`."""
     return activities.join(files.selectExpr("activity_id AS id", "file_name"), "id").selectExpr(

@@ -1,12 +1,11 @@
 """Loading a delivery into empty tables, all at once."""
 
-import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from trailmill.ingest.building import ParsedDelivery, activities_of, points_of, with_ids
+from trailmill.ingest.building import ParsedDelivery, activities_of, require_all_points, with_ids
 from trailmill.ingest.parsing import MAX_POINTS
 from trailmill.operators import audit
 from trailmill.operators.tracks import owners
@@ -14,8 +13,8 @@ from trailmill.plans.frames import aggregate, together
 from trailmill.plans.workspace import stage
 from trailmill.schemas import MAX_USER_ID_LENGTH, STORED_TABLES
 from trailmill.sources.delivery import Delivery
-from trailmill.sources.filesystem import Folder
-from trailmill.sources.tables import StoredTables, append_table, conform, read_as, require_empty, table_path
+from trailmill.sources.publication import Publication
+from trailmill.sources.tables import StoredTables, conform, require_empty
 
 # Written beside the stored tables: what became of every file, and every malformed line.
 FILE_LOG = "load_log/files"
@@ -23,28 +22,21 @@ QUARANTINE = "quarantine/rejected_lines"
 
 
 def publish(
-    tables: StoredTables, location: str, logs: Mapping[str, DataFrame], max_user_id_length: int = MAX_USER_ID_LENGTH
+    tables: StoredTables,
+    change: Publication,
+    logs: Mapping[str, DataFrame],
+    check_points: Callable[[DataFrame], None],
+    max_user_id_length: int = MAX_USER_ID_LENGTH,
 ) -> StoredTables:
-    """Draft the tables, check the drafts, and only then give them their names and add the logs.
-
-    On a violation no table is written; the drafts stay for inspection.
-    """
-    spark = tables.spark
-    drafts = {name: f"{location}/{name}-draft-{uuid.uuid4().hex}" for name in tables.by_name()}
-
-    def draft(name: str, rows: DataFrame) -> DataFrame:
-        conform(rows, name).write.parquet(drafts[name])
-        return read_as(spark, drafts[name], name)
-
-    drafted = StoredTables(*together(spark, (partial(draft, *table) for table in tables.by_name().items())))
-    audit.require_none(audit.errors(drafted, max_user_id_length))
-    together(spark, (partial(rows.write.parquet, table_path(location, name), "append") for name, rows in logs.items()))
-    for name, rows in drafted.by_name().items():
-        if Folder(spark, table_path(location, name)).exists():
-            append_table(rows, location, name)
-        else:
-            Folder(spark, drafts[name]).publish_as(table_path(location, name))
-    return StoredTables.read(spark, location)
+    """Check users and activities, draft everything out of sight, check the points, and commit it all at once."""
+    audit.require_none(audit.errors_above_points(tables, max_user_id_length))
+    rows = {name: conform(rows, name) for name, rows in tables.by_name().items()} | dict(logs)
+    drafts = together(tables.spark, (partial(change.draft, *table) for table in rows.items()))
+    drafted = StoredTables(*drafts[: len(tables)])
+    checks = [lambda: check_points(drafted.trackpoints), lambda: audit.require_none(audit.errors_in_points(drafted))]
+    together(tables.spark, checks)
+    change.commit()
+    return StoredTables.read(tables.spark, change.location)
 
 
 def load(
@@ -52,13 +44,18 @@ def load(
 ) -> StoredTables:
     """Turn every accepted file into an activity with its points, and every folder into a user.
 
-    Raises TableAlreadyFilled or ConstraintViolation without touching the tables.
+    Raises TableAlreadyFilled, ConstraintViolation or DeliveryChanged without touching the tables. If an earlier
+    load into `location` stopped while it was publishing, that one is finished instead.
     """
+    change = Publication(delivery.spark, location, "load")
+    if change.finish():
+        return StoredTables.read(delivery.spark, location)
     require_empty(delivery.spark, location, *STORED_TABLES)
     parsed = ParsedDelivery.of(delivery, max_points)
     files = stage(with_ids(parsed.files()))
-    tables = StoredTables(parsed.users, activities_of(files), points_of(files, parsed.lines))
-    return publish(tables, location, {FILE_LOG: files, QUARANTINE: parsed.rejected_lines()}, max_user_id_length)
+    tables = StoredTables(parsed.users, activities_of(files), parsed.points(files))
+    logs = {FILE_LOG: files, QUARANTINE: parsed.rejected_lines(files)}
+    return publish(tables, change, logs, partial(require_all_points, files=files), max_user_id_length)
 
 
 def point_totals(points: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.ingest.building import ACCEPTED, TRIP, ParsedDelivery, activities_of, points_of, with_ids
+from trailmill.ingest.building import ACCEPTED, TRIP, ParsedDelivery, activities_of, require_all_points, with_ids
 from trailmill.ingest.load import FILE_LOG, QUARANTINE, point_totals, publish
 from trailmill.ingest.parsing import FILE, MAX_POINTS
 from trailmill.operators.diaries import first_label_per_interval
@@ -10,6 +10,7 @@ from trailmill.plans.frames import aggregate
 from trailmill.plans.workspace import stage
 from trailmill.schemas import MAX_USER_ID_LENGTH, STORED_TABLES
 from trailmill.sources.delivery import Delivery
+from trailmill.sources.publication import Publication
 from trailmill.sources.tables import StoredTables, require_empty, table_path
 
 MERGE_LOG = "load_log/merged"
@@ -27,8 +28,12 @@ def merge(
 
     A trip is a user, a start and an end; of several files for one trip the lowest name counts. Stored
     activities of that trip keep their id and mode and take the file's points, and an unknown trip is
-    inserted. Delivered users are added or get a fresh `has_labels`. Merging twice adds no rows.
+    inserted. Delivered users are added or get a fresh `has_labels`. Merging twice adds no rows. If an
+    earlier merge into `location` stopped while it was publishing, that one is finished instead.
     """
+    change = Publication(stored.spark, location, "merge")
+    if change.finish():
+        return StoredTables.read(stored.spark, location)
     require_empty(stored.spark, location, *STORED_TABLES)
     parsed = ParsedDelivery.of(delivery, max_points)
     files = stage(parsed.files())
@@ -40,14 +45,18 @@ def merge(
     merged = StoredTables(
         kept_users.unionByName(parsed.users),
         stored.activities.unionByName(inserted),
-        kept_points.unionByName(points_of(targets, parsed.lines)),
+        kept_points.unionByName(parsed.points(targets)),
     )
     logs = {
         FILE_LOG: files,
-        QUARANTINE: parsed.rejected_lines(),
+        QUARANTINE: parsed.rejected_lines(files),
         MERGE_LOG: targets.select("activity_id", "file_name", "action"),
     }
-    return publish(merged, location, logs, max_user_id_length)
+
+    def check_points(points: DataFrame) -> None:
+        require_all_points(points.join(targets, "activity_id", "left_semi"), targets)
+
+    return publish(merged, change, logs, check_points, max_user_id_length)
 
 
 def _targets(files: DataFrame, stored: StoredTables) -> DataFrame:

@@ -7,7 +7,7 @@ its `reason`; a well-formed line has none.
 from pyspark.sql import DataFrame
 
 from trailmill.plans.frames import aggregate, computed_once
-from trailmill.schemas import MAX_MODE_LENGTH
+from trailmill.schemas import MAX_MODE_LENGTH, column_names, schema_of
 from trailmill.sources.folder_tree import LABELS_FILE
 
 # A track file: the end of its name (no dot needed), its header, and the most points that a load takes.
@@ -54,11 +54,13 @@ def files_within_limit(track_lines: DataFrame, max_points: int = MAX_POINTS) ->
 def parse_track_lines(track_lines: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
     """One row per line: the point that it holds, or the `reason` and `line` text if it is malformed.
 
-    Headers, lines past the size limit and files that are not tracks are not parsed and have neither.
+    Headers, lines past the size limit and files that are not tracks are not parsed and have neither. Columns
+    that were added to the lines are kept.
     """
+    added = [name for name in track_lines.columns if name not in column_names(schema_of("track_lines"))]
     checked = f"{_IS_TRACK} AND line_no - {TRACK_HEADER_LINES} BETWEEN 1 AND {max_points}"
     lines = track_lines.selectExpr(
-        "user_dir AS user_id", "file_name", "line_no", f"IF({checked}, {_TEXT}, NULL) AS line"
+        "user_dir AS user_id", "file_name", "line_no", f"IF({checked}, {_TEXT}, NULL) AS line", *added
     )
     moment = "try_cast(replace(substring_index(line, ',', -2), ',', ' ') AS TIMESTAMP_NTZ)"
     timed = computed_once(lines, f"IF(line RLIKE r'{_DATA_LINE}', {moment}, NULL) AS date_time")
@@ -76,6 +78,7 @@ def parse_track_lines(track_lines: DataFrame, max_points: int = MAX_POINTS) -> D
                  WHEN line NOT RLIKE r'{_NUMBERS}' THEN 'number'
                  ELSE 'time' END AS reason""",
         "IF(date_time IS NULL, line, NULL) AS line",
+        *added,
     )
 
 
@@ -150,5 +153,8 @@ def rejected_label_lines(parsed_labels: DataFrame) -> DataFrame:
 def rejected_track_lines(parsed_lines: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
     """The same for data lines. Oversize files are skipped whole, so their faults are not listed."""
     oversize = parsed_lines.where(f"line_no = {TRACK_HEADER_LINES + max_points + 1}")
-    rejected = parsed_lines.where("reason IS NOT NULL").join(oversize, FILE, "left_anti")
-    return rejected.select(*FILE, "line_no", "reason", "line")
+    return malformed_lines(parsed_lines).join(oversize, FILE, "left_anti")
+
+
+def malformed_lines(parsed_lines: DataFrame) -> DataFrame:
+    return parsed_lines.where("reason IS NOT NULL").select(*FILE, "line_no", "reason", "line")

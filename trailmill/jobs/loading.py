@@ -6,9 +6,8 @@ from trailmill.ingest import building, load, merge, parsing
 from trailmill.ingest.building import ACCEPTED
 from trailmill.ingest.commits import IncrementalLoad
 from trailmill.ingest.parsing import FILE, MAX_POINTS
-from trailmill.plans.workspace import new_folder, stage
-from trailmill.sources.delivery import Delivery
-from trailmill.sources.folder_tree import read_delivery
+from trailmill.plans.workspace import new_folder
+from trailmill.sources.folder_tree import read_delivery, read_diaries
 from trailmill.sources.tables import StoredTables, create_table, read_table, write_result
 
 
@@ -57,16 +56,16 @@ def load_users(spark: SparkSession, location: str, output: str | None = None) ->
 def load_activities(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the activities table of a delivery, and a log of the file that each came from."""
     output = output or new_folder(spark, "tables")
-    files = write_result(building.with_ids(_files_with_modes(read_delivery(spark, location))), output, load.FILE_LOG)
+    files = write_result(building.with_ids(_files_with_modes(spark, location)), output, load.FILE_LOG)
     return building.trace_activities(create_table(building.activities_of(files), output, "activities"), files)
 
 
 def load_trackpoints(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the trackpoints table of a delivery, and return each point with its file and line."""
     output = output or new_folder(spark, "tables")
-    lines = stage(parsing.parse_track_lines(read_delivery(spark, location).track_lines))
-    files = write_result(building.with_ids(parsing.file_report(lines)), output, load.FILE_LOG)
-    return building.trace_points(create_table(building.points_of(files, lines), output, "trackpoints"), files)
+    tracks = read_delivery(spark, location).tracks
+    files = write_result(building.with_ids(building.judge_files(tracks)), output, load.FILE_LOG)
+    return building.trace_points(create_table(building.points_of(files, tracks), output, "trackpoints"), files)
 
 
 def track_file_report(spark: SparkSession, location: str, max_points: int = MAX_POINTS) -> DataFrame:
@@ -85,7 +84,7 @@ def rejected_lines(spark: SparkSession, location: str, output: str | None = None
 
 def scan_labels(spark: SparkSession, location: str) -> DataFrame:
     """The well-formed diary entries of the listed users."""
-    return _labels(read_delivery(spark, location))
+    return parsing.mode_labels(parsing.parse_label_lines(*read_diaries(spark, location)))
 
 
 def scan_labeled_ids(spark: SparkSession, location: str) -> DataFrame:
@@ -110,12 +109,8 @@ def track_bounds(spark: SparkSession, location: str) -> DataFrame:
 
 def match_labels(spark: SparkSession, location: str) -> DataFrame:
     """Every accepted track file with the mode of the diary entry that matches it exactly, if any."""
-    return _files_with_modes(read_delivery(spark, location)).where(ACCEPTED).drop("status", "n_data_lines")
+    return _files_with_modes(spark, location).where(ACCEPTED).drop("status", "n_data_lines")
 
 
-def _labels(delivery: Delivery) -> DataFrame:
-    return parsing.mode_labels(parsing.parse_label_lines(delivery.label_lines, delivery.labeled_ids))
-
-
-def _files_with_modes(delivery: Delivery) -> DataFrame:
-    return building.with_modes(parsing.file_report(parsing.parse_track_lines(delivery.track_lines)), _labels(delivery))
+def _files_with_modes(spark: SparkSession, location: str) -> DataFrame:
+    return building.ParsedDelivery.of(read_delivery(spark, location)).files()

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.plans.frames import aggregate
 from trailmill.schemas import column_names
-from trailmill.sources.filesystem import Folder, write_whole
+from trailmill.sources.filesystem import Check, Folder, write_whole
 
-# Every batch of an upsert table whose number is a multiple of this holds all rows, not just changes.
-SNAPSHOT_EVERY = 16
+# An upsert table merges this many batches into one, this many of those into one, and so on.
+MERGE_FACTOR = 8
 
 
 @dataclass(frozen=True)
@@ -39,36 +39,57 @@ class BatchTable:
     def has(self, batch: int) -> bool:
         return Folder(self.spark, self._path_of(batch)).exists()
 
-    def add(self, batch: int, rows: DataFrame) -> None:
+    def add(self, batch: int, rows: DataFrame, check: Check | None = None) -> None:
         """Publish a batch, unless that has been done already."""
         if not self.has(batch):
-            write_whole(rows.selectExpr(*self.columns), self._path_of(batch), self.partition_by)
+            write_whole(rows.selectExpr(*self.columns), self._path_of(batch), self.partition_by, check)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their `batch` number."""
         if batches is None:
-            paths = [self.path] if Folder(self.spark, self.path).exists() else []
-        else:
-            paths = [self._path_of(batch) for batch in batches]
-        schema = f"{self.schema}, batch BIGINT"
-        if not paths:
-            return self.spark.range(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            return self._scan([self.path] if Folder(self.spark, self.path).exists() else [])
+        return self._scan([self._path_of(batch) for batch in batches])
 
     def rows(self) -> DataFrame:
         """The whole table."""
         return self.read().selectExpr(*self.columns)
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, batch BIGINT"
+        if not paths:
+            return self.spark.range(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
     def _path_of(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
 
+@dataclass(frozen=True)
+class DailyTable(BatchTable):
+    """An append-only table that notes, per `day`, the batches with rows of it, so that no others are listed."""
+
+    partition_by: str = "day"
+
+    def add_days(self, batch: int, rows: DataFrame, days: Sequence[str]) -> None:
+        """Publish a batch whose rows are all of the given days. The notes come first, so none can be missing."""
+        for day in days:
+            Folder(self.spark, f"{self.path}/_days/{day}/{batch}").create()
+        self.add(batch, rows.hint("rebalance", "day"))
+
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        """The rows of some days, with their `batch` number."""
+        noted = ((batch, day) for day in days for batch in Folder(self.spark, f"{self.path}/_days/{day}").names())
+        paths = (f"{self._path_of(batch)}/day={day}" for batch, day in noted)
+        return self._scan([path for path in paths if Folder(self.spark, path).exists()])
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, written by consecutive batches from 0 on.
 
-    A batch holds only the rows that changed, and readers take each key's newest row. Regular snapshots
-    keep that cheap; batches before the last snapshot are never read again and may be expired.
+    A batch holds the rows that changed, and readers take each key's newest row. Every eighth batch also holds
+    the changes of the seven before it, every 64th those of 63, and so on. So both the folders that a reader
+    opens and the times that a row is rewritten grow only with the logarithm of the number of batches.
     """
 
     changes: BatchTable
@@ -76,24 +97,42 @@ class UpsertTable:
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert `rows`, or replace those with the same key."""
-        if batch > 0 and batch % SNAPSHOT_EVERY == 0:
+        if merged := _covering(batch + 1 - _span(batch), batch):
             newest = rows.selectExpr(*self.changes.columns, f"{batch}L AS batch")
-            rows = self._latest(self._history(batch).unionByName(newest))
+            rows = self._latest(self.changes.read(merged).unionByName(newest))
         self.changes.add(batch, rows)
 
-    def before(self, batch: int) -> DataFrame:
-        """The table as the given batch found it. Filters on key columns reach the files."""
-        return self._latest(self._history(batch))
+    def before(self, batch: int, wanted: DataFrame | None = None) -> DataFrame:
+        """The table, or just the keys in `wanted`, as the given batch found it. Filters on keys reach the files."""
+        history = self.history(batch)
+        return self._latest(history if wanted is None else history.join(wanted, list(self.keys), "left_semi"))
 
     def rows(self) -> DataFrame:
         """The table as it is now."""
         return self.before(max(self.changes.batches(), default=-1) + 1)
 
-    def _history(self, before: int) -> DataFrame:
-        snapshot = max(before - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-        return self.changes.read(range(snapshot, before))
+    def history(self, before: int) -> DataFrame:
+        """Every key's newest row before a batch, among some older ones."""
+        return self.changes.read(_covering(0, before))
 
     def _latest(self, history: DataFrame) -> DataFrame:
         columns = self.changes.columns
         values = (f"max_by({name}, batch) AS {name}" for name in columns if name not in self.keys)
-        return aggregate(history, self.keys, *values).selectExpr(*columns)
+        return aggregate(history, self.keys, "max(batch)", *values).selectExpr(*columns)
+
+
+def _span(batch: int) -> int:
+    """How many batches' changes, up to its own, a batch of an upsert table holds."""
+    span = 1
+    while (batch + 1) % (span * MERGE_FACTOR) == 0:
+        span *= MERGE_FACTOR
+    return span
+
+
+def _covering(start: int, stop: int) -> list[int]:
+    """The fewest batches that hold the changes from `start` up to `stop`."""
+    batches = []
+    while stop > start:
+        batches.append(stop - 1)
+        stop -= _span(stop - 1)
+    return batches

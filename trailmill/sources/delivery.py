@@ -2,55 +2,83 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmill.plans.skew import shuffle_partitions
 from trailmill.sources.tables import read_table
 
 FILE_KEY = ["user_dir", "file_name"]
 
 
 @dataclass(frozen=True)
-class Delivery:
-    """The folders and lines of a delivery, with the schemas of the same names in `trailmill.schemas`.
+class TextFiles:
+    """Files that can be chosen, annotated and dealt out before any of them is read.
 
-    `tracks` has `user_dir` and `file_name`, and `open_tracks` turns it into lines. Keeping the two apart
-    lets a load choose its files before any is read.
+    `rows` has `user_dir` and `file_name`. They are either the lines themselves, or byte ranges from `start` on
+    that `read` turns into lines, keeping their other columns.
     """
 
-    user_dirs: DataFrame
+    rows: DataFrame
+    read: Callable[[DataFrame], DataFrame] | None = None
+
+    def lines(self) -> DataFrame:
+        if not self.read:
+            return self.rows
+        return self.read(self.rows.repartition(shuffle_partitions(self.rows.sparkSession), *FILE_KEY, "start"))
+
+    def lines_by_task(self, n_tasks: int, task: str) -> DataFrame:
+        """The lines, each in the task that a column names. Ranges are moved there before they are read."""
+        dealt = self.rows.repartitionById(n_tasks, task)
+        return self.read(dealt) if self.read else dealt
+
+    def where(self, condition: str) -> Self:
+        """Keep the files whose `user_dir` and `file_name` meet a condition."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def without(self, files: DataFrame) -> Self:
+        """Leave out the files that `files` names by `user_id` and `file_name`."""
+        return self._match(files.select("user_id", "file_name"), "left_anti")
+
+    def only(self, files: DataFrame, *columns: str) -> Self:
+        """Keep just the files that `files` names once by `user_id` and `file_name`, adding its SQL `columns`."""
+        return self._match(files.selectExpr("user_id", "file_name", *columns), "inner")
+
+    def _match(self, files: DataFrame, how: str) -> Self:
+        return replace(self, rows=self.rows.join(files.withColumnRenamed("user_id", "user_dir"), FILE_KEY, how))
+
+
+class Diaries(NamedTuple):
+    """The lines of all travel diaries, and the list of the users whose diaries count."""
+
+    label_lines: DataFrame
     labeled_ids: DataFrame
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, location: str) -> Self:
+        return cls(*(read_table(spark, location, name) for name in cls._fields))
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The folders and lines of a delivery, with the schemas of the same names in `trailmill.schemas`."""
+
+    user_dirs: DataFrame
     label_lines: DataFrame
-    tracks: DataFrame
-    open_tracks: Callable[[DataFrame], DataFrame] | None = None
+    labeled_ids: DataFrame
+    tracks: TextFiles
 
     @classmethod
     def from_tables(cls, spark: SparkSession, location: str) -> Self:
         """A delivery that has been archived as tables of lines."""
-        names = ("user_dirs", "labeled_ids", "label_lines", "track_lines")
-        return cls(*(read_table(spark, location, name) for name in names))
+        tracks = TextFiles(read_table(spark, location, "track_lines"))
+        return cls(read_table(spark, location, "user_dirs"), *Diaries.from_tables(spark, location), tracks)
 
     @property
     def spark(self) -> SparkSession:
-        return self.tracks.sparkSession
+        return self.user_dirs.sparkSession
 
     @property
     def track_lines(self) -> DataFrame:
-        return self.open_tracks(self.tracks) if self.open_tracks else self.tracks
-
-    def where(self, condition: str) -> Self:
-        """Keep the track files whose `user_dir` and `file_name` meet a condition."""
-        return replace(self, tracks=self.tracks.where(condition))
-
-    def without(self, files: DataFrame) -> Self:
-        """Leave out the track files that `files` names by `user_id` and `file_name`."""
-        return self._match(files, "left_anti")
-
-    def only(self, files: DataFrame) -> Self:
-        """Keep just the track files that `files` names by `user_id` and `file_name`."""
-        return self._match(files, "left_semi")
-
-    def _match(self, files: DataFrame, how: str) -> Self:
-        names = files.selectExpr("user_id AS user_dir", "file_name")
-        return replace(self, tracks=self.tracks.join(names, FILE_KEY, how))
+        return self.tracks.lines()

@@ -9,8 +9,10 @@ or `.`, and they keep the whole listing in one process. Here tasks list and read
 systems (local, HDFS, S3 and GCS), and the listing is itself a table.
 """
 
+import os
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailmill.plans.skew import shuffle_partitions
 from trailmill.plans.workspace import stage
 from trailmill.schemas import schema_of
-from trailmill.sources.delivery import FILE_KEY, Delivery
+from trailmill.sources.delivery import FILE_KEY, Delivery, Diaries, TextFiles
 from trailmill.sources.filesystem import Folder
 
 DATA_FOLDER = "Data"
@@ -46,24 +48,39 @@ def read_delivery(spark: SparkSession, location: str) -> Delivery:
     return Delivery.from_tables(spark, location)
 
 
+def read_diaries(spark: SparkSession, location: str, split_bytes: int = SPLIT_BYTES) -> Diaries:
+    """Just the diaries of a delivery. In a tree they are opened by name, so no user's folder is listed."""
+    data = Folder(spark, f"{location}/{DATA_FOLDER}")
+    if not data.exists():
+        return Diaries.from_tables(spark, location)
+    users = _list_tree(spark, data.uri(), n_levels=1).where("is_folder").selectExpr("path AS user_dir")
+    names = users.selectExpr("*", f"'{LABELS_FILE}' AS file_name").repartition(shuffle_partitions(spark), "user_dir")
+    files = names.mapInArrow(partial(_measure_files, root=data.uri()), "user_dir STRING, file_name STRING, size BIGINT")
+    return _diaries(_text_files(stage(files), data.uri(), split_bytes), location)
+
+
 def read_folder_tree(spark: SparkSession, dataset: str, split_bytes: int = SPLIT_BYTES) -> Delivery:
     """The delivery in a dataset folder. A file without any line is given an empty line 0."""
     data = Folder(spark, f"{dataset}/{DATA_FOLDER}")
     if not data.exists():
         raise FileNotFoundError(f"{dataset} has no {DATA_FOLDER} folder")
-    entries = stage(_list_tree(spark, data.uri()))
-    files = entries.where("NOT is_folder AND contains(path, '/')").selectExpr(
+    entries = stage(_list_tree(spark, data.uri(), LISTING_LEVELS))
+    sizes = entries.where("NOT is_folder AND contains(path, '/')").selectExpr(
         "substring_index(path, '/', 1) AS user_dir", "substring(path, instr(path, '/') + 1) AS file_name", "size"
     )
-    splits = _splits(files, data.uri(), split_bytes)
-    read_lines = partial(_read_lines, root=data.uri())
-    return Delivery(
-        user_dirs=entries.where("is_folder AND NOT contains(path, '/')").selectExpr("path AS user_dir"),
-        labeled_ids=spark.read.schema(schema_of("labeled_ids")).text(f"{dataset}/{LABELED_IDS_FILE}", lineSep="\n"),
-        label_lines=read_lines(splits.where(f"file_name = '{LABELS_FILE}'")).drop("file_name"),
-        tracks=splits.where(f"file_name != '{LABELS_FILE}'"),
-        open_tracks=read_lines,
-    )
+    files = _text_files(sizes, data.uri(), split_bytes)
+    user_dirs = entries.where("is_folder AND NOT contains(path, '/')").selectExpr("path AS user_dir")
+    return Delivery(user_dirs, *_diaries(files, dataset), files.where(f"file_name != '{LABELS_FILE}'"))
+
+
+def _diaries(files: TextFiles, dataset: str) -> Diaries:
+    reader = files.rows.sparkSession.read.schema(schema_of("labeled_ids"))
+    lines = files.where(f"file_name = '{LABELS_FILE}'").lines().drop("file_name")
+    return Diaries(lines, reader.text(f"{dataset}/{LABELED_IDS_FILE}", lineSep="\n"))
+
+
+def _text_files(sizes: DataFrame, root: str, split_bytes: int) -> TextFiles:
+    return TextFiles(_splits(sizes, root, split_bytes), partial(_read_lines, root=root))
 
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -76,10 +93,10 @@ def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return system, f"{top.rstrip('/')}/{path}"
 
 
-def _list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file and folder, by its `path` below `root`."""
+def _list_tree(spark: SparkSession, root: str, n_levels: int) -> DataFrame:
+    """Every file and folder on the first levels, by its `path` below `root`."""
     entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "0L AS size", "true AS is_folder", "0 AS level")
-    for level in range(LISTING_LEVELS):
+    for level in range(n_levels):
         dealt = entries.repartition(shuffle_partitions(spark), "path") if level else entries
         entries = dealt.mapInArrow(partial(_open_folders, root=root, level=level), _ENTRY_SCHEMA)
     return entries.where("level > 0").drop("level")
@@ -89,22 +106,37 @@ def _open_folders(batches: Iterable[pa.RecordBatch], root: str, level: int) -> I
     """Pass all entries on, and add the contents of the folders that were found at `level`."""
     system, top = open_file_system(root)
     for batch in batches:
-        entries = batch.to_pylist()
-        for folder in [entry["path"] for entry in entries if entry["is_folder"] and entry["level"] == level]:
-            contents = fs.FileSelector(f"{top}/{folder}".rstrip("/"), recursive=level == LISTING_LEVELS - 1)
-            entries += (
-                {
-                    "path": found.path[len(top) + 1 :],
-                    "size": found.size or 0,
-                    "is_folder": found.type == fs.FileType.Directory,
-                    "level": level + 1,
-                }
-                for found in system.get_file_info(contents)
-            )
-            if len(entries) >= ENTRIES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(entries, batch.schema)
-                entries = []
-        yield pa.RecordBatch.from_pylist(entries, batch.schema)
+        yield batch
+        folders = (entry["path"] for entry in batch.to_pylist() if entry["is_folder"] and entry["level"] == level)
+        entries = (
+            {"path": path[len(top) + 1 :], "size": size, "is_folder": is_folder, "level": level + 1}
+            for folder in folders
+            for path, size, is_folder in _contents(system, f"{top}/{folder}".rstrip("/"), level == LISTING_LEVELS - 1)
+        )
+        while portion := list(islice(entries, ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(portion, batch.schema)
+
+
+def _contents(system: fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, int, bool]]:
+    """`path, size, is_folder`. Mounted folders are streamed; Arrow lists a remote one in a single call."""
+    if isinstance(system, fs.LocalFileSystem):
+        entries = (system.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        entries = system.get_file_info(fs.FileSelector(folder))
+    for entry in entries:
+        is_folder = entry.type == fs.FileType.Directory
+        if is_folder or entry.is_file:
+            yield entry.path, entry.size or 0, is_folder
+        if is_folder and recursive:
+            yield from _contents(system, entry.path, recursive)
+
+
+def _measure_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Add the size of each named file that exists."""
+    system, top = open_file_system(root)
+    for batch in batches:
+        files = system.get_file_info([f"{top}/{row['user_dir']}/{row['file_name']}" for row in batch.to_pylist()])
+        yield batch.append_column("size", pa.array([file.size for file in files], pa.int64())).drop_null()
 
 
 def _splits(files: DataFrame, root: str, split_bytes: int) -> DataFrame:
@@ -118,17 +150,13 @@ def _splits(files: DataFrame, root: str, split_bytes: int) -> DataFrame:
     ranges = long.selectExpr("*", f"explode(sequence(0L, size - 1, {split_bytes})) AS start").selectExpr(
         *FILE_KEY, "start", f"least(start + {split_bytes}, size) AS stop"
     )
-    counted = _deal(ranges).mapInArrow(
+    counted = ranges.repartition(shuffle_partitions(files.sparkSession), *FILE_KEY, "start").mapInArrow(
         partial(_count_lines, root=root), "user_dir STRING, file_name STRING, start BIGINT, stop BIGINT, n_lines BIGINT"
     )
     before = "sum(n_lines) OVER (PARTITION BY user_dir, file_name ORDER BY start) - n_lines AS lines_before"
     return whole.unionByName(stage(counted.selectExpr(*ranges.columns, before)))
 
 
-def _deal(splits: DataFrame) -> DataFrame:
-    return splits.repartition(shuffle_partitions(splits.sparkSession), *FILE_KEY, "start")
-
-
 def _count_lines(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     system, top = open_file_system(root)
     for batch in batches:
@@ -138,14 +166,14 @@ def _count_lines(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.Re
 
 def _read_lines(splits: DataFrame, root: str) -> DataFrame:
     """Python only fetches the text of each split; Spark cuts it into lines and numbers them."""
-    texts = _deal(splits).mapInArrow(
-        partial(_read_splits, root=root), "user_dir STRING, file_name STRING, lines_before BIGINT, text STRING"
-    )
+    added = [name for name in splits.columns if name not in (*FILE_KEY, "start", "stop", "lines_before")]
+    texts = splits.mapInArrow(partial(_read_splits, root=root), splits.selectExpr("*", "string(NULL) AS text").schema)
+    line_no = "coalesce(lines_before + position + 1, 0) AS line_no"
     return (
         texts.where("text != '' OR lines_before = 0")
-        .selectExpr(*FILE_KEY, "lines_before", r"split(text, '\n') AS parts")
-        .selectExpr(*FILE_KEY, "lines_before", "posexplode_outer(slice(parts, 1, size(parts) - 1)) AS (position, line)")
-        .selectExpr(*FILE_KEY, "coalesce(lines_before + position + 1, 0) AS line_no", "coalesce(line, '') AS line")
+        .selectExpr("*", r"split(text, '\n') AS parts")
+        .selectExpr("*", "posexplode_outer(slice(parts, 1, size(parts) - 1)) AS (position, line)")
+        .selectExpr(*FILE_KEY, line_no, "coalesce(line, '') AS line", *added)
     )
 
 
@@ -157,8 +185,7 @@ def _read_splits(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.Re
             texts.append(_text_of_split(system, top, split))
             length += len(texts[-1])
             if length >= CHARACTERS_PER_BATCH or n_read == batch.num_rows:
-                names = batch.select([*FILE_KEY, "lines_before"]).slice(n_read - len(texts), len(texts))
-                yield names.append_column("text", pa.array(texts, pa.string()))
+                yield batch[n_read - len(texts) : n_read].append_column("text", pa.array(texts, pa.string()))
                 texts, length = [], 0
 
 

@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files at any path, with the declared schema of the table `name`."""
     schema = schema_of(name)
-    return spark.read.schema(schema).parquet(path).selectExpr(*column_names(schema))
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True).selectExpr(*column_names(schema))
 
 
 def read_tracks(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from trailmill.functions.closeness import Closeness
 from trailmill.operators.encounters import PAIR_SECOND
 from trailmill.operators.proximity import CloseSearch
 from trailmill.plans.frames import aggregate, side
-from trailmill.streaming.feed import MAX_DELAY_SECONDS, ON_TIME, on_days
+from trailmill.streaming.feed import MAX_DELAY_SECONDS, ON_TIME, dates_in, on_days
 from trailmill.streaming.job import StreamJob
 
 _CONTACT = ["user_a", "user_b", "day"]
@@ -51,7 +51,8 @@ class CloseUsers(StreamJob):
             "meters",
         )
         found = aggregate(meetings, _CONTACT, "min(at) AS first_at", "max(at) AS last_at", "min(meters) AS min_meters")
-        before = self.contacts.before(batch).where(on_days(fixes.selectExpr(f"date({wall_clock('second')})")))
+        days = dates_in(fixes.selectExpr(f"date({wall_clock('second')})"))
+        before = self.contacts.before(batch).where(on_days(days))
         contacts = found.join(side(before, "before", _CONTACT), _CONTACT, "left").selectExpr(
             *_CONTACT,
             "least(first_at, first_at_before) AS first_at",

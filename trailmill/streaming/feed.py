@@ -27,11 +27,12 @@ def event_time(time: str) -> str:
     return f"timestamp_seconds({seconds(time)})"
 
 
-def on_days(days: DataFrame) -> str:
-    """The condition that `day` is one of the dates in a one-column frame.
+def dates_in(days: DataFrame) -> list[str]:
+    """The distinct dates in a one-column frame. The calendar bounds them."""
+    return [date for (date,) in days.toDF("day").distinct().selectExpr("string(day)").collect()]
 
-    The distinct dates, which the calendar bounds, are fetched so that they can prune a scan as literals.
-    """
-    dates = days.toDF("day").distinct().selectExpr("string(day)").collect()
-    literals = ", ".join(f"DATE '{date}'" for (date,) in dates)
+
+def on_days(dates: list[str]) -> str:
+    """The condition that `day` is one of some dates. As literals, they can prune a scan."""
+    literals = ", ".join(f"DATE '{date}'" for date in dates)
     return f"day IN ({literals})" if dates else "false"

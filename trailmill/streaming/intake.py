@@ -7,7 +7,8 @@ from trailmill.ingest.parsing import MAX_POINTS, parse_label_lines
 from trailmill.plans.frames import aggregate, together
 from trailmill.plans.workspace import stage
 from trailmill.schemas import UNKNOWN_ALTITUDE, schema_of
-from trailmill.streaming.feed import FAULT, USABLE, on_days
+from trailmill.sources.delivery import FILE_KEY, TextFiles
+from trailmill.streaming.feed import FAULT, USABLE, dates_in
 from trailmill.streaming.job import StreamJob
 
 _FIX = ["device_id", "user_id", "date_time", "lat", "lon", "altitude"]
@@ -27,14 +28,15 @@ class CleanFixes(StreamJob):
         super().__init__(spark, location)
         feed = schema_of(self.input_table)
         self.known_users = users.selectExpr("id AS user_id", "true AS known_user")
-        self.fixes = self.batch_table("clean_fixes", f"{feed}, known_user BOOLEAN, day DATE", partition_by="day")
+        self.fixes = self.daily_table("clean_fixes", f"{feed}, known_user BOOLEAN, day DATE")
         self.quarantine = self.batch_table("quarantine/unusable_fixes", f"{feed}, reason STRING")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         usable = rows.where(USABLE).fillna(UNKNOWN_ALTITUDE, ["altitude"]).selectExpr("*", "date(date_time) AS day")
+        days = dates_in(usable.select("day"))
         fresh = (
             aggregate(usable, [*_FIX, "day"], "min(received_at) AS received_at")
-            .join(self.fixes.rows().where(on_days(usable.select("day"))), [*_FIX, "day"], "left_anti")
+            .join(self.fixes.read_days(days), [*_FIX, "day"], "left_anti")
             .join(self.known_users, "user_id", "left")
             .fillna(False, ["known_user"])
         )
@@ -42,7 +44,7 @@ class CleanFixes(StreamJob):
         together(
             self.spark,
             [
-                lambda: self.fixes.add(batch, fresh.hint("rebalance", "day")),
+                lambda: self.fixes.add_days(batch, fresh, days),
                 lambda: self.quarantine.add(batch, unusable),
             ],
         )
@@ -52,7 +54,11 @@ class CleanFixes(StreamJob):
 
 
 class IngestTracks(StreamJob):
-    """Load track files as they land, each micro-batch as one commit. A file's lines must land together."""
+    """Load track files as they land, each micro-batch as one commit. A file's lines must land together.
+
+    A file that lands again, in the same batch or a later one, adds nothing. If two versions of it land in
+    one batch, the lines in which they differ count as blank, so the file is quarantined and not spliced.
+    """
 
     input_table = "track_lines"
     static_tables = ("label_lines", "labeled_ids")
@@ -70,7 +76,9 @@ class IngestTracks(StreamJob):
         self.load = IncrementalLoad(spark, location, max_points)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.load.commit(batch, rows, self.labels)
+        unseen = self.load.unseen(TextFiles(rows), batch).lines()
+        once = aggregate(unseen, [*FILE_KEY, "line_no"], "IF(min(line) = max(line), min(line), '') AS line")
+        self.load.commit(batch, TextFiles(stage(once, self.spark)), self.labels)
 
     def result(self) -> DataFrame:
         return self.load.stored_files()

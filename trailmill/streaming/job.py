@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trailmill.schemas import schema_of
-from trailmill.sources.batches import BatchTable, UpsertTable
+from trailmill.sources.batches import BatchTable, DailyTable, UpsertTable
 from trailmill.sources.filesystem import Folder
 from trailmill.sources.tables import TableAlreadyFilled, read_table, table_path
 
@@ -85,6 +85,9 @@ class StreamJob(ABC):
     def batch_table(self, name: str, schema: str, partition_by: str | None = None) -> BatchTable:
         return BatchTable(self.spark, table_path(self.location, name), schema, partition_by)
 
+    def daily_table(self, name: str, schema: str) -> DailyTable:
+        return DailyTable(self.spark, table_path(self.location, name), schema)
+
     def upsert_table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
         return UpsertTable(self.batch_table(name, schema), keys)
 

@@ -9,7 +9,7 @@ from trailmill.operators.gaps import with_gaps
 from trailmill.operators.tracks import owners
 from trailmill.plans.frames import aggregate, side
 from trailmill.plans.workspace import stage
-from trailmill.streaming.feed import MAX_DELAY_SECONDS, ON_TIME, USABLE, WATERMARK, event_time, on_days
+from trailmill.streaming.feed import MAX_DELAY_SECONDS, ON_TIME, USABLE, WATERMARK, dates_in, event_time, on_days
 from trailmill.streaming.job import StreamJob
 
 _LOGGER = ["device_id", "user_id"]
@@ -85,8 +85,8 @@ class DailyDistance(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.fixes = self.batch_table(
-            "fixes", "device_id BIGINT, user_id STRING, second BIGINT, lat DOUBLE, lon DOUBLE, day DATE", "day"
+        self.fixes = self.daily_table(
+            "fixes", "device_id BIGINT, user_id STRING, second BIGINT, lat DOUBLE, lon DOUBLE, day DATE"
         )
         self.totals = self.upsert_table(
             "daily_distance", "user_id STRING, day DATE, n_segments BIGINT, km DECIMAL(28,12)", ["user_id", "day"]
@@ -96,13 +96,13 @@ class DailyDistance(StreamJob):
         return stream.where(USABLE).selectExpr("*", f"{seconds('date_time')} AS second", "date(date_time) AS day")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.fixes.add(batch, rows)
+        self.fixes.add_days(batch, rows, dates_in(rows.select("day")))
         keys = list(self.totals.keys)
         arrived = self.fixes.read([batch])
-        around = on_days(arrived.selectExpr("explode(array(day - 1, day, day + 1))"))
-        nearby = _per_hour(self.fixes.read().where(around))
+        around = dates_in(arrived.selectExpr("explode(array(day - 1, day, day + 1))"))
+        nearby = _per_hour(self.fixes.read_days(around))
         touched = nearby.join(_per_hour(arrived).select(*_LOGGER, "hour").distinct(), [*_LOGGER, "hour"], "left_semi")
-        before = side(self.totals.before(batch).where(around), "before", keys)
+        before = side(self.totals.before(batch).where(on_days(around)), "before", keys)
         totals = _change_by(touched, batch).join(before, keys, "left").selectExpr(
             *keys,
             "n_segments + coalesce(n_segments_before, 0) AS n_segments",
@@ -146,7 +146,7 @@ class InvalidActivities(StreamJob):
     """Flag the activities that pause for over five minutes, while their points are appended in id order.
 
     Nothing tells when an activity is complete, so its progress is kept in a table and not in streaming
-    state. A batch reads only the range of activity ids that it touches.
+    state. A batch picks the activities that it touches from that table before anything is shuffled.
     """
 
     input_table = "trackpoints"
@@ -177,7 +177,7 @@ class InvalidActivities(StreamJob):
         )
         summaries = stage(summaries, self.spark)
         lowest, highest = summaries.selectExpr("coalesce(min(activity_id), 0)", "coalesce(max(activity_id), 0)").first()
-        before = self.progress.before(batch).where(f"activity_id BETWEEN {lowest} AND {highest}")
+        before = self.progress.before(batch, summaries).where(f"activity_id BETWEEN {lowest} AND {highest}")
         progress = (
             summaries.join(side(before, "before", ["activity_id"]), "activity_id", "left")
             .selectExpr("*", "opening_second - last_second_before AS gap_seconds")
