@@ -16,8 +16,10 @@ from trailmill.operators import (
     distance_sql,
     duplicates_sql,
     encounters_sql,
+    erasure_sql,
     gaps_sql,
     maps_sql,
+    nearest_sql,
     network_sql,
     places_sql,
     profiles_sql,
@@ -64,6 +66,7 @@ SQL = {
     questions.longest_daily_distance_corrected: distance_sql.LONGEST_CALENDAR_DAY,
     upkeep.sql_query: upkeep_sql.MONTHLY_OVERVIEW,
     upkeep.scan_table: upkeep_sql.ALL_TRACKPOINTS,
+    upkeep.erase_users: erasure_sql.ROWS_OF_USERS_WITHOUT_FOLDER,
     upkeep.write_users: upkeep_sql.ALL_USERS,
     upkeep.write_activities: upkeep_sql.ALL_ACTIVITIES,
     upkeep.write_trackpoints: upkeep_sql.ALL_TRACKPOINTS,
@@ -95,6 +98,7 @@ SQL = {
     geography.interesting_places: places_sql.INTERESTING_PLACES,
     geography.place_clusters: clusters_sql.PLACE_CLUSTERS,
     geography.similar_routes: routes_sql.SIMILAR_ROUTES,
+    geography.nearest_trips: nearest_sql.NEAREST_TRIPS,
     social.close_point_pairs: proximity_sql.CLOSE_POINT_PAIRS,
     social.close_users: network_sql.CONTACT_COUNTS,
     social.encounter_episodes: encounters_sql.ENCOUNTER_EPISODES,
@@ -114,7 +118,8 @@ SQL = {
     live.stream_feed_health: results_sql.FEED_HEALTH,
 }
 
-NEED_MORE_ARGUMENTS = [live.follow, upkeep.store_bucketed]
+NEED_MORE_ARGUMENTS = [live.follow, upkeep.store_bucketed, upkeep.insert_rows]
+REFUSE_STRAY_POINTS = [loading.merge_delivery, upkeep.write_trackpoints]
 
 # One job for each way in which a hot key changes the plan.
 SKEW_SENSITIVE = [
@@ -150,16 +155,17 @@ def test_on_recorded_data(spark, small_sample):
 
 
 def test_on_edge_cases(spark, awkward_tables):
-    compare(spark, awkward_tables, [job for job in SQL if job is not loading.merge_delivery])
+    compare(spark, awkward_tables, [job for job in SQL if job not in REFUSE_STRAY_POINTS])
 
 
-def test_merge_on_edge_cases_once_stray_points_are_gone(spark, awkward_tables, store):
-    with pytest.raises(ConstraintViolation, match="point_without_activity"):
-        loading.merge_delivery(spark, awkward_tables)
+@pytest.mark.parametrize("job", REFUSE_STRAY_POINTS)
+def test_on_edge_cases_once_stray_points_are_gone(spark, awkward_tables, store, job):
+    with pytest.raises(ConstraintViolation, match="(point_without_activity|missing_parent) in trackpoints"):
+        job(spark, awkward_tables)
     tables = awkward.tables()
     tables["trackpoints"] = [point for point in tables["trackpoints"] if point not in awkward.STRAY_POINTS]
     location = store(**tables)
-    assert_matches_sql(loading.merge_delivery(spark, location), location, merge_sql.MERGE_REPORT)
+    assert_matches_sql(job(spark, location), location, SQL[job])
 
 
 def test_with_hot_keys(spark, awkward_tables, tiny_limits):

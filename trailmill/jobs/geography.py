@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.operators import areas, clusters, maps, places, roads, routes
+from trailmill.operators import areas, clusters, maps, nearest, places, roads, routes
 from trailmill.plans.frames import together
 from trailmill.plans.workspace import new_folder
 from trailmill.sources.tables import read_table, read_tracks, write_result
@@ -43,9 +43,9 @@ def home_and_work_cells(spark: SparkSession, location: str) -> DataFrame:
     return places.home_and_work_cells(*read_tracks(spark, location))
 
 
-def interesting_places(spark: SparkSession, location: str) -> DataFrame:
+def interesting_places(spark: SparkSession, location: str, iterations: int = 10) -> DataFrame:
     """Map cells scored by the travel experience of their visitors."""
-    return places.interesting_places(*read_tracks(spark, location))
+    return places.interesting_places(*read_tracks(spark, location), iterations)
 
 
 def place_clusters(spark: SparkSession, location: str, meters: float = 50.0, min_arrivals: int = 5) -> DataFrame:
@@ -63,6 +63,18 @@ def approx_similar_users(spark: SparkSession, location: str, min_jaccard: float
     return areas.similar_users(*read_tracks(spark, location), min_jaccard)
 
 
+def nearest_trips(spark: SparkSession, location: str, positions: str | None = None, k: int = 5) -> DataFrame:
+    """The trips that passed nearest to each position, and when.
+
+    `positions` is a Parquet table of a key, `lat` and `lon`; by default, where each logger was last heard from.
+    """
+    if positions:
+        seekers = spark.read.parquet(positions)
+    else:
+        seekers = nearest.last_positions(read_table(spark, location, "fix_feed"))
+    return nearest.nearest_trips(*read_tracks(spark, location), seekers, k)
+
+
 def infer_road_network(spark: SparkSession, location: str, output: str | None = None, min_passes: int = 3) -> DataFrame:
     """Write the streets, junctions and links that the tracks reveal, and return the streets with their traffic."""
     output = output or new_folder(spark, "roads")

@@ -8,23 +8,24 @@ from trailmill.operators.tracks import STEP_KM, tracks
 from trailmill.plans.sequences import Sequences
 
 
-def position_faults(points: DataFrame, min_km: float = 1.0, min_detour: float = 5.0) -> DataFrame:
-    """The points to remove, whole, with the `reason` 'out_of_range' or 'spike'.
+def with_position_faults(points: DataFrame, min_km: float = 1.0, min_detour: float = 5.0) -> DataFrame:
+    """Every point with the `reason` to remove it: 'out_of_range', 'spike' or null.
 
     A spike lies over `min_km` from both of its in-range neighbours, and the way through it is over
     `min_detour` times the direct way between them. Neighbours may be spikes themselves.
     """
     direct = distance_km("previous_lat", "previous_lon", "next.lat", "next.lon")
-    spikes = (
+    measured = (
         tracks(points, "lat", "lon", "altitude", "date_days", "date_time")
         .where(IN_RANGE)
         .with_previous(previous_lat="lat", previous_lon="lon")
         .with_next(next="struct(lat, lon)")
         .with_columns(km_in=STEP_KM, km_out=distance_km("lat", "lon", "next.lat", "next.lon"))
-        .where(f"km_in > {min_km}D AND km_out > {min_km}D AND km_in + km_out > {min_detour}D * {direct}")
     )
-    out_of_range = points.where(f"NOT {IN_RANGE}").selectExpr("*", "'out_of_range' AS reason")
-    return out_of_range.unionByName(spikes.rows.selectExpr(*points.columns, "'spike' AS reason"))
+    is_spike = f"km_in > {min_km}D AND km_out > {min_km}D AND km_in + km_out > {min_detour}D * {direct}"
+    judged = measured.rows.selectExpr(*points.columns, f"IF({is_spike}, 'spike', NULL) AS reason")
+    unplaced = points.where(f"{IN_RANGE} IS NOT TRUE")
+    return judged.unionByName(unplaced.selectExpr("*", f"IF(NOT {IN_RANGE}, 'out_of_range', NULL) AS reason"))
 
 
 def resample_tracks(

@@ -7,16 +7,13 @@ from trailmill.functions.clock import on_weekend
 from trailmill.operators.maps import CELL, CELL_COLUMNS
 from trailmill.operators.tracks import owners, track_ends
 from trailmill.plans.frames import aggregate
-from trailmill.plans.iteration import repeat
-from trailmill.plans.workspace import checkpoint, stage
+from trailmill.plans.iteration import STEPS_PER_CHECKPOINT, repeat
+from trailmill.plans.workspace import stage
 
 # People come home in the evening or at night, and come to work on weekday mornings.
 ROLE = f"""CASE WHEN hour(date_time) >= 17 OR hour(date_time) <= 5 THEN 'home'
                 WHEN hour(date_time) <= 11 AND NOT {on_weekend("date_time")} THEN 'work' END"""
 
-# Unscaled scores grow by at most the number of visits per iteration, so this many cannot overflow.
-MAX_SCORE_ITERATIONS = 20
-
 
 def arrivals(activities: DataFrame, points: DataFrame) -> DataFrame:
     """`activity_id, user_id, lat, lon, date_time` of every arrival."""
@@ -44,11 +41,11 @@ def home_and_work_cells(activities: DataFrame, points: DataFrame) -> DataFrame:
 def interesting_places(activities: DataFrame, points: DataFrame, iterations: int = 10) -> DataFrame:
     """Score cells by their visitors and visitors by their cells (HITS; Zheng et al., WWW 2009).
 
-    The scores add up to 1. Scaling multiplies all of them alike, so it is done once at the end instead
-    of in every iteration.
+    The scores add up to 1. Scaling multiplies all of them alike, so it is needed only every few iterations,
+    where the lineage is cut anyway.
     """
-    if not 1 <= iterations <= MAX_SCORE_ITERATIONS:
-        raise ValueError(f"iterations must be between 1 and {MAX_SCORE_ITERATIONS}")
+    if iterations < 1:
+        raise ValueError("iterations must be positive")
     visits = stage(arrivals(activities, points).selectExpr("user_id", *CELL_COLUMNS).distinct())
 
     def score_cells(scored_visits: DataFrame) -> DataFrame:
@@ -58,6 +55,8 @@ def interesting_places(activities: DataFrame, points: DataFrame, iterations: int
         users = aggregate(visits.join(cells, CELL), ["user_id"], "sum(score) AS experience")
         return score_cells(visits.join(users, "user_id"))
 
-    cells = checkpoint(repeat(reinforce, score_cells(visits.selectExpr("*", "1D AS experience")), iterations - 1))
-    total = cells.selectExpr("sum(score)").first()[0]
-    return cells.withColumn("score", F.col("score") / F.lit(total))
+    cells = score_cells(visits.selectExpr("*", "1D AS experience"))
+    for done in range(1, max(iterations, 2), STEPS_PER_CHECKPOINT):
+        cells = stage(repeat(reinforce, cells, min(STEPS_PER_CHECKPOINT, iterations - done)))
+        cells = cells.withColumn("score", F.col("score") / F.lit(cells.selectExpr("sum(score)").first()[0]))
+    return cells
