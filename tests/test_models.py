@@ -10,7 +10,9 @@ import pytest
 from tests.building import METER, Recordings, at, read_rows
 from tests.comparison import assert_rows, rows_of, sql_rows
 from trailmill.jobs import learning
+from trailmill.models import anomalies, features
 from trailmill.operators.tracks_sql import POINTS
+from trailmill.sources.tables import read_table
 
 TRAINING_DAY, HELD_OUT_DAY = datetime(2024, 3, 4, 8), datetime(2024, 3, 5, 8)
 METERS_PER_SECOND = {"walk": 1.4, "bike": 5, "car": 16}
@@ -49,6 +51,42 @@ def test_held_out_modes_change_no_prediction(spark, store):
     )
 
 
+def test_the_rarest_of_forty_modes_is_learnt_and_reported(spark, store, output):
+    rng, made = random.Random(0), Recordings()
+    for number in list(range(39)) * 12:
+        made.track("u", straight(rng.uniform(1, 2), 5), f"stroll {number}", TRAINING_DAY)
+    for pace in (190, 200, 210):
+        made.track("u", straight(pace, 5), "airplane", TRAINING_DAY)
+    flights = [made.track("u", straight(205, 5), mode, HELD_OUT_DAY) for mode in ("Airplane", "airplane", "bus", None)]
+    predictions = learning.predict_transport_mode(spark, store(**made.tables()), output)
+    assert_rows(predictions.groupBy("role").count(), [("train", 471), ("test", 3), ("unlabelled", 1)])
+    assert_rows(predictions.where(f"activity_id >= {flights[0]}").select("predicted_mode"), [("airplane",)] * 4)
+    confusion = [tuple(row.values()) for row in read_rows(output, "confusion")]
+    assert_rows(confusion, [("airplane", "airplane", 2), ("bus", "airplane", 1)])
+
+
+def test_held_out_diary_entries_change_no_point_prediction(spark, store):
+    def predictions(held_out_mode: str | None) -> list[tuple]:
+        made = commuters(held_out_mode)
+        labels = [(user, number, start, end, mode) for number, user, mode, start, end in made.activities]
+        found = learning.predict_point_modes(spark, store(**made.tables(), mode_labels=labels))
+        return rows_of(found.select("point_id", "role", "predicted_mode"))
+
+    honest = predictions(None)
+    assert {row[1:] for row in honest} == {(role, mode) for role in ("train", "test") for mode in METERS_PER_SECOND}
+    assert_rows(predictions("rocket"), honest)
+
+
+def test_blocks_do_not_affect_the_features_of_a_long_track(spark, store, monkeypatch):
+    made = Recordings()
+    made.track("u", [(10 * n, n * n * METER / 100, 0) for n in range(10_000)])
+    points = read_table(spark, store(**made.tables()), "trackpoints")
+    blocked = features.point_features(points).collect()
+    assert len({row.track_log_speed for row in blocked}) == 1
+    monkeypatch.setattr(features, "BLOCK_POINTS", 10**6)
+    assert_rows(features.point_features(points), [tuple(row) for row in blocked])
+
+
 @pytest.mark.parametrize("day, predicted", [(TRAINING_DAY, "bús"), (HELD_OUT_DAY, None)])
 def test_one_training_trip_or_none(spark, store, day, predicted):
     made = Recordings()
@@ -150,6 +188,13 @@ def test_planted_anomalies_are_the_only_ones_flagged(spark, store):
         (made.track("u", there_and_back, "car"), "detour"),
         (made.track("u", jumpy, "bike"), "position_jump"),
         (made.track("u", straight(5, 400), "bike"), "too_long"),
+        (made.track("u", [(0, 1, 1), (0, 1, 1), (5, 200, 1)], "walk"), "not_measurable"),
+        (made.track("u", []), "not_measurable"),
     ]
-    made.track("u", [(0, 1, 1), (0, 1, 1), (5, 200, 1)], "walk")
     assert_rows(learning.anomalous_trips(spark, store(**made.tables())).select("activity_id", "reasons"), expected)
+
+
+def test_a_mode_moves_smoothly_from_the_overall_figures_to_its_own(spark):
+    rows = [(None, "speed", 1.0)] * 100 + [(str(n), "speed", 100.0) for n in (1, 9, 10) for _ in range(n)]
+    usual = anomalies.learn_usual(spark.createDataFrame(rows, "mode STRING, measure STRING, observed DOUBLE"))
+    assert_rows(usual.select("mode", "usual"), [(None, 1.0), *((str(n), 100 ** (n / (n + 1))) for n in (1, 9, 10))])

@@ -56,7 +56,8 @@ def user_segments(spark: SparkSession, location: str, output: str | None = None,
 
 
 def anomalous_trips(spark: SparkSession, location: str, output: str | None = None, min_score: float = 3.5) -> DataFrame:
-    """The trips that need a second look: detours, odd speeds, position jumps and doubtful modes."""
-    measures = stage(anomalies.trip_measures(*read_tracks(spark, location)))
+    """The trips that need a second look: detours, odd speeds, position jumps, doubtful modes, unusable tracks."""
+    activities, points = read_tracks(spark, location)
+    measures = stage(anomalies.trip_measures(activities, points))
     usual = write_result(anomalies.learn_usual(measures), output or new_folder(spark, "anomalies"), "usual_trips")
-    return anomalies.flag_unusual(measures, usual, min_score)
+    return anomalies.flag_unusual(activities, measures, usual, min_score)

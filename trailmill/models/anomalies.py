@@ -12,9 +12,14 @@ from trailmill.models.features import trip_features
 from trailmill.operators.tracks import owners
 from trailmill.plans.frames import aggregate, side
 
-# The peers of trips that have no mode, or one too rare to learn from.
+# The peers of trips that have no mode.
 ALL_TRIPS = "all trips"
-MIN_PEERS = 10
+
+# A mode's figures are blended with those of all trips, which count as much as this many of its own.
+PRIOR_TRIPS = 1
+
+# The reason given for a trip that has too few usable points for any measure.
+NOT_MEASURABLE = "not_measurable"
 
 # Differences of less than about a fifth never count as more than one spread.
 MIN_SPREAD = 0.2
@@ -48,36 +53,40 @@ def trip_measures(activities: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def learn_usual(measures: DataFrame) -> DataFrame:
-    """The `usual` value and the `spread` of each measure, per group of `peers`."""
-    grouped = measures.selectExpr("*", f"explode(array_compact(array(mode, '{ALL_TRIPS}'))) AS peers")
+    """The `usual` value and the `spread` of each measure per `mode`, and for all trips where that is null.
+
+    The fewer trips a mode has, the nearer its figures are to those of all trips.
+    """
+    grouped = measures.selectExpr("measure", "observed", "explode(array_distinct(array(mode, NULL))) AS mode")
     quartiles = aggregate(
-        grouped, ["peers", "measure"], "count(*) AS n_trips", "percentile_approx(observed, array(0.25, 0.5, 0.75)) AS q"
+        grouped, ["mode", "measure"], "count(*) AS n_trips", "percentile_approx(observed, array(0.25, 0.5, 0.75)) AS q"
     )
-    return quartiles.where(f"n_trips >= {MIN_PEERS}").selectExpr(
-        "peers",
+    own = quartiles.selectExpr("* EXCEPT (q)", "ln(q[1]) AS centre", f"ln(q[2] / q[0]) / {NORMAL_IQR} AS spread")
+
+    def blended(figure: str) -> str:
+        return f"(n_trips * {figure} + {PRIOR_TRIPS} * {figure}_overall) / (n_trips + {PRIOR_TRIPS})"
+
+    return own.join(side(own.where("mode IS NULL"), "overall", ["measure"]), "measure").selectExpr(
+        "mode",
         "measure",
         "n_trips",
-        "q[1] AS usual",
-        f"greatest(ln(q[2] / q[0]) / {NORMAL_IQR}, {MIN_SPREAD}) AS spread",
+        f"exp({blended('centre')}) AS usual",
+        f"greatest({blended('spread')}, {MIN_SPREAD}) AS spread",
     )
 
 
-def flag_unusual(measures: DataFrame, usual: DataFrame, min_score: float = 3.5) -> DataFrame:
+def flag_unusual(activities: DataFrame, measures: DataFrame, usual: DataFrame, min_score: float = 3.5) -> DataFrame:
     """One row per unusual trip: all its `reasons`, and the figures of the one with the highest `score`.
 
-    A labelled trip whose speed does not suit its mode is reported as 'doubtful_mode'.
+    A labelled trip whose speed does not suit its mode is reported as 'doubtful_mode'. A trip without any
+    measure cannot be judged, and is reported as NOT_MEASURABLE, without figures.
     """
-    overall = side(usual.where(f"peers = '{ALL_TRIPS}'"), "overall", ["measure"])
+    peers = "struct(mode) AS peers"
     compared = (
-        measures.selectExpr("*", "mode AS peers")
-        .join(usual, ["peers", "measure"], "left")
-        .join(overall, "measure")
-        .selectExpr(
-            *measures.columns,
-            "IF(usual IS NULL, peers_overall, peers) AS compared_with",
-            "coalesce(usual, usual_overall) AS usual",
-            "ln(observed / coalesce(usual, usual_overall)) / coalesce(spread, spread_overall) AS deviation",
-        )
+        measures.selectExpr("*", peers)
+        .join(usual.selectExpr(peers, "measure", "usual", "spread"), ["peers", "measure"])
+        .selectExpr("*", f"coalesce(mode, '{ALL_TRIPS}') AS compared_with")
+        .selectExpr("*", "ln(observed / usual) / spread AS deviation")
     )
     names = " ".join(
         f"WHEN measure = '{measure}' AND deviation {direction} 0 THEN '{name}'"
@@ -88,7 +97,7 @@ def flag_unusual(measures: DataFrame, usual: DataFrame, min_score: float = 3.5)
     findings = compared.where(f"abs(deviation) >= {min_score}D").selectExpr(
         "*",
         "abs(deviation) AS score",
-        f"CASE WHEN measure = 'median_kmh' AND compared_with = mode THEN 'doubtful_mode' {names} END AS reason",
+        f"CASE WHEN measure = 'median_kmh' AND mode IS NOT NULL THEN 'doubtful_mode' {names} END AS reason",
     )
     trips = aggregate(
         findings.where("reason IS NOT NULL"),
@@ -96,4 +105,6 @@ def flag_unusual(measures: DataFrame, usual: DataFrame, min_score: float = 3.5)
         "array_join(sort_array(collect_set(reason)), ',') AS reasons",
         "max(struct(score, measure, observed, usual, compared_with)) AS worst",
     )
-    return trips.selectExpr("activity_id", "user_id", "mode AS transportation_mode", "reasons", "worst.*")
+    flagged = trips.selectExpr("activity_id", "user_id", "mode AS transportation_mode", "reasons", "worst.*")
+    unjudged = owners(activities, "lower(transportation_mode) AS transportation_mode", f"'{NOT_MEASURABLE}' AS reasons")
+    return flagged.unionByName(unjudged.join(measures, "activity_id", "left_anti"), allowMissingColumns=True)

@@ -6,6 +6,7 @@ from trailmill.functions.clock import MAX_GAP_SECONDS
 from trailmill.functions.geo import IN_RANGE
 from trailmill.operators.tracks import STEP_KM, STEP_SECONDS, segments, tracks
 from trailmill.plans.frames import aggregate
+from trailmill.plans.workspace import stage
 
 # Slower than this is standing still, and faster than this is a faulty fix.
 STANDING_KMH = 2
@@ -14,8 +15,10 @@ IMPOSSIBLE_KMH = 1200
 # What a feature is when a track has no usable speed. Trees treat it as a value of its own.
 MISSING = -1.0
 
-# Rolling figures do not look across blocks of this many points, which keeps their windows bounded.
-CONTEXT_BLOCK_POINTS = 4096
+# Rolling figures look this many points to either side. They are computed in blocks that overlap by as much,
+# so the size of a block bounds a window without affecting any value.
+CONTEXT_POINTS = 8
+BLOCK_POINTS = 4096
 
 _SPEED = f"""CASE WHEN gap_seconds BETWEEN 1 AND {MAX_GAP_SECONDS} AND km * 3600 <= {IMPOSSIBLE_KMH} * gap_seconds
                   THEN km * 3600 / gap_seconds END"""
@@ -37,20 +40,23 @@ TRIP_FEATURES = {
 }
 
 
-def _around(points: int | str) -> str:
+def _around(points: int) -> str:
     return f"OVER (PARTITION BY activity_id, block ORDER BY id ROWS BETWEEN {points} PRECEDING AND {points} FOLLOWING)"
 
 
-POINT_FEATURES = {
+_LOCAL_FEATURES = {
     "own_kmh": "kmh",
     "near_log_speed": f"avg(log_moving) {_around(2)}",
-    "wide_log_speed": f"avg(log_moving) {_around(8)}",
-    "wide_top_kmh": f"max(kmh) {_around(8)}",
-    "wide_standing_share": f"avg(standing) {_around(8)}",
-    "track_log_speed": f"avg(log_moving) {_around('UNBOUNDED')}",
-    "track_speed_spread": f"stddev_pop(log_moving) {_around('UNBOUNDED')}",
-    "track_standing_share": f"avg(standing) {_around('UNBOUNDED')}",
+    "wide_log_speed": f"avg(log_moving) {_around(CONTEXT_POINTS)}",
+    "wide_top_kmh": f"max(kmh) {_around(CONTEXT_POINTS)}",
+    "wide_standing_share": f"avg(standing) {_around(CONTEXT_POINTS)}",
 }
+_TRACK_FEATURES = {
+    "track_log_speed": "avg(log_moving)",
+    "track_speed_spread": "stddev_pop(log_moving)",
+    "track_standing_share": "avg(standing)",
+}
+POINT_FEATURES = (*_LOCAL_FEATURES, *_TRACK_FEATURES)
 
 
 def trip_features(points: DataFrame, *aggregates: str) -> DataFrame:
@@ -72,9 +78,16 @@ def point_features(points: DataFrame) -> DataFrame:
         .where(IN_RANGE)
         .with_previous(previous_lat="lat", previous_lon="lon", previous_time="date_time")
         .with_running_sum(position="1")
-        .with_columns(km=STEP_KM, gap_seconds=STEP_SECONDS, block=f"position DIV {CONTEXT_BLOCK_POINTS}")
+        .with_columns(km=STEP_KM, gap_seconds=STEP_SECONDS)
         .with_columns(kmh=_SPEED)
         .with_columns(log_moving=f"ln({_MOVING_SPEED})", standing=f"int(kmh < {STANDING_KMH})")
     )
-    features = (f"{value} AS {name}" for name, value in POINT_FEATURES.items())
-    return speeds.rows.selectExpr("id", "activity_id", "date_time", *features)
+    speeds = stage(speeds.rows.select("id", "activity_id", "date_time", "position", "kmh", "log_moving", "standing"))
+    first, last = (f"(position {sign} {CONTEXT_POINTS}) DIV {BLOCK_POINTS}" for sign in "-+")
+    local = (
+        speeds.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in _LOCAL_FEATURES.items()))
+        .where(f"block = position DIV {BLOCK_POINTS}")
+    )
+    whole = aggregate(speeds, ["activity_id"], *(f"{value} AS {name}" for name, value in _TRACK_FEATURES.items()))
+    return local.join(stage(whole), "activity_id").select("id", "activity_id", "date_time", *POINT_FEATURES)

@@ -15,9 +15,6 @@ from trailmill.operators.tracks import owners
 from trailmill.plans.frames import aggregate
 from trailmill.plans.workspace import stage
 
-# Modes are free text. The forest chooses among the commonest ones, which bounds the size of its nodes.
-MAX_CLASSES = 32
-
 
 def predict_trip_modes(activities: DataFrame, points: DataFrame, model_path: str) -> DataFrame:
     """Learn from labelled trips, and predict the mode of every activity with two in-range points or more."""
@@ -45,17 +42,31 @@ def _learn_and_predict(examples: DataFrame, keys: Sequence[str], features: list[
 
 
 def train_classifier(examples: DataFrame, features: list[str]) -> PipelineModel:
-    """A model from the `features` columns to `predicted_mode`, fitted to `actual_mode`."""
-    commonest = examples.groupBy("actual_mode").count().orderBy(F.desc("count"), "actual_mode").take(MAX_CLASSES)
-    modes = [row.actual_mode for row in commonest]
+    """A model from the `features` columns to `predicted_mode`, fitted to every `actual_mode`, however rare.
+
+    Modes are free text, so the trees grow with their number. A mode weighs as much as the square root of its
+    examples, which lets rare ones get splits of their own while common ones still win the doubtful cases.
+    """
+    sizes = dict(examples.groupBy("actual_mode").count().orderBy(F.desc("count"), "actual_mode").collect())
+    modes = list(sizes)
     # Declaring the classes saves the forest a pass over the data, and it insists on at least two.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(modes), 2)}}
-    label = (F.array_position(F.lit(modes), F.col("actual_mode")) - 1).cast("double").alias("label", metadata=classes)
+    index = (F.array_position(F.lit(modes), F.col("actual_mode")) - 1).cast("int")
+    label = index.cast("double").alias("label", metadata=classes)
+    weight = F.lit([size**-0.5 for size in sizes.values()])[index].alias("weight")
 
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    labelled = assembler.transform(examples.fillna(MISSING)).select("features", label).where("label >= 0")
-    learner = RandomForestClassifier(numTrees=16, maxDepth=6, seed=0, rawPredictionCol="", probabilityCol="")
-    forest = learner.fit(labelled)
+    learner = RandomForestClassifier(
+        numTrees=16,
+        maxDepth=max(6, len(modes).bit_length() + 2),
+        maxBins=max(32, 2 * len(modes)),
+        impurity="entropy",
+        weightCol="weight",
+        seed=0,
+        rawPredictionCol="",
+        probabilityCol="",
+    )
+    forest = learner.fit(assembler.transform(examples.fillna(MISSING)).select("features", label, weight))
     return PipelineModel(
         [assembler, forest, IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=modes)]
     )

@@ -56,14 +56,16 @@ def with_covering_labels(points: DataFrame, labels: DataFrame) -> DataFrame:
     """Add to points with `id`, `user_id` and `date_time` what the user's diary says about that time.
 
     `label_line_no` and `label_mode` are those of the first covering line. `agreed_mode` is the
-    lower-cased mode if all covering lines share it. Both ends of an interval are included.
+    lower-cased mode if all covering lines share it. Both ends of an interval are included. The points of
+    users without a diary are neither staged nor sorted.
     """
+    diarists = stage(labels.select("user_id").distinct())
     # A change has no id, so it sorts before the points of its own second.
-    events = points.selectExpr("*", f"{seconds('date_time')} AS second").unionByName(
-        _timeline(labels), allowMissingColumns=True
-    )
+    timed = points.join(diarists, "user_id", "left_semi").selectExpr("*", f"{seconds('date_time')} AS second")
+    events = timed.unionByName(_timeline(labels), allowMissingColumns=True)
     merged = Sequences.per_group(stage(events), ["user_id"], ["second", "id"]).with_previous(current="cover")
-    return merged.rows.where("id IS NOT NULL").selectExpr(*points.columns, "current.*")
+    covered = merged.rows.where("id IS NOT NULL").selectExpr(*points.columns, "current.*")
+    return covered.unionByName(points.join(diarists, "user_id", "left_anti"), allowMissingColumns=True)
 
 
 def label_points_by_interval(activities: DataFrame, points: DataFrame, labels: DataFrame) -> DataFrame:
