@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.building import METER, Recordings, meters_between, read_rows
@@ -39,3 +41,25 @@ def test_noisy_tracks_reveal_a_crossroads(spark, store, output, centre):
         assert junctions[-1]["junction_id"] in (street.from_junction, street.to_junction)
         assert street.meters == pytest.approx(600, abs=50)
         assert street.mean_kmh == pytest.approx(36, abs=3)
+
+
+def test_a_grid_sampled_once_a_minute_is_connected_and_fully_counted(spark, store, output):
+    rng, made, block = random.Random(1), Recordings(), 2400
+    # Three streets each way, driven straight through and round corners.
+    ways = [[(n, -1), (n, 3)] for n in range(3)] + [[(-1, n), (3, n)] for n in range(3)]
+    ways += [[(0, -1), (0, 1), (2, 1), (2, 3)], [(-1, 2), (1, 2), (1, 0), (3, 0)]]
+    expected = Counter()
+    for way in ways * 8:
+        corners = np.array(way) * block
+        travelled = np.r_[0, np.abs(np.diff(corners, axis=0)).sum(axis=1).cumsum()]
+        marks = np.r_[0, np.arange(rng.randrange(60, 600, 10), travelled[-1] - 50, 600), travelled[-1]]
+        north, east = (np.interp(marks, travelled, axis) + [rng.gauss(0, 3) for _ in marks] for axis in corners.T)
+        made.track("u", zip((marks // 10).tolist(), north * METER, 30 + east * METER), "car")
+        middles = np.arange(block / 2, travelled[-1], block)
+        expected.update(zip(*(np.interp(middles, travelled, axis) * 2 // block for axis in corners.T)))
+
+    streets = geography.infer_road_network(spark, store(**made.tables()), output).collect()
+    assert Counter(junction["n_streets"] for junction in read_rows(output, "junctions")) == {4: 9, 1: 12}
+    middles = [(street.from_lat + street.to_lat, street.from_lon + street.to_lon - 60) for street in streets]
+    places = [tuple(round(degrees / METER / block) for degrees in middle) for middle in middles]
+    assert dict(zip(places, (street.n_passes for street in streets))) == pytest.approx(dict(expected), abs=1)

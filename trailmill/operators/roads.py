@@ -26,15 +26,20 @@ OFF_ROAD_MODES = ("airplane", "boat", "kayak", "subway", "train")
 # Slower segments are the jitter of standing still, and faster ones are faults or not on a road.
 MIN_KMH, MAX_KMH = 2.5, 160
 
-# A long segment may cut a corner, so it is trusted only if it continues the direction of the one before.
-SHORT_SEGMENT_KM, LONGEST_SEGMENT_KM = 0.15, 1.2
+# A longer segment may cut a corner. Unless a neighbour continues its direction or the corner can be restored,
+# it has less say in where streets run, in proportion to its length. It always counts as traffic.
+SHORT_SEGMENT_KM = 0.15
 MAX_TURN_DEGREES = 4
 
+# The way through a restored corner is at most this many times the direct one; a right angle needs 1.42.
+MAX_CORNER_DETOUR = 1.6
+
 CELL_METERS = 25.0
 NODE_RADIUS_METERS = 40.0
 
 _LINK = ["node_a", "node_b"]
 _METERS = f"sqrt({' + '.join(f'pow({axis}_a - {axis}_b, 2)' for axis in AXES)})"
+_HEADING = f"struct({', '.join(f'd{axis} / sqrt(dx * dx + dy * dy + dz * dz) AS d{axis}' for axis in AXES)})"
 _TRAFFIC = ("sum(n_passes) AS n_passes", "sum(kmh_sum) AS kmh_sum")
 
 
@@ -85,7 +90,10 @@ def infer_road_network(activities: DataFrame, points: DataFrame, min_passes: int
 
 
 def _road_segments(activities: DataFrame, points: DataFrame) -> DataFrame:
-    """The segments that plausibly run along a street: their end `x, y, z` and the vector `dx, dy, dz` to it."""
+    """The straight legs of travel on streets: their end `x, y, z`, the vector `dx, dy, dz` to it, and their `trust`.
+
+    Where a trip turns between two straight stretches, the segment is replaced by two legs to where those meet.
+    """
     off_road = any_spelling().isin(*OFF_ROAD_MODES).eqNullSafe(True)
     start = earth_centred("previous_lat", "previous_lon")
     directed = (
@@ -93,21 +101,54 @@ def _road_segments(activities: DataFrame, points: DataFrame) -> DataFrame:
         .with_columns(kmh="try_divide(km * 3600, gap_seconds)", **earth_centred())
         .where(f"gap_seconds <= {MAX_GAP_SECONDS} AND kmh BETWEEN {MIN_KMH} AND {MAX_KMH}")
         .with_columns(**{f"d{axis}": f"{axis} - {start[axis]}" for axis in AXES})
-        .with_previous(before="struct(dx, dy, dz, km)")
+        .with_previous(before=_HEADING)
+        .with_next(after=_HEADING)
+        .with_columns(is_straight=f"least({_turn('before')}, {_turn('after')}, 180) <= {MAX_TURN_DEGREES}")
+        .with_previous(straight_before="is_straight")
+        .with_next(straight_after="is_straight")
+    )
+    # Solve d = meters_in * before + meters_out * after, for the unit vectors of the two neighbours.
+    across, determinant = _dot("before.", "after."), f"nullif(1 - pow({_dot('before.', 'after.')}, 2), 0)"
+    solved = directed.rows.selectExpr(
+        "*",
+        f"({_dot('', 'before.')} - {_dot('', 'after.')} * {across}) / {determinant} AS meters_in",
+        f"({_dot('', 'after.')} - {_dot('', 'before.')} * {across}) / {determinant} AS meters_out",
     )
-    turn = "acos(least(try_divide(dx * before.dx + dy * before.dy + dz * before.dz, 1e6 * km * before.km), 1))"
-    straight = f"before IS NOT NULL AND degrees({turn}) <= {MAX_TURN_DEGREES}"
-    return directed.rows.where(f"km <= IF({straight}, {LONGEST_SEGMENT_KM}, {SHORT_SEGMENT_KM})")
+    turns = f"""NOT is_straight AND straight_before AND straight_after AND least(meters_in, meters_out) > 0
+                AND meters_in + meters_out <= {1000 * MAX_CORNER_DETOUR}D * km"""
+    lead_in = {axis: f"meters_in * before.d{axis}" for axis in AXES}
+    to_corner = _leg({axis: f"{axis} - d{axis} + {lead_in[axis]}" for axis in AXES}, lead_in, "1D")
+    ends, whole = {axis: axis for axis in AXES}, {axis: f"d{axis}" for axis in AXES}
+    from_corner = _leg(ends, {axis: f"d{axis} - {lead_in[axis]}" for axis in AXES}, "1D")
+    direct = _leg(ends, whole, f"IF(is_straight, 1D, least({SHORT_SEGMENT_KM}D / km, 1D))")
+    legs = f"inline(IF({turns}, array({to_corner}, {from_corner}), array({direct})))"
+    return solved.selectExpr("activity_id", "kmh", legs)
+
+
+def _dot(first: str, second: str) -> str:
+    return f"({' + '.join(f'{first}d{axis} * {second}d{axis}' for axis in AXES)})"
+
+
+def _turn(neighbour: str) -> str:
+    """The angle between a segment and a neighbour's heading; null without that neighbour."""
+    cosine = f"{_dot('', f'{neighbour}.')} / sqrt({_dot('', '')})"
+    return f"IF({neighbour} IS NULL, NULL, degrees(acos(greatest(least({cosine}, 1), -1))))"
+
+
+def _leg(end: dict[str, str], vector: dict[str, str], trust: str) -> str:
+    fields = ", ".join(f"{end[axis]} AS {axis}, {vector[axis]} AS d{axis}" for axis in AXES)
+    return f"struct({fields}, {trust} AS trust)"
 
 
 def _moves(road_segments: DataFrame) -> DataFrame:
     """Traffic from `cell_a` to `cell_b`, with the mean positions at which it left the one and entered the other."""
     steps = (
-        road_segments.selectExpr("*", f"ceil(km * 1000 / {CELL_METERS}D) AS n_steps")
+        road_segments.selectExpr("*", f"floor(sqrt({_dot('', '')}) / {CELL_METERS}D) + 1 AS n_steps")
         .selectExpr("*", "explode(sequence(1, n_steps)) AS step")
         .selectExpr(
             "activity_id",
             "kmh",
+            "trust",
             *(f"{axis} - d{axis} * step / n_steps AS {axis}_a" for axis in AXES),
             *(f"{axis} - d{axis} * (step - 1) / n_steps AS {axis}_b" for axis in AXES),
         )
@@ -119,22 +160,23 @@ def _moves(road_segments: DataFrame) -> DataFrame:
         steps.where("cell_a != cell_b"),
         ["cell_a", "cell_b"],
         "count(*) AS n_passes",
+        "sum(trust) AS trust",
         "sum(kmh) AS kmh_sum",
         "min(activity_id) AS first_trip",
         "max(activity_id) AS last_trip",
-        *(f"avg({axis}_{end}) AS {axis}_{end}" for axis in AXES for end in "ab"),
+        *(f"sum({axis}_{end} * trust) / sum(trust) AS {axis}_{end}" for axis in AXES for end in "ab"),
     )
 
 
 def _gather_cells(moves: DataFrame) -> DataFrame:
     """Each cell's centre of traffic and `weight`, and its `node`: the busiest cell within the radius."""
-    ends = moves.selectExpr("n_passes", "stack(2, cell_a, x_a, y_a, z_a, cell_b, x_b, y_b, z_b) AS (id, x, y, z)")
+    ends = moves.selectExpr("trust", "stack(2, cell_a, x_a, y_a, z_a, cell_b, x_b, y_b, z_b) AS (id, x, y, z)")
     cells = stage(
         aggregate(
             ends,
             ["id"],
-            "sum(n_passes) AS weight",
-            *(f"sum({axis} * n_passes) / sum(n_passes) AS {axis}" for axis in AXES),
+            "sum(trust) AS weight",
+            *(f"sum({axis} * trust) / sum(trust) AS {axis}" for axis in AXES),
         )
     )
     # A search cell has room for a fixed number of fine cells, so this join has no hot keys.
@@ -160,9 +202,9 @@ def _links(moves: DataFrame, cells: DataFrame, nodes: DataFrame, min_passes: int
             "* EXCEPT (node_a, node_b)", "least(node_a, node_b) AS node_a", "greatest(node_a, node_b) AS node_b"
         )
     )
-    used = aggregate(between, _LINK, *_TRAFFIC, "min(first_trip) != max(last_trip) AS is_shared")
+    used = aggregate(between, _LINK, *_TRAFFIC, "sum(trust) AS trust", "min(first_trip) != max(last_trip) is_shared")
     return (
-        used.where(f"is_shared AND n_passes >= {min_passes}")
+        used.where(f"is_shared AND trust >= {min_passes}")
         .join(side(nodes, "a"), "node_a")
         .join(side(nodes, "b"), "node_b")
         .selectExpr("xxhash64(node_a, node_b) AS link", *_LINK, "n_passes", "kmh_sum", f"{_METERS} AS meters")
