@@ -5,11 +5,13 @@ import random
 from collections import namedtuple
 from itertools import groupby
 
+import numpy as np
 import pytest
 
 from tests.building import EARTH_RADIUS, METER, Recordings, meters_between
 from tests.comparison import assert_rows, sql_rows
 from trailmill.jobs import movement
+from trailmill.operators import stays
 from trailmill.operators.tracks_sql import POINTS
 
 Point = namedtuple("Point", "id activity_id user_id lat lon date_time")
@@ -21,17 +23,17 @@ def tracks_at(location: str) -> list[list[Point]]:
 
 
 def stays_of(track: list[Point]) -> list[tuple]:
-    stays, start = [], 0
+    found, start = [], 0
     while start < len(track):
         anchor, stop = track[start], start
         while stop < len(track) and meters_between(anchor[3:5], track[stop][3:5]) <= 50:
             stop += 1
         if (track[stop - 1].date_time - anchor.date_time).total_seconds() > 300:
-            stays.append((*anchor, track[stop - 1].date_time, stop - start))
+            found.append((*anchor, track[stop - 1].date_time, stop - start))
             start = stop
         else:
             start += 1
-    return stays
+    return found
 
 
 def in_space(point: Point) -> list[float]:
@@ -101,3 +103,17 @@ def test_odd_tracks(spark, odd_tracks, either_plan, check):
 @pytest.mark.parametrize("check", [check_stays, check_simplification])
 def test_recorded_tracks(spark, sample, check):
     check(spark, sample)
+
+
+def test_a_parked_logger_whose_clock_jumps_back_takes_near_linear_work(monkeypatch):
+    n_points, measured, lengths = 200_000, [], stays.lengths
+    xyz = np.random.default_rng(0).uniform(-10, 10, (n_points, 3))
+    monkeypatch.setattr(stays, "lengths", lambda vectors: measured.append(len(vectors)) or lengths(vectors))
+    assert not list(stays._find_stays(xyz, np.r_[np.arange(n_points - 1), 0], np.array([0, n_points]), 50, 300))
+    assert sum(measured) < 40 * n_points
+
+
+def test_skipping_blocks_finds_the_same_stretches():
+    xyz = np.random.default_rng(1).normal(0, 2, (3000, 3)).cumsum(axis=0)
+    stops = stays._Boxes(xyz).stretch_stops(np.arange(2900), np.full(2900, 2900), 50)
+    assert stops.tolist() == [anchor + stays._count_within(xyz[anchor:2900], 50) for anchor in range(2900)]

@@ -6,7 +6,7 @@ depends on the one before, which no window function can express, so it runs in N
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from trailmill.plans.workspace import checkpoint
 
 _STAYS = "id BIGINT, activity_id BIGINT, lat DOUBLE, lon DOUBLE, second BIGINT, last_second BIGINT, n_points BIGINT"
 
+_MAX_ANCHORS_AT_ONCE = 8192
+
 
 def stay_points(activities: DataFrame, points: DataFrame, meters: float = 50.0, min_seconds: int = 300) -> DataFrame:
     """The stretches that keep within `meters` of their anchor for more than `min_seconds`."""
@@ -67,13 +69,50 @@ def _find_stays(
     possible = np.flatnonzero((due < track_stop) & ~repeats_previous)
     possible = possible[lengths(xyz[due[possible]] - xyz[possible]) <= radius]
 
-    first_free = 0
-    for anchor in possible.tolist():
-        if anchor >= first_free:
-            stop = anchor + _count_within(xyz[anchor : track_stop[anchor]], radius)
-            if second[stop - 1] - second[anchor] > min_seconds:
-                yield anchor, stop
-                first_free = stop
+    # Most anchors succeed and settle their whole stretch. While they fail, ever more are tried at once.
+    boxes, tried, n_at_once = _Boxes(xyz), 0, 1
+    while tried < len(possible):
+        anchors = possible[tried : tried + n_at_once]
+        if n_at_once == 1:
+            stops = anchors + _count_within(xyz[anchors[0] : track_stop[anchors[0]]], radius)
+        else:
+            stops = boxes.stretch_stops(anchors, track_stop[anchors], radius)
+        lasting = np.flatnonzero(second[stops - 1] - second[anchors] > min_seconds)
+        if len(lasting):
+            yield anchors[lasting[0]], stops[lasting[0]]
+            tried, n_at_once = np.searchsorted(possible, stops[lasting[0]]), 1
+        else:
+            tried, n_at_once = tried + n_at_once, min(2 * n_at_once, _MAX_ANCHORS_AT_ONCE)
+
+
+class _Boxes:
+    """Bounding boxes of aligned blocks of 1, 2, 4 and more points, so that a stretch is crossed in few steps."""
+
+    def __init__(self, xyz: np.ndarray):
+        self.xyz = xyz
+        self.n_leaves = 1 << len(xyz).bit_length()
+
+    @cached_property
+    def corners(self) -> tuple[np.ndarray, np.ndarray]:
+        """A binary heap: block n consists of blocks 2n and 2n + 1, and the points come last."""
+        low = np.pad(self.xyz, ((self.n_leaves, self.n_leaves - len(self.xyz)), (0, 0)), "edge")
+        high = low.copy()
+        for first in self.n_leaves >> np.arange(1, self.n_leaves.bit_length()):
+            low[first : 2 * first] = low[2 * first : 4 * first].reshape(first, 2, 3).min(axis=1)
+            high[first : 2 * first] = high[2 * first : 4 * first].reshape(first, 2, 3).max(axis=1)
+        return low, high
+
+    def stretch_stops(self, anchors: np.ndarray, limits: np.ndarray, radius: float) -> np.ndarray:
+        """For each anchor, the first later row beyond `radius`, or its limit. Blocks wholly in range are skipped."""
+        low, high = self.corners
+        stops, level, going = anchors.copy(), np.zeros_like(anchors), np.arange(len(anchors))
+        while len(going):
+            block, here = (self.n_leaves + stops[going]) >> level[going], self.xyz[anchors[going]]
+            inside = lengths(np.maximum(high[block] - here, here - low[block])) <= radius
+            stops[going] += inside << level[going]
+            level[going] += np.where(inside, block & 1, -1)
+            going = going[(level[going] >= 0) & (stops[going] < limits[going])]
+        return np.minimum(stops, limits)
 
 
 def _count_within(path: np.ndarray, radius: float) -> int:

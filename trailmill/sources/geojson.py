@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.functions.geo import IN_RANGE, distance_km
-from trailmill.plans.frames import aggregate
+from trailmill.operators.tracks import owners
 
 # The nesting of `coordinates` depends on the geometry, so they are read as text and parsed afterwards.
 FEATURE_SCHEMA = """
@@ -16,24 +16,20 @@ FEATURE_SCHEMA = """
 def write_features(activities: DataFrame, points: DataFrame, folder: str) -> None:
     """Write each activity's in-range points, in id order, as a LineString, or as a Point if there is one.
 
-    A feature is a single line of text, so unlike in the analyses, a whole track has to fit in one row.
+    A feature is one line, so one task writes it, but point by point: no row ever holds a whole track. The
+    writer parts the pieces with a space, which JSON ignores, and each feature but a file's first opens a line.
     """
-    ordered = aggregate(points.where(IN_RANGE), ["activity_id"], "sort_array(collect_list((id, lon, lat))) AS fixes")
-    paths = ordered.selectExpr("activity_id", "transform(fixes, fix -> array(fix.lon, fix.lat)) AS path")
-
-    def feature(geometry: str, coordinates: str) -> str:
-        return f"""to_json(
-            struct(
-                'Feature' AS type,
-                struct('{geometry}' AS type, {coordinates} AS coordinates) AS geometry,
-                struct(activity_id, user_id, transportation_mode) AS properties
-            ),
-            map('ignoreNullFields', 'false')
-        )"""
-
-    owned = paths.join(activities.withColumnRenamed("id", "activity_id"), "activity_id")
-    lines = owned.selectExpr(f"IF(size(path) = 1, {feature('Point', 'path[0]')}, {feature('LineString', 'path')})")
-    lines.write.text(folder)
+    owned = points.where(IN_RANGE).join(owners(activities, "transportation_mode"), "activity_id")
+    in_order = "OVER (PARTITION BY activity_id ORDER BY id)"
+    placed = owned.selectExpr("*", f"lag(id) {in_order} IS NULL AS opens", f"lead(id) {in_order} IS NULL AS closes")
+    opening = """concat(
+        IF(row_in_file = 0, '', '\\n'), '{"type":"Feature","properties":',
+        to_json(struct(activity_id, user_id, transportation_mode), map('ignoreNullFields', 'false')),
+        ',"geometry":{"type":', IF(closes, '"Point","coordinates":', '"LineString","coordinates":['))"""
+    ending = "CASE WHEN NOT closes THEN ',' WHEN opens THEN '}}' ELSE ']}}' END"
+    numbered = placed.selectExpr("*", f"monotonically_increasing_id() % {2**33} AS row_in_file")
+    pieces = numbered.selectExpr(f"concat(IF(opens, {opening}, ''), '[', lon, ',', lat, ']', {ending})")
+    pieces.write.option("maxRecordsPerFile", 0).text(folder, lineSep=" ")
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:
