@@ -62,6 +62,7 @@ def _jaccard(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     )
     tile = ["tile_y", "tile_x"]
     masks = aggregate(tiled, ["original", *tile], "bit_or(bit) AS mask")
-    overlaid = pairs.join(side(masks, "a", tile), "original_a").join(side(masks, "b", tile), ["original_b", *tile])
+    halves = spread_join(checkpoint(pairs), side(masks, "a", tile), ["original_a"])
+    overlaid = halves.join(side(masks, "b", tile), ["original_b", *tile])
     shared = aggregate(overlaid, pairs.columns, "sum(bit_count(mask_a & mask_b)) AS n_shared")
     return shared.selectExpr("original_a", "original_b", "n_shared / (n_cells_a + n_cells_b - n_shared) AS jaccard")

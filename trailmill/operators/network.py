@@ -1,13 +1,18 @@
 """The network of contacts. `contacts` has one row `user_a, user_b` for each two users who have been close."""
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions.clock import wall_clock
 from trailmill.plans.components import connected_components
-from trailmill.plans.frames import aggregate, both_ways
+from trailmill.plans.frames import aggregate, both_ways, side
 from trailmill.plans.iteration import repeat
-from trailmill.plans.skew import broadcast_if_small
+from trailmill.plans.skew import broadcast_if_small, max_group_rows
 from trailmill.plans.workspace import checkpoint, stage
 
 BEFORE_ALL_TIME = -(2**62)
@@ -74,27 +79,35 @@ def contact_chains(meetings: DataFrame, source_user: str | None = None) -> DataF
     """Who could be reached from one user through meetings in time order, and how early.
 
     `meetings` has `user_a, user_b, second`. Somebody passes it on only at meetings strictly after they
-    were reached. The default source is the user with the most contacts. Each pass follows only the users
-    whose time has just improved, until there are none.
+    were reached. The default source is the user with the most contacts. Each task sweeps a span of time and
+    follows any number of hops in it. Passes repeat, from the users whose time has just improved and over the
+    meetings after that time, until there are none.
     """
-    meetings = stage(meetings)
+    meetings = stage(checkpoint(meetings).repartitionByRange("second").sortWithinPartitions("second"))
     if source_user is None:
         counts = contact_counts(meetings.select("user_a", "user_b").distinct())
         busiest = counts.orderBy(F.desc("n_contacts"), "user_id").first()
         source_user = busiest.user_id if busiest else ""
     source = F.lit(source_user)
-    links = _links(meetings)
+    sweep = partial(_sweep, max_users=max_group_rows(meetings.sparkSession))
 
     reached = meetings.sparkSession.range(1, numPartitions=1).select(
         source.alias("user_id"), F.lit(BEFORE_ALL_TIME).alias("since"), F.lit(True).alias("improved")
     )
-    while n_improved := reached.where("improved").count():
-        frontier = broadcast_if_small(reached.where("improved"), n_improved)
-        offers = links.join(frontier, "user_id").where("second > since")
-        candidates = offers.selectExpr("contact AS user_id", "second AS since", "true AS is_offer").unionByName(
+    while (news := reached.where("improved").selectExpr("count(*) AS n", "min(since) AS earliest").first()).n:
+        frontier = broadcast_if_small(reached.where("improved").selectExpr("user_id AS user", "since"), news.n)
+        offers = (
+            meetings.where(f"second > {news.earliest}")
+            .join(side(frontier, "a"), "user_a", "left")
+            .join(side(frontier, "b"), "user_b", "left")
+            .select("second", "user_a", "since_a", "user_b", "since_b")
+            .sortWithinPartitions("second")
+            .mapInArrow(sweep, "user_id STRING, since BIGINT")
+        )
+        candidates = offers.selectExpr("*", "true AS is_offer").unionByName(
             reached.selectExpr("user_id", "since", "false AS is_offer")
         )
-        reached = checkpoint(
+        reached = stage(
             aggregate(
                 candidates,
                 ["user_id"],
@@ -104,3 +117,22 @@ def contact_chains(meetings: DataFrame, source_user: str | None = None) -> DataF
         )
     others = reached.withColumn("source_user", source).where("user_id != source_user")
     return others.selectExpr("user_id", "source_user", f"{wall_clock('since')} AS reached_at")
+
+
+def _sweep(batches: Iterator[pa.RecordBatch], max_users: int) -> Iterator[pa.RecordBatch]:
+    """Who is reached through one task's meetings, in time order. What it forgets, the next pass takes up."""
+
+    def offers(reached: dict[str, int]) -> pa.RecordBatch:
+        return pa.record_batch({"user_id": list(reached), "since": list(reached.values())})
+
+    reached = {}
+    for batch in batches:
+        for second, user_a, since_a, user_b, since_b in zip(*batch.to_pydict().values()):
+            for user, since, other in ((user_a, since_a, user_b), (user_b, since_b, user_a)):
+                if reached.get(user, math.inf) < second or (since is not None and since < second):
+                    reached.setdefault(other, second)
+        if len(reached) >= max_users:
+            yield offers(reached)
+            reached = {}
+    if reached:
+        yield offers(reached)

@@ -1,6 +1,11 @@
 """Trips that follow the same route, at any time."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
+from itertools import compress, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +13,14 @@ from pyspark.sql import DataFrame
 
 from trailmill.functions.geo import AXES, EARTH_RADIUS_METERS, IN_RANGE, XYZ_COLUMNS, distance_meters, earth_centred
 from trailmill.functions.grid import SLACK, Axis, Grid, bounding_box
-from trailmill.functions.vectors import lengths, positions
+from trailmill.functions.vectors import chord, positions
 from trailmill.operators.tracks import owners, track_ends
 from trailmill.plans.copies import expand_pairs, fingerprint, with_original
 from trailmill.plans.frames import aggregate, side
 from trailmill.plans.skew import max_pairing_rows, shuffle_partitions, spread_join
+from trailmill.plans.sorted_groups import map_sorted_groups
 from trailmill.plans.workspace import checkpoint, stage
+from trailmill.schemas import column_names
 
 _PAIR = ["original_a", "original_b"]
 _ENDS = ("first", "last")
@@ -22,7 +29,15 @@ _ENDS = ("first", "last")
 REACHES_PER_CELL = 6
 
 # Distance matrices are worked through in blocks of about this size, which fit the processor's cache.
-MATRIX_ENTRIES = 12_000
+MATRIX_ENTRIES = 30_000
+
+# A block of routes has about as many points as this many full pieces.
+PIECES_PER_BLOCK = 8
+
+# How many points of a route are tried against all its partners before the rest is.
+PROBES = 4
+
+_CHORDS = "original_a BIGINT, original_b BIGINT, piece BIGINT, position BIGINT, chord DOUBLE"
 
 
 def similar_routes(activities: DataFrame, points: DataFrame, meters: float = 200.0) -> DataFrame:
@@ -39,8 +54,9 @@ def similar_routes(activities: DataFrame, points: DataFrame, meters: float = 200
     trips = stage(with_original(owned, ["shape", "first_lat", "first_lon", "last_lat", "last_lon"]))
     routes = trips.where("item = original").drop("item", "user_id", "shape")
 
-    candidates = checkpoint(_candidates(routes, meters))
-    similar = _hausdorff_distances(candidates, routes, points).where(f"hausdorff_meters <= {meters}D")
+    routes = _in_blocks(routes, meters)
+    candidates = stage(_candidates(routes, meters))
+    similar = _hausdorff_distances(candidates, points, meters).where(f"hausdorff_meters <= {meters}D")
     return expand_pairs(similar, trips.select("item", "original", "user_id"), "0D AS hausdorff_meters").selectExpr(
         "least(item_a, item_b) AS activity_a",
         "greatest(item_a, item_b) AS activity_b",
@@ -49,10 +65,22 @@ def similar_routes(activities: DataFrame, points: DataFrame, meters: float = 200
     )
 
 
+def _grid(meters: float) -> Grid:
+    values = [value for end in _ENDS for value in earth_centred(f"{end}_lat", f"{end}_lon").values()]
+    return Grid([Axis(value, REACHES_PER_CELL * meters, meters) for value in values])
+
+
+def _in_blocks(routes: DataFrame, meters: float) -> DataFrame:
+    """Add the `area` of a route's start and end, the `n_blocks` that its routes fill, and the route's `n_pieces`."""
+    piece_points = max_pairing_rows(routes.sparkSession)
+    placed = _grid(meters).home(routes).withColumnRenamed("cell", "area")
+    areas = aggregate(placed, ["area"], f"ceil(sum(n_points) / {piece_points * PIECES_PER_BLOCK}) AS n_blocks")
+    return stage(placed.join(stage(areas), "area").selectExpr("*", f"ceil(n_points / {piece_points}) AS n_pieces"))
+
+
 def _candidates(routes: DataFrame, meters: float) -> DataFrame:
     """Routes with near starts and ends. No side of their boxes can differ by more than their Hausdorff distance."""
-    values = [value for end in _ENDS for value in earth_centred(f"{end}_lat", f"{end}_lon").values()]
-    grid = Grid([Axis(value, REACHES_PER_CELL * meters, meters) for value in values])
+    grid = _grid(meters)
     sides = [f"{axis}_{end}" for axis in AXES for end in ("low", "high")]
     conditions = [
         "original_a < original_b",
@@ -63,67 +91,100 @@ def _candidates(routes: DataFrame, meters: float) -> DataFrame:
         ),
     ]
     residents, seekers = side(grid.home(routes), "a", ["cell"]), side(grid.within_reach(routes), "b", ["cell"])
-    return spread_join(residents, seekers, ["cell"], " AND ".join(conditions)).select(*_PAIR)
+    columns = (f"{name}_{end}" for name in ("original", "area", "n_blocks", "n_pieces") for end in "ab")
+    return spread_join(residents, seekers, ["cell"], " AND ".join(conditions)).select(*columns)
 
 
-def _hausdorff_distances(pairs: DataFrame, routes: DataFrame, points: DataFrame) -> DataFrame:
-    """Long tracks are dealt into pieces, so that no distance matrix outgrows a task."""
-    spark = points.sparkSession
-    wanted = routes.join(
-        pairs.selectExpr("explode(array(original_a, original_b)) AS original"), "original", "left_semi"
-    )
-    sizes = wanted.selectExpr("original AS activity_id", f"ceil(n_points / {max_pairing_rows(spark)}) AS n_pieces")
-    dealt = points.where(IN_RANGE).join(sizes, "activity_id").selectExpr(
-        "activity_id AS original", "n_pieces", "pmod(xxhash64(lat, lon), n_pieces) AS piece", "lat", "lon"
-    )
-    pieces = aggregate(dealt, ["original", "n_pieces", "piece"], "sort_array(collect_set(struct(lat, lon))) AS path")
-    confronted = (
-        pairs.join(side(pieces, "a"), "original_a")
-        .repartition(shuffle_partitions(spark), "original_b")
-        .join(side(pieces, "b"), "original_b")
+def _hausdorff_distances(pairs: DataFrame, points: DataFrame, meters: float) -> DataFrame:
+    """The distance of each pair that is not found to be over `meters`.
+
+    Long tracks are dealt into pieces, and pieces into blocks. Two blocks make a tile, which receives its pairs
+    as ids and each path only once.
+    """
+    for end in "ab":
+        pairs = pairs.selectExpr("*", f"explode(sequence(0, n_pieces_{end} - 1)) AS piece_{end}")
+    blocks = (f"area_{end}, pmod(xxhash64(original_{end}, piece_{end}), n_blocks_{end})" for end in "ab")
+    pairs = pairs.selectExpr("*", f"xxhash64({', '.join(blocks)}) AS tile")
+    both = ", ".join(f"original_{end}, n_pieces_{end}, piece_{end}" for end in "ab")
+    members = stage(pairs.selectExpr("tile", f"stack(2, {both}) AS (activity_id, n_pieces, piece)").distinct())
+
+    dealt = points.where(IN_RANGE).join(members.select("activity_id", "n_pieces").distinct(), "activity_id")
+    pieces = aggregate(
+        dealt.selectExpr("*", "pmod(xxhash64(lat, lon), n_pieces) AS piece"),
+        ["activity_id", "piece"],
+        "sort_array(collect_set(struct(lat, lon))) AS path",
     )
-    measured = confronted.mapInArrow(
-        _nearest_chords,
-        "original_a BIGINT, original_b BIGINT, piece_a BIGINT, piece_b BIGINT, "
-        "from_a ARRAY<DOUBLE>, from_b ARRAY<DOUBLE>",
+    paths = members.join(pieces, ["activity_id", "piece"]).selectExpr(
+        "tile", "activity_id AS original_a", "piece AS piece_a", "n_pieces", "path"
     )
-    chords = measured.selectExpr(
-        *_PAIR, "stack(2, 'a', piece_a, from_a, 'b', piece_b, from_b) AS (side, piece, chords)"
-    ).selectExpr(*_PAIR, "side", "piece", "posexplode(chords) AS (position, chord)")
-    nearest = aggregate(chords, [*_PAIR, "side", "piece", "position"], "min(chord) AS chord")
+    rows = paths.unionByName(pairs.select("tile", *_PAIR, "piece_a", "piece_b"), allowMissingColumns=True)
+    limit, n_tasks = chord(meters) + SLACK, shuffle_partitions(points.sparkSession)
+    measure = partial(_nearest_chords, limit=limit)
+    chords = map_sorted_groups(rows, ["tile"], "original_a", measure, _CHORDS, n_tasks)
+    nearest = aggregate(chords, [*_PAIR, "piece", "position"], "min(chord) AS chord")
+    furthest = aggregate(nearest, _PAIR, "max(chord) AS chord").where(f"chord <= {limit}D")
     diameter = 2 * EARTH_RADIUS_METERS
-    return aggregate(nearest, _PAIR, f"{diameter}D * asin(max(chord) / {diameter}D) AS hausdorff_meters")
+    return furthest.selectExpr(*_PAIR, f"{diameter}D * asin(chord / {diameter}D) AS hausdorff_meters")
 
 
-def _nearest_chords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _nearest_chords(batch: pa.RecordBatch, bounds: np.ndarray, limit: float) -> pa.RecordBatch:
     """For each point of a piece, the straight distance to the nearest point of the other piece.
 
-    If that other piece is a whole track, nothing can come nearer, and only the largest distance is kept.
+    If that other piece is a whole track, nothing can come nearer, and only the largest distance is kept. The
+    pieces of `original_b` are numbered from -1 downwards.
     """
-    for batch in batches:
-        from_a, from_b = [], []
-        wholes = (batch[f"n_pieces_{name}"].to_numpy() == 1 for name in "ab")
-        for path_a, path_b, a_is_whole, b_is_whole in zip(_paths(batch["path_a"]), _paths(batch["path_b"]), *wholes):
-            # Measured from a point of the track, the products below stay small enough to be precise.
-            path_a, path_b = path_a - path_a[0], path_b - path_a[0]
-            nearest_a, nearest_b = _to_nearest(path_a, path_b), _to_nearest(path_b, path_a)
-            from_a.append([nearest_a.max()] if b_is_whole else nearest_a)
-            from_b.append([nearest_b.max()] if a_is_whole else nearest_b)
-        keys = batch.select([*_PAIR, "piece_a", "piece_b"])
-        chords = [pa.array(values, pa.list_(pa.float64())) for values in (from_a, from_b)]
-        yield pa.record_batch([*keys.columns, *chords], [*keys.column_names, "from_a", "from_b"])
-
-
-def _to_nearest(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The q nearest to p has the largest p.q - q.q / 2, so one matrix product finds them all."""
-    halves = np.einsum("ij,ij->i", others, others) / 2
-    step = MATRIX_ENTRIES // len(others) + 1
-    nearest = [
-        (points[start : start + step] @ others.T - halves).argmax(axis=1) for start in range(0, len(points), step)
-    ]
-    return lengths(points - others[np.concatenate(nearest)])
-
-
-def _paths(column: pa.ListArray) -> list[np.ndarray]:
-    points = column.flatten()
-    return np.split(positions(points.field("lat"), points.field("lon")), np.cumsum(column.value_lengths())[:-1])
+    names = ("original_a", "piece_a", "original_b", "piece_b", "n_pieces")
+    rows, paths = list(zip(*(batch[name].to_pylist() for name in names))), batch["path"]
+    xyz = positions(*paths.flatten().flatten())
+    starts = np.r_[0, np.cumsum(paths.value_lengths().fill_null(0))]
+    found = []
+    for start, stop in pairwise(bounds):
+        pieces, partners = {}, defaultdict(list)
+        for n in range(start, stop):
+            if rows[n][4]:
+                pieces[rows[n][:2]] = _Piece(*rows[n][:2], rows[n][4] == 1, xyz[starts[n] : starts[n + 1]])
+            else:
+                partners[rows[n][:2]].append(rows[n][2:4])
+        for own in partners.keys() & pieces.keys():
+            found += _confront(pieces[own], [pieces[other] for other in partners[own] if other in pieces], limit)
+    kinds = [pa.int64()] * 4 + [pa.float64()]
+    columns = [pa.array([row[n] for row in found], kind) for n, kind in enumerate(kinds)]
+    return pa.record_batch(columns, column_names(_CHORDS))
+
+
+class _Piece(NamedTuple):
+    route: int
+    number: int
+    is_whole: bool
+    xyz: np.ndarray
+
+
+def _confront(own: _Piece, others: list[_Piece], limit: float) -> Iterator[tuple]:
+    """Rows of _CHORDS for one piece and all its partners. A pair is given up if a probe is too far from a track."""
+    if not others:
+        return
+    probed = _distances(own.xyz[:: len(own.xyz) // PROBES + 1], others)[0].max(axis=0)
+    lost = [other.is_whole and furthest > limit for other, furthest in zip(others, probed.tolist())]
+    yield from ((own.route, other.route, own.number, 0, math.inf) for other in compress(others, lost))
+    if not (others := [other for other, is_lost in zip(others, lost) if not is_lost]):
+        return
+    outward, inward, starts = _distances(own.xyz, others)
+    most_outward, most_inward = outward.max(axis=0).tolist(), np.maximum.reduceat(inward, starts[:-1]).tolist()
+    for n, other in enumerate(others):
+        from_own = [most_outward[n]] if other.is_whole else outward[:, n].tolist()
+        from_other = [most_inward[n]] if own.is_whole else inward[starts[n] : starts[n + 1]].tolist()
+        for piece, chords in ((own.number, from_own), (~other.number, from_other)):
+            yield from ((own.route, other.route, piece, *entry) for entry in enumerate(chords))
+
+
+def _distances(points: np.ndarray, others: list[_Piece]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From each point to each other piece; from each of their points to the nearest one; where their points start."""
+    starts = np.cumsum([0, *(len(other.xyz) for other in others)])
+    axes = np.ascontiguousarray(np.concatenate([other.xyz for other in others]).T)
+    outward, inward = [], np.full(starts[-1], np.inf)
+    step = MATRIX_ENTRIES // starts[-1] + 1
+    for first in range(0, len(points), step):
+        squared = sum(np.square(own[:, None] - axis) for own, axis in zip(points[first : first + step].T, axes))
+        outward.append(np.minimum.reduceat(squared, starts[:-1], axis=1))
+        np.minimum(inward, squared.min(axis=0), out=inward)
+    return np.sqrt(np.concatenate(outward)), np.sqrt(inward), starts
