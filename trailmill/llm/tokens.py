@@ -20,7 +20,7 @@ from trailmill.llm.arrays import Ragged, bounds_of, end_to_end, flattened, porti
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 3 << 20
 _BYTES_PER_CALL = 2048
 _MEMO_BYTES = 80 << 20
 
@@ -33,7 +33,8 @@ def with_token_columns(
 ) -> DataFrame:
     """Add the columns that `kernel` computes from the token ids of each `text`, with no special tokens added.
 
-    `vocabulary` is a file on the submitting machine, by default `byte_bpe_50k.json` in `$TOKENIZER_DIR`.
+    `vocabulary` is a file on the submitting machine, by default `byte_bpe_50k.json` in `$TOKENIZER_DIR`. As in
+    `tokenizers`, a text that spells out a special token gets its id.
     """
     path = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
@@ -63,7 +64,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._memo = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._by_word:
@@ -79,15 +80,15 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The memo stops growing when full; by then it has the frequent ones."""
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        at = np.full(len(words), -1)
-        at[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new_words = words.filter(at < 0)
-        at[at < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
-        if self._words.nbytes + self._ids.nbytes < _MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(at)
+        known = pa.table({"at": pc.index_in(self._memo["word"], words), "ids": self._memo["ids"]}).drop_null()
+        row = np.full(len(words), -1)
+        row[known["at"].to_numpy()] = np.arange(len(known))
+        new_words = words.filter(row < 0)
+        row[row < 0] = len(known) + np.arange(len(new_words))
+        new_ids = self._encode_words(new_words)
+        if self._memo.nbytes < _MEMO_BYTES and len(new_words):
+            self._memo = pa.concat_tables([self._memo, pa.table({"word": new_words, "ids": new_ids})])
+        return pa.concat_arrays([*known["ids"].chunks, new_ids]).take(row)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words per call, and tell their ids apart by the bytes that each token spells."""
