@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,15 +13,15 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.arrays import readable_text, with_text_columns
+from trailmill.llm.arrays import hash_runs, hash_strings, readable_text, split_words, with_text_columns
 from trailmill.llm.spreading import settle
 from trailmill.llm.toxicity_features import ABUSIVE_WORDS, measure
 from trailmill.llm.toxicity_lexicon import learn_cues
 from trailmill.plans.frames import aggregate
 from trailmill.plans.skew import broadcast_if_small
 
-# One distinct text in five is kept back to calibrate the rest's model.
-_CALIBRATES = "pmod(xxhash64(text), 5) = 0"
+# One family of similar texts in five is kept back to calibrate the others' model.
+_CALIBRATES = "pmod(xxhash64(family), 5) = 0"
 _EXAMPLES_PER_TASK = 20_000
 # Isotonic steps are flat. This share of the raw score keeps the trees' order within a step.
 _RAW_SHARE = 0.001
@@ -55,10 +56,14 @@ class ToxicityModel:
         verdicts = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
         chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         examples = docs.select("doc_id", readable_text()).join(broadcast_if_small(chosen, max_examples), "doc_id")
-        examples = settle(examples.distinct().selectExpr("*", f"{_CALIBRATES} AS calibrates"))
+        examples = with_text_columns(examples.distinct(), _families, "family BIGINT")
+        examples = settle(examples.selectExpr("*", f"{_CALIBRATES} AS calibrates"))
 
+        # Many copies of one toxic text would make all its rare words look abusive, so a family counts once.
+        firsts = aggregate(examples.where("NOT calibrates"), ["family", "label"], "min(doc_id) AS doc_id")
+        distinct = examples.join(broadcast_if_small(firsts, max_examples), "doc_id", "left_semi")
         listed = pa.array(abusive_words, pa.string())
-        cues, weights = learn_cues(examples.where("NOT calibrates"), listed, max_cues)
+        cues, weights = learn_cues(distinct, listed, max_cues)
         kernel = partial(measure, listed=listed, cues=cues, cue_weights=weights)
         measured = settle(_with_features(examples, kernel).drop("text"))
         training = measured.where("NOT calibrates")
@@ -87,6 +92,15 @@ class ToxicityModel:
         return self.calibration.transform(_with_raw_score(rows, self.trees)).selectExpr("original.*", blend)
 
 
+def _families(texts: pa.Array) -> list[np.ndarray]:
+    """A key that near copies mostly share: the lowest and the highest hash of a text's runs of five words."""
+    words = split_words(texts)
+    distinct = words.items.dictionary_encode()
+    per_text = np.split(hash_strings(distinct.dictionary)[distinct.indices.to_numpy()], words.bounds[1:-1])
+    runs = (hash_runs(symbols, 5).view(np.int64) for symbols in per_text)
+    return [np.array([hashes.min(initial=0) ^ hashes.max(initial=0) for hashes in runs])]
+
+
 def _with_features(docs: DataFrame, kernel: Callable[[pa.Array], list]) -> DataFrame:
     return with_text_columns(docs, kernel, "features ARRAY<DOUBLE>").withColumn("features", array_to_vector("features"))
 

@@ -9,11 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.arrays import split_words, surrounded, text_chunks
+from trailmill.llm.arrays import Ragged, split_words, surrounded, text_chunks
 from trailmill.llm.toxicity_features import plain_forms, possible_cues
 from trailmill.plans.frames import aggregate
 
 _MAX_CUE_LENGTH = 40
+_NAMED_PER_TEXT = 3
 
 # The lower end of the Wilson interval, at two standard errors, for the toxic share of the texts with a cue.
 _WEIGHT = "(n_toxic + 2 - 2 * sqrt(n_toxic * (n - n_toxic) / n + 1)) / (n + 4)"
@@ -23,7 +24,7 @@ def learn_cues(examples: DataFrame, listed: pa.Array, max_cues: int) -> tuple[pa
     """At most `max_cues` cues with their weights, from stored rows of `text, label`.
 
     Candidates occur in toxic texts far more than chance allows. Many only keep bad company, so each toxic
-    text without a `listed` word then names its strongest candidate, and only the named ones are kept.
+    text then names its three strongest words, `listed` ones first, and only the cues of those are kept.
     """
     base_rate = examples.selectExpr("coalesce(avg(label), 0)").first()[0]
     counts = examples.mapInArrow(_count_cues, "cue STRING, n BIGINT, n_toxic BIGINT")
@@ -37,33 +38,34 @@ def learn_cues(examples: DataFrame, listed: pa.Array, max_cues: int) -> tuple[pa
     )
     cues, weights = candidates["cue"].combine_chunks(), candidates["weight"].to_numpy()
     name = partial(_name_strongest, ranked=pa.concat_arrays([surrounded("", listed, " "), cues]))
-    named = examples.where("label = 1").mapInArrow(name, "rank INT").distinct().toArrow()["rank"].to_numpy()
+    named = examples.where("label = 1").mapInArrow(name, "rank BIGINT").distinct().toArrow()["rank"].to_numpy()
     kept = np.sort(named[named >= len(listed)]) - len(listed)
     return cues.take(kept), weights[kept]
 
 
-def _cues_in(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct cues of some texts, and each pair of a text and a cue in it, once."""
-    tokens = split_words(texts)
-    spellings = tokens.items.dictionary_encode()
-    kinds = list(possible_cues(plain_forms(spellings.dictionary)[0]))
-    cues = pa.concat_arrays(kinds).dictionary_encode()
-    cue = cues.indices.to_numpy().reshape(len(kinds), len(spellings.dictionary))[:, spellings.indices.to_numpy()]
-    pairs = np.sort((tokens.owners << 32 | cue).ravel())
+def _once_per_text(tokens: Ragged, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a value of one of its tokens, in ascending order."""
+    pairs = np.sort((tokens.owners << 32 | values).ravel())
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return cues.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        cues, text, cue = _cues_in(chunk["text"])
-        n_toxic = np.bincount(cue[chunk["label"].to_numpy()[text] == 1], minlength=len(cues))
-        yield pa.record_batch({"cue": cues, "n": np.bincount(cue, minlength=len(cues)), "n_toxic": n_toxic})
+        tokens = split_words(chunk["text"])
+        spellings = tokens.items.dictionary_encode()
+        kinds = list(possible_cues(plain_forms(spellings.dictionary)[0]))
+        cues = pa.concat_arrays(kinds).dictionary_encode()
+        per_spelling, n_cues = cues.indices.to_numpy().reshape(len(kinds), len(kinds[0])), len(cues.dictionary)
+        text, cue = _once_per_text(tokens, per_spelling[:, spellings.indices.to_numpy()])
+        n_toxic = np.bincount(cue[chunk["label"].to_numpy()[text] == 1], minlength=n_cues)
+        yield pa.record_batch({"cue": cues.dictionary, "n": np.bincount(cue, minlength=n_cues), "n_toxic": n_toxic})
 
 
 def _name_strongest(batches: Iterator[pa.RecordBatch], ranked: pa.Array) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        cues, text, cue = _cues_in(chunk["text"])
-        strongest = np.full(len(chunk), len(ranked), np.int32)
-        np.minimum.at(strongest, text, pc.index_in(cues, ranked).fill_null(len(ranked)).to_numpy()[cue])
-        yield pa.record_batch({"rank": np.unique(strongest[strongest < len(ranked)])})
+        tokens = split_words(chunk["text"])
+        ranks = (pc.index_in(cues, ranked) for cues in possible_cues(plain_forms(tokens.items)[0]))
+        text, rank = _once_per_text(tokens, pc.min_element_wise(*ranks).fill_null(len(ranked)).to_numpy())
+        named = (np.arange(len(text)) - np.searchsorted(text, text) < _NAMED_PER_TEXT) & (rank < len(ranked))
+        yield pa.record_batch({"rank": np.unique(rank[named])})
