@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trailmill.llm import parcels, suffix_trees
 from trailmill.llm.arrays import CHUNK_BYTES, Ragged, byte_lengths, flattened, portions, readable_text
-from trailmill.llm.spreading import settle
+from trailmill.llm.spreading import scratch_space, settle
 from trailmill.llm.suffixes import DOCUMENT, in_text_order, mark_windows, suffixes_of
 from trailmill.plans.frames import aggregate
 from trailmill.plans.skew import shuffle_partitions
@@ -22,6 +22,7 @@ GROUP_WORDS = 2_000_000
 # Seeds and matches are handled in parts that each stem from about this much text.
 _PART_BYTES = 8 << 20
 
+_STRETCHES = "doc_id BIGINT, version INT, start INT, n_words BIGINT, source_id BIGINT"
 _CUT = "STRUCT<kept: BINARY, n_words: BIGINT, n_removed: BIGINT>"
 _WORD_AND_BLANKS = re.compile(rb"\S+\s*")
 
@@ -42,9 +43,10 @@ def find_repeats(docs: DataFrame, min_words: int = 13, group_words: int = GROUP_
     n_words = marks.selectExpr("coalesce(sum(n_words), 0)").first()[0]
     suffixes = partial(suffixes_of, min_words=min_words)
     groups = suffix_trees.group_by_first_word(named.join(marks, DOCUMENT), suffixes, n_words, group_words)
-    groups = suffix_trees.lengthen_prefixes(groups, min_words, group_words)
-    matches = parcels.send(suffix_trees.earlier_matches(groups, min_words, n_parts))
-    return matches.mapInArrow(_stretches, "doc_id BIGINT, version INT, start INT, n_words BIGINT, source_id BIGINT")
+    with scratch_space() as hold:
+        groups = suffix_trees.lengthen_prefixes(groups, min_words, group_words, hold)
+        matches = parcels.send(suffix_trees.earlier_matches(groups, min_words, n_parts))
+        return settle(matches.mapInArrow(_stretches, _STRETCHES))
 
 
 def remove_repeats(
@@ -60,7 +62,7 @@ def remove_repeats(
     Without `keep_spacing`, every text, null included, becomes its remaining words joined by single spaces.
     """
     repeats = find_repeats(docs, min_words, group_words)
-    cuts = settle(aggregate(repeats, DOCUMENT, "sort_array(collect_list(struct(start, n_words))) AS cuts"))
+    cuts = aggregate(repeats, DOCUMENT, "sort_array(collect_list(struct(start, n_words))) AS cuts")
     rows = docs.select("doc_id", _version(), F.struct("*").alias("original")).join(cuts, DOCUMENT, "left")
     cut = F.arrow_udf(lambda texts, spans: _cut_texts(texts, spans, keep_spacing), _CUT)
     rows = rows.select("original", F.inline(F.array(cut(F.expr("binary(original.text)"), "cuts"))))

@@ -1,30 +1,51 @@
 """Plan shapes that stay even when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmill.plans.frames import aggregate
 from trailmill.plans.skew import shuffle_partitions
-from trailmill.plans.workspace import stage
+from trailmill.plans.workspace import stage, temporary_stage
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 # A key is hot if it would fill more than one part in this many of an average partition.
 _LOTS_PER_PARTITION = 4
 _MIN_LOT_ROWS = 32
 
+Settle = Callable[[DataFrame], DataFrame]
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Stage `rows` in the shared folder, and let Spark release the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _staging(rows.sparkSession):
         return stage(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+
+
+@contextmanager
+def scratch_space() -> Iterator[Settle]:
+    """A `settle` for large intermediate results. The folders that it makes are removed when the block ends."""
+    with ExitStack() as stages:
+
+        def settle_for_now(rows: DataFrame) -> DataFrame:
+            with _staging(rows.sparkSession):
+                return stages.enter_context(temporary_stage(rows))
+
+        yield settle_for_now
+
+
+@contextmanager
+def _staging(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as undo:
+        for name, value in _WHILE_STAGING.items():
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
 
 
 def attach(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

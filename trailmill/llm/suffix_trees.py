@@ -29,7 +29,7 @@ from trailmill.llm.arrays import (
     ranges,
     split_words,
 )
-from trailmill.llm.spreading import attach, settle
+from trailmill.llm.spreading import Settle, attach, settle
 from trailmill.llm.suffixes import by_document
 from trailmill.plans.frames import aggregate, union_all
 from trailmill.plans.skew import broadcast_if_small, shuffle_partitions
@@ -60,10 +60,10 @@ def group_by_first_word(texts: DataFrame, suffixes_of: Suffixes, n_words: int, g
         for pool in parcels.pooled(suffixes_of(batches)):
             yield from _as_groups(pool.drop_columns("first_word"), pool["first_word"].to_numpy(), 0, n_groups)
 
-    return settle(emit_rows(texts, deal, _GROUPS))
+    return emit_rows(texts, deal, _GROUPS)
 
 
-def lengthen_prefixes(groups: DataFrame, min_words: int, group_words: int) -> DataFrame:
+def lengthen_prefixes(groups: DataFrame, min_words: int, group_words: int, hold: Settle = settle) -> DataFrame:
     """Split groups until none has over `group_words` words. The matches found on the way come without a group.
 
     The trunk of an oversized group is its suffix with the lowest document id, and the others get the prefix
@@ -72,15 +72,16 @@ def lengthen_prefixes(groups: DataFrame, min_words: int, group_words: int) -> Da
     """
     finished = []
     while True:
+        groups = hold(groups)
         totals = ["sum(size) AS total", "count(*) AS n_rows", "min(struct(source_id, trunk)) AS lowest"]
         oversized = aggregate(groups, ["part"], *totals).where(f"total > {group_words}")
-        oversized = settle(oversized.select("part", "total", "n_rows", "lowest.*"))
+        oversized = hold(oversized.select("part", "total", "n_rows", "lowest.*"))
         if not (n_oversized := oversized.count()):
             return union_all([*finished, groups])
         parts = broadcast_if_small(oversized.select("part"), n_oversized)
         finished.append(groups.join(parts, "part", "left_anti"))
         crowds = attach(groups.join(parts, "part").select("part", "parcel"), oversized, "part", "parcel")
-        groups = settle(map_rows(crowds, partial(_leave_trunks, min_words=min_words, group_words=group_words), _GROUPS))
+        groups = map_rows(crowds, partial(_leave_trunks, min_words=min_words, group_words=group_words), _GROUPS)
 
 
 def earlier_matches(groups: DataFrame, min_words: int, n_parts: int) -> DataFrame:

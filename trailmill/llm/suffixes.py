@@ -38,9 +38,8 @@ from trailmill.llm.arrays import (
     surrounded,
     text_chunks,
 )
-from trailmill.llm.spreading import settle
+from trailmill.llm.spreading import scratch_space, settle
 from trailmill.plans.skew import broadcast_if_small
-from trailmill.plans.workspace import temporary_stage
 
 # `version` tells apart different texts that were given the same id.
 DOCUMENT = ["doc_id", "version"]
@@ -61,8 +60,9 @@ def mark_windows(docs: DataFrame, min_words: int, n_parts: int) -> DataFrame:
     Each task first sums up its own seeds. The summaries give the verdicts, which then meet the seeds' places.
     """
     sow = partial(_seed_parcels, min_words=min_words, n_parts=n_parts)
-    with temporary_stage(emit_rows(docs, sow, _SEEDS)) as seeds:
-        verdicts = settle(map_rows(parcels.send(seeds.drop("places")), _judge, _VERDICTS))
+    with scratch_space() as hold:
+        seeds = hold(emit_rows(docs, sow, _SEEDS))
+        verdicts = hold(map_rows(parcels.send(seeds.drop("places")), _judge, _VERDICTS))
         marks = emit_rows(_confront(seeds, verdicts), partial(_mark, n_parts=n_parts), parcels.PARCELS)
         gather = partial(_marks_per_document, min_words=min_words)
         return settle(emit_rows(parcels.send(marks), gather, _MARKS))
