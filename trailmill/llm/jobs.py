@@ -44,6 +44,12 @@ def with_domain(docs: DataFrame) -> DataFrame:
     return docs.withColumn("domain", F.coalesce(*curated, F.lit("web")))
 
 
+def token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """What RECIPE has to know about each document, staged without its text."""
+    described = with_domain(docs).select("doc_id", "domain", "lang", "source", "text")
+    return settle(with_token_count(described, vocabulary).drop("text"))
+
+
 def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """Each document's SimHash of 4-word shingles, in hex, and the lowest id that steps of up to 4 bits reach."""
     groups = simhash.near_duplicates(read(spark, location, "documents"), shingle_words=4, max_distance=4)
@@ -98,8 +104,7 @@ def packed_pieces(spark: SparkSession, location: str, vocabulary: str | None = N
 
 def source_mixture(spark: SparkSession, location: str, vocabulary: str | None = None) -> DataFrame:
     """The documents that RECIPE draws for a mixture with as many tokens as the corpus, once per epoch."""
-    docs = with_token_count(with_domain(read(spark, location, "documents")), vocabulary)
-    return mixing.mix(settle(docs.select("doc_id", "domain", "lang", "source", "n_tokens")), RECIPE)
+    return mixing.mix(token_counts(read(spark, location, "documents"), vocabulary), RECIPE)
 
 
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:

@@ -46,7 +46,7 @@ def leaf_budgets(docs: DataFrame, recipe: Recipe) -> DataFrame:
     again by weight, and only what the whole family lacks goes to the parent's siblings. The budgets are whole
     tokens and add up to the total, or to all that can be supplied. Nodes of weight 0 get nothing.
     """
-    leaves = settle(aggregate(_described(docs, recipe), ["path"], "count(*) AS n_rows", "sum(tokens) AS available"))
+    leaves = settle(aggregate(_counted(docs, recipe), ["path"], "count(*) AS n_rows", "sum(n_tokens) AS available"))
     total = recipe.total_tokens
     if total is None:
         total = leaves.selectExpr("coalesce(sum(available), 0)").first()[0]
@@ -72,24 +72,38 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     or not positive are never chosen. Rows of a leaf with the same id, or none, all count and are chosen
     together. An empty table gives no rows, and an input column `epoch` is replaced.
     """
+    return draw_mixture(docs.where("n_tokens > 0"), plan_mixture(docs, recipe), recipe)
+
+
+def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Where each leaf's stream ends: after `full_epochs`, at `last_draw` in the next. No text is needed for this."""
     budgets = leaf_budgets(docs, recipe).where("budget > 0")
     split = ["budget DIV available AS full_epochs", "budget % available AS rest"]
     budgets = settle(budgets.selectExpr("path", "n_rows", *split))
-    rows, draw = _described(docs, recipe), f"xxhash64({recipe.seed}L, full_epochs, doc_id)"
-
-    # Only the last, partial epoch needs an order, and only to find where it ends. No text is sorted.
-    drawn = attach(rows.drop("original"), budgets, "path", "doc_id").selectExpr("*", f"{draw} AS draw")
-    taken = with_sum_before(drawn, ["path"], "draw", "tokens", "before").where("before < rest")
-    ends = settle(budgets.join(aggregate(taken, ["path"], "max(draw) AS last_draw"), "path", "left"))
-    n_epochs = f"int(full_epochs) + if({draw} <= last_draw, 1, 0) AS n_epochs"
-    chosen = attach(rows, ends, "path", "doc_id").selectExpr("original", n_epochs).where("n_epochs > 0")
+    drawn = attach(_counted(docs, recipe), budgets, "path", "doc_id").selectExpr("*", f"{_draw(recipe)} AS draw")
+    taken = with_sum_before(drawn, ["path"], "draw", "n_tokens", "before").where("before < rest")
+    return settle(budgets.join(aggregate(taken, ["path"], "max(draw) AS last_draw"), "path", "left"))
+
+
+def draw_mixture(docs: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame:
+    """Apply a plan to the documents that have tokens. It takes only their ids and leaves, and sorts nothing."""
+    rows = docs.drop("epoch").select(_path(recipe), "doc_id", F.struct("*").alias("original"))
+    n_epochs = f"int(full_epochs) + if({_draw(recipe)} <= last_draw, 1, 0) AS n_epochs"
+    chosen = attach(rows, plan, "path", "doc_id").selectExpr("original", n_epochs).where("n_epochs > 0")
     return chosen.selectExpr("original.*", "explode(sequence(0, n_epochs - 1)) AS epoch")
 
 
-def _described(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    path = F.array(*(F.col(level.column).cast("string") for level in recipe.levels))
-    rows = docs.drop("epoch").where("n_tokens > 0")
-    return rows.select(path.alias("path"), "doc_id", F.col("n_tokens").alias("tokens"), F.struct("*").alias("original"))
+def _path(recipe: Recipe) -> Column:
+    return F.array(*(F.col(level.column).cast("string") for level in recipe.levels)).alias("path")
+
+
+def _draw(recipe: Recipe) -> str:
+    """A document's place in the last, partial epoch, which is the only one whose order matters."""
+    return f"xxhash64({recipe.seed}L, full_epochs, doc_id)"
+
+
+def _counted(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    return docs.where("n_tokens > 0").select(_path(recipe), "doc_id", "n_tokens")
 
 
 def _share_out(children: DataFrame) -> DataFrame:
