@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from trailmill.llm import jobs, mixing, packing, repeats, simhash
 from trailmill.llm.language import UNDETERMINED, LanguageIdentifier
 from trailmill.llm.spreading import settle
-from trailmill.llm.tokens import with_token_count
 from trailmill.session import start_session
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -51,8 +50,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw a mixture by `jobs.RECIPE`. A document has a row for every epoch it is in, and none if it is empty."""
-    counted = with_token_count(jobs.with_domain(_beside(docs, "doc_id", "text", "lang", "source")))
-    return _restored(mixing.mix(settle(counted), jobs.RECIPE), docs, text="text")
+    plan = mixing.plan_mixture(jobs.token_counts(docs), jobs.RECIPE)
+    candidates = jobs.with_domain(_beside(docs.where("text != ''"), "doc_id", "text", "lang", "source"))
+    return _restored(mixing.draw_mixture(candidates, plan, jobs.RECIPE), docs, text="text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
