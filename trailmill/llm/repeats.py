@@ -32,7 +32,8 @@ def find_repeats(docs: DataFrame, min_words: int = 13, group_words: int = GROUP_
 
     A stretch is a longest run of words that lie in repeats of `min_words` words or more, and `source_id` is a
     document with one of those. `start` counts words from 0, and `version` is the `hash` of the text.
-    `group_words` bounds the memory of a task and does not affect the stretches.
+    `group_words` bounds the memory of a task and does not affect the stretches. `docs` is read several times,
+    so it should be stored.
     """
     if min_words < 1 or group_words < 1:
         raise ValueError("min_words and group_words must be positive")

@@ -12,6 +12,8 @@ from trailmill.plans.workspace import stage, temporary_stage
 
 _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both sides of the pipe to Python hold several copies of a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # A key is hot if it would fill more than one part in this many of an average partition.
