@@ -73,7 +73,7 @@ def with_sum_before(rows: DataFrame, keys: Sequence[str], draw: str, value: str,
     A draw is a 64-bit hash, so its leading bits cut any group into even, ordered lots without a sample.
     `rows` is read twice.
     """
-    bits = (_LOTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+    bits = shuffle_partitions(rows.sparkSession).bit_length()
     dealt = rows.selectExpr("*", f"shiftright({draw}, {64 - bits}) AS _lot")
     lot = [*keys, "_lot"]
     totals = aggregate(dealt, lot, f"sum({value}) AS _total")
