@@ -1,5 +1,6 @@
 """Language identification by words first, backing off to character n-grams (Jauhiainen et al., 2016)."""
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -89,12 +90,13 @@ class LanguageIdentifier:
 
 
 def _sample(docs: DataFrame, max_docs: int) -> DataFrame:
-    """Languages are thinned to about `max_docs` before they are ranked, so no task sees all of a large one."""
+    """Thin each language to about `max_docs`, and then hold it to that in lots, so that no task sees all of it."""
     labelled = docs.where("lang IS NOT NULL").selectExpr("lang", "text", "xxhash64(doc_id) AS draw")
     sizes = settle(aggregate(labelled, ["lang"], "count(*) AS n_docs"))
     thinned = labelled.join(broadcast_if_small(sizes, sizes.count()), "lang").where(f"pmod(draw, n_docs) < {max_docs}")
-    ranked = thinned.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS rank")
-    return ranked.where(f"rank <= {max_docs}").repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
+    n_lots = math.isqrt(max_docs)
+    rank = f"row_number() OVER (PARTITION BY lang, pmod(hash(draw), {n_lots}) ORDER BY draw) AS rank"
+    return thinned.selectExpr("*", rank).where(f"n_docs <= {max_docs} OR rank <= {max_docs // n_lots}")
 
 
 def _as_table(entries: pa.Table, languages: list[str]) -> _Table:
