@@ -34,6 +34,9 @@ MAX_TURN_DEGREES = 4
 # The way through a restored corner is at most this many times the direct one; a right angle needs 1.42.
 MAX_CORNER_DETOUR = 1.6
 
+# A way is a street if at least this share of its length has enough passes.
+MIN_PROVEN_SHARE = 0.25
+
 CELL_METERS = 25.0
 NODE_RADIUS_METERS = 40.0
 
@@ -56,8 +59,9 @@ def infer_road_network(activities: DataFrame, points: DataFrame, min_passes: int
     moves = stage(_moves(_road_segments(activities, points)))
     cells = stage(_gather_cells(moves))
     nodes = stage(aggregate(cells, ["node"], *(f"sum({axis} * weight) / sum(weight) AS {axis}" for axis in AXES)))
-    links = stage(_links(moves, cells, nodes, min_passes))
-    links = _number_streets(stage(_without_stubs(stage(_without_shortcuts(links)))))
+    links = stage(_links(moves, cells, nodes))
+    ways = _number_streets(stage(_without_stubs(stage(_without_shortcuts(links)))))
+    links = _number_streets(stage(_without_stubs(_well_used(ways, min_passes))))
 
     places = nodes.selectExpr("node", f"{latitude_of('x', 'y', 'z')} AS lat", f"{longitude_of('x', 'y')} AS lon")
     ends = _link_ends(links)
@@ -191,8 +195,8 @@ def _gather_cells(moves: DataFrame) -> DataFrame:
     return cells.join(busiest.withColumnRenamed("id_a", "id"), "id").withColumnRenamed("id", "cell")
 
 
-def _links(moves: DataFrame, cells: DataFrame, nodes: DataFrame, min_passes: int) -> DataFrame:
-    """The well-used connections between nodes, both directions together, with their length in `meters`."""
+def _links(moves: DataFrame, cells: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The credible connections between nodes, both directions together, with their length in `meters`."""
     membership = cells.select("cell", "node")
     between = (
         moves.join(side(membership, "a"), "cell_a")
@@ -204,27 +208,27 @@ def _links(moves: DataFrame, cells: DataFrame, nodes: DataFrame, min_passes: int
     )
     used = aggregate(between, _LINK, *_TRAFFIC, "sum(trust) AS trust", "min(first_trip) != max(last_trip) is_shared")
     return (
-        used.where(f"is_shared AND trust >= {min_passes}")
+        used.where("trust >= 1")
         .join(side(nodes, "a"), "node_a")
         .join(side(nodes, "b"), "node_b")
-        .selectExpr("xxhash64(node_a, node_b) AS link", *_LINK, "n_passes", "kmh_sum", f"{_METERS} AS meters")
+        .selectExpr("xxhash64(node_a, node_b) AS link", *used.columns, f"{_METERS} AS meters")
     )
 
 
 def _without_shortcuts(links: DataFrame) -> DataFrame:
-    """Drop the longest side of every triangle, and send its traffic over the other two."""
-    hops = both_ways(links.select("link", "meters", *_LINK), *_LINK)
-    first = hops.selectExpr("node_a", "node_b AS via", "link AS first_link", "meters AS first_meters")
-    second = hops.selectExpr("node_a AS via", "node_b", "link AS second_link", "meters AS second_meters")
-    triangles = (
-        links.join(first, "node_a")
-        .join(second, ["via", "node_b"])
-        .where("meters > greatest(first_meters, second_meters)")
-    )
+    """Drop the costliest side of every triangle, and send its traffic over the other two.
+
+    The cost of a link is its length, and up to twice that if there is little evidence for it.
+    """
+    priced = links.selectExpr("*", "meters * (1 + 1 / trust) AS cost")
+    hops = both_ways(priced.select("link", "cost", *_LINK), *_LINK)
+    first = hops.selectExpr("node_a", "node_b AS via", "link AS first_link", "cost AS first_cost")
+    second = hops.selectExpr("node_a AS via", "node_b", "link AS second_link", "cost AS second_cost")
+    triangles = priced.join(first, "node_a").join(second, ["via", "node_b"])
     shortcuts = aggregate(
-        triangles,
+        triangles.where("cost > greatest(first_cost, second_cost)"),
         ["link", "n_passes", "kmh_sum"],
-        "min_by(array(first_link, second_link), first_meters + second_meters) AS way",
+        "min_by(array(first_link, second_link), first_cost + second_cost) AS way",
     )
     changes = shortcuts.selectExpr(
         "stack(3, link, true, way[0], false, way[1], false) AS (link, dropped)", "n_passes", "kmh_sum"
@@ -232,7 +236,7 @@ def _without_shortcuts(links: DataFrame) -> DataFrame:
     merged = aggregate(
         links.unionByName(changes, allowMissingColumns=True),
         ["link"],
-        *(f"max({name}) AS {name}" for name in (*_LINK, "meters", "dropped")),
+        *(f"max({name}) AS {name}" for name in (*_LINK, "meters", "trust", "is_shared", "dropped")),
         *_TRAFFIC,
     )
     return merged.where("dropped IS NOT TRUE").drop("dropped")
@@ -250,6 +254,13 @@ def _without_stubs(links: DataFrame) -> DataFrame:
     return degrees.where("lower > 1 OR higher = 2").select(*links.columns)
 
 
+def _well_used(ways: DataFrame, min_passes: int) -> DataFrame:
+    """Keep or drop each way from fork to fork as a whole, so that a dip in its count does not break it up."""
+    proven = f"sum(IF(is_shared AND trust >= {min_passes}, meters, 0)) / sum(meters) AS proven"
+    kept = aggregate(ways, ["street_id"], proven).where(f"proven >= {MIN_PROVEN_SHARE}D")
+    return ways.join(kept, "street_id", "left_semi").drop("street_id")
+
+
 def _number_streets(links: DataFrame) -> DataFrame:
     """Add `street_id`, which links share if they meet at a node that has no third link."""
     meetings = aggregate(_link_ends(links).where("degree = 2"), ["node"], "min(link)", "max(link)").drop("node")
