@@ -96,6 +96,16 @@ def test_export_is_valid_geojson(spark, store, output):
     ]
 
 
+def test_long_tracks_are_exported_in_pieces(spark, store, output, tiny_limits):
+    made = Recordings()
+    paths = {made.track("u", [(0, n, -n) for n in range(size)]): size for size in (1, 5, *range(20, 30))}
+    described = upkeep.export_geojson(spark, store(**made.tables()), output)
+    assert dict(described.select("activity_id", "n_points").collect()) == paths
+    features = [json.loads(line) for file in Path(output).glob("part-*") for line in file.read_bytes().splitlines()]
+    lines = [feature["geometry"]["coordinates"] for feature in features if feature["geometry"]["type"] == "LineString"]
+    assert sorted(lines) == [[[-n, n] for n in range(size)] for size in (5, *range(20, 30))]
+
+
 def test_heat_map_has_one_folder_per_zoom_level(spark, awkward_tables, output):
     geography.density_grid(spark, awkward_tables, output)
     folders = {path.name for path in Path(output, "density_grid.parquet").iterdir() if path.is_dir()}

@@ -81,7 +81,7 @@ def _descend(seekers: DataFrame, cubes: DataFrame, k: int) -> DataFrame:
     nearest = _length("greatest({0}_low - {0}, {0} - {0}_high, 0)")
     furthest = _length("greatest({0}_high - {0}, {0} - {0}_low)")
     reach = f"least(reach, min(IF(n_trips >= {k}, {furthest}, NULL)) OVER (PARTITION BY seeker)) AS reach"
-    opened = seekers.selectExpr("*", "0L AS cube", "double('inf') AS reach")
+    opened = seekers.selectExpr("*", f"{_cube(LEVELS[0])} AS cube", "double('inf') AS reach")
     for level in LEVELS[1:]:
         children = broadcast_if_small(cubes.where(f"level = {level}"), n_cubes.get(level, 0))
         opened = (

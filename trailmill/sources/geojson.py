@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.functions.geo import IN_RANGE, distance_km
 from trailmill.operators.tracks import owners
+from trailmill.plans.frames import aggregate
+from trailmill.plans.skew import hot_groups, max_group_rows
 
 # The nesting of `coordinates` depends on the geometry, so they are read as text and parsed afterwards.
 FEATURE_SCHEMA = """
@@ -16,20 +18,28 @@ FEATURE_SCHEMA = """
 def write_features(activities: DataFrame, points: DataFrame, folder: str) -> None:
     """Write each activity's in-range points, in id order, as a LineString, or as a Point if there is one.
 
-    A feature is one line, so one task writes it, but point by point: no row ever holds a whole track. The
-    writer parts the pieces with a space, which JSON ignores, and each feature but a file's first opens a line.
+    A feature is one line, so one task writes it. A track too long for one row is written point by point, to
+    files of its own: the writer parts those pieces with a space, which JSON ignores.
     """
     owned = points.where(IN_RANGE).join(owners(activities, "transportation_mode"), "activity_id")
     in_order = "OVER (PARTITION BY activity_id ORDER BY id)"
     placed = owned.selectExpr("*", f"lag(id) {in_order} IS NULL AS opens", f"lead(id) {in_order} IS NULL AS closes")
     opening = """concat(
-        IF(row_in_file = 0, '', '\\n'), '{"type":"Feature","properties":',
+        '{"type":"Feature","properties":',
         to_json(struct(activity_id, user_id, transportation_mode), map('ignoreNullFields', 'false')),
         ',"geometry":{"type":', IF(closes, '"Point","coordinates":', '"LineString","coordinates":['))"""
     ending = "CASE WHEN NOT closes THEN ',' WHEN opens THEN '}}' ELSE ']}}' END"
-    numbered = placed.selectExpr("*", f"monotonically_increasing_id() % {2**33} AS row_in_file")
-    pieces = numbered.selectExpr(f"concat(IF(opens, {opening}, ''), '[', lon, ',', lat, ']', {ending})")
-    pieces.write.option("maxRecordsPerFile", 0).text(folder, lineSep=" ")
+    piece = f"concat(IF(opens, {opening}, ''), '[', lon, ',', lat, ']', {ending}) AS piece"
+    pieces = placed.selectExpr("activity_id", "id", "opens", piece)
+
+    long = hot_groups(points, ["activity_id"], max_group_rows(points.sparkSession))
+    line = "array_join(sort_array(collect_list((id, piece))).piece, '') AS line"
+    aggregate(long.outside(pieces) if long else pieces, ["activity_id"], line).select("line").write.text(folder)
+    if long:
+        ordered = long.inside(pieces).repartition("activity_id").sortWithinPartitions("activity_id", "id")
+        numbered = ordered.selectExpr("*", f"monotonically_increasing_id() % {2**33} AS row_in_file")
+        text = numbered.selectExpr(r"concat(IF(opens AND row_in_file > 0, '\n', ''), piece)")
+        text.write.mode("append").option("maxRecordsPerFile", 0).text(folder, lineSep=" ")
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:
