@@ -18,6 +18,8 @@ RECORDS = (
 )
 _SEGMENTS = "origin_id STRING, number BIGINT, total_length BIGINT, fields MAP<STRING,STRING>, block BINARY"
 
+_RECENT_SEGMENTS = 10_000
+
 _SEGMENT_FAULT = """CASE
     WHEN total_length IS NULL OR parts.number != sequence(1L, size(parts)) THEN 'segments'
     WHEN length(block) != total_length THEN 'total_length' END AS fault"""
@@ -101,8 +103,15 @@ def _whole_records(stretches: Iterator[dict]) -> Iterator[dict]:
 
 
 def _segments(stretches: Iterator[dict]) -> Iterator[dict]:
+    """Copies of a recent segment are dropped here already, so that many of them cannot crowd one task."""
+    recent = set()
     for fields, block, is_complete in _stored_records(stretches):
-        if is_complete and "warc-segment-number" in fields:
+        if not is_complete or "warc-segment-number" not in fields:
+            continue
+        if (identity := (*fields.items(), sha1_base32(block))) not in recent:
+            if len(recent) >= _RECENT_SEGMENTS:
+                recent.clear()
+            recent.add(identity)
             yield {
                 "origin_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
                 "number": _number(fields, "warc-segment-number") or 0,
