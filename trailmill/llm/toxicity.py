@@ -54,7 +54,8 @@ class ToxicityModel:
         """
         verdicts = aggregate(labels.where("toxic IN (0, 1)"), ["doc_id"], "int(max(toxic)) AS label")
         verdicts = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
-        chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+        thinned = verdicts.where(f"pmod(xxhash64(doc_id), {max(verdicts.count(), 1)}) < {max_examples}")
+        chosen = thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         examples = docs.select("doc_id", readable_text()).join(broadcast_if_small(chosen, max_examples), "doc_id")
         examples = with_text_columns(examples.distinct(), _families, "family BIGINT")
         examples = settle(examples.selectExpr("*", f"{_CALIBRATES} AS calibrates"))
