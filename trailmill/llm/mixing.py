@@ -52,12 +52,15 @@ def leaf_budgets(docs: DataFrame, recipe: Recipe) -> DataFrame:
         total = leaves.selectExpr("coalesce(sum(available), 0)").first()[0]
     weights = [level.weight_of(F.col("path")[depth]) for depth, level in enumerate(recipe.levels)]
     usable = leaves.where(F.array_min(F.array(*weights)) > 0)
-    budgets = docs.sparkSession.sql(f"SELECT CAST(array() AS ARRAY<STRING>) AS path, {int(total)}L AS budget")
+    budgets = None
     for depth, weight in enumerate(weights):
         below = usable.selectExpr(f"slice(path, 1, {depth + 1}) AS path", "available")
         nodes = aggregate(below, ["path"], f"sum(available) * {recipe.max_epochs} AS supply")
         nodes = nodes.withColumns({"parent": F.slice("path", 1, depth), "weight": weight})
-        budgets = _share_out(nodes.join(budgets.toDF("parent", "granted"), "parent"))
+        if budgets is None:
+            budgets = _share_out(nodes.withColumn("granted", F.lit(total)))
+        else:
+            budgets = _share_out(nodes.join(budgets.toDF("parent", "granted"), "parent"))
     return leaves.join(budgets, "path", "left").fillna(0, ["budget"])
 
 
