@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests.llm.corpus import Text, assert_matches_sql, documents, frame, in_order, prose
-from trailmill.llm import jobs, jobs_sql, repeats, suffix_trees
+from trailmill.llm import jobs, jobs_sql, parcels, repeats, suffix_trees
 
 
 def plain_kept_words(rows: list[Text], length: int) -> list[tuple]:
@@ -28,8 +28,11 @@ def test_sample_matches_sql(spark, sample):
     assert_matches_sql(jobs.repeated_passages(spark, sample), sample, jobs_sql.WORDS_OUTSIDE_EARLIER_WINDOWS)
 
 
-@pytest.mark.parametrize(("min_words", "group_words"), [(13, 10**6), (13, 1500), (4, 10**6), (1, 10**6)])
-def test_overlapping_and_nested_passages_match_brute_force(spark, min_words, group_words):
+@pytest.mark.parametrize(
+    ("min_words", "group_words", "fan_out"), [(13, 10**6, 512), (13, 1500, 512), (4, 10**6, 2), (1, 10**6, 512)]
+)
+def test_overlapping_and_nested_passages_match_brute_force(spark, monkeypatch, min_words, group_words, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     rng = random.Random(min_words)
     sources = [prose(rng, 90).split(), prose(rng, 90, vocabulary=2).split(), ["la", "la", "li"] * 30]
 

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from trailmill.llm import parcels
 from trailmill.llm.spreading import attach, with_sum_before
 
 
@@ -19,3 +20,14 @@ def test_sums_follow_the_draws_within_each_group(spark, tiny_limits):
         assert row.before == totals[row.key]
         totals[row.key] += row.value
     assert sum(totals.values()) == sum(n % 7 for n in range(500))
+
+
+def test_hops_bring_the_same_rows_to_each_part_in_fewer_parcels(spark, monkeypatch):
+    def scattered() -> tuple[list, int]:
+        found = parcels.scatter(spark.range(5000, numPartitions=30), iter, "id", 100).collect()
+        return sorted((row.part, n) for row in found for n in parcels.unwrap(row.parcel)["id"].to_pylist()), len(found)
+
+    direct, n_direct = scattered()
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 5)
+    relayed, n_relayed = scattered()
+    assert relayed == direct and len(direct) == 5000 and n_relayed < n_direct / 5

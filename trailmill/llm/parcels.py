@@ -1,23 +1,33 @@
 """Shuffling rows that are too many and too small to be sent one by one.
 
 A task sorts its rows by destination and sends one Arrow batch, a parcel, to each. Spark still does the
-shuffle, but handles thousands of times fewer rows.
+shuffle, but handles thousands of times fewer rows. With very many destinations parcels would shrink to single
+rows, so they then travel in several hops, each of which narrows the destination down, as in a radix sort.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trailmill.llm.arrays import as_rows
+from trailmill.llm.arrays import as_rows, emit_rows, hash_runs
 from trailmill.plans.skew import shuffle_partitions
 
 PARCELS = "part BIGINT, parcel BINARY"
 
+# A task sorts this much at a time, for at most this many destinations.
 _POOL_BYTES = 16 << 20
+MAX_FAN_OUT = 512
+
+# Between hops the parcels of a destination need not stay together, so they are dealt into many lots.
+_LOTS_PER_TASK = 8
+
+Convert = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def wrap(rows: pa.RecordBatch) -> bytes:
@@ -45,15 +55,52 @@ def pooled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def deal(rows: pa.RecordBatch, hashes: np.ndarray, n_parts: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The rows of each part that gets any, in their order, given a 64-bit hash for each row."""
-    parts = (hashes.view(np.uint64) >> 24) % n_parts
+def pooled_by_part(parcels: Iterable[dict]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """Pools of the rows in consecutive parcels of one part, each with the first of those parcels."""
+    for _, own in groupby(parcels, itemgetter("part")):
+        first = next(own)
+        yield from ((first, pool) for pool in pooled(unwrap(row["parcel"]) for row in chain([first], own)))
+
+
+def deal(rows: pa.RecordBatch, keys: np.ndarray, n_parts: int, stride: int = 1) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each part, or of each run of `stride` parts, in their order. Equal 64-bit keys share a part."""
+    parts = (hash_runs(keys, 1) >> 24) % n_parts // stride
     order = np.argsort(parts.astype(np.min_scalar_type(n_parts)), kind="stable")
     rows, parts = rows.take(order), parts[order]
     for start, stop in pairwise([*run_starts(parts).tolist(), len(parts)]):
         yield int(parts[start]), rows[start:stop]
 
 
+def plain_parcel(part: int, rows: pa.RecordBatch) -> dict:
+    return {"part": part, "parcel": wrap(rows)}
+
+
+def scatter(
+    source: DataFrame,
+    produce: Convert,
+    key: str,
+    n_parts: int,
+    parcel_of: Callable[[int, pa.RecordBatch], dict] = plain_parcel,
+    schema: str = PARCELS,
+) -> DataFrame:
+    """Parcels, ready to `send`, of the rows that `produce` makes from each task's batches, dealt by their `key`."""
+
+    def dispatch(batches: Iterator[pa.RecordBatch], relayed: bool, stride: int) -> Iterator[dict]:
+        pools = (pool for _, pool in pooled_by_part(as_rows(batches))) if relayed else pooled(produce(batches))
+        for pool in pools:
+            for part, rows in deal(pool, pool[key].to_numpy(), n_parts, stride):
+                yield parcel_of(part, rows) if stride == 1 else plain_parcel(part, rows)
+
+    n_hops = max(math.ceil(math.log(n_parts, MAX_FAN_OUT)), 1)
+    fan_out, n_tasks = math.ceil(n_parts ** (1 / n_hops)), shuffle_partitions(source.sparkSession)
+    for hop in range(1, n_hops):
+        stride = fan_out ** (n_hops - hop)
+        coarse = emit_rows(source, partial(dispatch, relayed=hop > 1, stride=stride), PARCELS)
+        lot = f"pmod(xxhash64(parcel), {math.ceil(_LOTS_PER_TASK * n_tasks * stride / n_parts)}) AS lot"
+        source = send(coarse.selectExpr("*", lot), ["part", "lot"])
+    return emit_rows(source, partial(dispatch, relayed=n_hops > 1, stride=1), schema)
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins."""
     is_new = np.ones(len(keys[0]), bool)

@@ -7,7 +7,7 @@ compared as text, not by hash.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -18,19 +18,8 @@ from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 from trailmill.llm import parcels
-from trailmill.llm.arrays import (
-    Ragged,
-    as_rows,
-    bounds_of,
-    emit_rows,
-    hash_runs,
-    hash_strings,
-    map_rows,
-    ranges,
-    split_words,
-)
+from trailmill.llm.arrays import Ragged, as_rows, bounds_of, hash_runs, hash_strings, map_rows, ranges, split_words
 from trailmill.llm.spreading import Settle, attach, settle
-from trailmill.llm.suffixes import by_document
 from trailmill.plans.frames import aggregate, union_all
 from trailmill.plans.skew import broadcast_if_small, shuffle_partitions
 
@@ -40,8 +29,6 @@ _PLACE = ["doc_id", "version", "start"]
 # A parcel without a group holds matches.
 _GROUPS = f"{parcels.PARCELS}, size BIGINT, source_id BIGINT, trunk STRING"
 
-Suffixes = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
 
 class _Subtrees(NamedTuple):
     """The deep internal nodes of some subtrees. Node 0 stands for everything above them."""
@@ -52,15 +39,10 @@ class _Subtrees(NamedTuple):
     parent_of_leaf: np.ndarray
 
 
-def group_by_first_word(texts: DataFrame, suffixes_of: Suffixes, n_words: int, group_words: int) -> DataFrame:
+def group_by_first_word(texts: DataFrame, suffixes_of: parcels.Convert, n_words: int, group_words: int) -> DataFrame:
     """Parcels of the suffixes of some texts, about `n_words` in all, in groups that are half full on average."""
     n_groups = max(_n_groups(n_words, group_words), shuffle_partitions(texts.sparkSession))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for pool in parcels.pooled(suffixes_of(batches)):
-            yield from _as_groups(pool.drop_columns("first_word"), pool["first_word"].to_numpy(), 0, n_groups)
-
-    return emit_rows(texts, deal, _GROUPS)
+    return parcels.scatter(texts, suffixes_of, "first_word", n_groups, partial(_as_group, 0), _GROUPS)
 
 
 def lengthen_prefixes(groups: DataFrame, min_words: int, group_words: int, hold: Settle = settle) -> DataFrame:
@@ -81,7 +63,8 @@ def lengthen_prefixes(groups: DataFrame, min_words: int, group_words: int, hold:
         parts = broadcast_if_small(oversized.select("part"), n_oversized)
         finished.append(groups.join(parts, "part", "left_anti"))
         crowds = attach(groups.join(parts, "part").select("part", "parcel"), oversized, "part", "parcel")
-        groups = map_rows(crowds, partial(_leave_trunks, min_words=min_words, group_words=group_words), _GROUPS)
+        split = partial(_leave_trunks, min_words=min_words, group_words=group_words)
+        groups = map_rows(crowds.sortWithinPartitions("part"), split, _GROUPS)
 
 
 def earlier_matches(groups: DataFrame, min_words: int, n_parts: int) -> DataFrame:
@@ -90,36 +73,34 @@ def earlier_matches(groups: DataFrame, min_words: int, n_parts: int) -> DataFram
     They hold every suffix's longest beginning that a lower document id has too, if it has `min_words` words.
     """
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return by_document((_search(leaves, min_words) for leaves in parcels.received(batches)), n_parts)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_search(leaves, min_words) for leaves in parcels.received(batches))
 
-    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return by_document((parcels.unwrap(row["parcel"]) for row in as_rows(batches)), n_parts)
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (parcels.unwrap(row["parcel"]) for row in as_rows(batches))
 
     suffixes = parcels.send(groups.where("part IS NOT NULL").select("part", "parcel"))
-    on_trunks = emit_rows(groups.where("part IS NULL"), forward, parcels.PARCELS)
-    return emit_rows(suffixes, search, parcels.PARCELS).unionByName(on_trunks)
+    on_trunks = parcels.scatter(groups.where("part IS NULL"), forward, "doc_id", n_parts)
+    return parcels.scatter(suffixes, search, "doc_id", n_parts).unionByName(on_trunks)
 
 
 def _n_groups(n_words: int, group_words: int) -> int:
     return math.ceil(2 * n_words / group_words)
 
 
-def _as_groups(suffixes: pa.RecordBatch, prefixes: np.ndarray, parent: int, n_groups: int) -> Iterator[dict]:
-    for number, rows in parcels.deal(suffixes, prefixes, n_groups):
-        lowest = int(rows["doc_id"].to_numpy().argmin())
-        yield {
-            "part": xxh64_intdigest(f"{parent}/{number}".encode()) >> 1,
-            "parcel": parcels.wrap(rows),
-            "size": int(rows["n_words"].to_numpy().sum()),
-            "source_id": rows["doc_id"][lowest].as_py(),
-            "trunk": rows["label"][lowest].as_py(),
-        }
+def _as_group(parent: int, number: int, suffixes: pa.RecordBatch) -> dict:
+    lowest = int(suffixes["doc_id"].to_numpy().argmin())
+    return {
+        "part": xxh64_intdigest(f"{parent}/{number}".encode()) >> 1,
+        "parcel": parcels.wrap(suffixes.select([*_PLACE, "n_words", "label"])),
+        "size": int(suffixes["n_words"].to_numpy().sum()),
+        "source_id": suffixes["doc_id"][lowest].as_py(),
+        "trunk": suffixes["label"][lowest].as_py(),
+    }
 
 
 def _leave_trunks(crowds: Iterator[dict], min_words: int, group_words: int) -> Iterator[dict]:
-    for crowd in crowds:
-        suffixes = parcels.unwrap(crowd["parcel"])
+    for crowd, suffixes in parcels.pooled_by_part(crowds):
         words = split_words(pa.concat_arrays([suffixes["label"], pa.array([crowd["trunk"]])]))
         own = np.arange(len(suffixes))
         shared = _shared_words(words, own, np.full_like(own, len(own)))
@@ -129,8 +110,11 @@ def _leave_trunks(crowds: Iterator[dict], min_words: int, group_words: int) -> I
             yield {"parcel": parcels.wrap(matches.filter(repeats))}
         leaving = np.flatnonzero(shared < words.sizes[:-1])
         turn = words.items.take(words.bounds[leaving] + shared[leaving])
-        prefixes = hash_strings(turn) + hash_runs(shared[leaving], 1)
-        yield from _as_groups(suffixes.take(leaving), prefixes, crowd["part"], _n_groups(crowd["total"], group_words))
+        # Hashed with the group, prefixes that had to share it can part ways now.
+        prefixes = (hash_strings(turn) + hash_runs(shared[leaving], 1)) ^ np.uint64(crowd["part"])
+        n_groups = min(_n_groups(crowd["total"], group_words), parcels.MAX_FAN_OUT)
+        for number, rows in parcels.deal(suffixes.take(leaving), prefixes, n_groups):
+            yield _as_group(crowd["part"], number, rows)
 
 
 def _search(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBatch:

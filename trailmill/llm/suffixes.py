@@ -59,11 +59,10 @@ def mark_windows(docs: DataFrame, min_words: int, n_parts: int) -> DataFrame:
 
     Each task first sums up its own seeds. The summaries give the verdicts, which then meet the seeds' places.
     """
-    sow = partial(_seed_parcels, min_words=min_words, n_parts=n_parts)
     with scratch_space() as hold:
-        seeds = hold(emit_rows(docs, sow, _SEEDS))
+        seeds = hold(parcels.scatter(docs, partial(_seeds, min_words=min_words), "seed", n_parts, _seed_parcel, _SEEDS))
         verdicts = hold(map_rows(parcels.send(seeds.drop("places")), _judge, _VERDICTS))
-        marks = emit_rows(_confront(seeds, verdicts), partial(_mark, n_parts=n_parts), parcels.PARCELS)
+        marks = parcels.scatter(_confront(seeds, verdicts), _repeated_places, "doc_id", n_parts)
         gather = partial(_marks_per_document, min_words=min_words)
         return settle(emit_rows(parcels.send(marks), gather, _MARKS))
 
@@ -91,13 +90,6 @@ def suffixes_of(marked_texts: Iterable[pa.RecordBatch], min_words: int) -> Itera
         )
 
 
-def by_document(batches: Iterable[pa.RecordBatch], n_parts: int) -> Iterator[dict]:
-    """Parcels that bring together the rows of each document."""
-    for pool in parcels.pooled(batches):
-        for part, rows in parcels.deal(pool, hash_runs(pool["doc_id"].to_numpy(), 1), n_parts):
-            yield {"part": part, "parcel": parcels.wrap(rows)}
-
-
 def in_text_order(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
     columns = {name: rows[name].to_numpy(zero_copy_only=False) for name in rows.column_names}
     order = np.lexsort([columns[name] for name in ("start", "version", "doc_id")])
@@ -147,11 +139,9 @@ def _summarise(seeds: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _seed_parcels(batches: Iterator[pa.RecordBatch], min_words: int, n_parts: int) -> Iterator[dict]:
-    for pool in parcels.pooled(_seeds(batches, min_words)):
-        for part, seeds in parcels.deal(pool, pool["seed"].to_numpy(), n_parts):
-            places = parcels.wrap(seeds.select([*DOCUMENT, "start", "n_windows", "seed"]))
-            yield {"part": part, "n_rows": len(seeds), "summary": parcels.wrap(_summarise(seeds)), "places": places}
+def _seed_parcel(part: int, seeds: pa.RecordBatch) -> dict:
+    places = parcels.wrap(seeds.select([*DOCUMENT, "start", "n_windows", "seed"]))
+    return {"part": part, "n_rows": len(seeds), "summary": parcels.wrap(_summarise(seeds)), "places": places}
 
 
 def _judge(summaries: Iterator[dict]) -> Iterator[dict]:
@@ -177,16 +167,13 @@ def _confront(seeds: DataFrame, verdicts: DataFrame) -> DataFrame:
     return parcels.send(copies.unionByName(places), ["part", "lot"], "turn")
 
 
-def _mark(batches: Iterator[pa.RecordBatch], n_parts: int) -> Iterator[dict]:
-    def repeated_places() -> Iterator[pa.RecordBatch]:
-        for _, rows in groupby(as_rows(batches), itemgetter("part", "lot")):
-            contents = (parcels.unwrap(row["parcel"]) for row in rows)
-            verdict = next(contents)
-            for places in parcels.pooled(contents):
-                opens = verdict["opens"].take(pc.index_in(places["seed"], verdict["seed"]))
-                yield places.drop_columns("seed").append_column("opens", opens).drop_null()
-
-    return by_document(repeated_places(), n_parts)
+def _repeated_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, rows in groupby(as_rows(batches), itemgetter("part", "lot")):
+        contents = (parcels.unwrap(row["parcel"]) for row in rows)
+        verdict = next(contents)
+        for places in parcels.pooled(contents):
+            opens = verdict["opens"].take(pc.index_in(places["seed"], verdict["seed"]))
+            yield places.drop_columns("seed").append_column("opens", opens).drop_null()
 
 
 def _marks_per_document(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[dict]:
