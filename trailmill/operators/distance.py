@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from trailmill.operators.tracks import owners, segments
 from trailmill.plans.frames import aggregate
 from trailmill.plans.sequences import Sequences
-from trailmill.plans.workspace import checkpoint
+from trailmill.plans.workspace import stage
 
 
 def segment_distances(activities: DataFrame, points: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def daily_distance(activities: DataFrame, points: DataFrame) -> DataFrame:
         numbered.rows, ["activity_id", "stretch", "user_id", "transportation_mode", "day"], "sum(km) AS km"
     )
     runs = (
-        Sequences.per_group(checkpoint(stretches), ["user_id"], ["activity_id", "stretch"])
+        Sequences.per_group(stage(stretches), ["user_id"], ["activity_id", "stretch"])
         .with_previous(previous_day="day")
         .with_running_sum(run="IF(day = previous_day, 0, 1)")
         .with_next(next_run="IF(day = previous_day, NULL, run)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from trailmill.plans.frames import aggregate, side
 from trailmill.plans.skew import spread_join
-from trailmill.plans.workspace import checkpoint
+from trailmill.plans.workspace import stage
 
 
 def fingerprint(*columns: str) -> str:
@@ -27,5 +27,5 @@ def expand_pairs(pairs: DataFrame, items: DataFrame, if_identical: str) -> DataF
     """
     copied = items.where("item != original").select("original").distinct()
     pairs = pairs.unionByName(copied.selectExpr("original AS original_a", "original AS original_b", if_identical))
-    half = checkpoint(spread_join(side(items, "a"), pairs, ["original_a"]))
+    half = stage(spread_join(side(items, "a"), pairs, ["original_a"]))
     return spread_join(half, side(items, "b"), ["original_b"], "original_a != original_b OR item_a < item_b")

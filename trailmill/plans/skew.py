@@ -67,9 +67,16 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> HotGroups |
     """The groups with more than `limit` rows, or None if there are none. Keys must not be null."""
     if _is_short(rows, limit):
         return None
-    sizes = checkpoint(aggregate(rows, keys, "count(*) AS group_rows").where(f"group_rows > {limit}"))
-    n_groups, n_rows = sizes.selectExpr("count(*)", "sum(group_rows)").first()
-    return HotGroups(broadcast_if_small(sizes, n_groups), list(keys), n_groups, n_rows) if n_groups else None
+    sizes = aggregate(rows, keys, "count(*) AS group_rows").where(f"group_rows > {limit}")
+    # There are nearly always few enough to fetch, which takes a single job.
+    fetched = sizes.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if not len(fetched):
+        return None
+    if len(fetched) <= MAX_BROADCAST_ROWS:
+        table = F.broadcast(rows.sparkSession.createDataFrame(fetched, sizes.schema))
+        return HotGroups(table, list(keys), len(fetched), sum(fetched["group_rows"].to_pylist()))
+    sizes = checkpoint(sizes)
+    return HotGroups(sizes, list(keys), *sizes.selectExpr("count(*)", "sum(group_rows)").first())
 
 
 def _is_short(rows: DataFrame, limit: int) -> bool:

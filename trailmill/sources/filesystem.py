@@ -4,6 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Callable
 from contextlib import closing
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,11 +51,11 @@ class Folder:
 
 def parquet_rows(spark: SparkSession, uri: str) -> int:
     """The number of rows that the footer of a Parquet file states."""
-    java = spark._jvm
-    path = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(uri))
-    inputs = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile")
-    readers = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
-    with closing(readers.open(inputs.fromPath(path, spark._jsc.hadoopConfiguration()))) as reader:
+    java, settings = partial(getattr, spark._jvm), spark._jsc.hadoopConfiguration()
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(uri))
+    file = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    options = java("org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    with closing(java("org.apache.parquet.hadoop.ParquetFileReader").open(file, options)) as reader:
         return reader.getRecordCount()
 
 
