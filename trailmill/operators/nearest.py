@@ -16,7 +16,7 @@ from trailmill.plans.skew import broadcast_if_small, spread_join
 from trailmill.plans.workspace import stage
 
 # The width of the cubes on each level, as powers of two in metres. The first one holds the whole Earth.
-LEVELS = (24, 21, 18, 15, 12, 9, 6, 3)
+LEVELS = (25, 21, 17, 13, 9, 5)
 
 # Distances are compared in whole millimetres, so bounds must let near-ties through.
 _SLACK_METERS = 0.01
@@ -66,11 +66,15 @@ def _cube(level: int | str, suffix: str = "") -> str:
 
 def _cubes(spots: DataFrame) -> DataFrame:
     """Every occupied cube with its `level`, `parent`, `n_trips` and bounding box."""
-    smallest = aggregate(spots, ["cube", "activity_id"], *bounding_box(AXES))
-    on_levels = smallest.selectExpr("activity_id", *_BOX, f"explode(array{LEVELS[1:]}) AS level")
-    passes = aggregate(
-        on_levels.selectExpr("*", f"{_cube('level', '_low')} AS cube"), ["level", "cube", "activity_id"], *_MERGED_BOX
+    # A trip is reduced to a box per second-smallest cube before it is repeated for all the larger ones.
+    smallest = aggregate(spots, ["cube", "activity_id"], *bounding_box(AXES)).selectExpr("*", f"{LEVELS[-1]} AS level")
+    coarser = spots.selectExpr("activity_id", *AXES, f"{_cube(LEVELS[-2])} AS cube")
+    on_levels = (
+        aggregate(coarser, ["cube", "activity_id"], *bounding_box(AXES))
+        .selectExpr("activity_id", *_BOX, f"explode(array{LEVELS[1:-1]}) AS level")
+        .selectExpr("*", f"{_cube('level', '_low')} AS cube")
     )
+    passes = aggregate(on_levels, ["level", "cube", "activity_id"], *_MERGED_BOX).unionByName(smallest)
     cubes = aggregate(passes, ["level", "cube"], "count(*) AS n_trips", *_MERGED_BOX)
     return cubes.selectExpr("*", f"{_cube(f'level + {LEVELS[0] - LEVELS[1]}', '_low')} AS parent")
 

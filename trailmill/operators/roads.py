@@ -263,6 +263,7 @@ def _well_used(ways: DataFrame, min_passes: int) -> DataFrame:
 
 def _number_streets(links: DataFrame) -> DataFrame:
     """Add `street_id`, which links share if they meet at a node that has no third link."""
-    meetings = aggregate(_link_ends(links).where("degree = 2"), ["node"], "min(link)", "max(link)").drop("node")
-    chains = connected_components(meetings).toDF("link", "chain")
+    meetings = aggregate(_link_ends(links).where("degree = 2"), ["node"], "min(link)", "max(link)")
+    # Node numbers follow position, so with ranges of them most streets are joined up within one task.
+    chains = connected_components(meetings.repartitionByRange("node").drop("node")).toDF("link", "chain")
     return stage(links.join(chains, "link", "left").selectExpr(*links.columns, "coalesce(chain, link) AS street_id"))
