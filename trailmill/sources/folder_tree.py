@@ -23,6 +23,7 @@ from trailmill.plans.workspace import stage
 from trailmill.schemas import schema_of
 from trailmill.sources.delivery import FILE_KEY, Delivery, Diaries, TextFiles
 from trailmill.sources.filesystem import Folder
+from trailmill.sources.tables import read_table
 
 DATA_FOLDER = "Data"
 LABELED_IDS_FILE = "labeled_ids.txt"
@@ -48,12 +49,20 @@ def read_delivery(spark: SparkSession, location: str) -> Delivery:
     return Delivery.from_tables(spark, location)
 
 
+def read_user_dirs(spark: SparkSession, location: str) -> DataFrame:
+    """Just the names of a delivery's user folders."""
+    data = Folder(spark, f"{location}/{DATA_FOLDER}")
+    if not data.exists():
+        return read_table(spark, location, "user_dirs")
+    return _list_tree(spark, data.uri(), n_levels=1).where("is_folder").selectExpr("path AS user_dir")
+
+
 def read_diaries(spark: SparkSession, location: str, split_bytes: int = SPLIT_BYTES) -> Diaries:
     """Just the diaries of a delivery. In a tree they are opened by name, so no user's folder is listed."""
     data = Folder(spark, f"{location}/{DATA_FOLDER}")
     if not data.exists():
         return Diaries.from_tables(spark, location)
-    users = _list_tree(spark, data.uri(), n_levels=1).where("is_folder").selectExpr("path AS user_dir")
+    users = read_user_dirs(spark, location)
     names = users.selectExpr("*", f"'{LABELS_FILE}' AS file_name").repartition(shuffle_partitions(spark), "user_dir")
     files = names.mapInArrow(partial(_measure_files, root=data.uri()), "user_dir STRING, file_name STRING, size BIGINT")
     return _diaries(_text_files(stage(files), data.uri(), split_bytes), location)
