@@ -14,6 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailmill.llm.arrays import as_rows, emit_rows, hash_runs
 from trailmill.plans.skew import shuffle_partitions
@@ -109,8 +110,11 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 
 
 def send(parcels: DataFrame, keys: Sequence[str] = ("part",), *order: str) -> DataFrame:
-    """Bring the parcels of each destination together, one after another."""
-    return parcels.repartition(shuffle_partitions(parcels.sparkSession), *keys).sortWithinPartitions(*keys, *order)
+    """Bring the parcels of each destination together. Parts go to the tasks in turn, which is evener than a hash."""
+    n_tasks = shuffle_partitions(parcels.sparkSession)
+    task = " + ".join([keys[0], *(f"hash({key})" for key in keys[1:])])
+    dealt = parcels.repartitionById(n_tasks, F.expr(f"int(pmod({task}, {n_tasks}))"))
+    return dealt.sortWithinPartitions(*keys, *order)
 
 
 def received(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -91,7 +91,7 @@ def _n_groups(n_words: int, group_words: int) -> int:
 def _as_group(parent: int, number: int, suffixes: pa.RecordBatch) -> dict:
     lowest = int(suffixes["doc_id"].to_numpy().argmin())
     return {
-        "part": xxh64_intdigest(f"{parent}/{number}".encode()) >> 1,
+        "part": (xxh64_intdigest(parent.to_bytes(8)) >> 2) + number,
         "parcel": parcels.wrap(suffixes.select([*_PLACE, "n_words", "label"])),
         "size": int(suffixes["n_words"].to_numpy().sum()),
         "source_id": suffixes["doc_id"][lowest].as_py(),
