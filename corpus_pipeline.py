@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents that
-they are given, and an empty table passes through them all.
+they are given, and an empty table passes through them all. The stages whose results still have to pass
+through Python leave the session with small Arrow batches, which bounds the memory of writing them.
 
     spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
 """
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trailmill.llm import jobs, mixing, packing, repeats, simhash
 from trailmill.llm.language import UNDETERMINED, LanguageIdentifier
-from trailmill.llm.spreading import settle
+from trailmill.llm.spreading import settle, use_small_batches
 from trailmill.session import start_session
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -25,6 +26,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     A text goes if it is null or has no letter, or if no language is likelier than all others together.
     Without any label nothing can be identified, so nothing is kept.
     """
+    use_small_batches(spark)
     judged = LanguageIdentifier.fit(docs).identify(_beside(docs, "text"))
     kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > MIN_LANGUAGE_SCORE))
     return _restored(kept, docs, text="text", lang="lang_pred")
@@ -43,6 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if all its words do. One that loses none, be it null or empty, stays as it is.
     """
+    use_small_batches(spark)
     cleaned = repeats.remove_repeats(_beside(docs, "doc_id", "text"), min_words=13)
     kept = cleaned.where("n_removed = 0 OR n_removed < n_words")
     return _restored(kept, docs, text="text", n_chars="if(n_removed = 0, rest.n_chars, length(text))")

@@ -122,15 +122,21 @@ def readable_text() -> Column:
     return F.expr("make_valid_utf8(coalesce(text, '')) AS text")
 
 
-def with_text_columns(
-    docs: DataFrame, kernel: Callable[[pa.Array], Sequence], schema: str, chunk_bytes: int = CHUNK_BYTES
-) -> DataFrame:
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep each allocator's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def with_text_columns(docs: DataFrame, kernel: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """Add the columns that `kernel` computes from texts, in place of any that have the same names."""
     names = column_names(schema)
 
-    def compute(texts: pa.Array) -> pa.Array:
-        chunks = (texts[start:stop] for start, stop in portions(byte_lengths(texts), chunk_bytes))
-        return pa.concat_arrays([pa.StructArray.from_arrays(kernel(chunk), names) for chunk in chunks])
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            chunks = (texts[start:stop] for start, stop in portions(byte_lengths(texts), CHUNK_BYTES))
+            yield pa.concat_arrays([pa.StructArray.from_arrays(kernel(chunk), names) for chunk in chunks])
+        release_memory()
 
     # Behind a generator, the function is not copied into later filters on its results.
     computed = F.arrow_udf(compute, StructType.fromDDL(schema))(readable_text())
@@ -163,5 +169,6 @@ def emit_rows(rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Ite
                 held, n_bytes = [], 0
         if held:
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, schema)

@@ -6,15 +6,15 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmill.llm.arrays import CHUNK_BYTES
 from trailmill.plans.frames import aggregate
 from trailmill.plans.skew import shuffle_partitions
 from trailmill.plans.workspace import stage, temporary_stage
 
-_WHILE_STAGING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Both sides of the pipe to Python hold several copies of a batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# Both sides of the pipe to Python hold several copies of a batch, and do so outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": f"{CHUNK_BYTES}b"}
+
+_WHILE_STAGING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **SMALL_BATCHES}
 
 # A key is hot if it would fill more than one part in this many of an average partition.
 _LOTS_PER_PARTITION = 4
@@ -23,6 +23,12 @@ _MIN_LOT_ROWS = 32
 Settle = Callable[[DataFrame], DataFrame]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python in small batches from now on, also in the results that the caller writes."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Stage `rows` in the shared folder, and let Spark release the shuffle files that led to them."""
     with _staging(rows.sparkSession):

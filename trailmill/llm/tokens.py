@@ -20,7 +20,6 @@ from trailmill.llm.arrays import Ragged, bounds_of, end_to_end, flattened, porti
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 3 << 20
 _BYTES_PER_CALL = 2048
 _MEMO_BYTES = 80 << 20
 
@@ -45,7 +44,7 @@ def with_token_columns(
             shared.value["encoder"] = Encoder(shared.value["definition"])
         return kernel(shared.value["encoder"].encode(texts))
 
-    return with_text_columns(docs, compute, schema, _CHUNK_BYTES)
+    return with_text_columns(docs, compute, schema)
 
 
 def with_token_count(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
