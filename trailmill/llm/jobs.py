@@ -1,7 +1,7 @@
 """Entry points that apply the operators, with production parameters, to the tables at a location.
 
-The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic), `embeddings`
-(vec_id, embedding) and `pages` (page_id, url, html).
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic), `embeddings`
+(vec_id, embedding), `pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from trailmill.llm import mixing, packing, repeats, simhash
 from trailmill.llm.language import LanguageIdentifier
-from trailmill.llm.spreading import settle
+from trailmill.llm.manifest import build_manifest
+from trailmill.llm.prefix_trie import build_trie
+from trailmill.llm.spreading import attach, settle
 from trailmill.llm.tokens import with_token_count
 from trailmill.llm.top_k import top_k
 from trailmill.llm.toxicity import ToxicityModel
+from trailmill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from trailmill.llm.warc_reader import read_archives, resolve_revisits
 from trailmill.llm.warc_writer import PAGE_ID_FIELD, Layout, write_archives
+from trailmill.plans.frames import aggregate
 from trailmill.plans.workspace import new_folder
-from trailmill.sources.tables import table_path
+from trailmill.sources.tables import table_path, write_result
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -34,6 +38,20 @@ RECIPE = mixing.Recipe(
     seed=42,
 )
 
+# What the manifest's leaf of a document covers, in order.
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
+# A page shows the document whose id follows the language in its path, as in `/en/148.html`.
+_SHOWN_DOCUMENT = r"try_cast(regexp_extract(url, r'://[^/?#]*/[^/?#]*/([0-9]+)') AS BIGINT)"
+
 
 def read(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(location, name))
@@ -114,5 +132,30 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     return model.score(docs).selectExpr("doc_id", f"{_fold(5)} = 0 AS held_out", "score", "int(score >= 0.5) predicted")
 
 
+def document_manifest(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of the documents, with a tree per language and a proof for each document."""
+    manifest = build_manifest(read(spark, location, "documents"), "doc_id", "lang", MANIFEST_FIELDS)
+    return write_result(manifest, output or new_folder(spark, "manifest"), "manifest")
+
+
+def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """`url, is_bad`, once for each URL that shows a labelled document. It is bad if toxic or of low quality."""
+    shown = settle(pages.selectExpr("url", f"{_SHOWN_DOCUMENT} AS doc_id").where("doc_id IS NOT NULL").distinct())
+    verdicts = aggregate(labels, ["doc_id"], "bool_or(greatest(quality = 0, toxic = 1)) AS is_bad")
+    verdicts = settle(verdicts.join(aggregate(shown, ["doc_id"], "count(*) AS n_rows"), "doc_id"))
+    return attach(shown, verdicts, "doc_id", "url").select("url", "is_bad")
+
+
+def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each page is allowed: by URL_RULES, or else unless most of its site is bad with 95% certainty."""
+    pages = read(spark, location, "pages").select("page_id", "url")
+    return judge_urls(pages, page_outcomes(pages, read(spark, location, "labels")), URL_RULES).drop("url")
+
+
+def shared_openings(spark: SparkSession, location: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and the bytes that sharing saves."""
+    return build_trie(read(spark, location, "conversations")).nodes
+
+
 def _fold(n_folds: int) -> str:
     return f"crc32(string(doc_id)) % {n_folds}"
