@@ -23,6 +23,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # The tests run thousands of tiny tasks, which a quick compiler and little memory churn suit best.
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -24,6 +24,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), parts)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.range(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
+
+
 def side(rows: DataFrame, suffix: str, shared: Sequence[str] = ()) -> DataFrame:
     """One side of a self-join: every column but the `shared` ones gets `_<suffix>`."""
     return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))

@@ -53,6 +53,12 @@ _RUNNING_SUM = _Scan(
     across_slices=f"sum({{value}}) OVER ({{window}} {_BEFORE})",
     combined="{own} + coalesce({carried}, 0)",
 )
+_RUNNING_MAX = _Scan(
+    within_slice="max({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
+    slice_summary="max({value})",
+    across_slices=f"max({{value}}) OVER ({{window}} {_BEFORE})",
+    combined="greatest({own}, {carried})",
+)
 
 
 @dataclass(frozen=True)
@@ -131,6 +137,10 @@ class Sequences:
         """Add the sum of a never-null value up to and including each row."""
         return self._scan(_RUNNING_SUM, values)
 
+    def with_running_max(self, **values: str) -> Self:
+        """Add the greatest value up to and including each row."""
+        return self._scan(_RUNNING_MAX, values)
+
     @property
     def _parts(self) -> list[str]:
         return [*self.keys, SLICE] if self.is_sliced else list(self.keys)

@@ -91,16 +91,38 @@ def _is_short(rows: DataFrame, limit: int) -> bool:
     return set(steps) <= _ADD_NO_ROWS and sum(parquet_rows(rows.sparkSession, file) for file in files) <= limit
 
 
+def look_up(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: str = "true",
+    size: int | None = None,
+) -> DataFrame:
+    """Join each row to the few staged facts for its keys. A short table is broadcast; otherwise hot keys are spread.
+
+    Facts must be narrow. If they hold arrays, give the number of all their elements as the `size`.
+    """
+    if (facts.count() if size is None else size) <= MAX_BROADCAST_ROWS:
+        return join_where(rows, F.broadcast(facts), keys, condition, how)
+    return spread_join(rows, facts, keys, condition, how, max_group_rows(rows.sparkSession))
+
+
 def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str = "true", how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    condition: str = "true",
+    how: str = "inner",
+    limit: int | None = None,
 ) -> DataFrame:
-    """A many-to-many inner or semi join in which hot keys are shared among tasks.
+    """A many-to-many inner, left, semi or anti join in which hot keys are shared among tasks.
 
-    The left rows of a hot key are dealt into lots, and its right rows are repeated for every lot.
+    The left rows of a hot key are dealt into lots of about `limit`, and its right rows are repeated for every lot.
     `left` is read more than once, so it should be cheap or checkpointed.
     """
     spark = left.sparkSession
-    limit = max_pairing_rows(spark)
+    limit = limit or max_pairing_rows(spark)
     hot = hot_groups(left, keys, limit)
     if hot is None:
         return join_where(left, right, keys, condition, how)
