@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.operators import areas, clusters, maps, nearest, places, roads, routes
+from trailmill.operators import areas, clusters, corridors, maps, nearest, places, roads, routes
+from trailmill.operators.zones import zone_visits as match_zones
 from trailmill.plans.frames import together
 from trailmill.plans.workspace import new_folder
 from trailmill.sources.tables import read_table, read_tracks, write_result
@@ -58,6 +59,19 @@ def similar_routes(spark: SparkSession, location: str, meters: float = 200.0) ->
     return routes.similar_routes(*read_tracks(spark, location), meters)
 
 
+def frequent_corridors(spark: SparkSession, location: str, min_users: int = 3) -> DataFrame:
+    """The longest sequences of map cells that several users follow, wherever their trips start and end."""
+    return corridors.frequent_corridors(*read_tracks(spark, location), min_users)
+
+
+def zone_visits(spark: SparkSession, location: str, zones: str) -> DataFrame:
+    """Who entered which area, when, and until when.
+
+    `zones` is a Parquet table of polygons: columns that name each, and `corners`, an array of `lat, lon`.
+    """
+    return match_zones(*read_tracks(spark, location), spark.read.parquet(zones))
+
+
 def approx_similar_users(spark: SparkSession, location: str, min_jaccard: float = 0.5) -> DataFrame:
     """Nearly all pairs of users who move through largely the same map cells."""
     return areas.similar_users(*read_tracks(spark, location), min_jaccard)
