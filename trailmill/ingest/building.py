@@ -2,6 +2,7 @@
 
 Track files are read twice and never copied. The first pass leaves one row per file, from which ids and the
 layout of the output follow. The second opens only the accepted files, each in the task that writes its points.
+A checksum per file shows that the points written are those that the first pass judged.
 """
 
 from typing import NamedTuple, Self
@@ -9,17 +10,19 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 
 from trailmill.ingest import parsing
-from trailmill.ingest.parsing import FILE, MAX_POINTS, TRACK_HEADER_LINES
+from trailmill.ingest.parsing import FILE, MAX_POINTS, POINT_VALUES, TRACK_HEADER_LINES
 from trailmill.operators.diaries import first_label_per_interval
+from trailmill.plans.frames import aggregate
 from trailmill.plans.sequences import Sequences
 from trailmill.plans.skew import shuffle_partitions
 from trailmill.plans.workspace import stage
 from trailmill.sources.delivery import Delivery, TextFiles
+from trailmill.sources.ids import NUMBERED_TABLES, Ids
 
 TRIP = ["user_id", "start_date_time", "end_date_time"]
 ACCEPTED = "status = 'accepted'"
 
-_POINT_VALUES = ("lat", "lon", "altitude", "date_days", "date_time")
+_NO_IDS = dict.fromkeys(NUMBERED_TABLES, 0)
 
 
 class DeliveryChanged(RuntimeError):
@@ -73,9 +76,7 @@ def with_modes(files: DataFrame, labels: DataFrame) -> DataFrame:
     return files.join(first_label_per_interval(labels), TRIP, "left").selectExpr(*files.columns, "transportation_mode")
 
 
-def with_ids(
-    files: DataFrame, last_activity_id: int = 0, last_point_id: int = 0, order: list[str] = FILE
-) -> DataFrame:
+def with_ids(files: DataFrame, after: Ids = _NO_IDS, order: list[str] = FILE) -> DataFrame:
     """Give each accepted file an `activity_id`, and a block of point ids from `first_point_id` on.
 
     Ids are dense and follow the names of users and files, so they are the same on every run. Only the
@@ -86,11 +87,22 @@ def with_ids(
     )
     return counted.rows.selectExpr(
         *files.columns,
-        f"IF({ACCEPTED}, {last_activity_id} + n_activities, NULL) AS activity_id",
-        f"IF({ACCEPTED}, {last_point_id} + n_points - n_data_lines + 1, NULL) AS first_point_id",
+        f"IF({ACCEPTED}, {after['activities']} + n_activities, NULL) AS activity_id",
+        f"IF({ACCEPTED}, {after['trackpoints']} + n_points - n_data_lines + 1, NULL) AS first_point_id",
     )
 
 
+def id_ranges(files: DataFrame) -> dict[str, tuple[int, int]]:
+    """Per numbered table, the lowest and highest id that `with_ids` gave; nothing if no file was accepted."""
+    ends = ("min(activity_id)", "max(activity_id)", "min(first_point_id)", "max(first_point_id + n_data_lines - 1)")
+    ids = files.where(ACCEPTED).selectExpr(*ends).first()
+    return {} if ids[0] is None else {"activities": ids[:2], "trackpoints": ids[2:]}
+
+
+def last_ids(files: DataFrame) -> Ids:
+    return {name: highest for name, (_, highest) in id_ranges(files).items()}
+
+
 def activities_of(files: DataFrame) -> DataFrame:
     """One activity per accepted file."""
     return files.where(ACCEPTED).selectExpr(
@@ -108,16 +120,27 @@ def points_of(files: DataFrame, tracks: TextFiles, max_points: int = MAX_POINTS)
     return points.selectExpr(
         f"first_point_id + line_no - {TRACK_HEADER_LINES + 1} AS id",
         "activity_id",
-        *_POINT_VALUES,
+        *POINT_VALUES,
     ).sortWithinPartitions("id")
 
 
-def require_all_points(points: DataFrame, files: DataFrame) -> None:
-    """Raise DeliveryChanged unless the second pass found as many points as the first."""
-    expected = files.where(ACCEPTED).selectExpr("n_data_lines AS n")
-    found = points.selectExpr("-count(date_time) AS n")
-    if missing := expected.unionByName(found).selectExpr("sum(n)").first()[0]:
-        raise DeliveryChanged(f"Files changed during their load: the count of points is off by {abs(missing)}")
+def require_same_points(points: DataFrame, files: DataFrame) -> None:
+    """Raise DeliveryChanged unless the written points of each file have the first pass's count and checksum."""
+    totals = ("min(id) AS first_point_id", "count(*) AS n_data_lines", parsing.checksum("id"))
+    written = aggregate(points.selectExpr("*", parsing.POINT_HASH), ["activity_id"], *totals)
+    _require_none_changed(files.where(ACCEPTED).join(written, written.columns, "left_anti"))
+
+
+def require_same_files(logged: DataFrame, files: DataFrame) -> None:
+    """Raise DeliveryChanged unless two reports agree on every file, in all the columns that both have."""
+    shared = [name for name in files.columns if name in logged.columns]
+    versions = aggregate(logged.select(shared).union(files.select(shared)), shared, "count(*) AS n_reports")
+    _require_none_changed(versions.where("n_reports = 1"))
+
+
+def _require_none_changed(files: DataFrame) -> None:
+    if changed := files.first():
+        raise DeliveryChanged(f"{changed.user_id}/{changed.file_name} is not what it was when its load began")
 
 
 def trace_activities(activities: DataFrame, files: DataFrame) -> DataFrame:
@@ -134,5 +157,5 @@ def trace_points(points: DataFrame, files: DataFrame) -> DataFrame:
         "activity_id",
         *FILE,
         f"id - first_point_id + {TRACK_HEADER_LINES + 1} AS line_no",
-        *_POINT_VALUES,
+        *POINT_VALUES,
     )

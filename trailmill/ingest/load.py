@@ -1,11 +1,12 @@
 """Loading a delivery into empty tables, all at once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from trailmill.ingest.building import ParsedDelivery, activities_of, require_all_points, with_ids
+from trailmill.ingest import building
+from trailmill.ingest.building import ParsedDelivery
 from trailmill.ingest.parsing import MAX_POINTS
 from trailmill.operators import audit
 from trailmill.operators.tracks import owners
@@ -13,49 +14,69 @@ from trailmill.plans.frames import aggregate, together
 from trailmill.plans.workspace import stage
 from trailmill.schemas import MAX_USER_ID_LENGTH, STORED_TABLES
 from trailmill.sources.delivery import Delivery
-from trailmill.sources.publication import Publication
-from trailmill.sources.tables import StoredTables, conform, require_empty
+from trailmill.sources.ids import Ids, highest_ids
+from trailmill.sources.publication import Draft, digests, publish, require_empty_or_pending
+from trailmill.sources.tables import StoredTables, require_empty, table_exists, table_path, write_result
 
 # Written beside the stored tables: what became of every file, and every malformed line.
 FILE_LOG = "load_log/files"
 QUARANTINE = "quarantine/rejected_lines"
 
 
-def publish(
-    tables: StoredTables,
-    change: Publication,
-    logs: Mapping[str, DataFrame],
-    check_points: Callable[[DataFrame], None],
-    max_user_id_length: int = MAX_USER_ID_LENGTH,
-) -> StoredTables:
-    """Check users and activities, draft everything out of sight, check the points, and commit it all at once."""
-    audit.require_none(audit.errors_above_points(tables, max_user_id_length))
-    rows = {name: conform(rows, name) for name, rows in tables.by_name().items()} | dict(logs)
-    drafts = together(tables.spark, (partial(change.draft, *table) for table in rows.items()))
-    drafted = StoredTables(*drafts[: len(tables)])
-    checks = [lambda: check_points(drafted.trackpoints), lambda: audit.require_none(audit.errors_in_points(drafted))]
-    together(tables.spark, checks)
-    change.commit()
-    return StoredTables.read(tables.spark, change.location)
-
-
 def load(
     delivery: Delivery, location: str, max_points: int = MAX_POINTS, max_user_id_length: int = MAX_USER_ID_LENGTH
 ) -> StoredTables:
     """Turn every accepted file into an activity with its points, and every folder into a user.
 
-    Raises TableAlreadyFilled, ConstraintViolation or DeliveryChanged without touching the tables. If an earlier
-    load into `location` stopped while it was publishing, that one is finished instead.
+    Raises TableAlreadyFilled, ConstraintViolation or DeliveryChanged without adding any row. If a load of the
+    same contents with the same limits was stopped after its commit, that one is finished instead.
     """
-    change = Publication(delivery.spark, location, "load")
-    if change.finish():
-        return StoredTables.read(delivery.spark, location)
-    require_empty(delivery.spark, location, *STORED_TABLES)
+    spark = delivery.spark
+    require_empty_or_pending(spark, location, *STORED_TABLES)
     parsed = ParsedDelivery.of(delivery, max_points)
-    files = stage(with_ids(parsed.files()))
-    tables = StoredTables(parsed.users, activities_of(files), parsed.points(files))
-    logs = {FILE_LOG: files, QUARANTINE: parsed.rejected_lines(files)}
-    return publish(tables, change, logs, partial(require_all_points, files=files), max_user_id_length)
+    report = parsed.files()
+
+    def prepare(draft: Draft) -> None:
+        require_empty(spark, location, *STORED_TABLES)
+        used = highest_ids(spark, location)
+        files = stage(building.with_ids(report, used))
+        tables = StoredTables(parsed.users, building.activities_of(files), parsed.points(files))
+        logs = {FILE_LOG: files, QUARANTINE: parsed.rejected_lines(files)}
+        draft_tables(draft, tables, logs, files, used, max_user_id_length)
+
+    request = {"kind": "load", "max_user_id_length": max_user_id_length, **describe(delivery, parsed, report)}
+    publish(spark, location, request, prepare)
+    return StoredTables.read(spark, location)
+
+
+def describe(delivery: Delivery, parsed: ParsedDelivery, files: DataFrame) -> dict[str, object]:
+    """What a request says of its delivery: where it lies, and all that the first pass found in it."""
+    return {"delivery": delivery.uri, "max_points": parsed.max_points, **digests(users=parsed.users, files=files)}
+
+
+def draft_tables(
+    draft: Draft, tables: StoredTables, logs: Mapping[str, DataFrame], files: DataFrame, used: Ids, max_id_length: int
+) -> None:
+    """Check users and activities, draft everything, and check the points. `files` got their ids after `used`."""
+    audit.require_none(audit.errors_above_points(tables, max_id_length))
+    drafts = together(draft.spark, (partial(draft.add, *table) for table in {**tables.by_name(), **logs}.items()))
+    drafted = StoredTables(*drafts[: len(tables)])
+    steps = [
+        lambda: building.last_ids(files),
+        lambda: building.require_same_points(drafted.trackpoints.where(f"id > {used['trackpoints']}"), files),
+        lambda: audit.require_none(audit.errors_in_points(drafted)),
+    ]
+    given, *_ = together(draft.spark, steps)
+    draft.highest_ids = {name: max(highest, given.get(name, 0)) for name, highest in used.items()}
+
+
+def log_files(files: DataFrame, location: str) -> DataFrame:
+    """Log the files for a job that loads a single table. After another such job, they must be the same files."""
+    if not table_exists(files.sparkSession, location, FILE_LOG):
+        return write_result(files, location, FILE_LOG)
+    files = stage(files)
+    building.require_same_files(files.sparkSession.read.parquet(table_path(location, FILE_LOG)), files)
+    return files
 
 
 def point_totals(points: DataFrame) -> DataFrame:

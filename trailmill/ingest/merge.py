@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.ingest.building import ACCEPTED, TRIP, ParsedDelivery, activities_of, require_all_points, with_ids
-from trailmill.ingest.load import FILE_LOG, QUARANTINE, point_totals, publish
+from trailmill.ingest.building import ACCEPTED, TRIP, ParsedDelivery, activities_of, with_ids
+from trailmill.ingest.load import FILE_LOG, QUARANTINE, describe, draft_tables, point_totals
 from trailmill.ingest.parsing import FILE, MAX_POINTS
 from trailmill.operators.diaries import first_label_per_interval
 from trailmill.plans.frames import aggregate
 from trailmill.plans.workspace import stage
 from trailmill.schemas import MAX_USER_ID_LENGTH, STORED_TABLES
 from trailmill.sources.delivery import Delivery
-from trailmill.sources.publication import Publication
+from trailmill.sources.filesystem import Folder
+from trailmill.sources.ids import Ids, highest_ids
+from trailmill.sources.publication import Draft, digests, files_of, finish_pending, publish, require_empty_or_pending
 from trailmill.sources.tables import StoredTables, require_empty, table_path
 
 MERGE_LOG = "load_log/merged"
@@ -19,54 +21,54 @@ _MERGE_LOG_SCHEMA = "activity_id BIGINT, file_name STRING, action STRING"
 
 def merge(
     delivery: Delivery,
-    stored: StoredTables,
+    stored: str,
     location: str,
     max_points: int = MAX_POINTS,
     max_user_id_length: int = MAX_USER_ID_LENGTH,
 ) -> StoredTables:
-    """Write the stored tables plus the delivery to a new `location`.
+    """Write the tables at `stored` plus the delivery to a new `location`.
 
     A trip is a user, a start and an end; of several files for one trip the lowest name counts. Stored
     activities of that trip keep their id and mode and take the file's points, and an unknown trip is
-    inserted. Delivered users are added or get a fresh `has_labels`. Merging twice adds no rows. If an
-    earlier merge into `location` stopped while it was publishing, that one is finished instead.
+    inserted. Delivered users are added or get a fresh `has_labels`. Merging twice adds no rows. Raises
+    TableAlreadyFilled if `location` has rows, unless a stopped run merged the same contents into the same tables.
     """
-    change = Publication(stored.spark, location, "merge")
-    if change.finish():
-        return StoredTables.read(stored.spark, location)
-    require_empty(stored.spark, location, *STORED_TABLES)
+    spark = delivery.spark
+    require_empty_or_pending(spark, location, *STORED_TABLES)
+    finish_pending(spark, stored)
+    before = StoredTables.read(spark, stored)
     parsed = ParsedDelivery.of(delivery, max_points)
     files = stage(parsed.files())
-    targets = stage(_targets(files, stored))
-
-    kept_users = stored.users.join(parsed.users, "id", "left_anti")
-    inserted = activities_of(targets.where("action = 'inserted'"))
-    kept_points = stored.trackpoints.join(targets.where("action = 'replaced'"), "activity_id", "left_anti")
-    merged = StoredTables(
-        kept_users.unionByName(parsed.users),
-        stored.activities.unionByName(inserted),
-        kept_points.unionByName(parsed.points(targets)),
-    )
-    logs = {
-        FILE_LOG: files,
-        QUARANTINE: parsed.rejected_lines(files),
-        MERGE_LOG: targets.select("activity_id", "file_name", "action"),
-    }
 
-    def check_points(points: DataFrame) -> None:
-        require_all_points(points.join(targets, "activity_id", "left_semi"), targets)
+    def prepare(draft: Draft) -> None:
+        require_empty(spark, location, *STORED_TABLES)
+        used = highest_ids(spark, stored)
+        targets = stage(_targets(files, before.activities, used))
+        kept_points = before.trackpoints.join(targets.where("action = 'replaced'"), "activity_id", "left_anti")
+        merged = StoredTables(
+            before.users.join(parsed.users, "id", "left_anti").unionByName(parsed.users),
+            before.activities.unionByName(activities_of(targets.where("action = 'inserted'"))),
+            kept_points.unionByName(parsed.points(targets)),
+        )
+        logs = {
+            FILE_LOG: files,
+            QUARANTINE: parsed.rejected_lines(files),
+            MERGE_LOG: targets.select("activity_id", "file_name", "action"),
+        }
+        draft_tables(draft, merged, logs, targets, used, max_user_id_length)
 
-    return publish(merged, change, logs, check_points, max_user_id_length)
+    request = {"kind": "merge", "max_user_id_length": max_user_id_length, "stored": Folder(spark, stored).uri()}
+    request |= describe(delivery, parsed, files) | digests(stored_files=files_of(spark, stored, STORED_TABLES))
+    publish(spark, location, request, prepare)
+    return StoredTables.read(spark, location)
 
 
-def _targets(files: DataFrame, stored: StoredTables) -> DataFrame:
+def _targets(files: DataFrame, activities: DataFrame, used: Ids) -> DataFrame:
     """One row per activity that takes a file's points, with its `action` and unused ids."""
-    winners = aggregate(
-        files.where(ACCEPTED), TRIP, "min(struct(file_name, status, n_data_lines, transportation_mode)) AS file"
-    )
-    matched = winners.select(*TRIP, "file.*").join(stored.activities.selectExpr(*TRIP, "id AS stored_id"), TRIP, "left")
-    last_ids = (rows.selectExpr("greatest(max(id), 0)").first()[0] for rows in (stored.activities, stored.trackpoints))
-    return with_ids(matched, *last_ids, order=["stored_id", *FILE]).selectExpr(
+    first_file = "min(struct(file_name, status, n_data_lines, checksum, transportation_mode)) AS file"
+    winners = aggregate(files.where(ACCEPTED), TRIP, first_file)
+    matched = winners.select(*TRIP, "file.*").join(activities.selectExpr(*TRIP, "id AS stored_id"), TRIP, "left")
+    return with_ids(matched, used, order=["stored_id", *FILE]).selectExpr(
         "* EXCEPT (activity_id, stored_id)",
         "coalesce(stored_id, activity_id) AS activity_id",
         "IF(stored_id IS NULL, 'inserted', 'replaced') AS action",

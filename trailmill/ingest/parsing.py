@@ -19,6 +19,12 @@ LABEL_HEADER_LINES = 1
 
 FILE = ["user_id", "file_name"]
 
+POINT_VALUES = ("lat", "lon", "altitude", "date_days", "date_time")
+POINT_HASH = f"IF(date_time IS NULL, NULL, xxhash64({', '.join(POINT_VALUES)})) AS point_hash"
+
+# A prime whose square fits a long.
+_MODULUS = 2**31 - 1
+
 # A data line is `lat,lon,unused,altitude,date_days,date,time`. A label line is `date time date time mode`.
 _NUMBER = r"-?[0-9]{1,9}(?:\.[0-9]+)?"
 _TRACK_DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
@@ -82,19 +88,32 @@ def parse_track_lines(track_lines: DataFrame, max_points: int = MAX_POINTS) -> D
     )
 
 
+def checksum(position: str) -> str:
+    """An aggregate over each POINT_HASH of a track, which changes with any value and with the order of the points.
+
+    Positions count from the first point's, so line numbers and point ids give the same result.
+    """
+    residue = f"pmod(point_hash, {_MODULUS})"
+    plain = f"(sum({residue}) % {_MODULUS})"
+    first = f"pmod(min(IF(point_hash IS NULL, NULL, {position})), {_MODULUS})"
+    weighted = f"pmod(sum({residue} * pmod({position}, {_MODULUS}) % {_MODULUS}) - {first} * {plain}, {_MODULUS})"
+    return f"bit_xor(point_hash) ^ (shiftleft({plain}, 31) | {weighted}) AS checksum"
+
+
 def file_report(parsed_lines: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
     """One row per file with its `status`: ignored, oversize, empty, malformed or accepted.
 
     An accepted file starts and ends at the times of its first and last line, which need not be the
-    earliest and the latest.
+    earliest and the latest. The `checksum` covers the points of its well-formed lines.
     """
     files = aggregate(
-        parsed_lines,
+        parsed_lines.selectExpr("*", POINT_HASH),
         FILE,
         f"count_if(line_no > {TRACK_HEADER_LINES}) AS n_data_lines",
         "count(date_time) AS n_well_formed",
         "min_by(date_time, line_no) FILTER (WHERE date_time IS NOT NULL) AS first_time",
         "max_by(date_time, line_no) AS last_time",
+        checksum("line_no"),
     )
     status = f"""CASE WHEN NOT {_IS_TRACK} THEN 'ignored'
                       WHEN n_data_lines > {max_points} THEN 'oversize'
@@ -107,6 +126,7 @@ def file_report(parsed_lines: DataFrame, max_points: int = MAX_POINTS) -> DataFr
         "n_data_lines",
         "IF(status = 'accepted', first_time, NULL) AS start_date_time",
         "IF(status = 'accepted', last_time, NULL) AS end_date_time",
+        "checksum",
     )
 
 

@@ -1,14 +1,17 @@
 """Jobs on a delivery. `location` is its folder tree, or the tables that it has been archived as."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.ingest import building, load, merge, parsing
 from trailmill.ingest.building import ACCEPTED
 from trailmill.ingest.commits import IncrementalLoad
 from trailmill.ingest.parsing import FILE, MAX_POINTS
-from trailmill.plans.workspace import new_folder
-from trailmill.sources.folder_tree import read_delivery, read_diaries
-from trailmill.sources.tables import StoredTables, create_table, read_table, write_result
+from trailmill.operators import audit
+from trailmill.plans.workspace import new_folder, stage
+from trailmill.sources.folder_tree import read_delivery, read_diaries, read_labeled_ids, read_user_dirs
+from trailmill.sources.tables import create_table, read_table, write_result
 
 
 def ingest_dataset(
@@ -33,7 +36,7 @@ def merge_delivery(
 ) -> DataFrame:
     """Write the `stored` tables (by default those at `location`) with a delivery merged in, and report on it."""
     output = output or new_folder(spark, "tables")
-    merge.merge(read_delivery(spark, location), StoredTables.read(spark, stored or location), output)
+    merge.merge(read_delivery(spark, location), stored or location, output)
     return merge.merge_report(spark, output)
 
 
@@ -47,16 +50,16 @@ def relabel_activities(
 
 
 def load_users(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Write the users table of a delivery."""
-    delivery = read_delivery(spark, location)
-    users = building.users_of(delivery.user_dirs, delivery.labeled_ids)
+    """Write the users table of a delivery, without opening any user's folder."""
+    users = stage(building.users_of(read_user_dirs(spark, location), read_labeled_ids(spark, location)))
+    audit.require_none(audit.errors_within(users, "users"))
     return create_table(users, output or new_folder(spark, "tables"), "users")
 
 
 def load_activities(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the activities table of a delivery, and a log of the file that each came from."""
     output = output or new_folder(spark, "tables")
-    files = write_result(building.with_ids(_files_with_modes(spark, location)), output, load.FILE_LOG)
+    files = load.log_files(building.with_ids(_files_with_modes(spark, location)), output)
     return building.trace_activities(create_table(building.activities_of(files), output, "activities"), files)
 
 
@@ -64,14 +67,15 @@ def load_trackpoints(spark: SparkSession, location: str, output: str | None = No
     """Write the trackpoints table of a delivery, and return each point with its file and line."""
     output = output or new_folder(spark, "tables")
     tracks = read_delivery(spark, location).tracks
-    files = write_result(building.with_ids(building.judge_files(tracks)), output, load.FILE_LOG)
-    return building.trace_points(create_table(building.points_of(files, tracks), output, "trackpoints"), files)
+    files = load.log_files(building.with_ids(building.judge_files(tracks)), output)
+    check = partial(building.require_same_points, files=files)
+    return building.trace_points(create_table(building.points_of(files, tracks), output, "trackpoints", check), files)
 
 
 def track_file_report(spark: SparkSession, location: str, max_points: int = MAX_POINTS) -> DataFrame:
     """For each file of a delivery, whether a load would take it, and why not."""
     lines = parsing.parse_track_lines(read_delivery(spark, location).track_lines, max_points)
-    return parsing.file_report(lines, max_points)
+    return parsing.file_report(lines, max_points).drop("checksum")
 
 
 def rejected_lines(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -89,7 +93,7 @@ def scan_labels(spark: SparkSession, location: str) -> DataFrame:
 
 def scan_labeled_ids(spark: SparkSession, location: str) -> DataFrame:
     """The distinct entries in the list of labelled users."""
-    return parsing.listed_users(read_delivery(spark, location).labeled_ids)
+    return parsing.listed_users(read_labeled_ids(spark, location))
 
 
 def scan_track_files(spark: SparkSession, location: str) -> DataFrame:
@@ -109,7 +113,7 @@ def track_bounds(spark: SparkSession, location: str) -> DataFrame:
 
 def match_labels(spark: SparkSession, location: str) -> DataFrame:
     """Every accepted track file with the mode of the diary entry that matches it exactly, if any."""
-    return _files_with_modes(spark, location).where(ACCEPTED).drop("status", "n_data_lines")
+    return _files_with_modes(spark, location).where(ACCEPTED).drop("status", "n_data_lines", "checksum")
 
 
 def _files_with_modes(spark: SparkSession, location: str) -> DataFrame:

@@ -13,10 +13,9 @@ PERSONAL_TABLES = ("users", "activities", "trackpoints", "mode_labels", "fix_fee
 Tables = Mapping[str, DataFrame]
 
 
-def without_users(tables: Tables, user_ids: DataFrame) -> dict[str, DataFrame]:
-    """The PERSONAL_TABLES less all rows of the users in a one-column frame. Ids are compared exactly."""
+def without_users(tables: Tables, erased: DataFrame) -> dict[str, DataFrame]:
+    """The PERSONAL_TABLES less all rows of the users in a staged frame of `user_id`. Ids are compared exactly."""
     # Staging tells Spark the size of the two lists, so the large tables are not shuffled for short ones.
-    erased = stage(user_ids.toDF("user_id").distinct())
     trips = stage(owners(tables["activities"]).join(erased, "user_id", "left_semi").select("activity_id"))
     keys = {"users": erased.toDF("id"), "trackpoints": trips}
     return {

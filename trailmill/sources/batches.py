@@ -5,12 +5,13 @@ and writing the same number again changes nothing. As with Spark's own streaming
 a file system with atomic renames and one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.plans.frames import aggregate
+from trailmill.plans.frames import aggregate, no_rows
 from trailmill.schemas import column_names
 from trailmill.sources.filesystem import Check, Folder, write_whole
 
@@ -36,6 +37,13 @@ class BatchTable:
         names = Folder(self.spark, self.path).names()
         return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
 
+    def next_batch(self) -> int:
+        """The first free number of a table whose batches count up from 0. It is searched for, so none are listed."""
+        limit = 1
+        while self.has(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2, key=lambda batch: not self.has(batch))
+
     def has(self, batch: int) -> bool:
         return Folder(self.spark, self._path_of(batch)).exists()
 
@@ -57,7 +65,7 @@ class BatchTable:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, batch BIGINT"
         if not paths:
-            return self.spark.range(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _path_of(self, batch: int) -> str:

@@ -7,6 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.plans.skew import shuffle_partitions
+from trailmill.sources.filesystem import Folder
 from trailmill.sources.tables import read_table
 
 FILE_KEY = ["user_dir", "file_name"]
@@ -37,16 +38,14 @@ class TextFiles:
         """Keep the files whose `user_dir` and `file_name` meet a condition."""
         return replace(self, rows=self.rows.where(condition))
 
-    def without(self, files: DataFrame) -> Self:
-        """Leave out the files that `files` names by `user_id` and `file_name`."""
-        return self._match(files.select("user_id", "file_name"), "left_anti")
+    def names(self) -> DataFrame:
+        """Each file's `user_id, file_name`."""
+        return self.rows.selectExpr("user_dir AS user_id", "file_name").distinct()
 
     def only(self, files: DataFrame, *columns: str) -> Self:
         """Keep just the files that `files` names once by `user_id` and `file_name`, adding its SQL `columns`."""
-        return self._match(files.selectExpr("user_id", "file_name", *columns), "inner")
-
-    def _match(self, files: DataFrame, how: str) -> Self:
-        return replace(self, rows=self.rows.join(files.withColumnRenamed("user_id", "user_dir"), FILE_KEY, how))
+        wanted = files.selectExpr("user_id AS user_dir", "file_name", *columns)
+        return replace(self, rows=self.rows.join(wanted, FILE_KEY))
 
 
 class Diaries(NamedTuple):
@@ -62,8 +61,9 @@ class Diaries(NamedTuple):
 
 @dataclass(frozen=True)
 class Delivery:
-    """The folders and lines of a delivery, with the schemas of the same names in `trailmill.schemas`."""
+    """The folders and lines of the delivery at `uri`, with the schemas of the same names in `trailmill.schemas`."""
 
+    uri: str
     user_dirs: DataFrame
     label_lines: DataFrame
     labeled_ids: DataFrame
@@ -73,7 +73,8 @@ class Delivery:
     def from_tables(cls, spark: SparkSession, location: str) -> Self:
         """A delivery that has been archived as tables of lines."""
         tracks = TextFiles(read_table(spark, location, "track_lines"))
-        return cls(read_table(spark, location, "user_dirs"), *Diaries.from_tables(spark, location), tracks)
+        user_dirs = read_table(spark, location, "user_dirs")
+        return cls(Folder(spark, location).uri(), user_dirs, *Diaries.from_tables(spark, location), tracks)
 
     @property
     def spark(self) -> SparkSession:

@@ -35,6 +35,15 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Put a new, small file into the folder."""
+        with closing(self._system.create(self._path_class(self._path, name), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._path_class(self._path, name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def remove(self) -> None:
         """Only for scratch folders that the caller has just made."""
         self._system.delete(self._path, True)

@@ -5,14 +5,12 @@
     <dataset>/Data/<user>/**/<track file>
 
 Spark's own file sources cannot be used: they pass over empty folders and over names that start with `_`
-or `.`, and they keep the whole listing in one process. Here tasks list and read through Arrow's file
-systems (local, HDFS, S3 and GCS), and the listing is itself a table.
+or `.`, and they keep the whole listing in one process. Here the listing is itself a table, and tasks
+read through Arrow's file systems (local, HDFS, S3 and GCS).
 """
 
-import os
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,24 +21,18 @@ from trailmill.plans.workspace import stage
 from trailmill.schemas import schema_of
 from trailmill.sources.delivery import FILE_KEY, Delivery, Diaries, TextFiles
 from trailmill.sources.filesystem import Folder
+from trailmill.sources.listing import list_tree, open_file_system
 from trailmill.sources.tables import read_table
 
 DATA_FOLDER = "Data"
 LABELED_IDS_FILE = "labeled_ids.txt"
 LABELS_FILE = "labels.txt"
 
-# Folders are dealt out among the tasks anew at each of the first levels, so that one user's subfolders
-# are listed in parallel. The last level is walked to the bottom.
-LISTING_LEVELS = 4
-
 # Longer files are read by several tasks.
 SPLIT_BYTES = 32 * 2**20
 
-ENTRIES_PER_BATCH = 10_000
 CHARACTERS_PER_BATCH = 2**20
 
-_ENTRY_SCHEMA = "path STRING, size BIGINT, is_folder BOOLEAN, level INT"
-
 
 def read_delivery(spark: SparkSession, location: str) -> Delivery:
     """The delivery at `location`, whether that holds a folder tree or its archived tables."""
@@ -54,7 +46,14 @@ def read_user_dirs(spark: SparkSession, location: str) -> DataFrame:
     data = Folder(spark, f"{location}/{DATA_FOLDER}")
     if not data.exists():
         return read_table(spark, location, "user_dirs")
-    return _list_tree(spark, data.uri(), n_levels=1).where("is_folder").selectExpr("path AS user_dir")
+    return list_tree(spark, data.uri(), max_depth=1).where("is_folder").selectExpr("path AS user_dir")
+
+
+def read_labeled_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Just the lines of a delivery's list of labelled users."""
+    if not Folder(spark, f"{location}/{DATA_FOLDER}").exists():
+        return read_table(spark, location, "labeled_ids")
+    return spark.read.schema(schema_of("labeled_ids")).text(f"{location}/{LABELED_IDS_FILE}", lineSep="\n")
 
 
 def read_diaries(spark: SparkSession, location: str, split_bytes: int = SPLIT_BYTES) -> Diaries:
@@ -73,73 +72,25 @@ def read_folder_tree(spark: SparkSession, dataset: str, split_bytes: int = SPLIT
     data = Folder(spark, f"{dataset}/{DATA_FOLDER}")
     if not data.exists():
         raise FileNotFoundError(f"{dataset} has no {DATA_FOLDER} folder")
-    entries = stage(_list_tree(spark, data.uri(), LISTING_LEVELS))
+    entries = list_tree(spark, data.uri())
     sizes = entries.where("NOT is_folder AND contains(path, '/')").selectExpr(
         "substring_index(path, '/', 1) AS user_dir", "substring(path, instr(path, '/') + 1) AS file_name", "size"
     )
     files = _text_files(sizes, data.uri(), split_bytes)
     user_dirs = entries.where("is_folder AND NOT contains(path, '/')").selectExpr("path AS user_dir")
-    return Delivery(user_dirs, *_diaries(files, dataset), files.where(f"file_name != '{LABELS_FILE}'"))
+    tracks = files.where(f"file_name != '{LABELS_FILE}'")
+    return Delivery(Folder(spark, dataset).uri(), user_dirs, *_diaries(files, dataset), tracks)
 
 
 def _diaries(files: TextFiles, dataset: str) -> Diaries:
-    reader = files.rows.sparkSession.read.schema(schema_of("labeled_ids"))
     lines = files.where(f"file_name = '{LABELS_FILE}'").lines().drop("file_name")
-    return Diaries(lines, reader.text(f"{dataset}/{LABELED_IDS_FILE}", lineSep="\n"))
+    return Diaries(lines, read_labeled_ids(files.rows.sparkSession, dataset))
 
 
 def _text_files(sizes: DataFrame, root: str, split_bytes: int) -> TextFiles:
     return TextFiles(_splits(sizes, root, split_bytes), partial(_read_lines, root=root))
 
 
-def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop URI, and the URI's path in it."""
-    scheme, path = uri.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    authority, _, path = path.removeprefix("//").partition("/")
-    system, top = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return system, f"{top.rstrip('/')}/{path}"
-
-
-def _list_tree(spark: SparkSession, root: str, n_levels: int) -> DataFrame:
-    """Every file and folder on the first levels, by its `path` below `root`."""
-    entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "0L AS size", "true AS is_folder", "0 AS level")
-    for level in range(n_levels):
-        dealt = entries.repartition(shuffle_partitions(spark), "path") if level else entries
-        entries = dealt.mapInArrow(partial(_open_folders, root=root, level=level), _ENTRY_SCHEMA)
-    return entries.where("level > 0").drop("level")
-
-
-def _open_folders(batches: Iterable[pa.RecordBatch], root: str, level: int) -> Iterator[pa.RecordBatch]:
-    """Pass all entries on, and add the contents of the folders that were found at `level`."""
-    system, top = open_file_system(root)
-    for batch in batches:
-        yield batch
-        folders = (entry["path"] for entry in batch.to_pylist() if entry["is_folder"] and entry["level"] == level)
-        entries = (
-            {"path": path[len(top) + 1 :], "size": size, "is_folder": is_folder, "level": level + 1}
-            for folder in folders
-            for path, size, is_folder in _contents(system, f"{top}/{folder}".rstrip("/"), level == LISTING_LEVELS - 1)
-        )
-        while portion := list(islice(entries, ENTRIES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(portion, batch.schema)
-
-
-def _contents(system: fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, int, bool]]:
-    """`path, size, is_folder`. Mounted folders are streamed; Arrow lists a remote one in a single call."""
-    if isinstance(system, fs.LocalFileSystem):
-        entries = (system.get_file_info(entry.path) for entry in os.scandir(folder))
-    else:
-        entries = system.get_file_info(fs.FileSelector(folder))
-    for entry in entries:
-        is_folder = entry.type == fs.FileType.Directory
-        if is_folder or entry.is_file:
-            yield entry.path, entry.size or 0, is_folder
-        if is_folder and recursive:
-            yield from _contents(system, entry.path, recursive)
-
-
 def _measure_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Add the size of each named file that exists."""
     system, top = open_file_system(root)

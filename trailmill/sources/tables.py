@@ -1,13 +1,14 @@
 """Parquet tables, kept as `<location>/<name>.parquet`."""
 
+import uuid
 from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.plans.frames import together
+from trailmill.plans.frames import no_rows, together
 from trailmill.schemas import STORED_TABLES, column_names, schema_of
-from trailmill.sources.filesystem import Folder, write_whole
+from trailmill.sources.filesystem import Check, Folder, write_whole
 
 # SQL statements may name the stored tables in the plural or in the singular.
 SINGULAR_NAMES = {"users": "User", "activities": "Activity", "trackpoints": "TrackPoint"}
@@ -26,6 +27,17 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return read_as(spark, table_path(location, name), name)
 
 
+def table_exists(spark: SparkSession, location: str, name: str) -> bool:
+    return Folder(spark, table_path(location, name)).exists()
+
+
+def read_or_empty(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Like `read_table`, but a table that has yet to be created has no rows."""
+    if table_exists(spark, location, name):
+        return read_table(spark, location, name)
+    return no_rows(spark, schema_of(name))
+
+
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files at any path, with the declared schema of the table `name`."""
     schema = schema_of(name)
@@ -40,30 +52,27 @@ def read_tracks(spark: SparkSession, location: str) -> tuple[DataFrame, DataFram
 def require_empty(spark: SparkSession, location: str, *names: str) -> None:
     """Raise TableAlreadyFilled unless each of the tables is absent or has no rows."""
     for name in names:
-        if Folder(spark, table_path(location, name)).exists() and not read_table(spark, location, name).isEmpty():
+        if table_exists(spark, location, name) and not read_table(spark, location, name).isEmpty():
             raise TableAlreadyFilled(f"{table_path(location, name)} already holds rows")
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
-    """The declared columns of a table, in their order and with their types."""
+def conform(rows: DataFrame, name: str, *more: str) -> DataFrame:
+    """The declared columns of a table, in their order and with their types, and `more` SQL columns."""
     fields = (field.split() for field in schema_of(name).split(", "))
-    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in fields))
+    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in fields), *more)
 
 
-def append_table(rows: DataFrame, location: str, name: str) -> DataFrame:
-    """Create a declared table if it is absent, add `rows` and return the table."""
-    path = table_path(location, name)
-    if Folder(rows.sparkSession, path).exists():
-        conform(rows, name).write.parquet(path, mode="append")
-    else:
-        write_whole(conform(rows, name), path)
-    return read_table(rows.sparkSession, location, name)
+def create_table(rows: DataFrame, location: str, name: str, check: Check | None = None) -> DataFrame:
+    """Fill a declared table at once and return it. One that has rows is refused, so a second run doubles nothing."""
+    spark, path = rows.sparkSession, table_path(location, name)
+    require_empty(spark, location, name)
+    write_whole(conform(rows, name), place_for_rows(spark, path), check=check)
+    return read_table(spark, location, name)
 
 
-def create_table(rows: DataFrame, location: str, name: str) -> DataFrame:
-    """Like `append_table`, but refuse a table that has rows, so that a second run doubles nothing."""
-    require_empty(rows.sparkSession, location, name)
-    return append_table(rows, location, name)
+def place_for_rows(spark: SparkSession, table: str) -> str:
+    """Where one rename can show a folder of new rows: as the table itself if that is absent, and else inside it."""
+    return f"{table}/added-{uuid.uuid4().hex}" if Folder(spark, table).exists() else table
 
 
 def write_result(rows: DataFrame, location: str, name: str, partition_by: str | None = None) -> DataFrame:
@@ -94,7 +103,7 @@ class StoredTables(NamedTuple):
     def create_at(self, location: str) -> Self:
         """Write all three tables to a location where they are absent or empty, and read them back."""
         require_empty(self.spark, location, *STORED_TABLES)
-        writes = (partial(append_table, rows, location, name) for name, rows in self.by_name().items())
+        writes = (partial(create_table, rows, location, name) for name, rows in self.by_name().items())
         return type(self)(*together(self.spark, writes))
 
     def sql(self, statement: str) -> DataFrame:

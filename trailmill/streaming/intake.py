@@ -58,10 +58,12 @@ class IngestTracks(StreamJob):
 
     A file that lands again, in the same batch or a later one, adds nothing. If two versions of it land in
     one batch, the lines in which they differ count as blank, so the file is quarantined and not spliced.
+    Loads in commits and inserts may add to the same tables before, between and after its batches.
     """
 
     input_table = "track_lines"
     static_tables = ("label_lines", "labeled_ids")
+    shares_tables = True
 
     def __init__(
         self,
@@ -76,9 +78,8 @@ class IngestTracks(StreamJob):
         self.load = IncrementalLoad(spark, location, max_points)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        unseen = self.load.unseen(TextFiles(rows), batch).lines()
-        once = aggregate(unseen, [*FILE_KEY, "line_no"], "IF(min(line) = max(line), min(line), '') AS line")
-        self.load.commit(batch, TextFiles(stage(once, self.spark)), self.labels)
+        once = aggregate(rows, [*FILE_KEY, "line_no"], "IF(min(line) = max(line), min(line), '') AS line")
+        self.load.add_files(TextFiles(stage(once, self.spark)), self.labels)
 
     def result(self) -> DataFrame:
         return self.load.stored_files()

@@ -40,6 +40,8 @@ class StreamJob(ABC):
 
     input_table: str
     static_tables: Sequence[str] = ()
+    # Whether the job recognises stored rows without the numbers of its batches, and so can join other writers.
+    shares_tables = False
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -68,7 +70,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an `interval`, such as '1 minute', the job stops once it has caught up."""
-        existing = Folder(self.spark, self.location).names()
+        existing = [] if self.shares_tables else Folder(self.spark, self.location).names()
         if CHECKPOINT not in existing and any(name.endswith(".parquet") for name in existing):
             # Batches would be numbered from 0 again, and be mistaken for ones that are already stored.
             raise TableAlreadyFilled(f"{self.location} holds tables but no checkpoint to resume from")
