@@ -1,11 +1,10 @@
-import pyarrow as pa
 import pytest
 
 from tests import awkward
 from tests.building import at, delivery_tables, label_line, track_file, write_tree
 from tests.comparison import assert_rows
 from trailmill.jobs import loading
-from trailmill.sources import folder_tree
+from trailmill.sources import listing
 from trailmill.sources.folder_tree import SPLIT_BYTES, read_folder_tree
 
 
@@ -39,21 +38,19 @@ def test_missing_dataset_is_an_error(spark, tmp_path):
         read_folder_tree(spark, str(tmp_path))
 
 
-def test_diaries_are_read_without_listing_any_user_folder(spark, tmp_path, monkeypatch):
-    files = {"u/labels.txt": ["header", label_line(at(0), at(5), "bus")], "u/t.plt": track_file(1), "v/": []}
-    dataset, open_folders = write_tree(tmp_path, files, ["u", "v"]), folder_tree._open_folders
+def test_users_lists_and_diaries_are_read_without_listing_any_user_folder(spark, tmp_path, monkeypatch):
+    files = {"u/labels.txt": ["header", label_line(at(0), at(5), "bus")], "u/t.plt": track_file(1), "v/": [], "w/": []}
+    dataset, mounted_pager = write_tree(tmp_path, files, ["u", "v"]), listing.mounted_pager
 
-    def open_only_the_top(batches, root, level):
-        if level > 0:
-            raise PermissionError(root)
-        return open_folders(batches, root, level)
+    def open_only_the_top(root, folder):
+        if folder:
+            raise PermissionError(folder)
+        return mounted_pager(root)(folder)
 
-    monkeypatch.setattr(folder_tree, "_open_folders", open_only_the_top)
+    monkeypatch.setitem(listing.PAGERS, "file", lambda root: lambda folder: open_only_the_top(root, folder))
     assert_rows(loading.scan_labels(spark, dataset), [("u", 2, at(0), at(5), "bus")])
-
-
-def test_a_large_folder_is_passed_on_in_bounded_batches(tmp_path, monkeypatch):
-    write_tree(tmp_path, {f"{n}/": [] for n in range(25)})
-    monkeypatch.setattr(folder_tree, "ENTRIES_PER_BATCH", 10)
-    top = pa.RecordBatch.from_pylist([{"path": "", "size": 0, "is_folder": True, "level": 0}])
-    assert [len(batch) for batch in folder_tree._open_folders([top], f"file:{tmp_path}/Data", 0)] == [1, 10, 10, 5]
+    assert_rows(loading.load_users(spark, dataset), [("u", True), ("v", True), ("w", False)])
+    with pytest.raises(Exception, match="PermissionError"):
+        loading.scan_track_files(spark, dataset)
+    monkeypatch.setitem(listing.PAGERS, "file", None)
+    assert_rows(loading.scan_labeled_ids(spark, dataset), [("u",), ("v",)])

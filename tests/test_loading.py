@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
-from tests.building import delivery_tables, read_rows, snapshot, track_file, write_tree
+from tests.building import HEADER, at, data_line, delivery_tables, read_rows, snapshot, track_file, write_tree
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 from trailmill.ingest import building, building_sql, parsing_sql
 from trailmill.ingest.building import DeliveryChanged
@@ -96,7 +96,7 @@ def test_failing_at_each_rename_in_turn_ends_like_an_unbroken_load(spark, store,
         rename(folder, path)
 
     monkeypatch.setattr(Folder, "publish_as", fail_once_per_target)
-    for _ in ("commit", *STORED_TABLES, FILE_LOG, QUARANTINE, "finish"):
+    for _ in ("commit", "ids", *STORED_TABLES, FILE_LOG, QUARANTINE, "finish"):
         with pytest.raises(Interrupted):
             job(spark, delivery, output=output)
     job(spark, delivery, output=output)
@@ -129,6 +129,48 @@ def test_a_file_that_shrinks_between_the_two_passes_stops_the_load(spark, tmp_pa
     assert not list(Path(output).glob("[!_]*"))
 
 
+# Made-up edits that keep a file's size, its number of lines, and its first and last time.
+ORIGINAL = track_file(1, 2, 3, 4)
+MOVED = [*HEADER, *(data_line(at(second), lat=41.0 if second == 2 else 40.0) for second in (1, 2, 3, 4))]
+SWAPPED = track_file(1, 3, 2, 4)
+BROKEN = [line.replace("12:00:02", "12:00:xx") for line in ORIGINAL]
+
+
+@pytest.mark.parametrize(
+    "job, edited",
+    [
+        (loading.ingest_dataset, MOVED),
+        (loading.ingest_in_commits, SWAPPED),
+        (loading.merge_delivery, SWAPPED),
+        (loading.load_trackpoints, MOVED),
+        (loading.load_trackpoints, BROKEN),
+    ],
+)
+def test_a_file_edited_between_the_passes_stops_every_load(spark, store, tmp_path, output, monkeypatch, job, edited):
+    dataset = write_tree(tmp_path / "tree", {"u/s.plt": track_file(8, 9), "u/t.plt": ORIGINAL})
+    judge = building.judge_files
+
+    def judge_then_edit(*arguments):
+        report = judge(*arguments)
+        write_tree(tmp_path / "tree", {"u/t.plt": edited})
+        return report
+
+    monkeypatch.setattr(building, "judge_files", judge_then_edit)
+    with pytest.raises(DeliveryChanged, match="u/t.plt"):
+        job(spark, dataset, output=output, **({"stored": store()} if job is loading.merge_delivery else {}))
+    assert not list(Path(output).glob("trackpoints.parquet/[!_]*"))
+
+
+def test_tables_loaded_one_by_one_must_come_from_the_same_files(spark, store, output):
+    delivery, edited = (store(**delivery_tables({"u/t.plt": lines})) for lines in (ORIGINAL, MOVED))
+    loading.load_users(spark, delivery, output)
+    loading.load_activities(spark, delivery, output)
+    with pytest.raises(DeliveryChanged, match="u/t.plt"):
+        loading.load_trackpoints(spark, edited, output)
+    assert loading.load_trackpoints(spark, delivery, output).count() == 4
+    assert_rows(errors(StoredTables.read(spark, output)), [])
+
+
 @pytest.mark.parametrize("before_table", [FILE_LOG, "trackpoints", FINISHED_LOG])
 def test_resumed_load_equals_an_unbroken_one(spark, awkward_tables, loaded, output, before_table):
     interrupt_load(spark, awkward_tables, output, before_table, n_commits=2)
@@ -149,8 +191,9 @@ def test_resumed_load_equals_an_unbroken_one(spark, awkward_tables, loaded, outp
 
 def test_resume_refuses_a_file_that_changed_halfway(spark, store, output):
     interrupt_load(spark, store(**delivery_tables({"u/t.plt": track_file(1, 2)})), output, "trackpoints", n_commits=1)
-    with pytest.raises(DeliveryChanged, match="u/t.plt"):
-        loading.ingest_in_commits(spark, store(**delivery_tables({"u/t.plt": track_file(1, 2, 3)})), output)
+    for lines in (track_file(1, 2, 3), track_file(1, 2, altitude=1)):
+        with pytest.raises(DeliveryChanged, match="u/t.plt"):
+            loading.ingest_in_commits(spark, store(**delivery_tables({"u/t.plt": lines})), output)
 
 
 def test_later_run_takes_only_the_files_that_landed_since(spark, tmp_path, output):
