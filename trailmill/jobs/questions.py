@@ -1,10 +1,14 @@
 """The thirteen standing questions about the stored tables, their corrected forms, and the report of all."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.functions.closeness import Closeness
-from trailmill.jobs.reporting import write_answers
+from trailmill.jobs.reporting import Question, shared, write_answers
 from trailmill.operators import altitude, distance, duplicates, gaps, proximity, usage
+from trailmill.operators.stretches import Stretches
 from trailmill.plans.workspace import new_folder
 from trailmill.sources.tables import StoredTables, read_table, read_tracks
 
@@ -110,7 +114,20 @@ STANDING_QUESTIONS = (
     most_used_mode,
 )
 
+# The questions that need the points in order. A report answers them all from one pass.
+_FROM_STRETCHES = {
+    altitude_gain: Stretches.altitude_gain,
+    longest_daily_distance: Stretches.longest_finished_run,
+    invalid_activity_counts: Stretches.invalid_activity_counts,
+}
+
 
 def answer_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the answer to every standing question under its name, and count its rows and users."""
-    return write_answers(spark, location, output or new_folder(spark, "answers"), STANDING_QUESTIONS)
+    stretches = shared(lambda: Stretches.of(*read_tracks(spark, location)))
+    asked = [_from_stretches(one, stretches) if one in _FROM_STRETCHES else one for one in STANDING_QUESTIONS]
+    return write_answers(spark, location, output or new_folder(spark, "answers"), asked)
+
+
+def _from_stretches(question: Question, stretches: Callable[[], Stretches]) -> Question:
+    return wraps(question)(lambda spark, location: _FROM_STRETCHES[question](stretches()))

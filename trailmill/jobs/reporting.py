@@ -1,11 +1,12 @@
 """Running several jobs as one report."""
 
+import threading
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.plans.frames import together, union_all
+from trailmill.plans.frames import Result, together, union_all
 from trailmill.sources.tables import write_result
 
 Question = Callable[[SparkSession, str], DataFrame]
@@ -32,6 +33,17 @@ def write_answers(spark: SparkSession, location: str, output: str, questions: Se
     return union_all(outcomes)
 
 
+def shared(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that several answers need. The first to ask computes it, while the others wait for it."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def _count_answer(name: str, answer: DataFrame) -> DataFrame:
     counts = {"n_users": "max(n_users)", "user_id": "count(DISTINCT user_id)", "top_user": "count(DISTINCT top_user)"}
     n_users = next((counts[column] for column in answer.columns if column in counts), "CAST(NULL AS BIGINT)")

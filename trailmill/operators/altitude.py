@@ -51,7 +51,12 @@ def altitude_gain(
     """
     climbs = aggregate(
         _steps_within(points).rows, ["activity_id"], "sum(greatest(step_feet, 0)) AS feet", *_END_ALTITUDES
-    ).join(owners(activities), "activity_id")
+    )
+    return top_climbers(climbs.join(owners(activities), "activity_id"), count, across_activities)
+
+
+def top_climbers(climbs: DataFrame, count: int, across_activities: bool) -> DataFrame:
+    """`altitude_gain`, from each activity's user, the `feet` climbed in it, and its first and last known altitude."""
     if across_activities:
         climbs = _steps_between(checkpoint(climbs)).selectExpr("user_id", "feet + greatest(step_feet, 0) AS feet")
     per_user = aggregate(climbs, ["user_id"], "sum(feet) AS feet").where("feet > 0")

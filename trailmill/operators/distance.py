@@ -11,6 +11,8 @@ from trailmill.plans.frames import aggregate
 from trailmill.plans.sequences import Sequences
 from trailmill.plans.workspace import stage
 
+STRETCH = ["activity_id", "stretch", "user_id", "transportation_mode", "day"]
+
 
 def segment_distances(activities: DataFrame, points: DataFrame) -> DataFrame:
     """The length, duration and speed of every segment. The speed is null unless the clock ran forward."""
@@ -43,11 +45,13 @@ def daily_distance(activities: DataFrame, points: DataFrame) -> DataFrame:
         .with_previous(previous_day="day")
         .with_running_sum(stretch="IF(day = previous_day, 0, 1)")
     )
-    stretches = aggregate(
-        numbered.rows, ["activity_id", "stretch", "user_id", "transportation_mode", "day"], "sum(km) AS km"
-    )
+    return runs_of(stage(aggregate(numbered.rows, STRETCH, "sum(km) AS km")))
+
+
+def runs_of(stretches: DataFrame) -> DataFrame:
+    """`daily_distance`, from the staged `km` of each STRETCH."""
     runs = (
-        Sequences.per_group(stage(stretches), ["user_id"], ["activity_id", "stretch"])
+        Sequences.per_group(stretches, ["user_id"], ["activity_id", "stretch"])
         .with_previous(previous_day="day")
         .with_running_sum(run="IF(day = previous_day, 0, 1)")
         .with_next(next_run="IF(day = previous_day, NULL, run)")
@@ -72,7 +76,11 @@ def _longest_per_mode(totals: DataFrame) -> DataFrame:
 
 def longest_finished_run(activities: DataFrame, points: DataFrame) -> DataFrame:
     """Per mode, the user with the longest run. A run counts once another follows, so no user's last does."""
-    return _longest_per_mode(daily_distance(activities, points).where("NOT last_run")).drop("day")
+    return longest_finished(daily_distance(activities, points))
+
+
+def longest_finished(runs: DataFrame) -> DataFrame:
+    return _longest_per_mode(runs.where("NOT last_run")).drop("day")
 
 
 def longest_calendar_day(activities: DataFrame, points: DataFrame) -> DataFrame:

@@ -23,8 +23,15 @@ def invalid_activity_counts(
     activities: DataFrame, points: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS
 ) -> DataFrame:
     """Per user, how many activities pause for longer than the limit. Users without any are absent."""
-    pauses = with_gaps(points).rows.where(f"gap_seconds > {max_gap_seconds}")
-    invalid = pauses.select("activity_id").distinct().join(owners(activities), "activity_id")
+    pauses = with_gaps(points).rows.where(is_pause(max_gap_seconds))
+    return counts_per_user(pauses.select("activity_id").distinct().join(owners(activities), "activity_id"))
+
+
+def is_pause(max_gap_seconds: int = MAX_GAP_SECONDS) -> str:
+    return f"gap_seconds > {max_gap_seconds}"
+
+
+def counts_per_user(invalid: DataFrame) -> DataFrame:
     return aggregate(invalid, ["user_id"], "count(*) AS invalid_activities")
 
 
