@@ -1,18 +1,19 @@
 """The trips that passed nearest to given positions, however far away that is.
 
 Points are summarised in nested Earth-centred cubes. Each position descends from the largest to the smallest.
-A cube with k trips in it shows that the k-th nearest trip is no further than the far corner of its points'
-bounding box, and cubes beyond that are not opened. So a position reads only the points around its answers,
-be it inside a city or far from any track.
+Every cube names up to k of its trips, each by one point. The k-th nearest trip is no further than the k-th nearest
+of those that a position has seen, in whichever cubes, and cubes beyond that are not opened. So a position reads
+only the points around its answers, be it inside a city or far from any track.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailmill.functions.geo import AXES, EARTH_RADIUS_METERS, IN_RANGE, XYZ_COLUMNS, distance_meters
 from trailmill.functions.grid import bounding_box
 from trailmill.operators.tracks import owners
+from trailmill.plans import skew
 from trailmill.plans.frames import aggregate
-from trailmill.plans.skew import broadcast_if_small, spread_join
 from trailmill.plans.workspace import stage
 
 # The width of the cubes on each level, as powers of two in metres. The first one holds the whole Earth.
@@ -23,6 +24,7 @@ _SLACK_METERS = 0.01
 
 _BOX = [f"{axis}_{end}" for axis in AXES for end in ("low", "high")]
 _MERGED_BOX = [f"{'min' if side.endswith('low') else 'max'}({side}) AS {side}" for side in _BOX]
+_FIRST_POINT = ["min(point_id) AS point_id", *(f"min_by({axis}, point_id) AS {axis}" for axis in AXES)]
 
 
 def nearest_trips(activities: DataFrame, points: DataFrame, positions: DataFrame, k: int = 5) -> DataFrame:
@@ -33,9 +35,9 @@ def nearest_trips(activities: DataFrame, points: DataFrame, positions: DataFrame
     key = positions.columns[0]
     seekers = positions.where(IN_RANGE).selectExpr(f"{key} AS seeker", "lat AS own_lat", "lon AS own_lon", *XYZ_COLUMNS)
     spots = stage(_spots(activities, points, k))
-    nearby = stage(_descend(seekers, stage(_cubes(spots)), k))
+    nearby = stage(_descend(seekers, stage(_cubes(spots, k)), k))
     meters = distance_meters("own_lat", "own_lon", "lat", "lon")
-    pairs = spread_join(nearby, spots.drop(*AXES), ["cube"]).selectExpr("*", f"{meters} AS meters")
+    pairs = skew.spread_join(nearby, spots.drop(*AXES), ["cube"]).selectExpr("*", f"{meters} AS meters")
     closest = "min(struct(round(meters, 3) AS rounded, point_id, date_time, meters)) AS closest"
     trips = aggregate(pairs, ["seeker", "activity_id", "user_id"], closest)
     rank = "row_number() OVER (PARTITION BY seeker ORDER BY closest.rounded, activity_id) AS rank"
@@ -64,35 +66,48 @@ def _cube(level: int | str, suffix: str = "") -> str:
     return f"({' | '.join(f'shiftleft({index}, {21 * n})' for n, index in enumerate(indexes))})"
 
 
-def _cubes(spots: DataFrame) -> DataFrame:
-    """Every occupied cube with its `level`, `parent`, `n_trips` and bounding box."""
+def _cubes(spots: DataFrame, k: int) -> DataFrame:
+    """Bounding boxes by `level` and `parent`: of every occupied `cube`, and of a point of its `k` lowest `trip`s."""
     # A trip is reduced to a box per second-smallest cube before it is repeated for all the larger ones.
-    smallest = aggregate(spots, ["cube", "activity_id"], *bounding_box(AXES)).selectExpr("*", f"{LEVELS[-1]} AS level")
-    coarser = spots.selectExpr("activity_id", *AXES, f"{_cube(LEVELS[-2])} AS cube")
+    smallest = aggregate(spots, ["cube", "activity_id"], *bounding_box(AXES), *_FIRST_POINT)
+    coarser = spots.selectExpr("activity_id", "point_id", *AXES, f"{_cube(LEVELS[-2])} AS cube")
     on_levels = (
-        aggregate(coarser, ["cube", "activity_id"], *bounding_box(AXES))
-        .selectExpr("activity_id", *_BOX, f"explode(array{LEVELS[1:-1]}) AS level")
+        aggregate(coarser, ["cube", "activity_id"], *bounding_box(AXES), *_FIRST_POINT)
+        .selectExpr("* EXCEPT (cube)", f"explode(array{LEVELS[1:-1]}) AS level")
         .selectExpr("*", f"{_cube('level', '_low')} AS cube")
     )
-    passes = aggregate(on_levels, ["level", "cube", "activity_id"], *_MERGED_BOX).unionByName(smallest)
-    cubes = aggregate(passes, ["level", "cube"], "count(*) AS n_trips", *_MERGED_BOX)
-    return cubes.selectExpr("*", f"{_cube(f'level + {LEVELS[0] - LEVELS[1]}', '_low')} AS parent")
+    passes = aggregate(on_levels, ["level", "cube", "activity_id"], *_MERGED_BOX, *_FIRST_POINT)
+    passes = stage(passes.unionByName(smallest.selectExpr("*", f"{LEVELS[-1]} AS level")))
+    ranked = passes.selectExpr("*", "row_number() OVER (PARTITION BY level, cube ORDER BY activity_id) AS nth")
+    point = (f"{side[0]} AS {side}" for side in _BOX)
+    named = ranked.where(f"nth <= {k}").selectExpr("level", "activity_id AS trip", *point)
+    boxes = aggregate(passes, ["level", "cube"], *_MERGED_BOX).unionByName(named, allowMissingColumns=True)
+    return boxes.selectExpr("*", f"{_cube(f'level + {LEVELS[0] - LEVELS[1]}', '_low')} AS parent")
 
 
 def _descend(seekers: DataFrame, cubes: DataFrame, k: int) -> DataFrame:
     """The smallest cubes that can hold an answer for each seeker."""
-    n_cubes = dict(cubes.groupBy("level").count().collect())
-    nearest = _length("greatest({0}_low - {0}, {0} - {0}_high, 0)")
-    furthest = _length("greatest({0}_high - {0}, {0} - {0}_low)")
-    reach = f"least(reach, min(IF(n_trips >= {k}, {furthest}, NULL)) OVER (PARTITION BY seeker)) AS reach"
+    n_boxes = dict(cubes.groupBy("level").count().collect())
+    gap = _length("greatest({0}_low - {0}, {0} - {0}_high, 0)")
+    within_reach = f"gap <= reach + {_SLACK_METERS}D"
+    is_new = "trip IS NOT NULL AND row_number() OVER (PARTITION BY seeker, trip ORDER BY gap) = 1 AS is_new"
+    n_seen = "count_if(is_new) OVER (PARTITION BY seeker ORDER BY gap ROWS UNBOUNDED PRECEDING) AS n_seen"
+    reach = f"least(reach, min(IF(n_seen >= {k}, gap, NULL)) OVER (PARTITION BY seeker)) AS reach"
     opened = seekers.selectExpr("*", f"{_cube(LEVELS[0])} AS cube", "double('inf') AS reach")
     for level in LEVELS[1:]:
-        children = broadcast_if_small(cubes.where(f"level = {level}"), n_cubes.get(level, 0))
+        parents, children = opened.selectExpr(*seekers.columns, "cube parent", "reach"), cubes.where(f"level = {level}")
+        if n_boxes.get(level, 0) <= skew.MAX_BROADCAST_ROWS:
+            seen = parents.join(F.broadcast(children), "parent")
+        else:
+            seen = skew.spread_join(stage(parents), children, ["parent"])
         opened = (
-            opened.selectExpr(*seekers.columns, "cube AS parent", "reach")
-            .join(children, "parent")
-            .selectExpr(*seekers.columns, "cube", reach, f"{nearest} AS gap")
-            .where(f"gap <= reach + {_SLACK_METERS}D")
+            seen.selectExpr(*seekers.columns, "cube", "trip", "reach", f"{gap} AS gap")
+            .where(within_reach)
+            .repartition("seeker")
+            .selectExpr("*", is_new)
+            .selectExpr("*", n_seen)
+            .selectExpr(*seekers.columns, "cube", "gap", reach)
+            .where(f"cube IS NOT NULL AND {within_reach}")
         )
     return opened.select("seeker", "own_lat", "own_lon", "cube")
 

@@ -12,7 +12,7 @@ from trailmill.functions.clock import wall_clock
 from trailmill.plans.components import connected_components
 from trailmill.plans.frames import aggregate, both_ways, side
 from trailmill.plans.iteration import repeat
-from trailmill.plans.skew import broadcast_if_small, max_group_rows
+from trailmill.plans.skew import look_up, max_group_rows
 from trailmill.plans.workspace import checkpoint, stage
 
 BEFORE_ALL_TIME = -(2**62)
@@ -80,30 +80,26 @@ def contact_chains(meetings: DataFrame, source_user: str | None = None) -> DataF
 
     `meetings` has `user_a, user_b, second`. Somebody passes it on only at meetings strictly after they
     were reached. The default source is the user with the most contacts. Each task sweeps a span of time and
-    follows any number of hops in it. Passes repeat, from the users whose time has just improved and over the
-    meetings after that time, until there are none.
+    follows any number of hops in it. Passes repeat until nobody's time improves, over ever fewer meetings:
+    those in the source's part of the network, after the earliest improvement, that may still bring news.
     """
-    meetings = stage(checkpoint(meetings).repartitionByRange("second").sortWithinPartitions("second"))
+    meetings = stage(meetings)
+    contacts = stage(meetings.select("user_a", "user_b").distinct())
     if source_user is None:
-        counts = contact_counts(meetings.select("user_a", "user_b").distinct())
-        busiest = counts.orderBy(F.desc("n_contacts"), "user_id").first()
+        busiest = contact_counts(contacts).orderBy(F.desc("n_contacts"), "user_id").first()
         source_user = busiest.user_id if busiest else ""
     source = F.lit(source_user)
+    groups = stage(connected_components(contacts))
+    own_group = groups.where(F.col("node") == source).selectExpr("max(component)").first()[0]
+    meetings = look_up(meetings, groups.where(F.col("component") == own_group).selectExpr("node user_a"), ["user_a"])
     sweep = partial(_sweep, max_users=max_group_rows(meetings.sparkSession))
 
     reached = meetings.sparkSession.range(1, numPartitions=1).select(
         source.alias("user_id"), F.lit(BEFORE_ALL_TIME).alias("since"), F.lit(True).alias("improved")
     )
     while (news := reached.where("improved").selectExpr("count(*) AS n", "min(since) AS earliest").first()).n:
-        frontier = broadcast_if_small(reached.where("improved").selectExpr("user_id AS user", "since"), news.n)
-        offers = (
-            meetings.where(f"second > {news.earliest}")
-            .join(side(frontier, "a"), "user_a", "left")
-            .join(side(frontier, "b"), "user_b", "left")
-            .select("second", "user_a", "since_a", "user_b", "since_b")
-            .sortWithinPartitions("second")
-            .mapInArrow(sweep, "user_id STRING, since BIGINT")
-        )
+        meetings = _undecided(meetings.where(f"second > {news.earliest}"), reached)
+        offers = meetings.sortWithinPartitions("second").mapInArrow(sweep, "user_id STRING, since BIGINT")
         candidates = offers.selectExpr("*", "true AS is_offer").unionByName(
             reached.selectExpr("user_id", "since", "false AS is_offer")
         )
@@ -119,6 +115,15 @@ def contact_chains(meetings: DataFrame, source_user: str | None = None) -> DataF
     return others.selectExpr("user_id", "source_user", f"{wall_clock('since')} AS reached_at")
 
 
+def _undecided(meetings: DataFrame, reached: DataFrame) -> DataFrame:
+    """The meetings by whose time not both users have been reached, with when each was, staged in spans of time."""
+    known, meetings = reached.selectExpr("user_id AS user", "since"), meetings.select("user_a", "user_b", "second")
+    for end in "ab":
+        meetings = look_up(meetings, side(known, end), [f"user_{end}"], "left")
+    undecided = meetings.where("(since_a <= second AND since_b <= second) IS NOT true")
+    return stage(undecided.repartitionByRange("second").select("second", "user_a", "since_a", "user_b", "since_b"))
+
+
 def _sweep(batches: Iterator[pa.RecordBatch], max_users: int) -> Iterator[pa.RecordBatch]:
     """Who is reached through one task's meetings, in time order. What it forgets, the next pass takes up."""
 
