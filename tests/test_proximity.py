@@ -1,10 +1,13 @@
 import random
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.building import METER, Recordings, at, meters_between
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.measuring import measured
 from trailmill.functions.closeness import Closeness
 from trailmill.jobs import geography, social
 from trailmill.operators import clusters_sql, network, routes_sql
@@ -52,7 +55,9 @@ def test_search_equals_brute_force(spark, either_plan, closeness):
 
     search = CloseSearch.among(spark.createDataFrame(fixes, FIXES), closeness)
     pair_counts = [(*pair, close.count(pair)) for pair in set(close)]
+    contact_counts = Counter(user for pair in set(close) for user in pair)
     checks = [
+        lambda: assert_rows(search.contact_counts(), list(contact_counts.items())),
         lambda: assert_rows(search.users(), list(users)),
         lambda: assert_rows(search.contacts(), list(set(close))),
         lambda: assert_rows(search.pairs().groupBy("user_a", "user_b").sum("n_pairs"), pair_counts),
@@ -73,6 +78,33 @@ def test_a_crowd_costs_far_less_than_its_pairs(spark):
     assert search.links().where("user_a != user_b").count() == 199_999
 
 
+def test_the_contacts_of_a_crowd_are_counted_without_its_pairs(spark):
+    # Everybody is at one spot. A day later every tenth is back, and another day later two of them meet a stranger.
+    spot = ("1 + id % 97 / 1e6 AS lat", "1 + id % 89 / 1e6 AS lon")
+    first = spark.range(50_000).selectExpr("string(id) AS user", "100 + id % 20 AS second", *spot)
+    again = spark.range(0, 60_000, 10).selectExpr("string(id) AS user", "86400L AS second", *spot)
+    apart = spark.createDataFrame([(user, 172_800, 1.0, 1.0) for user in ("1", "2", "stranger")], FIXES)
+    with measured(spark) as work:
+        counts = dict(CloseSearch.among(first.union(again).union(apart)).contact_counts().collect())
+    expected = {str(n): 49_999 + 1000 * (n % 10 == 0) + (n in (1, 2)) for n in range(50_000)}
+    assert counts == expected | {str(n): 5999 for n in range(50_000, 60_000, 10)} | {"stranger": 2}
+    assert work.rows_shuffled < 40 * 56_000
+
+
+def test_contacts_in_a_moving_crowd_equal_brute_force(spark):
+    rng, n_users, n_steps = np.random.default_rng(0), 1200, 6
+    walks = rng.uniform(0, 110, (n_users, 1, 2)) + rng.normal(0, 4, (n_users, n_steps, 2)).cumsum(axis=1)
+    seconds = (rng.integers(0, 70, (n_users, 1)) + 4 * np.arange(n_steps)).ravel()
+    north, east = walks.reshape(-1, 2).T
+    close = (np.hypot(north - north[:, None], east - east[:, None]) <= 50) & (abs(seconds - seconds[:, None]) <= 30)
+    expected = close.reshape(n_users, n_steps, n_users, n_steps).any(axis=(1, 3)).sum(axis=1) - 1
+    users = (str(n // n_steps) for n in range(len(seconds)))
+    fixes = list(zip(users, seconds.tolist(), (north * METER).tolist(), (east * METER).tolist()))
+    search = CloseSearch.among(spark.createDataFrame(fixes, FIXES).coalesce(2))
+    assert search.crowded
+    assert_rows(search.contact_counts(), [(str(user), n) for user, n in enumerate(expected.tolist())])
+
+
 def test_two_fleets_meet_without_comparing_all_their_fixes(spark):
     fleets = spark.range(300_000).selectExpr(
         "string(id DIV 150000) AS user",
@@ -80,7 +112,9 @@ def test_two_fleets_meet_without_comparing_all_their_fixes(spark):
         "(id - 100000 * (id DIV 150000)) / 1e8 AS lat",
         "0.001D AS lon",
     )
-    assert_rows(CloseSearch.among(fleets).contacts(), [("0", "1")])
+    search = CloseSearch.among(fleets)
+    assert_rows(search.contacts(), [("0", "1")])
+    assert_rows(search.contact_counts(), [("0", 1), ("1", 1)])
 
 
 def test_copies_of_a_fix_are_paired_once(spark):

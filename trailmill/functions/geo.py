@@ -1,5 +1,7 @@
 """SQL fragments for positions on a spherical Earth."""
 
+import math
+
 # The mean radius of the Earth, and the international foot.
 EARTH_RADIUS_KM = 6371.0088
 EARTH_RADIUS_METERS = 6371008.8
@@ -29,6 +31,11 @@ def distance_meters(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     return f"({EARTH_RADIUS_METERS}D * {_central_angle(lat_a, lon_a, lat_b, lon_b)})"
 
 
+def chord_meters(arc_meters: float) -> float:
+    """The length of the straight line between two positions that are a great-circle distance apart."""
+    return 2 * EARTH_RADIUS_METERS * math.sin(min(arc_meters / (2 * EARTH_RADIUS_METERS), math.pi / 2))
+
+
 def map_cell(degrees: str, cells_per_degree: int = 100) -> str:
     """The row or column of the map grid that a latitude or longitude falls in."""
     return f"int(floor({degrees} * {cells_per_degree}))"

@@ -13,7 +13,7 @@ def close_point_pairs(spark: SparkSession, location: str) -> DataFrame:
 
 def close_users(spark: SparkSession, location: str) -> DataFrame:
     """The users who came close to somebody, with how many people each one met."""
-    return network.contact_counts(_contacts(spark, location))
+    return proximity.CloseSearch.of_points(*read_tracks(spark, location)).contact_counts()
 
 
 def encounter_episodes(spark: SparkSession, location: str) -> DataFrame:

@@ -14,7 +14,9 @@ from trailmill.functions.clock import seconds
 from trailmill.functions.closeness import EITHER_WAY, METERS_APART, ONE_WAY, USER_PAIR, Closeness
 from trailmill.functions.geo import IN_RANGE
 from trailmill.functions.grid import Grid
+from trailmill.operators.acquaintances import count_contacts
 from trailmill.operators.crowds import Crowds
+from trailmill.operators.network import contact_counts
 from trailmill.operators.tracks import owners
 from trailmill.plans.frames import aggregate, side
 from trailmill.plans.skew import HotGroups, hot_groups, join_where, max_pairing_rows
@@ -79,6 +81,13 @@ class CloseSearch:
             found = found.unionByName(self._crowds(self.fixes).contacts(ONE_WAY))
         return found.distinct()
 
+    def contact_counts(self) -> DataFrame:
+        """`user_id, n_contacts` of everybody who was close to somebody. A crowd's pairs are never listed."""
+        if not self.crowded:
+            return contact_counts(self.contacts())
+        elsewhere = self._in_ordinary_cells(self.fixes, EITHER_WAY).select(*USER_PAIR)
+        return count_contacts(self._crowds(self.fixes), elsewhere)
+
     def links(self, condition: str = "true") -> DataFrame:
         """Enough `user_a, user_b` to connect all whom close pairs connect; in a crowd, far fewer than its contacts.
 
