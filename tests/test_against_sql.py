@@ -5,13 +5,14 @@ import pytest
 from tests import awkward
 from tests.comparison import assert_matches_sql, check_each
 from trailmill.cli import all_jobs
-from trailmill.ingest import building_sql, merge_sql, parsing_sql
+from trailmill.ingest import building_sql, fixes_sql, merge_sql, parsing_sql
 from trailmill.jobs import geography, live, loading, movement, questions, social, upkeep, upkeep_sql
 from trailmill.operators import (
     altitude_sql,
     audit_sql,
     cleaning_sql,
     clusters_sql,
+    corridors_sql,
     diaries_sql,
     distance_sql,
     duplicates_sql,
@@ -66,6 +67,7 @@ SQL = {
     questions.longest_daily_distance_corrected: distance_sql.LONGEST_CALENDAR_DAY,
     upkeep.sql_query: upkeep_sql.MONTHLY_OVERVIEW,
     upkeep.scan_table: upkeep_sql.ALL_TRACKPOINTS,
+    upkeep.append_fixes: fixes_sql.APPENDED_FIXES,
     upkeep.erase_users: erasure_sql.ROWS_OF_USERS_WITHOUT_FOLDER,
     upkeep.write_users: upkeep_sql.ALL_USERS,
     upkeep.write_activities: upkeep_sql.ALL_ACTIVITIES,
@@ -99,6 +101,7 @@ SQL = {
     geography.place_clusters: clusters_sql.PLACE_CLUSTERS,
     geography.similar_routes: routes_sql.SIMILAR_ROUTES,
     geography.nearest_trips: nearest_sql.NEAREST_TRIPS,
+    geography.frequent_corridors: corridors_sql.FREQUENT_CORRIDORS,
     social.close_point_pairs: proximity_sql.CLOSE_POINT_PAIRS,
     social.close_users: network_sql.CONTACT_COUNTS,
     social.encounter_episodes: encounters_sql.ENCOUNTER_EPISODES,
@@ -118,7 +121,7 @@ SQL = {
     live.stream_feed_health: results_sql.FEED_HEALTH,
 }
 
-NEED_MORE_ARGUMENTS = [live.follow, upkeep.store_bucketed, upkeep.insert_rows]
+NEED_MORE_ARGUMENTS = [live.follow, upkeep.store_bucketed, upkeep.insert_rows, geography.zone_visits]
 REFUSE_STRAY_POINTS = [loading.merge_delivery, upkeep.write_trackpoints]
 
 # One job for each way in which a hot key changes the plan.
