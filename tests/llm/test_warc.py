@@ -93,6 +93,38 @@ def test_scattered_segments_are_reassembled_and_damage_is_reported(spark, tmp_pa
     ]
 
 
+def test_a_repeated_page_returns_once_whatever_its_size(spark, tmp_path):
+    pages = [(1, "a", "x" * 100), (2, "b", "y" * 9000), (3, "c", "y" * 9000)]
+    frame(spark, pages * 6, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    assert in_order(jobs.archive_pages(spark, str(tmp_path))) == plain_report(pages)
+
+
+def test_damaged_files_give_their_sound_records_and_a_fault_from_one_scan(spark, tmp_path, capsys):
+    # The damage is made up for the test.
+    def members(name: str) -> list[bytes]:
+        block = b"".join(hashlib.sha256(b"%d" % n).digest() for n in range(5000))
+        return [gzip.compress(format_record({"WARC-Record-ID": f"{name}{n}"}, block)) for n in range(3)]
+
+    first, second, third = members("flipped")
+    files = {
+        "cut": b"".join(members("cut"))[:-100],
+        "flipped": first + second[:900] + bytes([second[900] ^ 1]) + second[901:] + third,
+        "junk": b"no archive",
+        "empty": b"",
+        "padded": b"".join(members("padded")) + bytes(500),
+    }
+    for name, data in files.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(data)
+    records = read_archives(spark, str(tmp_path))
+    faults = {"cut2": "truncated", "flipped1": "truncated"}
+    ids = [(name, f"{name}{n}") for name in ("cut", "flipped", "padded") for n in range(3)]
+    expected = [(name, record_id, faults.get(record_id)) for name, record_id in ids] + [("junk", None, "truncated")]
+    archive = r"regexp_extract(archive, r'(\w+)\.warc')"
+    assert in_order(records.selectExpr(archive, "record_id", "fault")) == in_order(expected)
+    records.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 @pytest.mark.parametrize("body", [b"", b"2\r\nabc\r\n0\r\n\r\n", b"1\r\na\r\n", b"-1\r\n", b"zz\r\n"])
 def test_broken_chunking_is_refused(body):
     assert decode_chunked(body) is None

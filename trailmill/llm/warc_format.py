@@ -1,12 +1,18 @@
-"""The framing of single WARC records (ISO 28500) and of the HTTP messages in them."""
+"""The framing of WARC records (ISO 28500), of the gzip members around them and of the HTTP messages in them."""
 
 import base64
 import hashlib
 import re
-from collections.abc import Mapping
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
 
 CRLF = b"\r\n"
 
+# How every gzip member begins, and the method and flags that most begin with. Files are streamed in pieces that end so.
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+GZIP_MARK = b"\x08\x00"
+
+_RECORD_START = b"WARC/"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
@@ -33,6 +39,67 @@ def split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}, body
 
 
+def number_in(fields: Mapping[str, str], name: str) -> int | None:
+    return int(fields[name]) if re.fullmatch("[0-9]{1,18}", fields.get(name, "")) else None
+
+
+def inflate(pieces: Iterable[bytes]) -> Iterator[bytes | None]:
+    """The contents of a file's gzip members, with None wherever some were lost. Reading resumes at the next member.
+
+    Every piece ends in GZIP_MARK, so the last has two bytes more than the file.
+    """
+    member, is_lost = None, False
+    for data in pieces:
+        while data:
+            if member is None:
+                skipped, magic, rest = data.partition(_GZIP_MAGIC)
+                if skipped.strip(GZIP_MARK) and not is_lost:
+                    is_lost = True
+                    yield None
+                if not magic:
+                    break
+                member, data = zlib.decompressobj(wbits=31), magic + rest
+            try:
+                yield member.decompress(data)
+                member, data, is_lost = (None, member.unused_data, False) if member.eof else (member, b"", is_lost)
+            except zlib.error:
+                member, data, is_lost = None, data[1:], True
+                yield None
+    if member:
+        yield None
+
+
+def unframe(contents: Iterable[bytes | None]) -> Iterator[tuple[bytes, dict[str, str], bytes | None]]:
+    """Each record's head, fields and block. The block is None if it is incomplete, or if contents were lost.
+
+    Content-Length decides where a record ends, whatever its block contains.
+    """
+    held, head, fields = bytearray(), None, {}
+    for data in contents:
+        if data is None:
+            yield head or bytes(held.lstrip()), fields, None
+            held, head, fields = bytearray(), None, {}
+            continue
+        held += data
+        while True:
+            if head is None:
+                start = held.find(_RECORD_START)
+                del held[: start if start >= 0 else -len(_RECORD_START)]
+                if start < 0 or not (end := _END_OF_HEAD.search(held)):
+                    break
+                head = bytes(held[: end.end()])
+                fields = split_head(head)[0]
+                del held[: len(head)]
+            length = number_in(fields, "content-length")
+            if length is not None and len(held) < length + len(CRLF):
+                break
+            yield head, fields, None if length is None else bytes(held[:length])
+            del held[: length or 0]
+            head, fields = None, {}
+    if head or held.startswith(_RECORD_START):
+        yield head or bytes(held), fields, None
+
+
 def encode_chunked(payload: bytes, chunk_bytes: int) -> bytes:
     chunks = [payload[start : start + chunk_bytes] for start in range(0, len(payload), chunk_bytes)]
     return b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])

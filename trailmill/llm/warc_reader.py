@@ -6,43 +6,48 @@ from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from xxhash import xxh3_128_hexdigest
 
 from trailmill.llm.arrays import map_rows
 from trailmill.llm.spreading import attach, settle
-from trailmill.llm.warc_format import CRLF, decode_chunked, sha1_base32, split_head
+from trailmill.llm.warc_format import GZIP_MARK, decode_chunked, inflate, number_in, sha1_base32, split_head, unframe
 from trailmill.plans.frames import aggregate
 
 RECORDS = (
     "record_id STRING, record_type STRING, refers_to STRING, fields MAP<STRING,STRING>, "
-    "payload BINARY, payload_digest STRING, fault STRING"
+    "payload BINARY, payload_digest STRING, fault STRING, archive STRING"
 )
-_SEGMENTS = "origin_id STRING, number BIGINT, total_length BIGINT, fields MAP<STRING,STRING>, block BINARY"
+_PARTS = "origin STRING, number BIGINT, content STRING, total_length BIGINT, head BINARY, block BINARY, archive STRING"
 
-_RECENT_SEGMENTS = 10_000
+_RECENT_PARTS = 10_000
 
-_SEGMENT_FAULT = """CASE
-    WHEN total_length IS NULL OR parts.number != sequence(1L, size(parts)) THEN 'segments'
-    WHEN length(block) != total_length THEN 'total_length' END AS fault"""
+# Hadoop fails a whole read at the first damaged byte of a gzip file, so it is asked for the bytes as they are.
+_NO_DECODING = "org.apache.hadoop.io.compress.PassthroughCodec"
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of RECORDS per logical record in the `.warc.gz` files at any depth below `folder`.
+    """One row of RECORDS per logical record in the `.warc.gz` files at any depth below `folder`, each read once.
 
     `fields` has the record's header by lower-case name. `payload` is its block, less any HTTP header and
-    chunked framing, and `payload_digest` is computed from it. A segment that was stored twice counts once.
-    A damaged record has a `fault`, and no payload unless only its digest is wrong:
+    chunked framing, and `payload_digest` is computed from it. `archive` is a file that holds its beginning. Exact
+    copies of a record or of a segment count once. A damaged record has a `fault`, and no payload unless only its
+    digest is wrong. The records around it are read as usual.
 
-    - `truncated`: the block is shorter than its Content-Length, or that is missing.
+    - `truncated`: the block is shorter than its Content-Length, or that is missing, or the compressed bytes break
+      off or are corrupt. If the header was lost with them, the row only names the archive.
     - `segments`: the segment numbers do not run from 1 to a final segment, or one has rival contents.
     - `total_length`: the segments do not add up to the length that the final one states.
     - `chunking`: the chunked framing is broken.
     - `digest`: the payload does not have the SHA-1 digest that the header states.
     """
-    # Gzip files are never split, so one task streams each file in order, about a record at a time.
-    text = spark.read.text(folder, lineSep="\nWARC/", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    stretches = text.selectExpr("_metadata.file_path AS archive", "binary(value) AS bytes")
-    whole = map_rows(stretches, _whole_records, RECORDS)
-    return whole.unionByName(_reassemble(map_rows(stretches, _segments, _SEGMENTS)))
+    # The name of the codec's option differs between builds of Hadoop.
+    extension = getattr(spark._jvm, _NO_DECODING).OPT_EXTENSION
+    reader = spark.read.option("io.compression.codecs", _NO_DECODING).option(extension, ".gz")
+    # Such files are never split, so one task streams each in order, about a record at a time.
+    text = reader.text(folder, lineSep=GZIP_MARK.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    parts = map_rows(text.selectExpr("_metadata.file_path AS archive", "binary(value) AS bytes"), _parts, _PARTS)
+    in_order = parts.repartition("origin").sortWithinPartitions("origin", "number", "content", "archive")
+    return map_rows(in_order, _reassemble, RECORDS)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -59,66 +64,47 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return others.unionByName(resolved, allowMissingColumns=True)
 
 
-def _reassemble(segments: DataFrame) -> DataFrame:
-    """Group segments by their origin, order them by number and check the total. A group is one record's bytes."""
-    header = "any_value(fields, true) AS fields"
-    distinct = segments.selectExpr("origin_id", "number", "total_length", "map_entries(fields) AS fields", "block")
-    # Copies of a segment meet in the same shuffle that groups the record.
-    distinct = distinct.repartition("origin_id").distinct()
-    in_order = "sort_array(collect_list(struct(number, block))) AS parts"
-    records = (
-        aggregate(distinct, ["origin_id"], in_order, "max(total_length) AS total_length", header)
-        .selectExpr("*", "binary(array_join(CAST(parts.block AS ARRAY<STRING>), '')) AS block")
-        .selectExpr("origin_id", "map_from_entries(fields) AS fields", "block", _SEGMENT_FAULT)
-    )
+def _parts(pieces: Iterator[dict]) -> Iterator[dict]:
+    """Every stored record as a part of its `origin`. One that is no segment is the only part of its content.
 
-    def decode(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            yield _decoded(dict(row["fields"] or {"warc-record-id": row["origin_id"]}), row["block"], row["fault"])
-
-    return map_rows(records, decode, RECORDS)
-
-
-def _stored_records(stretches: Iterator[dict]) -> Iterator[tuple[dict[str, str], bytes, bool]]:
-    """`fields, block, is_complete`. Content-Length decides where a record ends, whatever its block contains."""
-    for _, rows in groupby(stretches, itemgetter("archive")):
-        pieces = (b"WARC/%b\n" % row["bytes"] for row in rows)
-        for piece in pieces:
-            fields, body = split_head(piece)
-            length, parts, n_read = _number(fields, "content-length"), [body], len(body)
-            while n_read < (length or 0) and (more := next(pieces, None)):
-                parts.append(more)
-                n_read += len(more)
-            yield fields, b"".join(parts)[:length], length is not None and n_read >= length + len(CRLF)
-
-
-def _number(fields: dict[str, str], name: str) -> int | None:
-    return int(fields[name]) if re.fullmatch("[0-9]{1,18}", fields.get(name, "")) else None
-
-
-def _whole_records(stretches: Iterator[dict]) -> Iterator[dict]:
-    for fields, block, is_complete in _stored_records(stretches):
-        if not is_complete or "warc-segment-number" not in fields:
-            yield _decoded(fields, block, None if is_complete else "truncated")
-
-
-def _segments(stretches: Iterator[dict]) -> Iterator[dict]:
-    """Copies of a recent segment are dropped here already, so that many of them cannot crowd one task."""
+    Copies of a recent part are dropped here already, so that many of them cannot crowd one task.
+    """
     recent = set()
-    for fields, block, is_complete in _stored_records(stretches):
-        if not is_complete or "warc-segment-number" not in fields:
-            continue
-        if (identity := (*fields.items(), sha1_base32(block))) not in recent:
-            if len(recent) >= _RECENT_SEGMENTS:
+    for archive, own in groupby(pieces, itemgetter("archive")):
+        for n, (head, fields, block) in enumerate(unframe(inflate(piece["bytes"] + GZIP_MARK for piece in own))):
+            content = f"{archive}#{n}" if block is None else xxh3_128_hexdigest(head + block)
+            if content in recent:
+                continue
+            if len(recent) >= _RECENT_PARTS:
                 recent.clear()
-            recent.add(identity)
-            yield {
-                "origin_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
-                "number": _number(fields, "warc-segment-number") or 0,
-                "total_length": _number(fields, "warc-segment-total-length"),
-                "fields": None if "warc-segment-origin-id" in fields else fields,
-                "block": block,
-            }
+            recent.add(content)
+            part = {"origin": content, "content": content, "head": head, "block": block, "archive": archive}
+            if block is not None and "warc-segment-number" in fields:
+                part |= {
+                    "origin": fields.get("warc-segment-origin-id", fields.get("warc-record-id", content)),
+                    "number": number_in(fields, "warc-segment-number") or 0,
+                    "total_length": number_in(fields, "warc-segment-total-length"),
+                    "head": None if "warc-segment-origin-id" in fields else head,
+                }
+            yield part
+
+
+def _reassemble(parts: Iterator[dict]) -> Iterator[dict]:
+    """Join each origin's parts, which come in the order of their numbers. That is one record's bytes at a time."""
+    for origin, stored in groupby(parts, itemgetter("origin")):
+        own = [next(copies) for _, copies in groupby(stored, itemgetter("content"))]
+        head = next((part["head"] for part in own if part["head"] is not None), None)
+        fields = {"warc-record-id": origin} if head is None else split_head(head)[0]
+        block = b"".join(part["block"] or b"" for part in own)
+        yield {**_decoded(fields, block, _fault_of(own, len(block))), "archive": own[0]["archive"]}
+
+
+def _fault_of(parts: list[dict], length: int) -> str | None:
+    if parts[0]["number"] is None:
+        return "truncated" if parts[0]["block"] is None else None
+    if parts[-1]["total_length"] is None or [part["number"] for part in parts] != list(range(1, len(parts) + 1)):
+        return "segments"
+    return None if parts[-1]["total_length"] == length else "total_length"
 
 
 def _decoded(fields: dict[str, str], block: bytes, fault: str | None) -> dict:

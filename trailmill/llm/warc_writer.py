@@ -37,8 +37,8 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
 
     Among equal payloads of at least `min_revisit_bytes`, the lowest page id is a response and the others
     revisit it. Null html is an empty payload, and a page without a url gets a URN. A repeated row is written
-    again under the same record id. Rows without an id, and other columns, are left out. An empty table gives
-    a folder without records.
+    again as the same record, which reads back once. Rows without an id, and other columns, are left out. An
+    empty table gives a folder without records.
     """
     spark = pages.sparkSession
     if Folder(spark, folder).exists():
