@@ -33,13 +33,37 @@ def test_ties_tiles_and_scores_beyond_doubles_match_brute_force(spark, largest,
 
 def test_odd_rows(spark):
     usable = [(1, [1.0, 2.0]), (2, [0.5]), (3, []), (4, [-1.0, 0.25, 8.0])]
-    unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("inf")]), (9, [1e200]), (None, [1.0])]
+    unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("inf")]), (None, [1.0])]
     rows = with_extras(vectors(spark, usable * 2 + unusable, "DOUBLE"), "score", "down", "rank")
     assert in_order(top_k.top_k(rows, rows, 5).selectExpr("query_id", "rank", "vec_id", "int(score * 4)")) == [
         (*row[:3], row[3] * 4) for row in plain_top_k(usable, usable, 5)
     ]
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_can_overflow(spark):
+    huge = [(1, [1.2e7, 0.0]), (2, [-1e308, 0.0]), (3, [0.5, 1e308]), (4, [2.0**47 - 1, 1e30]), (5, [-1e-9, 3.0])]
+    queries, candidates = vectors(spark, [(0, [1.0, 0.0])], "DOUBLE"), vectors(spark, huge * 9, "DOUBLE")
+    expected = [(4, 2**63 - 2**16), (1, 786_432_000_000), (3, 2**15), (5, -256)]
+    assert in_order(top_k.top_k(queries, candidates, 4, 8)) == [(0, n, *row) for n, row in enumerate(expected, 1)]
+    with pytest.raises(Exception, match="score of 0 and 2 does not fit"):
+        top_k.top_k(queries, candidates, 5, 8).collect()
+    cancelling = vectors(spark, [(1, [1e200, 1e200, 2.0]), (2, [1e200, -1e200, 3.0])], "DOUBLE")
+    assert in_order(top_k.top_k(cancelling, cancelling, 1)) == [(1, 1, 2, 6.0), (2, 1, 1, 6.0)]
+
+
+def test_huge_components_do_not_disturb_the_bounds():
+    rng = np.random.default_rng(1)
+    matrix = rng.integers(-9, 9, (400, 6)).astype(float)
+    matrix[:20, :2] = [1, 0]
+    matrix[20:, :2] = rng.choice([0, -1e17, -1e160, -1e308], (380, 2), p=[0.7, 0.1, 0.1, 0.1])
+    block = pa.table({"vec_id": range(400), "embedding": list(matrix)})
+    with np.errstate(all="ignore"):
+        found = top_k._search_tile(block[:20], block, k=3, width=6, n_steps=3, scale=1).drop("excess")
+    rows = [(n, [int(x) for x in row]) for n, row in enumerate(matrix)]
+    expected = [(query, other, score) for query, _, other, score in plain_top_k(rows[:20], rows, 3)]
+    assert in_order(list(zip(*found.to_pydict().values()))) == in_order(expected)
+
+
 def test_empty_tables(spark):
     one, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     assert [top_k.top_k(*sides, 3).count() for sides in ((one, none), (none, one), (one, one))] == [0, 0, 0]

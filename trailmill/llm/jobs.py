@@ -90,9 +90,8 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, location: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product, in fixed point with 8 bits."""
-    fixed_point = "transform(embedding, x -> if(abs(double(x)) < 1e15, floor(256 * double(x)), NULL)) AS embedding"
-    vectors = read(spark, location, "embeddings").selectExpr("vec_id", fixed_point)
-    return top_k(vectors.where(f"vec_id % {query_every} = 0"), vectors, k)
+    vectors = read(spark, location, "embeddings")
+    return top_k(vectors.where(f"vec_id % {query_every} = 0"), vectors, k, fraction_bits=8)
 
 
 def archive_pages(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

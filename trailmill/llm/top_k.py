@@ -7,6 +7,7 @@ For unit vectors, the order by inner product is also that by cosine and by Eucli
 """
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +24,33 @@ _CANDIDATES_AT_ONCE = 2048
 _COMPACT_BELOW = 16
 # Bounds are widened by this share of the largest possible score, which covers their rounding errors.
 _SLACK = 1e-9
+# Doubles add up whole numbers exactly while the product of two norms stays below this.
+_EXACT_BELOW = 2.0**52
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, n_steps: int = 8, block_cells: int = BLOCK_CELLS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    fraction_bits: int | None = None,
+    n_steps: int = 8,
+    block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """`query_id, rank, vec_id, score`: each query's `k` highest inner products, or all if there are fewer.
 
-    Both tables have `vec_id, embedding`; other columns are ignored. Scores are exact longs if both hold
-    integers, and doubles otherwise. Ties go to the lower id, and a query never finds its own id. Shorter
-    vectors, even empty ones, end in zeros. Repeated rows count once, and an id with several vectors scores
-    with its best. A row takes no part if its id, its vector or a component is null or not finite, or if its
-    squared norm would overflow a score. An empty table gives no rows. `n_steps` is the number of dimension
-    blocks; like `block_cells`, it affects only the cost.
+    Both tables have `vec_id, embedding`; other columns are ignored. With `fraction_bits`, each component x counts
+    as the whole number `floor(x * 2^fraction_bits)`. Scores are exact longs then, or if both tables hold integers,
+    and doubles otherwise. Vectors of any size take part; only a score that is to be returned and does not fit
+    its type is an error. Ties go to the lower id, and a query never finds its own id. Shorter vectors, even empty
+    ones, end in zeros. Repeated rows count once, and an id with several vectors scores with its best. A row takes
+    no part if its id, its vector or a component is null or not finite. An empty table gives no rows. `n_steps` is
+    the number of dimension blocks; like `block_cells`, it affects only the cost.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
+    if k < 1 or (fraction_bits or 0) < 0:
+        raise ValueError("k must be positive, and fraction_bits not negative")
     integral = all(table.select("embedding").dtypes[0][1].endswith("int>") for table in (queries, candidates))
-    kind = "BIGINT" if integral else "DOUBLE"
-    queries, candidates = _usable(queries, kind), _usable(candidates, kind)
+    scale = 2 ** (fraction_bits or 0) if integral or fraction_bits is not None else None
+    queries, candidates = (_usable(table, "BIGINT" if integral else "DOUBLE") for table in (queries, candidates))
     (n_queries, query_width), (n_candidates, width) = (
         table.selectExpr("count(*)", "coalesce(max(size(embedding)), 0)").first() for table in (queries, candidates)
     )
@@ -51,23 +60,24 @@ def top_k(
     n_across = max(math.ceil(n_candidates * width / block_cells), math.ceil(n_cores / n_down))
 
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        return _search_tile(query_block, candidate_block, k, width, n_steps)
+        with np.errstate(over="ignore", invalid="ignore"):
+            return _search_tile(query_block, candidate_block, k, width, n_steps, scale)
 
     found = (
         _in_tiles(queries, ("down", n_down), ("across", n_across))
         .groupBy("down", "across")
         .cogroup(_in_tiles(candidates, ("across", n_across), ("down", n_down)).groupBy("down", "across"))
-        .applyInArrow(search, f"query_id BIGINT, vec_id BIGINT, score {kind}")
+        .applyInArrow(search, f"query_id BIGINT, vec_id BIGINT, score {'BIGINT' if scale else 'DOUBLE'}, excess BYTE")
     )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY excess DESC, score DESC, vec_id) AS rank"
+    overflow = "raise_error(concat('The score of ', query_id, ' and ', vec_id, ' does not fit its type'))"
+    best = found.selectExpr("*", rank).where(f"rank <= {k}")
+    return best.selectExpr("query_id", "rank", "vec_id", f"IF(excess = 0, score, {overflow}) AS score")
 
 
 def _usable(vectors: DataFrame, kind: str) -> DataFrame:
-    """A null, NaN or infinite component makes the test of the squared norm fail too."""
-    largest = "9e18" if kind == "BIGINT" else "1e300"
-    squared_norm = "aggregate(embedding, 0D, (total, x) -> total + double(x) * x)"
-    usable = vectors.where(f"vec_id IS NOT NULL AND {squared_norm} < {largest}")
+    """Spark counts NaN as greater than infinity, and a null makes the test fail too."""
+    usable = vectors.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('inf'))")
     return usable.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS ARRAY<{kind}>) AS embedding")
 
 
@@ -78,15 +88,18 @@ def _in_tiles(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int])
 
 
 class _Columns:
-    """Vectors in id order, stored dimension by dimension, with the norm that remains from each step on."""
+    """Vectors in id order, stored dimension by dimension, with the norm that remains from each step on.
 
-    def __init__(self, block: pa.Table, width: int, n_steps: int, dtype: type):
+    Steps and norms are doubles, which may be rounded or infinite. With a `scale`, scores are exact all the same.
+    """
+
+    def __init__(self, block: pa.Table, width: int, n_steps: int, scale: int | None):
         block = block.sort_by("vec_id")
         vectors = flattened(block["embedding"].combine_chunks())
-        matrix = np.zeros((width, len(block)), dtype)
-        matrix[ranges(np.zeros(len(block), int), vectors.sizes), vectors.owners] = vectors.items.to_numpy()
-        self.ids = block["vec_id"].to_numpy()
-        self.steps = np.array_split(matrix, min(n_steps, width))
+        self.given = np.zeros((width, len(block)), vectors.items.type.to_pandas_dtype())
+        self.given[ranges(np.zeros(len(block), int), vectors.sizes), vectors.owners] = vectors.items.to_numpy()
+        self.ids, self.scale = block["vec_id"].to_numpy(), scale
+        self.steps = np.array_split(np.floor(self.given * float(scale)) if scale else self.given, min(n_steps, width))
         mass = [np.square(step, dtype=float).sum(axis=0) for step in self.steps]
         self.remaining = np.sqrt(np.cumsum([np.zeros(len(block)), *mass[::-1]], axis=0))[::-1]
 
@@ -95,28 +108,43 @@ class _Columns:
         return (self.steps[step][:, own_rows] * other.steps[step][:, other_rows]).sum(axis=0)
 
     def scores(self, other: "_Columns", own_rows: np.ndarray, other_rows: np.ndarray) -> np.ndarray:
-        return sum(self.products(other, step, own_rows, other_rows) for step in range(len(self.steps)))
-
-
-def _search_tile(query_block: pa.Table, candidate_block: pa.Table, k: int, width: int, n_steps: int) -> pa.Table:
-    blocks = (query_block, candidate_block)
-    components = [block["embedding"].combine_chunks().flatten().to_numpy() for block in blocks]
-    score_type = components[0].dtype
-    # Doubles multiply much faster than longs, and are just as exact while no sum can pass 2^53.
-    small = width * math.prod(float(np.abs(values).max(initial=0)) for values in components) < 2**53
-    queries, candidates = (_Columns(block, width, n_steps, float if small else score_type) for block in blocks)
-    parts = [(queries.ids[:0], candidates.ids[:0], np.zeros(0, score_type))]
+        """The scores of listed pairs. Those that doubles cannot be trusted with are computed in wider numbers."""
+        scores = sum(self.products(other, step, own_rows, other_rows) for step in range(len(self.steps)))
+        norms = self.remaining[0, own_rows] * other.remaining[0, other_rows]
+        wide = ~(norms < _EXACT_BELOW) if self.scale else ~np.isfinite(scores)
+        if self.scale:
+            scores = np.where(wide, 0, scores).astype(np.int64).astype(object if wide.any() else np.int64)
+        if wide.any():
+            scores[wide] = (self._widened(own_rows[wide]) * other._widened(other_rows[wide])).sum(axis=0)
+        return scores
+
+    def _widened(self, rows: np.ndarray) -> np.ndarray:
+        if not self.scale:
+            return self.given[:, rows].astype(np.longdouble)
+        distinct, which = np.unique(rows, return_inverse=True)
+        return np.frompyfunc(lambda x: math.floor(Fraction(x) * self.scale), 1, 1)(self.given[:, distinct])[:, which]
+
+
+def _search_tile(
+    query_block: pa.Table, candidate_block: pa.Table, k: int, width: int, n_steps: int, scale: int | None = None
+) -> pa.Table:
+    """Each query's best candidates. `excess` is the sign of a score that does not fit its type, and else 0."""
+    queries, candidates = (_Columns(block, width, n_steps, scale) for block in (query_block, candidate_block))
+    limits = np.iinfo(np.int64) if scale else np.finfo(float)
+    parts = [(queries.ids[:0], candidates.ids[:0], np.zeros(0, np.int64))]
     for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
         rows = np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries.ids)))
         query, vec_id, score = _search_block(queries, rows, candidates, k)
-        parts.append((queries.ids[query], vec_id, score.astype(score_type)))
-    *best, _ = _best(*map(np.concatenate, zip(*parts)), k)
-    return pa.table(best, names=["query_id", "vec_id", "score"])
+        parts.append((queries.ids[query], vec_id, score))
+    query_id, vec_id, score, _ = _best(*map(np.concatenate, zip(*parts)), k)
+    excess = (score > limits.max).astype(np.int8) - (score < limits.min)
+    score = np.where(excess, 0, score).astype(limits.dtype)
+    return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score, "excess": excess})
 
 
 def _search_block(queries: _Columns, rows: np.ndarray, candidates: _Columns, k: int) -> list[np.ndarray]:
     """The best candidates of some queries. The k-th best score so far is the bar for the next candidates."""
-    best = [rows[:0], candidates.ids[:0], np.zeros(0, candidates.steps[0].dtype)]
+    best = [rows[:0], candidates.ids[:0], np.zeros(0, np.int64)]
     bar, start = np.full(len(rows), -np.inf), 0
     while start < len(candidates.ids):
         # The first slices are short, because nothing can be dropped until there is a bar.
@@ -124,7 +152,9 @@ def _search_block(queries: _Columns, rows: np.ndarray, candidates: _Columns, k:
         query, candidate = _survivors(queries, rows, candidates, slice(start, stop), bar)
         found = [query, candidates.ids[candidate], queries.scores(candidates, query, candidate)]
         *best, rank = _best(*map(np.concatenate, zip(best, found)), k)
-        bar[best[0][rank == k] - rows[0]] = best[2][rank == k]
+        # A lower bar is always safe, so scores near the limits of a double are rounded down.
+        kth = best[2][rank == k]
+        bar[best[0][rank == k] - rows[0]] = np.where(kth < -1e300, -np.inf, np.minimum(kth, 1e300))
         start = stop
     return best
 
@@ -132,19 +162,19 @@ def _search_block(queries: _Columns, rows: np.ndarray, candidates: _Columns, k:
 def _survivors(
     queries: _Columns, rows: np.ndarray, candidates: _Columns, span: slice, bar: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of different ids whose upper bound still reaches the query's bar after every step."""
+    """The pairs of different ids whose upper bound never falls below the query's bar. An undefined one does not."""
     bar = bar - _SLACK * queries.remaining[0, rows] * candidates.remaining[0, span].max()
     partial, n_steps = 0, len(queries.steps)
     for done in range(1, n_steps + 1):
         partial = partial + queries.steps[done - 1][:, rows].T @ candidates.steps[done - 1][:, span]
-        alive = partial + np.outer(queries.remaining[done, rows], candidates.remaining[done, span]) >= bar[:, None]
+        alive = ~(partial + np.outer(queries.remaining[done, rows], candidates.remaining[done, span]) < bar[:, None])
         if np.count_nonzero(alive) * _COMPACT_BELOW < alive.size:
             break
     row, column = np.nonzero(alive)
     query, candidate, lead = rows[row], column + span.start, partial[row, column] - bar[row]
     for step in range(done, n_steps):
         lead += queries.products(candidates, step, query, candidate)
-        alive = lead + queries.remaining[step + 1, query] * candidates.remaining[step + 1, candidate] >= 0
+        alive = ~(lead + queries.remaining[step + 1, query] * candidates.remaining[step + 1, candidate] < 0)
         query, candidate, lead = query[alive], candidate[alive], lead[alive]
     others = queries.ids[query] != candidates.ids[candidate]
     return query[others], candidate[others]
