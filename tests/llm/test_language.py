@@ -1,7 +1,15 @@
+import math
+import zlib
+from collections import Counter, defaultdict
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+import regex
 
-from tests.llm.corpus import documents, frame, table
-from trailmill.llm import jobs
+from tests.llm.corpus import documents, frame, in_order, table
+from trailmill.llm import jobs, language
 from trailmill.llm.language import LanguageIdentifier
 
 LABELLED = "doc_id BIGINT, text STRING, lang STRING"
@@ -43,11 +51,61 @@ def test_odd_rows(spark, identifier):
     assert list(found[0].asDict()) == ["doc_id", "word", "lang_pred", "score"]
 
 
-def test_the_model_stays_within_its_bound(spark, small_sample):
-    docs = jobs.read(spark, small_sample, "documents")
-    model = LanguageIdentifier.fit(docs, max_docs_per_language=12, max_entries=400)
-    assert model.languages == ["de", "en", "es", "fr"]
-    assert model.tables and all(len(gains) <= 400 for *_, gains in model.tables.values())
+def plain_features(word: str, order: int) -> list[str]:
+    padded = f" {word} " if order > 1 else word
+    return [padded[n : n + order] for n in range(len(padded) - order + 1)] if order else [word]
+
+
+def plain_predictions(training: list[dict], texts: list[str]) -> list[tuple[str, float]]:
+    def words_of(text: str) -> list[str]:
+        return regex.findall(r"[\pL\pM]+", text.lower())
+
+    languages, orders, counts = sorted({doc["lang"] for doc in training}), (0, 4, 3, 2, 1), defaultdict(Counter)
+    for doc, order in ((doc, order) for doc in training for order in orders):
+        counts[order, doc["lang"]].update(own for word in words_of(doc["text"]) for own in plain_features(word, order))
+    gains = {order: defaultdict(lambda: np.zeros(len(languages))) for order in orders}
+    for order in orders:
+        unseen = min(min(counts[order, lang].values()) / counts[order, lang].total() for lang in languages) / 10
+        for column, lang in enumerate(languages):
+            total = counts[order, lang].total()
+            for feature, n in counts[order, lang].items():
+                gains[order][feature][column] = math.log(n / total / unseen)
+    predictions = []
+    for text in texts:
+        evidence = np.zeros(len(languages))
+        for word in words_of(text):
+            known = ([gains[n][own] for own in plain_features(word, n) if own in gains[n]] for n in orders)
+            evidence += np.mean(next(filter(None, known), [0]), axis=0) / math.sqrt(len(text.split()))
+        predictions.append((languages[evidence.argmax()], 1 / np.exp(evidence - evidence.max()).sum()))
+    return predictions
+
+
+def test_broadcast_and_joined_models_match_a_plain_backoff_on_every_word(spark, small_sample, monkeypatch):
+    monkeypatch.setattr(language, "_LOT_BYTES", 10_000)
+    docs = table(small_sample, "documents")
+    model = LanguageIdentifier.fit(jobs.read(spark, small_sample, "documents").where("doc_id < 100"))
+    texts = [" ".join(doc["text"].split()[: 1 + n % 3]) + " né" * (n % 2) + " x" for n, doc in enumerate(docs)]
+    expected = plain_predictions([doc for doc in docs if doc["doc_id"] < 100], texts) + [("und", 0)] * 2
+    rows = documents(spark, list(enumerate([*texts, None, "12"])), "row", "lot", "score")
+    broadcast, joined = (sorted(model.identify(rows, limit).collect()) for limit in (10**6, 0))
+    assert broadcast == joined
+    assert [row[-2:] for row in joined] == [(lang, pytest.approx(score, abs=1e-5)) for lang, score in expected]
+
+
+def test_the_sample_stays_within_its_bound(spark):
+    words = ["".join(chr(97 + int(digit)) for digit in str(n)) for n in range(900)]
+    docs = frame(spark, [(n, word, "de" if n < 10 else "en") for n, word in enumerate(words)], LABELLED)
+    entries = LanguageIdentifier.fit(docs, max_docs_per_language=100).entries
+    (_, n_german), (_, n_english) = in_order(entries.where("n_order = 0").groupBy("language").count())
+    assert n_german == 10 and 60 < n_english <= 100
+
+
+def test_held_out_labels_change_no_prediction(spark, small_sample, tmp_path):
+    docs = table(small_sample, "documents")
+    relabelled = [{**doc, "lang": "xx"} if zlib.crc32(b"%d" % doc["doc_id"]) % 4 == 2 else doc for doc in docs]
+    pq.write_table(pa.Table.from_pylist(relabelled), tmp_path / "documents.parquet")
+    before, after = (in_order(jobs.document_languages(spark, str(folder))) for folder in (small_sample, tmp_path))
+    assert before == after
 
 
 def test_empty_tables(spark, identifier):

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailmill.llm.arrays import (
     Ragged,
@@ -35,6 +36,11 @@ UNDETERMINED = "und"
 # Features are grouped by order: the length of an n-gram, or this for whole words.
 _WORDS = 0
 
+# A model that is too large to broadcast is looked up by lots of documents with about this much text.
+_LOT_BYTES = 16 << 20
+
+_PREDICTION = "lang_pred STRING, score DOUBLE"
+
 # Feature hashes, the bounds of each one's entries, and per entry a language and its gain.
 _Table = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
@@ -43,21 +49,19 @@ _Table = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 class LanguageIdentifier:
     """Per language, the log frequencies of words and of the character n-grams in them.
 
-    They are kept as gains over the penalty that a language gets for a feature it lacks.
+    The staged `entries` have `n_order, feature, language, gain`: a hash, a place in `languages`, and the gain over
+    the penalty that a language gets for a feature it lacks.
     """
 
     languages: list[str]
-    tables: dict[int, _Table]
+    entries: DataFrame
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, max_docs_per_language: int = 10_000, max_order: int = 4, max_entries: int = 2_000_000
-    ) -> Self:
+    def fit(cls, docs: DataFrame, max_docs_per_language: int = 10_000, max_order: int = 4) -> Self:
         """Learn from the whole texts in rows of `doc_id, text, lang` that have a language. Repeated rows all count.
 
         A language with more than `max_docs_per_language` rows gives a sample of them, drawn by a hash of the id.
-        The model is broadcast, so each order has at most `max_entries` entries: with L languages, those whose
-        frequency in their language is at least L / `max_entries`. Rarer words are scored by their n-grams.
+        Every word and n-gram of those texts is kept.
         """
         labelled = _sample(docs, max_docs_per_language).select("lang", readable_text())
         words = labelled.mapInArrow(_count_words, "lang STRING, word STRING, n BIGINT")
@@ -67,26 +71,59 @@ class LanguageIdentifier:
         ngrams = settle(aggregate(ngrams, ["lang", "n_order", "feature"], "sum(n) AS n"))
         counts = ngrams.unionByName(words.selectExpr("lang", f"{_WORDS} AS n_order", "xxhash64(word) AS feature", "n"))
 
-        totals = settle(aggregate(counts, ["lang", "n_order"], "sum(n) AS total"))
-        n_totals, n_languages = totals.selectExpr("count(*)", "count(DISTINCT lang)").first()
-        entries = (
-            counts.join(broadcast_if_small(totals, n_totals), ["lang", "n_order"])
-            .selectExpr("n_order", "feature", "lang", "n / total AS frequency")
-            .where(f"frequency * {max_entries} >= {n_languages}")
-            .toArrow()
+        totals = settle(aggregate(counts, ["lang", "n_order"], "sum(n) AS total", "min(n) / sum(n) AS rarest"))
+        languages = sorted(row.lang for row in totals.where(f"n_order = {_WORDS}").collect())
+        # A feature that a language lacks counts as a tenth as frequent as the rarest one known.
+        scales = totals.withColumns(
+            {
+                "unseen": F.expr("total * min(rarest) OVER (PARTITION BY n_order) / 10"),
+                "language": F.array_position(F.lit(languages).cast("ARRAY<STRING>"), F.col("lang")) - 1,
+            }
         )
-        languages = sorted(entries["lang"].unique().to_pylist())
-        orders = entries["n_order"].unique().to_pylist()
-        return cls(languages, {n: _as_table(entries.filter(pc.field("n_order") == n), languages) for n in orders})
+        entries = counts.join(broadcast_if_small(scales, len(languages) * (max_order + 1)), ["lang", "n_order"])
+        entries = entries.selectExpr("tinyint(n_order)", "feature", "int(language)", "float(ln(n / unseen)) AS gain")
+        return cls(languages, settle(entries))
 
-    def identify(self, docs: DataFrame) -> DataFrame:
+    def identify(self, docs: DataFrame, max_broadcast_entries: int = 3_000_000) -> DataFrame:
         """Add or replace `lang_pred` and its `score`, from 0 to 1, judging each whole `text` and nothing else.
 
         A text that is null or has no letter gets `und` and 0, as does every text if nothing was learnt. Ties
-        go to the first language in alphabetical order. All rows and all other columns are kept.
+        go to the first language in alphabetical order. All rows and all other columns are kept. A model with
+        more than `max_broadcast_entries` is joined instead of being broadcast, with the same results.
         """
-        model = docs.sparkSession.sparkContext.broadcast((self.languages, self.tables))
-        return with_text_columns(docs, lambda texts: _identify(texts, *model.value), "lang_pred STRING, score DOUBLE")
+        if self.entries.count() > max_broadcast_entries:
+            return _identify_in_lots(docs, self.languages, self.entries)
+        model = docs.sparkSession.sparkContext.broadcast((self.languages, _as_tables(self.entries.toArrow())))
+        return with_text_columns(docs, lambda texts: _identify(texts, *model.value), _PREDICTION)
+
+
+def _identify_in_lots(docs: DataFrame, languages: list[str], entries: DataFrame) -> DataFrame:
+    """Each lot of documents asks once for each feature that it could use, and is scored with just those entries."""
+    rows = settle(docs.drop("lang_pred", "score").selectExpr("monotonically_increasing_id() AS row", "struct(*) doc"))
+    n_lots = rows.selectExpr("nvl(sum(64 + nvl(octet_length(doc.text), 0)), 0)").first()[0] // _LOT_BYTES + 1
+    texts = rows.selectExpr("row", "doc.text", f"pmod(xxhash64(row), {n_lots}) AS lot")
+    lots = texts.select("lot", "row", readable_text()).groupBy("lot")
+    max_order = entries.selectExpr("max(n_order)").first()[0]
+
+    def features_of(lot: pa.Table) -> pa.Table:
+        tokens = (split_words(chunk["text"]).items.unique() for chunk in text_chunks(lot.to_batches()))
+        spelt = [_letter_runs(distinct).items for distinct in tokens]
+        parts = []
+        for order in range(max_order + 1):
+            own = np.unique(np.concatenate([np.unique(_features(words, order).items) for words in spelt]))
+            keys = {"lot": pa.repeat(lot["lot"][0], len(own)), "n_order": pa.repeat(order, len(own))}
+            parts.append(pa.table({**keys, "feature": own}))
+        return pa.concat_tables(parts)
+
+    def predict(lot: pa.Table, own_entries: pa.Table) -> pa.Table:
+        tables, chunks = _as_tables(own_entries), text_chunks(lot.to_batches())
+        found = ([chunk["row"], *_identify(chunk["text"], languages, tables)] for chunk in chunks)
+        return pa.concat_tables(pa.table(columns, ["row", "lang_pred", "score"]) for columns in found)
+
+    wanted = lots.applyInArrow(features_of, "lot BIGINT, n_order BIGINT, feature BIGINT")
+    known = wanted.join(entries, ["n_order", "feature"]).groupBy("lot")
+    predictions = lots.cogroup(known).applyInArrow(predict, f"row BIGINT, {_PREDICTION}")
+    return rows.join(predictions, "row").select("doc.*", "lang_pred", "score")
 
 
 def _sample(docs: DataFrame, max_docs: int) -> DataFrame:
@@ -99,13 +136,13 @@ def _sample(docs: DataFrame, max_docs: int) -> DataFrame:
     return thinned.selectExpr("*", rank).where(f"n_docs <= {max_docs} OR rank <= {max_docs // n_lots}")
 
 
-def _as_table(entries: pa.Table, languages: list[str]) -> _Table:
-    entries = entries.sort_by("feature")
-    features, n_entries = np.unique(entries["feature"].to_numpy(), return_counts=True)
-    frequency = entries["frequency"].to_numpy()
-    # A feature that a language lacks counts as a tenth as frequent as the rarest one known.
-    gains = np.log(frequency / (frequency.min() / 10)).astype(np.float32)
-    return features, bounds_of(n_entries), pc.index_in(entries["lang"], pa.array(languages)).to_numpy(), gains
+def _as_tables(entries: pa.Table) -> dict[int, _Table]:
+    tables = {}
+    for order in entries["n_order"].unique().to_pylist():
+        own = entries.filter(pc.equal(entries["n_order"], order)).sort_by("feature")
+        features, n_entries = np.unique(own["feature"].to_numpy(), return_counts=True)
+        tables[order] = features, bounds_of(n_entries), own["language"].to_numpy(), own["gain"].to_numpy()
+    return tables
 
 
 def _letter_runs(tokens: pa.Array) -> Ragged:
@@ -116,6 +153,12 @@ def _letter_runs(tokens: pa.Array) -> Ragged:
     return split_words(pc.replace_with_mask(trimmed, mixed, spaced))
 
 
+def _features(words: pa.Array, order: int) -> Ragged:
+    if order == _WORDS:
+        return Ragged(hash_strings(words).view(np.int64), np.arange(len(words) + 1))
+    return _ngrams(words, order)
+
+
 def _ngrams(words: pa.Array, order: int) -> Ragged:
     """The hashed n-grams of each word, with a space on either side of it. A space alone tells nothing."""
     padded = surrounded(" ", words, " ") if order > 1 else words
@@ -172,12 +215,11 @@ def _score(words: pa.Array, n_languages: int, tables: dict[int, _Table]) -> np.n
     scores, unknown = np.zeros((len(words), n_languages), np.float32), np.arange(len(words))
     for order in sorted(tables, key=lambda order: (order != _WORDS, -order)):
         known_features, bounds, language, gain = tables[order]
-        if order == _WORDS:
-            features = Ragged(hash_strings(words).view(np.int64), np.arange(len(words) + 1))
-        else:
-            features = _ngrams(words.take(unknown), order)
-        at = pc.index_in(features.items, pa.array(known_features)).fill_null(-1).to_numpy()
-        at, owner = at[at >= 0], features.owners[at >= 0]
+        features = _features(words.take(unknown), order)
+        distinct = pa.array(features.items).dictionary_encode()
+        at = np.searchsorted(known_features[:-1], distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+        is_known = known_features[at] == features.items
+        at, owner = at[is_known], features.owners[is_known]
         n_entries, n_known = bounds[at + 1] - bounds[at], np.bincount(owner, minlength=len(unknown))
         entries = ranges(bounds[at], n_entries)
         cells = np.repeat(owner, n_entries) * n_languages + language[entries]
