@@ -1,13 +1,18 @@
 import random
+import re
+import string
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import documents, frame, prose, table
-from trailmill.llm import jobs
+from tests.llm.corpus import documents, frame, in_order, prose, table
+from trailmill.llm import jobs, toxicity
 from trailmill.llm.toxicity import ToxicityModel
-from trailmill.llm.toxicity_features import ABUSIVE_WORDS, FEATURES, measure
+from trailmill.llm.toxicity_features import ABUSIVE_WORDS, FEATURES, SECOND_PERSON, measure
+from trailmill.llm.toxicity_lexicon import learn_cues
 
 LABELS = "doc_id BIGINT, toxic INT"
 
@@ -37,6 +42,69 @@ def test_features_of_a_worked_example():
     assert (address["second_person_proximity"], insult["second_person_proximity"], insult["n_listed"]) == (0, 0, 1)
 
 
+def plain_features(text: str, cues: dict[str, float]) -> list[float]:
+    tokens, plain = text.split(), []
+    bare = [token.lower().strip(string.punctuation) for token in tokens]
+    pattern = r"[a-z][013457!$@*]+[a-z]|^[013457][a-z]{3}|^([a-z][._*-]){2,}[a-z]$"
+    disguised = [bool(re.search(pattern, word)) for word in bare]
+    for word, is_disguised in zip(bare, disguised):
+        plain.append(word.translate(str.maketrans("013457!$@", "oieastisa", "._*-")) if is_disguised else word)
+    learnt = [max((w for cue, w in cues.items() if f"{word} ".startswith(cue)), default=0) for word in plain]
+    weights = [1 if word in ABUSIVE_WORDS else weight for word, weight in zip(plain, learnt)]
+    marked = [n for n, weight in enumerate(weights) if weight]
+    addresses = [n for n, word in enumerate(plain) if word in SECOND_PERSON]
+    n_listed, n_words, n_bytes = sum(word in ABUSIVE_WORDS for word in plain), len(tokens) or 1, len(text) or 1
+    return [
+        *(len(tokens), n_listed, n_listed / n_words, len(marked), len(marked) / n_words),
+        *(max(weights, default=0), sum(weights), len(addresses) / n_words),
+        max((1 / abs(cue - address) for cue in marked for address in addresses), default=0),
+        sum(map(str.isupper, text)) / n_bytes,
+        sum(token.isupper() and len(word) > 2 for token, word in zip(tokens, plain)) / n_words,
+        *(sum(character in signs for character in text) / n_bytes for signs in (string.punctuation, "!?")),
+        *(sum(disguised) / n_words, sum(disguised[n] for n in marked)),
+    ]
+
+
+def test_features_match_a_plain_version():
+    # The insults are made up for the test.
+    words = "you YOU! du Toi, idiot IDIOT?! 1d10t m.o.r.o.n zorb z0rbling grak grakish OK a ... 42 fine (fine)".split()
+    rng, cues = random.Random(0), {"zorb": 0.5, "zorbli": 0.7, "grak ": 0.6}
+    texts = [rng.choice(" \n").join(rng.choices(words, k=rng.randrange(12))) for _ in range(500)]
+    (rows,) = measure(pa.array(texts), pa.array(ABUSIVE_WORDS), pa.array(list(cues)), np.array(list(cues.values())))
+    assert np.allclose(rows.to_pylist(), [plain_features(text, cues) for text in texts])
+
+
+def test_cues_need_only_evidence_and_none_comes_from_its_own_fold(spark):
+    # Made-up insults: very many in every toxic text, one very long, and one that only the last fold has.
+    insults = [*(f"{n:x}q" for n in range(0x20000, 0x26000)), "x" * 90]
+    rows = [(" ".join(insults) + " lone" * (n % 2), 1, n % 2) for n in range(24)]
+    examples = frame(spark, rows + [("fine", 0, n % 2) for n in range(200)], "text STRING, label INT, fold BIGINT")
+    lexicons = [set(lexicon.cues.to_pylist()) for lexicon in learn_cues(examples, 2)]
+    assert all(len(cues) > len(insults) and f"{insults[-1]} " in cues and "fine " not in cues for cues in lexicons)
+    assert ["lone " in cues for cues in lexicons] == [True, False, True]
+
+
+def test_calibration_matches_pooling_adjacent_violators(spark):
+    rng, blocks = random.Random(1), []
+    points = [(score, int(rng.random() < score**2)) for score in (rng.random() for _ in range(200))]
+    for _, label in sorted([*points, (0, 0), (1, 1)]):
+        blocks.append([label])
+        while len(blocks) > 1 and np.mean(blocks[-2]) > np.mean(blocks[-1]):
+            blocks[-2:] = [blocks[-2] + blocks[-1]]
+    curve = toxicity._calibrate(frame(spark, points, "raw_score DOUBLE, label INT"))
+    expected = [np.mean(block) for block in blocks for _ in block]
+    assert [curve.predict(score) for score, _ in sorted(points)] == pytest.approx(expected[1:-1])
+
+
+def test_held_out_labels_change_no_score(spark, small_sample, tmp_path):
+    labels = table(small_sample, "labels")
+    flipped = [{**row, "toxic": row["toxic"] ^ (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0)} for row in labels]
+    for name, rows in (("labels", flipped), ("documents", table(small_sample, "documents"))):
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    before, after = (in_order(jobs.toxicity_scores(spark, str(folder))) for folder in (small_sample, tmp_path))
+    assert before == after
+
+
 def test_a_learnt_stem_is_found_in_odd_rows(spark):
     # Words that start with "zorb" are a made-up family of insults.
     rng = random.Random(0)

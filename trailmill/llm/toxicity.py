@@ -17,11 +17,11 @@ from trailmill.llm.arrays import hash_runs, hash_strings, readable_text, split_w
 from trailmill.llm.spreading import settle
 from trailmill.llm.toxicity_features import ABUSIVE_WORDS, measure
 from trailmill.llm.toxicity_lexicon import learn_cues
-from trailmill.plans.frames import aggregate
+from trailmill.plans.frames import aggregate, union_all
 from trailmill.plans.skew import broadcast_if_small
 
-# One family of similar texts in five is kept back to calibrate the others' model.
-_CALIBRATES = "pmod(xxhash64(family), 5) = 0"
+# Families of similar texts are dealt into folds. The first is kept back to calibrate the others' trees.
+_N_FOLDS = 5
 _EXAMPLES_PER_TASK = 20_000
 # Isotonic steps are flat. This share of the raw score keeps the trees' order within a step.
 _RAW_SHARE = 0.001
@@ -42,7 +42,6 @@ class ToxicityModel:
         labels: DataFrame,
         max_examples: int = 50_000,
         abusive_words: Sequence[str] = ABUSIVE_WORDS,
-        max_cues: int = 20_000,
         n_trees: int = 15,
         depth: int = 3,
     ) -> Self:
@@ -50,7 +49,8 @@ class ToxicityModel:
 
         At most `max_examples` labelled documents are used, chosen by a hash of their id. Other labels, null
         included, are ignored; a document with several counts once, and as toxic if any says so. The lexicon is
-        `abusive_words` and up to `max_cues` learnt words and stems.
+        `abusive_words` and the words and stems that `learn_cues` finds. Each example is measured with a lexicon
+        that was learnt without its fold, so the trees see cues only as they will in new texts.
         """
         verdicts = aggregate(labels.where("toxic IN (0, 1)"), ["doc_id"], "int(max(toxic)) AS label")
         verdicts = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -58,27 +58,25 @@ class ToxicityModel:
         chosen = thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         examples = docs.select("doc_id", readable_text()).join(broadcast_if_small(chosen, max_examples), "doc_id")
         examples = with_text_columns(examples.distinct(), _families, "family BIGINT")
-        examples = settle(examples.selectExpr("*", f"{_CALIBRATES} AS calibrates"))
+        examples = examples.selectExpr("*", f"pmod(xxhash64(family), {_N_FOLDS}) AS fold")
+        examples = settle(examples.sortWithinPartitions("fold"))
 
         # Many copies of one toxic text would make all its rare words look abusive, so a family counts once.
-        firsts = aggregate(examples.where("NOT calibrates"), ["family", "label"], "min(doc_id) AS doc_id")
+        firsts = aggregate(examples, ["family", "label"], "min(doc_id) AS doc_id")
         distinct = examples.join(broadcast_if_small(firsts, max_examples), "doc_id", "left_semi")
         listed = pa.array(abusive_words, pa.string())
-        cues, weights = learn_cues(distinct, listed, max_cues)
-        kernel = partial(measure, listed=listed, cues=cues, cue_weights=weights)
-        measured = settle(_with_features(examples, kernel).drop("text"))
-        training = measured.where("NOT calibrates")
+        lexicons = learn_cues(distinct.select("text", "label", "fold"), _N_FOLDS)
+        *out_of_fold, kernel = (partial(measure, listed=listed, **lexicon._asdict()) for lexicon in lexicons)
+        folds = (_with_features(examples.where(f"fold = {fold}"), own) for fold, own in enumerate(out_of_fold))
+        measured = settle(union_all(folds).drop("text"))
+        training = measured.where("fold > 0")
         n_training = training.count()
         if not n_training:
             return cls(kernel)
         training = training.repartition(n_training // _EXAMPLES_PER_TASK + 1).sortWithinPartitions("doc_id")
         learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=3, seed=1)
         trees = learner.fit(training)
-
-        # The two ends of the scale keep the curve from being flat if few texts calibrate, or those of one label.
-        ends = docs.sparkSession.sql("VALUES (0D, 0), (1D, 1) AS ends(raw_score, label)")
-        points = _with_raw_score(measured.where("calibrates"), trees).select(*ends.columns).unionByName(ends)
-        return cls(kernel, trees, IsotonicRegression(featuresCol="raw_score", predictionCol="calibrated").fit(points))
+        return cls(kernel, trees, _calibrate(_with_raw_score(measured.where("fold = 0"), trees)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score`: the chance that the whole `text`, however long, would be labelled toxic.
@@ -93,6 +91,13 @@ class ToxicityModel:
         return self.calibration.transform(_with_raw_score(rows, self.trees)).selectExpr("original.*", blend)
 
 
+def _calibrate(scored: DataFrame) -> IsotonicRegressionModel:
+    """The two ends of the scale keep the curve from being flat if few texts calibrate, or those of one label."""
+    ends = scored.sparkSession.sql("VALUES (0D, 0), (1D, 1) AS ends(raw_score, label)")
+    points = scored.select(*ends.columns).unionByName(ends)
+    return IsotonicRegression(featuresCol="raw_score", predictionCol="calibrated").fit(points)
+
+
 def _families(texts: pa.Array) -> list[np.ndarray]:
     """A key that near copies mostly share: the lowest and the highest hash of a text's runs of five words."""
     words = split_words(texts)

@@ -1,46 +1,51 @@
 """Learning abusive words and word stems from labelled texts, in whatever languages they are written."""
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trailmill.llm.arrays import Ragged, split_words, surrounded, text_chunks
+from trailmill.llm.arrays import Ragged, split_words, text_chunks
+from trailmill.llm.spreading import settle
 from trailmill.llm.toxicity_features import plain_forms, possible_cues
 from trailmill.plans.frames import aggregate
 
-_MAX_CUE_LENGTH = 40
-_NAMED_PER_TEXT = 3
 
-# The lower end of the Wilson interval, at two standard errors, for the toxic share of the texts with a cue.
-_WEIGHT = "(n_toxic + 2 - 2 * sqrt(n_toxic * (n - n_toxic) / n + 1)) / (n + 4)"
+class Lexicon(NamedTuple):
+    cues: pa.Array
+    cue_weights: np.ndarray
 
 
-def learn_cues(examples: DataFrame, listed: pa.Array, max_cues: int) -> tuple[pa.Array, np.ndarray]:
-    """At most `max_cues` cues with their weights, from stored rows of `text, label`.
+def learn_cues(examples: DataFrame, n_folds: int) -> list[Lexicon]:
+    """From stored rows of `text, label, fold`: a lexicon learnt without each fold in turn, and then one from all.
 
-    Candidates occur in toxic texts far more than chance allows. Many only keep bad company, so each toxic
-    text then names its three strongest words, `listed` ones first, and only the cues of those are kept.
+    Evidence alone makes a cue, whatever its length and however many there are. Its weight is a cautious estimate
+    of the toxic share of the texts that have it, which must lie a third of the way from the usual share to all.
+    And chance must be unlikely to give such a share to even one of all the words that were tried.
     """
-    base_rate = examples.selectExpr("coalesce(avg(label), 0)").first()[0]
-    counts = examples.mapInArrow(_count_cues, "cue STRING, n BIGINT, n_toxic BIGINT")
-    candidates = (
-        aggregate(counts, ["cue"], "sum(n) AS n", "sum(n_toxic) AS n_toxic")
-        .selectExpr("cue", f"{_WEIGHT} AS weight")
-        .where(f"weight > {base_rate + (1 - base_rate) / 3} AND length(cue) <= {_MAX_CUE_LENGTH}")
-        .orderBy(F.desc("weight"), F.length("cue"), "cue")
-        .limit(max_cues)
-        .toArrow()
-    )
-    cues, weights = candidates["cue"].combine_chunks(), candidates["weight"].to_numpy()
-    name = partial(_name_strongest, ranked=pa.concat_arrays([surrounded("", listed, " "), cues]))
-    named = examples.where("label = 1").mapInArrow(name, "rank BIGINT").distinct().toArrow()["rank"].to_numpy()
-    kept = np.sort(named[named >= len(listed)]) - len(listed)
-    return cues.take(kept), weights[kept]
+    base_rate = examples.selectExpr("(nvl(sum(label), 0) + 0.5D) / (count(*) + 1)").first()[0]
+    counts = examples.mapInArrow(_count_cues, "cue STRING, fold BIGINT, n BIGINT, n_toxic BIGINT")
+    folds = range(n_folds + 1)
+    without = (f"sum({n}) FILTER (WHERE fold != {fold}) AS {n}_{fold}" for fold in folds for n in ("n", "n_toxic"))
+    tried = settle(aggregate(counts, ["cue"], *without).where(f"n_{n_folds} > 2"))
+    n_tried = tried.count()
+    weights = ", ".join(_weight(f"n_{fold}", f"n_toxic_{fold}", base_rate, n_tried) for fold in folds)
+    found = tried.selectExpr("cue", f"posexplode(array({weights})) AS (fold, weight)").where("weight > 0").toArrow()
+    lexicons = (found.filter(pc.field("fold") == fold) for fold in folds)
+    return [Lexicon(own["cue"].combine_chunks(), own["weight"].to_numpy()) for own in lexicons]
+
+
+def _weight(n: str, n_toxic: str, base_rate: float, n_tried: int) -> str:
+    """The lower end of the Wilson interval at two standard errors, or null without evidence by Chernoff's bound."""
+    n_clean = f"({n} - {n_toxic})"
+    weight = f"({n_toxic} + 2 - 2 * sqrt({n_toxic} * {n_clean} / {n} + 1)) / ({n} + 4)"
+    outcomes = {n_toxic: base_rate, n_clean: 1 - base_rate}
+    surprise = " + ".join(f"nvl({count} * ln({count} / ({n} * {rate}D)), 0)" for count, rate in outcomes.items())
+    return f"IF({weight} > {(1 + 2 * base_rate) / 3}D AND {surprise} > {math.log1p(n_tried)}D, {weight}, NULL)"
 
 
 def _once_per_text(tokens: Ragged, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,14 +63,8 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cues = pa.concat_arrays(kinds).dictionary_encode()
         per_spelling, n_cues = cues.indices.to_numpy().reshape(len(kinds), len(kinds[0])), len(cues.dictionary)
         text, cue = _once_per_text(tokens, per_spelling[:, spellings.indices.to_numpy()])
-        n_toxic = np.bincount(cue[chunk["label"].to_numpy()[text] == 1], minlength=n_cues)
-        yield pa.record_batch({"cue": cues.dictionary, "n": np.bincount(cue, minlength=n_cues), "n_toxic": n_toxic})
-
-
-def _name_strongest(batches: Iterator[pa.RecordBatch], ranked: pa.Array) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        tokens = split_words(chunk["text"])
-        ranks = (pc.index_in(cues, ranked) for cues in possible_cues(plain_forms(tokens.items)[0]))
-        text, rank = _once_per_text(tokens, pc.min_element_wise(*ranks).fill_null(len(ranked)).to_numpy())
-        named = (np.arange(len(text)) - np.searchsorted(text, text) < _NAMED_PER_TEXT) & (rank < len(ranked))
-        yield pa.record_batch({"rank": np.unique(rank[named])})
+        folds, is_toxic = chunk["fold"].to_numpy()[text], chunk["label"].to_numpy()[text] == 1
+        for fold in chunk["fold"].unique().to_pylist():
+            n, n_toxic = (np.bincount(cue[(folds == fold) & wanted], minlength=n_cues) for wanted in (True, is_toxic))
+            counts = {"cue": cues.dictionary, "fold": np.full(n_cues, fold), "n": n, "n_toxic": n_toxic}
+            yield pa.record_batch(counts).filter(n > 0)
