@@ -1,5 +1,6 @@
 import json
 import random
+from functools import cache
 
 import pytest
 
@@ -79,6 +80,61 @@ def test_a_conversation_split_among_tasks_gets_the_same_topological_order(spark)
         assert dict(link_tool_calls(events, TOOLS).select("call_id", "position").collect()) == positions
 
 
+def plain_messages(events: list[tuple]) -> list[tuple]:
+    """`position, turn, faults, json` of one conversation with distinct turns and call ids, and without cycles."""
+    calls = {event[4]: event for event in events if event[2] == CALL}
+    answers = {event[4]: event for event in reversed(events) if event[2] == RESULT and event[4] in calls}
+
+    @cache
+    def place(call_id: str) -> tuple[int, int]:
+        before = (place(needed) for needed in calls[call_id][7] if needed in calls)
+        return max([(calls[call_id][1], 0), *((anchor, delay + 1) for anchor, delay in before)])
+
+    rows = []
+    for event in events:
+        _, turn, role, text, call_id, tool, arguments, needs = event
+        message, order, faults = {"role": role, "content": text}, (turn, 0, turn, 0), {}
+        if role == CALL:
+            value = json.loads(arguments)
+            message |= {"role": "assistant", "tool_calls": [{"id": call_id, "name": tool, "arguments": value}]}
+            order = (*place(call_id), turn, 0)
+            faults = {"no_result": call_id not in answers, "unknown_dependency": set(needs) - set(calls)}
+            faults |= {"$.a: required": "a" not in value, "$.a: type": type(value.get("a", 0)) is not int}
+        elif role == RESULT:
+            message |= {"role": "tool", "tool_call_id": call_id}
+            faults = {"unmatched_result": answers.get(call_id) is not event}
+            order = order if faults["unmatched_result"] else (*place(call_id), calls[call_id][1], 1)
+        serialised = json.dumps(message, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        rows.append((order, turn, [name for name, applies in faults.items() if applies], serialised))
+    return [(position, *row[1:]) for position, row in enumerate(sorted(rows))]
+
+
+def test_positions_faults_and_bytes_match_a_plain_linker(spark):
+    rng, events, expected = random.Random(1), [], []
+    characters = [*map(chr, range(128)), *"\\\"\n é😀\u2028" * 9]
+    for conv_id in range(40):
+        names, own = [f'c"{n}\x1f' for n in range(10)], []
+        for turn, n in enumerate(rng.sample(range(30), 24)):
+            text = "".join(rng.choices(characters, k=rng.randrange(9)))
+            if n < 10:
+                arguments = rng.choice(['{"a":1}', '{"b":[]}', json.dumps({"a": text})])
+                own.append(call(turn, names[n], rng.sample(names[:n], min(n, 2)), arguments, conv_id=conv_id))
+            else:
+                own.append(say(turn, RESULT if n < 23 else text, rng.choice([text, None]), rng.choice(names), conv_id))
+        events += own
+        expected += [(conv_id, *row) for row in plain_messages(own)]
+    found = link_tool_calls(frame(spark, events, EVENTS), TOOLS).drop("role", "call_id")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_deep_arguments_are_not_called_malformed(spark):
+    texts = ['{"a":1,"b":' + "[" * depth + "]" * depth + "}" for depth in (900, 1100, 100_000)]
+    events = frame(spark, [call(n, str(n), arguments=text) for n, text in enumerate(texts)], EVENTS)
+    rows = link_tool_calls(events, TOOLS, max_depth=1000).orderBy("position").collect()
+    assert [row.faults[1:] for row in rows] == [[], ["arguments_too_deep"], ["arguments_too_deep"]]
+    assert texts[0] in rows[0].json
+
+
 def test_empty_table(spark):
     assert link_tool_calls(frame(spark, [], EVENTS), TOOLS).collect() == []
 

@@ -33,25 +33,34 @@ _LIMITS = {
 _STRUCTURE = {"type", "enum", "const", "anyOf", "required", "properties", "additionalProperties", "items"}
 _ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format"}
 
-_MAX_DEPTH = 200
+MAX_DEPTH = 200
 
 
-def parse(text: str) -> object:
+class TooDeep(ValueError):
+    """JSON that may well be valid, but is nested more deeply than was allowed for."""
+
+
+def parse(text: str, max_depth: int = MAX_DEPTH) -> object:
     """A JSON value, with whole numbers as ints. Whatever has no canonical form raises ValueError.
 
-    That is a repeated key, a number that is not finite, half a surrogate pair, or nesting over 200 deep.
+    That is a repeated key, a number that is not finite, or half a surrogate pair. Nesting beyond `max_depth`,
+    or beyond the thousands of levels that Python's own parser can follow, raises TooDeep.
     """
     try:
-        value = json.loads(text, object_pairs_hook=_object, parse_float=_number, parse_constant=_number)
+        return _parse(text, max_depth)
     except RecursionError as error:
-        raise ValueError("Nested too deeply") from error
+        raise TooDeep from error
+
+
+def _parse(text: str, max_depth: int) -> object:
+    value = json.loads(text, object_pairs_hook=_object, parse_float=_number, parse_constant=_number)
     level = [value]
-    for _ in range(_MAX_DEPTH):
+    for _ in range(max_depth):
         containers = (item.values() if type(item) is dict else item for item in level if type(item) in (dict, list))
         if not (level := [item for items in containers for item in items]):
             canonical(value).encode()
             return value
-    raise ValueError("Nested too deeply")
+    raise TooDeep
 
 
 def canonical(value: object) -> str:

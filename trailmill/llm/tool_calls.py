@@ -5,17 +5,19 @@ A log has one row per event: `conv_id, turn, role, text, call_id, tool, argument
 role `tool_result` carries the answer as text. Any other role is an ordinary message.
 """
 
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Mapping
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailmill.llm import json_values
-from trailmill.llm.arrays import map_rows
 from trailmill.llm.call_order import place_calls
 from trailmill.llm.spreading import settle
 from trailmill.plans.frames import aggregate
 from trailmill.plans.sequences import Sequences
+from trailmill.schemas import column_names
 
 CALL, RESULT = "tool_call", "tool_result"
 MESSAGES = (
@@ -37,7 +39,9 @@ _UNLINKED_FAULTS = f"""CASE
     ELSE array() END"""
 
 
-def link_tool_calls(events: DataFrame, tools: Mapping[str, json_values.Schema]) -> DataFrame:
+def link_tool_calls(
+    events: DataFrame, tools: Mapping[str, json_values.Schema], max_depth: int = json_values.MAX_DEPTH
+) -> DataFrame:
     """One row of MESSAGES per distinct event; `tools` has the JSON Schema of each tool's arguments.
 
     Positions count from 0 and follow the turns, except that a result comes right after its call, and a call
@@ -47,8 +51,9 @@ def link_tool_calls(events: DataFrame, tools: Mapping[str, json_values.Schema])
 
     No event is dropped. Its `faults` are any of `no_call_id`, `repeated_call_id` (only the first call with an
     id is linked), `unmatched_result` (it has no call, or is not the first answer), `no_result`,
-    `unknown_dependency`, `cycle` (the call stays at its turn), `unknown_tool`, `malformed_arguments` (they are
-    kept as a string) and the rules that the arguments break, such as `$.query: required`.
+    `unknown_dependency`, `cycle` (the call stays at its turn), `unknown_tool`, `malformed_arguments`,
+    `arguments_too_deep` (nested beyond `max_depth`; in both cases they are kept as a string) and the rules that
+    the arguments break, such as `$.query: required`.
     """
     schemas = json_values.parse(json_values.canonical(dict(tools)))
     for schema in schemas.values():
@@ -60,7 +65,7 @@ def link_tool_calls(events: DataFrame, tools: Mapping[str, json_values.Schema])
 
     # Linking and ordering need no text, which is shuffled only once, to meet its position.
     positioned = events.drop("depends_on").dropDuplicates(_EVENT_KEY).join(settle(_positions(events)), _EVENT_KEY)
-    return map_rows(positioned.drop(*_EVENT_KEY), partial(_serialise, tools=schemas), MESSAGES)
+    return _serialised(positioned, schemas, max_depth).select(*column_names(MESSAGES))
 
 
 def transcripts(messages: DataFrame, max_messages: int = 1000) -> DataFrame:
@@ -115,23 +120,54 @@ def _linked_slots(heads: DataFrame) -> DataFrame:
     )
 
 
-def _serialise(events: Iterator[dict], tools: Mapping[str, json_values.Schema]) -> Iterator[dict]:
-    for event in events:
-        message, faults = {"role": event["role"], "content": event["text"]}, []
-        if event["role"] == RESULT:
-            message |= {"role": "tool", "tool_call_id": event["call_id"]}
-        elif event["role"] == CALL:
-            arguments, faults = _checked_arguments(event["arguments"], tools.get(event["tool"]))
-            call = {"id": event["call_id"], "name": event["tool"], "arguments": arguments}
-            message |= {"role": "assistant", "tool_calls": [call]}
-        yield {**event, "faults": event["faults"] + faults, "json": json_values.canonical(message)}
+def _serialised(events: DataFrame, tools: Mapping[str, json_values.Schema], max_depth: int) -> DataFrame:
+    """Add each event's `json`, and its arguments' faults. Only the arguments of calls pass through Python."""
+
+    def check(arguments: pa.Array, tool: pa.Array) -> pa.Array:
+        is_call = arguments.is_valid().to_numpy(zero_copy_only=False)
+        calls = zip(arguments.filter(is_call).to_pylist(), tool.filter(is_call).to_pylist())
+        checked = [_checked_arguments(text, tools.get(name), max_depth) for text, name in calls]
+        checked = pa.array(checked, pa.struct({"json": pa.string(), "faults": pa.list_(pa.string())}))
+        return checked.take(pa.array(is_call.cumsum() - 1, mask=~is_call))
+
+    # Null arguments are an empty object. Behind a generator, the check is not repeated for each use of its result.
+    arguments = F.expr(f"IF(role = '{CALL}', nvl(arguments, '{{}}'), NULL)")
+    checked = F.arrow_udf(check, "STRUCT<json: STRING, faults: ARRAY<STRING>>")(arguments, "tool")
+    content, call_id = _json_string("text"), _json_string("call_id")
+    call = _json_object(arguments="checked.json", id=call_id, name=_json_string("tool"))
+    as_call = _json_object(content=content, role="'\"assistant\"'", tool_calls=f"concat('[', {call}, ']')")
+    as_result = _json_object(content=content, role="'\"tool\"'", tool_call_id=call_id)
+    as_message = _json_object(content=content, role=_json_string("role"))
+    return events.select("*", F.explode(F.array(checked)).alias("checked")).selectExpr(
+        "* EXCEPT (faults)",
+        "concat(faults, nvl(checked.faults, array())) AS faults",
+        f"CASE role WHEN '{CALL}' THEN {as_call} WHEN '{RESULT}' THEN {as_result} ELSE {as_message} END AS json",
+    )
+
+
+def _json_object(**members: str) -> str:
+    """SQL for a canonical object, from SQL for the JSON of its values."""
+    pairs = ", ".join(f"""concat('"{name}":', {value})""" for name, value in sorted(members.items()))
+    return f"concat('{{', concat_ws(',', {pairs}), '}}')"
+
+
+def _json_string(text: str) -> str:
+    """SQL for what `json_values.canonical` makes of a string or null. Few texts have the rarer control characters."""
+
+    def escape(value: str, character: str) -> str:
+        return f"replace({value}, chr({ord(character)}), r'{json_values.canonical(character)[1:-1]}')"
+
+    common = reduce(escape, '\\"\n', text)
+    rare = reduce(escape, (chr(code) for code in range(32) if chr(code) != "\n"), common)
+    return rf"""nvl(concat('"', IF({text} RLIKE r'[\x00-\x09\x0B-\x1F]', {rare}, {common}), '"'), 'null')"""
 
 
-def _checked_arguments(text: str | None, schema: json_values.Schema | None) -> tuple[object, list[str]]:
-    """Null arguments are an empty object."""
+def _checked_arguments(text: str, schema: json_values.Schema | None, max_depth: int) -> tuple[str, list[str]]:
+    """The arguments as canonical JSON, and their faults."""
     unknown = ["unknown_tool"] if schema is None else []
     try:
-        arguments = {} if text is None else json_values.parse(text)
-    except ValueError:
-        return text, [*unknown, "malformed_arguments"]
-    return arguments, unknown or list(json_values.violations(arguments, schema))
+        arguments = json_values.parse(text, max_depth)
+    except ValueError as error:
+        fault = "arguments_too_deep" if isinstance(error, json_values.TooDeep) else "malformed_arguments"
+        return json_values.canonical(text), [*unknown, fault]
+    return json_values.canonical(arguments), unknown or list(json_values.violations(arguments, schema))
