@@ -8,7 +8,9 @@ compared as text, not by hash.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +27,9 @@ from trailmill.plans.skew import broadcast_if_small, shuffle_partitions
 
 _PLACE = ["doc_id", "version", "start"]
 
-# A parcel of suffixes for one group, with their total `size` in words and the label of the lowest document.
-# A parcel without a group holds matches.
-_GROUPS = f"{parcels.PARCELS}, size BIGINT, source_id BIGINT, trunk STRING"
+# A parcel of suffixes for one group, with their total `size` in words, and the label that has the lowest `draw`.
+# A parcel without a group holds matches, or what suffixes share with the trunk of the group `split`, and its `stairs`.
+_GROUPS = f"{parcels.PARCELS}, size BIGINT, draw DOUBLE, trunk STRING, split BIGINT, stairs BINARY"
 
 
 class _Subtrees(NamedTuple):
@@ -48,18 +50,17 @@ def group_by_first_word(texts: DataFrame, suffixes_of: parcels.Convert, n_words:
 def lengthen_prefixes(groups: DataFrame, min_words: int, group_words: int, hold: Settle = settle) -> DataFrame:
     """Split groups until none has over `group_words` words. The matches found on the way come without a group.
 
-    The trunk of an oversized group is its suffix with the lowest document id, and the others get the prefix
-    with which they leave it. What they share with the trunk is settled on the spot, so a passage that
-    millions of documents share takes one step, however long it is.
+    The trunk of an oversized group is one of its suffixes, drawn by size, and the others get the prefix with which
+    they leave it. So a passage that millions of documents share takes one step, however long it is. As in
+    quicksort, a draw halves the group at least every other time, and the rounds grow with its logarithm.
     """
     finished = []
     while True:
         groups = hold(groups)
-        totals = ["sum(size) AS total", "count(*) AS n_rows", "min(struct(source_id, trunk)) AS lowest"]
-        oversized = aggregate(groups, ["part"], *totals).where(f"total > {group_words}")
-        oversized = hold(oversized.select("part", "total", "n_rows", "lowest.*"))
+        totals = ["sum(size) AS total", "count(*) AS n_rows", "min(struct(draw, trunk)).trunk AS trunk"]
+        oversized = hold(aggregate(groups, ["part"], *totals).where(f"total > {group_words}"))
         if not (n_oversized := oversized.count()):
-            return union_all([*finished, groups])
+            return _with_matches_along_trunks(union_all([*finished, groups]), hold) if finished else groups
         parts = broadcast_if_small(oversized.select("part"), n_oversized)
         finished.append(groups.join(parts, "part", "left_anti"))
         crowds = attach(groups.join(parts, "part").select("part", "parcel"), oversized, "part", "parcel")
@@ -89,25 +90,63 @@ def _n_groups(n_words: int, group_words: int) -> int:
 
 
 def _as_group(parent: int, number: int, suffixes: pa.RecordBatch) -> dict:
-    lowest = int(suffixes["doc_id"].to_numpy().argmin())
+    seed, sizes = xxh64_intdigest(parent.to_bytes(8)), suffixes["n_words"].to_numpy()
+    hashes = hash_runs(hash_runs(suffixes["doc_id"].to_numpy(), 1) ^ np.uint64(seed), 1)
+    hashes = hash_runs((hashes >> 32) + suffixes["start"].to_numpy().astype(np.uint64), 1)
+    draws = -np.log1p(-((hashes >> 11) / 2**53)) / sizes
     return {
-        "part": (xxh64_intdigest(parent.to_bytes(8)) >> 2) + number,
+        "part": (seed >> 2) + number,
         "parcel": parcels.wrap(suffixes.select([*_PLACE, "n_words", "label"])),
-        "size": int(suffixes["n_words"].to_numpy().sum()),
-        "source_id": suffixes["doc_id"][lowest].as_py(),
-        "trunk": suffixes["label"][lowest].as_py(),
+        "size": int(sizes.sum()),
+        "draw": float(draws.min()),
+        "trunk": suffixes["label"][int(draws.argmin())].as_py(),
     }
 
 
+def _with_matches_along_trunks(groups: DataFrame, hold: Settle) -> DataFrame:
+    """Suffixes that a split parted have only the trunk in common, as far as the first of them follows it.
+
+    So a trunk's stairs, the lowest document that reaches each depth, tell all that they could learn from each other.
+    """
+
+    def merge(rows: Iterator[dict]) -> Iterator[dict]:
+        def add(merged: tuple[list, int], row: dict) -> tuple[list, int]:
+            return [_stairs(pa.concat_batches([*merged[0], parcels.unwrap(row["stairs"])]))], merged[1] + 1
+
+        for split, own in groupby(rows, itemgetter("split")):
+            (stairs,), n_rows = reduce(add, own, ([], 0))
+            yield {"split": split, "n_rows": n_rows, "stairs": parcels.wrap(stairs)}
+
+    def climb(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            along, stairs = parcels.unwrap(row["parcel"]), parcels.unwrap(row["stairs"])
+            step = np.searchsorted(stairs["doc_id"].to_numpy(), along["doc_id"].to_numpy()) - 1
+            if (step >= 0).any():
+                n_words = np.minimum(along["n_words"].to_numpy(), stairs["n_words"].to_numpy()[step])
+                matches = _matches(along, n_words, stairs["doc_id"].to_numpy()[step])
+                yield {"parcel": parcels.wrap(matches.filter(step >= 0))}
+
+    along = groups.where("split IS NOT NULL")
+    partial_stairs = parcels.send(along.select("split", "stairs"), ["split"])
+    stairs = hold(map_rows(partial_stairs, merge, "split BIGINT, n_rows BIGINT, stairs BINARY"))
+    matches = map_rows(attach(along.select("split", "parcel"), stairs, "split", "parcel"), climb, _GROUPS)
+    return groups.where("part IS NOT NULL").unionByName(hold(matches))
+
+
+def _stairs(along: pa.RecordBatch) -> pa.RecordBatch:
+    """In ascending order, the documents that follow a trunk for more `n_words` than all lower ones."""
+    in_order = along.select(["doc_id", "n_words"]).sort_by([("doc_id", "ascending"), ("n_words", "descending")])
+    return in_order.filter(np.diff(np.maximum.accumulate(in_order["n_words"].to_numpy()), prepend=0) > 0)
+
+
 def _leave_trunks(crowds: Iterator[dict], min_words: int, group_words: int) -> Iterator[dict]:
     for crowd, suffixes in parcels.pooled_by_part(crowds):
         words = split_words(pa.concat_arrays([suffixes["label"], pa.array([crowd["trunk"]])]))
         own = np.arange(len(suffixes))
         shared = _shared_words(words, own, np.full_like(own, len(own)))
-        repeats = (shared >= min_words) & (suffixes["doc_id"].to_numpy() > crowd["source_id"])
-        if repeats.any():
-            matches = _matches(suffixes, shared, np.full_like(own, crowd["source_id"]))
-            yield {"parcel": parcels.wrap(matches.filter(repeats))}
+        along = suffixes.select(_PLACE).append_column("n_words", pa.array(shared)).filter(shared >= min_words)
+        if len(along):
+            yield {"split": crowd["part"], "parcel": parcels.wrap(along), "stairs": parcels.wrap(_stairs(along))}
         leaving = np.flatnonzero(shared < words.sizes[:-1])
         turn = words.items.take(words.bounds[leaving] + shared[leaving])
         # Hashed with the group, prefixes that had to share it can part ways now.
