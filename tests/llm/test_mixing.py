@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from dataclasses import replace
 
@@ -35,6 +36,32 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, expected):
     assert budgets == dict(zip(SUPPLY, expected))
 
 
+def plain_budgets(supply: dict[tuple, int], granted: int, depth: int = 0) -> dict[tuple, int]:
+    """Hand out one token at a time, to the child that is furthest behind its weight and has any left."""
+    if depth == len(LEVELS):
+        return dict.fromkeys(supply, granted)
+    families = {path[depth]: {own: n for own, n in supply.items() if own[depth] == path[depth]} for path in supply}
+    weights = {name: LEVELS[depth].weights.get(name, 1) for name in families}
+    given, limits = Counter(), {name: sum(family.values()) * (weights[name] > 0) for name, family in families.items()}
+    for _ in range(min(granted, sum(limits.values()))):
+        able = (name for name in families if given[name] < limits[name])
+        given[min(able, key=lambda name: (given[name] + 0.5) / weights[name])] += 1
+    shares = (plain_budgets(family, given[name], depth + 1) for name, family in families.items())
+    return {path: budget for own in shares for path, budget in own.items()}
+
+
+@pytest.mark.parametrize("share", [0.2, 0.8])
+def test_budgets_match_handing_out_single_tokens(spark, share):
+    rng = random.Random(share)
+    choices = (["web", "books", "spam", "news"], ["en", "de", "fr"], "abcde")
+    supply = {tuple(map(rng.choice, choices)): rng.randint(1, 10 ** rng.randint(1, 4)) for _ in range(45)}
+    docs, total = frame(spark, [(0, *path, n) for path, n in supply.items()], SCHEMA), int(share * sum(supply.values()))
+    budgets = {tuple(row.path): row.budget for row in leaf_budgets(docs, Recipe(LEVELS, total)).collect()}
+    expected = plain_budgets(supply, total)
+    # The two ways of rounding may differ by a token on each level.
+    assert sum(budgets.values()) == sum(expected.values()) and budgets == pytest.approx(expected, abs=len(LEVELS))
+
+
 def test_each_leaf_gives_a_prefix_of_its_seeded_epochs(spark, tiny_limits):
     docs = frame(spark, [(n, "web", "en", "large" if n >= 20 else "small", 1 + n % 9) for n in range(400)], SCHEMA)
     recipe = Recipe([Level("source")], total_tokens=500, max_epochs=4, seed=7)

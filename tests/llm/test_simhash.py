@@ -48,6 +48,12 @@ def test_odd_rows(spark):
     assert in_order(kept.select("doc_id", "fingerprint")) == [(n, "extra") for n in (0, 3, 5, 6, 7, 8)]
 
 
+def test_of_several_texts_under_one_id_the_lowest_hash_stays(spark):
+    texts = [f"version {n}" for n in range(9)]
+    kept = simhash.drop_near_duplicates(documents(spark, [(1, text) for text in texts]).select("text", "doc_id"))
+    assert in_order(kept) == [(min(texts, key=lambda text: signed(xxh64_intdigest(text.encode(), 42))), 1)]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []
 

@@ -32,31 +32,47 @@ class Placement(NamedTuple):
     first_offset: int
 
 
-def cut_pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str | None = None) -> DataFrame:
+def cut_pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str | None = None, *kept: str) -> DataFrame:
     """`doc_id, piece, start, length, ids`: each text's token ids and then `end_id`, as little-endian uint32.
 
     A document above `capacity`, however long, is cut into full pieces, of which only the first may be
     shorter. A null or empty text is the end id alone. Every row is a document, even if it is repeated or its
-    id is null. Other columns are ignored.
+    id is null. Columns that are not `kept` are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
     cut = partial(_cut, capacity=capacity, end_id=end_id)
-    rows = with_token_columns(docs.select("doc_id", "text"), cut, "shortfall BIGINT, pieces ARRAY<BINARY>", vocabulary)
+    texts = docs.select("doc_id", "text", *kept)
+    rows = with_token_columns(texts, cut, "shortfall BIGINT, pieces ARRAY<BINARY>", vocabulary)
     start = f"greatest(bigint(piece) * {capacity} - shortfall, 0) AS start"
-    pieces = rows.selectExpr("doc_id", "shortfall", "posexplode(pieces) AS (piece, ids)")
-    return pieces.selectExpr("doc_id", "piece", start, "length(ids) DIV 4 AS length", "ids")
+    pieces = rows.selectExpr("doc_id", "shortfall", "posexplode(pieces) AS (piece, ids)", *kept)
+    return pieces.selectExpr("doc_id", "piece", start, "length(ids) DIV 4 AS length", "ids", *kept)
+
+
+def cut_copies(docs: DataFrame, capacity: int, end_id: int, vocabulary: str | None = None) -> DataFrame:
+    """Like `cut_pieces`, with `copy` numbering the rows of equal id and text from 0. Those are tokenised once.
+
+    Only the texts of ids that repeat are grouped. `docs` is read three times, so it should be stored.
+    """
+    docs = docs.select("doc_id", "text")
+    repeated = aggregate(docs, ["doc_id"], "count(*) AS n").where("n > 1").selectExpr("doc_id AS repeated_id")
+    repeated, repeats = settle(repeated), F.expr("doc_id <=> repeated_id")
+    once = docs.join(repeated, repeats, "left_anti").selectExpr("*", "1L AS n_copies")
+    distinct = once.union(aggregate(docs.join(repeated, repeats, "left_semi"), docs.columns, "count(*)"))
+    pieces = cut_pieces(distinct, capacity, end_id, vocabulary, "n_copies")
+    return pieces.selectExpr("* EXCEPT (n_copies)", "explode(sequence(0, n_copies - 1)) AS copy")
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add or replace `sequence_id` and `offset` in rows of `doc_id, piece, length`, keeping all other columns.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of one length are taken in
-    the order of a hash of their id and number, and each copy of a repeated row gets a place of its own. An
-    empty table gives no rows. A length outside 1 to `capacity` raises ValueError.
+    the order of a hash of their id, their number and any `copy`, and each repeated row gets a place of its own.
+    An empty table gives no rows. A length outside 1 to `capacity` raises ValueError.
     """
     rows = pieces.drop("sequence_id", "offset")
-    rows = settle(rows.selectExpr("length", "xxhash64(doc_id, piece) AS draw", "struct(*) AS original"))
+    names = ", ".join(name for name in ("doc_id", "piece", "copy") if name in rows.columns)
+    rows = settle(rows.selectExpr("length", f"xxhash64({names}) AS draw", "struct(*) AS original"))
     histogram = rows.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")).count()
     placements = plan_placements(dict(histogram.collect()), capacity)
     columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T

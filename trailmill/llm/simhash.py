@@ -47,10 +47,17 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 4, code: list[Segmen
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row, with all its columns, of the document with the lowest id in each group of `near_duplicates`."""
-    firsts = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(settle(firsts), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).to(docs.schema)
+    """One row, with all its columns, of the document with the lowest id in each group of `near_duplicates`.
+
+    Of several rows with that id, the one with the lowest hash of its text stays. Only such rows are grouped.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance)
+    ids = aggregate(groups, ["doc_id"], "count(*) > 1 AS repeats", "bool_or(doc_id = component_id) AS is_first")
+    firsts = settle(ids.where("is_first"))
+    single, repeated = (docs.join(firsts.where(f"repeats = {flag}"), "doc_id", "left_semi") for flag in (False, True))
+    repeated = repeated.selectExpr("doc_id", "struct(*) AS doc")
+    chosen = aggregate(repeated, ["doc_id"], "min_by(doc, xxhash64(doc.text)) AS doc")
+    return single.union(chosen.select("doc.*")).select(*(f"`{name}`" for name in docs.columns))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

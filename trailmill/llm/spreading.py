@@ -1,6 +1,6 @@
 """Plan shapes that stay even when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,16 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Pass texts to Python in small batches within the block, and leave the session as it was found."""
+    with _settings(spark, SMALL_BATCHES):
+        yield
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Stage `rows` in the shared folder, and let Spark release the shuffle files that led to them."""
-    with _staging(rows.sparkSession):
+    with _settings(rows.sparkSession, _WHILE_STAGING):
         return stage(rows)
 
 
@@ -41,16 +48,16 @@ def scratch_space() -> Iterator[Settle]:
     with ExitStack() as stages:
 
         def settle_for_now(rows: DataFrame) -> DataFrame:
-            with _staging(rows.sparkSession):
+            with _settings(rows.sparkSession, _WHILE_STAGING):
                 return stages.enter_context(temporary_stage(rows))
 
         yield settle_for_now
 
 
 @contextmanager
-def _staging(spark: SparkSession) -> Iterator[None]:
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     with ExitStack() as undo:
-        for name, value in _WHILE_STAGING.items():
+        for name, value in values.items():
             undo.callback(spark.conf.set, name, spark.conf.get(name))
             spark.conf.set(name, value)
         yield
