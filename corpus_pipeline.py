@@ -1,20 +1,23 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents that
-they are given, and an empty table passes through them all. The stages whose results still have to pass
-through Python leave the session with small Arrow batches, which bounds the memory of writing them.
+they are given, and an empty table passes through them all. Texts of any length count in full, and extra
+columns are carried along whatever their names. `run` leaves the session as it found it. Called on their own, the
+stages whose results still have to pass through Python switch it to small Arrow batches, which bounds the memory of
+writing them.
 
     spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
 """
 
 import sys
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmill.llm import jobs, mixing, packing, repeats, simhash
 from trailmill.llm.language import UNDETERMINED, LanguageIdentifier
-from trailmill.llm.spreading import settle, use_small_batches
+from trailmill.llm.spreading import scratch_space, settle, small_batches, use_small_batches
 from trailmill.session import start_session
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -23,11 +26,14 @@ MIN_LANGUAGE_SCORE = 0.5
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and set `lang` to the predicted one.
 
-    A text goes if it is null or has no letter, or if no language is likelier than all others together.
-    Without any label nothing can be identified, so nothing is kept.
+    A text goes if it is null or has no letter, or if no language is likelier than all others together, as in a tie.
+    Repeated rows all stay. If there are letters but no labelled text to learn from, that raises ValueError.
     """
     use_small_batches(spark)
-    judged = LanguageIdentifier.fit(docs).identify(_beside(docs, "text"))
+    identifier = LanguageIdentifier.fit(docs)
+    if not identifier.languages and not docs.where(F.col("text").rlike(r"\pL")).isEmpty():
+        raise ValueError("No document has both a language and words to learn it from")
+    judged = identifier.identify(_beside(docs, "text"))
     kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > MIN_LANGUAGE_SCORE))
     return _restored(kept, docs, text="text", lang="lang_pred")
 
@@ -35,7 +41,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group whose SimHashes of 4-word shingles are linked by up to 4 bits.
 
-    Repeated rows are kept once, and rows without an id go.
+    Of the rows with one id, the one with the lowest hash of its text stays. Rows without an id go.
     """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
@@ -52,15 +58,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a mixture by `jobs.RECIPE`. A document has a row for every epoch it is in, and none if it is empty."""
+    """Draw a mixture by `jobs.RECIPE`. A document has a row for every epoch it is in, and none if it is empty.
+
+    Rows with one id, or without any, tie in the seeded order, and are drawn or left together within their source.
+    """
     plan = mixing.plan_mixture(jobs.token_counts(docs), jobs.RECIPE)
     candidates = jobs.with_domain(_beside(docs.where("text != ''"), "doc_id", "text", "lang", "source"))
     return _restored(mixing.draw_mixture(candidates, plan, jobs.RECIPE), docs, text="text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and place its pieces, with their token ids, in sequences of 1024 tokens."""
-    return packing.pack(packing.cut_pieces(docs, jobs.SEQUENCE_TOKENS, jobs.END_OF_DOCUMENT), jobs.SEQUENCE_TOKENS)
+    """Tokenise every row and place its pieces, with their token ids, in sequences of 1024 tokens.
+
+    `copy` counts a document's rows from 0, and so tells its epoch. Copies are placed independently of each other.
+    A null or empty text is the end token alone.
+    """
+    return packing.pack(packing.cut_copies(docs, jobs.SEQUENCE_TOKENS, jobs.END_OF_DOCUMENT), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -73,11 +86,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir`, writing each result as Parquet for the next to read."""
-    docs = jobs.read(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = settle(apply(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents in `sf_dir`, writing each result as Parquet for the next to read.
+
+    Each copy that is made here is removed once the next one stands.
+    """
+    docs, (*earlier, (_, finish)) = jobs.read(spark, sf_dir, "documents"), STAGES
+    with small_batches(spark), ExitStack() as latest:
+        for _, apply in earlier:
+            with latest.pop_all():
+                docs = latest.enter_context(scratch_space())(apply(spark, docs, sf_dir))
+        return settle(finish(spark, docs, sf_dir))
 
 
 def _beside(docs: DataFrame, *needed: str) -> DataFrame:
