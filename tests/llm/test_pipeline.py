@@ -1,8 +1,14 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 
 import corpus_pipeline
+from tests.conftest import settings
 from tests.llm.corpus import frame, in_order, table, with_extras
 from tests.llm.test_packing import gapless_fills, plain_pieces
+from trailmill.llm.spreading import SMALL_BATCHES, use_small_batches
 from trailmill.plans.workspace import stage
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -36,6 +42,29 @@ def test_every_stage_acts_on_its_planted_case_and_leaves_clean_documents_alone(s
     assert set(mixed) <= set(cut) and len(mixed) > len(set(mixed)) and mixed[0][5:] == ("extra",) * 6
     assert in_order([row[:4] for row in packed]) == [row[:4] for row in plain_pieces([row[:2] for row in mixed], 1024)]
     assert max(gapless_fills(packed)) <= 1024
+    copies = {(row.doc_id, n) for row in mixed for n in range(mixed.count(row))}
+    assert sorted((row.doc_id, row.copy) for row in packed if row.piece == 0) == sorted(copies)
+
+
+def test_a_run_restores_the_session_and_keeps_only_the_latest_copy(spark, small_sample, monkeypatch):
+    inputs, existing = [], []
+
+    def look_back(spark, docs, sf_dir):
+        use_small_batches(spark)
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        existing.append([path.exists() for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("look back", look_back)] * 4)
+    with settings(spark, dict.fromkeys(SMALL_BATCHES, "12345678b")):
+        assert corpus_pipeline.run(spark, small_sample).count() == len(table(small_sample, "documents"))
+        assert {spark.conf.get(name) for name in SMALL_BATCHES} == {"12345678b"}
+    assert existing[-1] == [True, False, False, True] and not inputs[-1].exists()
+
+
+def test_an_unlabelled_corpus_is_an_error(spark):
+    with pytest.raises(ValueError, match="No document has both a language and words"):
+        corpus_pipeline.identify_languages(spark, frame(spark, [(1, "words", None, "src0", 5)], DOCUMENTS), "")
 
 
 def test_empty_table(spark, tmp_path):
