@@ -17,7 +17,7 @@ from trailmill.llm.arrays import map_rows
 from trailmill.llm.spreading import settle
 from trailmill.plans.frames import aggregate
 from trailmill.plans.sequences import Sequences
-from trailmill.plans.skew import join_where, max_group_rows
+from trailmill.plans.skew import look_up, max_group_rows
 
 _PLACES = "conversation STRING, call_id STRING, anchor BIGINT, delay BIGINT"
 
@@ -41,7 +41,7 @@ def place_calls(calls: DataFrame) -> DataFrame:
     known = calls.selectExpr(
         "conversation", "call_id AS needed", "true AS found", "if(size(depends_on) = 0, turn, NULL) AS anchor"
     )
-    edges = settle(edges.join(known, ["conversation", "needed"], "left").selectExpr("*", "0L AS delay"))
+    edges = settle(look_up(edges, known, ["conversation", "needed"], "left").selectExpr("*", "0L AS delay"))
     lacking = aggregate(edges, ["conversation", "call_id"], "bool_or(found IS NULL) AS lacks_dependency")
 
     places, waiting = None, edges
@@ -51,7 +51,7 @@ def place_calls(calls: DataFrame) -> DataFrame:
         places = placed if places is None else places.unionByName(placed)
         waiting = waiting.join(placed, ["conversation", "call_id"], "left_anti")
         news = placed.toDF("conversation", "needed", "new_anchor", "new_delay")
-        waiting = settle(join_where(waiting, news, ["conversation", "needed"], "true", "left"))
+        waiting = settle(look_up(waiting, news, ["conversation", "needed"], "left"))
         if waiting.where("new_anchor IS NOT NULL").isEmpty():
             return lacking.join(places, ["conversation", "call_id"], "left")
         updated = ["coalesce(new_anchor, anchor) AS anchor", "coalesce(new_delay, delay) AS delay"]
