@@ -1,5 +1,11 @@
+import random
+
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from tests.llm.test_packing import definition
+from trailmill.llm import arrays, language, simhash, tokens
 from trailmill.llm.arrays import CHUNK_BYTES, byte_lengths, with_text_columns
 from trailmill.llm.spreading import SMALL_BATCHES, settle
 
@@ -17,6 +23,28 @@ def test_kernels_get_bounded_chunks_and_their_results_stay_with_their_rows(spark
         assert all(row.n_bytes == (row.size or 0) and row.before_last < CHUNK_BYTES for row in rows)
 
 
+def test_a_long_text_gives_the_same_results_in_slices(monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMO_BYTES", 500)
+    rng, encoder = random.Random(0), tokens.Encoder(definition())
+    known = np.sort(arrays.hash_strings(pa.array(["the", "é"])).view(np.int64))
+    tables = {0: (known, np.arange(3), np.arange(2), np.array([1.0, 1.7]))}
+
+    def results(texts: pa.Array) -> tuple:
+        ids, (_, scores) = encoder.encode(texts), language._identify(texts, ["a", "b"], tables)
+        exact = [*simhash._fingerprints(texts, 4), *simhash._fingerprints(texts, 1), ids.items, ids.bounds]
+        return [values.tolist() for values in exact], scores.to_pylist()
+
+    for _ in range(300):
+        long = "".join(rng.choices([*"    \n\t\u00a0.1é字", "the", "'s", " " * 12], k=rng.randrange(60)))
+        texts = pa.array(["é the", long][rng.randrange(2) :])
+        exact, scores = results(texts)
+        with monkeypatch.context() as patch:
+            patch.setattr(arrays, "CHUNK_BYTES", 8)
+            assert results(texts) == (exact, pytest.approx(scores))
+    slices = [part[0].as_py() for _, part in arrays.text_slices(pa.array(["word " * CHUNK_BYTES]), overlap=3)]
+    assert len(slices) == 5 and max(map(len, slices)) < CHUNK_BYTES + 20
+
+
 def test_staging_passes_small_batches_and_restores_the_settings(spark):
     def batch_sizes(batches):
         return (batch.from_pydict({"n_bytes": [batch.nbytes]}) for batch in batches)

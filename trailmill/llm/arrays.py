@@ -1,5 +1,6 @@
 """Array idioms for the code that runs inside tasks."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,6 +22,8 @@ CHUNK_BYTES = 2 << 20
 # The seed of Spark's `xxhash64`, so that tasks and SQL agree on the hash of a string.
 HASH_SEED = 42
 
+_AFTER_WORD = re.compile(rb"(?<=\S)\s")
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,6 +120,24 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             yield batch[start:stop]
 
 
+def text_slices(texts: pa.Array, overlap: int = 0, cut: re.Pattern = _AFTER_WORD) -> Iterator[tuple[slice, pa.Array]]:
+    """Rows of a chunk with their texts. Only the last can be long, and then comes in several slices for its one row.
+
+    A slice ends where `cut` finds white space, plus `overlap` words of the next. Each has more words than that.
+    """
+    n_short = len(texts) - int(len(texts) > 0 and texts[-1].as_buffer().size > CHUNK_BYTES)
+    if n_short or not len(texts):
+        yield slice(0, n_short), texts[:n_short]
+    if n_short == len(texts):
+        return
+    data, start, row = memoryview(texts[-1].as_buffer()), 0, slice(n_short, None)
+    lent_words = re.compile(rb"(?:\s++\S++){%d}(?=\s++\S)" % overlap)
+    while (border := cut.search(data, start + CHUNK_BYTES)) and (lent := lent_words.match(data, border.start())):
+        yield row, pa.array([bytes(data[start : lent.end()])], texts.type)
+        start = border.start()
+    yield row, pa.array([bytes(data[start:])], texts.type)
+
+
 def readable_text() -> Column:
     """The column `text`, with null as empty and any bytes that are not UTF-8 replaced."""
     return F.expr("make_valid_utf8(coalesce(text, '')) AS text")

@@ -25,6 +25,7 @@ from trailmill.llm.arrays import (
     split_words,
     surrounded,
     text_chunks,
+    text_slices,
     with_text_columns,
 )
 from trailmill.llm.spreading import settle
@@ -197,13 +198,17 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], max_order: int) -> Iterator
 def _identify(texts: pa.Array, languages: list[str], tables: dict[int, _Table]) -> list:
     if not languages:
         return [pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))]
-    tokens = split_words(texts)
-    distinct = tokens.items.dictionary_encode()
-    words, spelling = _letter_runs(distinct.dictionary), distinct.indices.to_numpy()
-    per_token = (reduce_lists(np.add, gains, words.bounds) for gains in _score(words.items, len(languages), tables).T)
-    evidence = np.column_stack([reduce_lists(np.add, gains[spelling], tokens.bounds) for gains in per_token])
+    evidence, n_tokens = np.zeros((len(texts), len(languages))), np.zeros(len(texts))
+    for rows, part in text_slices(texts):
+        tokens = split_words(part)
+        distinct = tokens.items.dictionary_encode()
+        words, spelling = _letter_runs(distinct.dictionary), distinct.indices.to_numpy()
+        for language, gains in enumerate(_score(words.items, len(languages), tables).T):
+            per_token = reduce_lists(np.add, gains, words.bounds)[spelling]
+            evidence[rows, language] += reduce_lists(np.add, per_token, tokens.bounds)
+        n_tokens[rows] += tokens.sizes
     # The words of a text are not independent, so confidence grows only with the root of their number.
-    evidence /= np.sqrt(np.maximum(tokens.sizes, 1))[:, None]
+    evidence /= np.sqrt(np.maximum(n_tokens, 1))[:, None]
     confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
     has_letter = pc.match_substring_regex(texts, r"\pL")
     best = pa.array(languages).take(evidence.argmax(axis=1))

@@ -7,7 +7,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from trailmill.llm.arrays import end_to_end, hash_slices, ranges, split_words, surrounded, with_text_columns
+from trailmill.llm.arrays import (
+    end_to_end,
+    hash_slices,
+    ranges,
+    split_words,
+    surrounded,
+    text_slices,
+    with_text_columns,
+)
 from trailmill.llm.covering import Segment, choose_code, spanning_links
 from trailmill.llm.spreading import attach, settle
 from trailmill.plans.components import connected_components
@@ -61,6 +69,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    leads = np.zeros((len(texts), 64), np.int64)
+    for rows, part in text_slices(texts, overlap=shingle_words - 1):
+        leads[rows] += _leads(part, shingle_words)
+    return [np.packbits(leads > 0, axis=1, bitorder="little").view("<i8").ravel()]
+
+
+def _leads(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """For each text and bit, by how many the shingle hashes that have it outnumber the others."""
     words = split_words(pc.ascii_lower(texts))
     data, at = end_to_end(surrounded("", words.items, " "))
     length = np.minimum(words.sizes, shingle_words)
@@ -75,5 +91,4 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
         np.bincount(cells + byte, minlength=len(texts) * 256).reshape(-1, 256) @ bits_of_byte
         for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
     ]
-    majority = 2 * np.hstack(votes) > n_shingles[:, None]
-    return [np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()]
+    return 2 * np.hstack(votes) - n_shingles[:, None]

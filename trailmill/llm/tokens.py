@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from trailmill.llm.arrays import Ragged, bounds_of, end_to_end, flattened, portions, with_text_columns
+from trailmill.llm.arrays import Ragged, bounds_of, end_to_end, flattened, portions, text_slices, with_text_columns
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -25,6 +25,7 @@ _MEMO_BYTES = 80 << 20
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_SPACE_BEFORE_WORD = re.compile(rb" (?![%b])[0-9A-Za-z\x80-\xff]" % bytes(_WIDE_SPACE_LEADS))
 
 
 def with_token_columns(
@@ -69,6 +70,14 @@ class Encoder:
         if not self._by_word:
             ids = [self._encode(text) for text in texts.to_pylist()]
             return Ragged(np.concatenate(ids), bounds_of([len(own) for own in ids]))
+        ids, sizes = [], np.zeros(len(texts), np.int64)
+        for rows, part in text_slices(texts, cut=_SPACE_BEFORE_WORD):
+            own = self._encode_by_word(part)
+            ids.append(own.items)
+            sizes[rows] += own.sizes
+        return Ragged(np.concatenate(ids), bounds_of(sizes))
+
+    def _encode_by_word(self, texts: pa.Array) -> Ragged:
         words = _cut_before_words(texts)
         distinct = words.items.dictionary_encode()
         ids = flattened(self._look_up(distinct.dictionary).take(distinct.indices))
