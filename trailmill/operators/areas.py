@@ -8,7 +8,7 @@ from trailmill.functions.geo import IN_RANGE
 from trailmill.operators.maps import CELL, CELL_COLUMNS
 from trailmill.plans.copies import expand_pairs, fingerprint, with_original
 from trailmill.plans.frames import aggregate, side
-from trailmill.plans.skew import spread_join
+from trailmill.plans.skew import look_up, spread_join
 from trailmill.plans.workspace import checkpoint, stage
 
 HASHES_PER_BAND = 4
@@ -61,8 +61,8 @@ def _jaccard(pairs: DataFrame, cells: DataFrame) -> DataFrame:
         "shiftleft(1L, 8 * (cell_y & 7) + (cell_x & 7)) AS bit",
     )
     tile = ["tile_y", "tile_x"]
-    masks = aggregate(tiled, ["original", *tile], "bit_or(bit) AS mask")
+    masks = stage(aggregate(tiled, ["original", *tile], "bit_or(bit) AS mask"))
     halves = spread_join(checkpoint(pairs), side(masks, "a", tile), ["original_a"])
-    overlaid = halves.join(side(masks, "b", tile), ["original_b", *tile])
+    overlaid = look_up(halves, side(masks, "b", tile), ["original_b", *tile])
     shared = aggregate(overlaid, pairs.columns, "sum(bit_count(mask_a & mask_b)) AS n_shared")
     return shared.selectExpr("original_a", "original_b", "n_shared / (n_cells_a + n_cells_b - n_shared) AS jaccard")
