@@ -49,7 +49,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(actual, expected, tolerance: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=tolerance)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=tolerance)
     return actual == expected
 
 

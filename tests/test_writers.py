@@ -14,8 +14,8 @@ from trailmill.jobs import live, loading, upkeep
 from trailmill.operators.audit import ConstraintViolation, errors
 from trailmill.schemas import schema_of
 from trailmill.sources.filesystem import Folder
-from trailmill.sources.publication import COMMITTED, FINISHED, MANIFEST
-from trailmill.sources.tables import StoredTables, TableAlreadyFilled
+from trailmill.sources.publication import FINISHED, MANIFEST
+from trailmill.sources.tables import COMMITTED, StoredTables, TableAlreadyFilled
 
 POINT_IDS = "SELECT id, activity_id FROM trackpoints"
 
@@ -94,6 +94,21 @@ def test_the_ids_of_an_interrupted_load_are_kept_for_it(spark, store, output, in
     assert_rows(sql_rows(output, POINT_IDS), [(1, 1), (2, 1), (3, 3)])
 
 
+def test_ids_that_a_load_of_single_tables_has_logged_are_not_given_again(spark, store, output):
+    delivery = store(**delivery_tables({"u/a.plt": track_file(1, 2)}))
+    loading.load_users(spark, delivery, output)
+    loading.load_trackpoints(spark, delivery, output)
+    upkeep.append_fixes(spark, store(fix_feed=[fix("u")]), output)
+    assert_rows(sql_rows(output, POINT_IDS), [(1, 1), (2, 1), (3, 2)])
+
+
+def test_committed_rows_fill_a_table_before_they_can_be_seen(spark, store, output, insert):
+    with stopped_before(f"{output}/users"):
+        insert("users", ("u", False))
+    with pytest.raises(TableAlreadyFilled):
+        loading.load_users(spark, store(**delivery_tables({"u/": []})), output)
+
+
 def test_erased_ids_are_not_given_again_even_after_a_merge(spark, store, tmp_path):
     erased, merged = str(tmp_path / "erased"), str(tmp_path / "merged")
     upkeep.erase_users(spark, store(**two_users()), "v", output=erased)

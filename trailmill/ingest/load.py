@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 
 from trailmill.ingest import building
 from trailmill.ingest.building import ParsedDelivery
-from trailmill.ingest.parsing import MAX_POINTS
+from trailmill.ingest.parsing import FILE, MAX_POINTS
 from trailmill.operators import audit
 from trailmill.operators.tracks import owners
 from trailmill.plans.frames import aggregate, together
 from trailmill.plans.workspace import stage
 from trailmill.schemas import MAX_USER_ID_LENGTH, STORED_TABLES
 from trailmill.sources.delivery import Delivery
-from trailmill.sources.ids import Ids, highest_ids
+from trailmill.sources.ids import Ids, highest_ids, record_ids
 from trailmill.sources.publication import Draft, digests, publish, require_empty_or_pending
 from trailmill.sources.tables import StoredTables, require_empty, table_exists, table_path, write_result
 
@@ -70,13 +70,23 @@ def draft_tables(
     draft.highest_ids = {name: max(highest, given.get(name, 0)) for name, highest in used.items()}
 
 
-def log_files(files: DataFrame, location: str) -> DataFrame:
-    """Log the files for a job that loads a single table. After another such job, they must be the same files."""
-    if not table_exists(files.sparkSession, location, FILE_LOG):
-        return write_result(files, location, FILE_LOG)
-    files = stage(files)
-    building.require_same_files(files.sparkSession.read.parquet(table_path(location, FILE_LOG)), files)
-    return files
+def log_files(report: DataFrame, location: str) -> DataFrame:
+    """The files with their ids, for a job that loads a single table.
+
+    The first such job gives the ids and logs them. A later one takes them from the log, and must find the same files.
+    """
+    spark = report.sparkSession
+    if not table_exists(spark, location, FILE_LOG):
+        files = building.with_ids(report, highest_ids(spark, location))
+        return write_result(files, location, FILE_LOG, check=partial(set_ids_aside, location=location))
+    logged = spark.read.parquet(table_path(location, FILE_LOG))
+    building.require_same_files(logged, report)
+    return stage(report.join(logged.select(*FILE, "activity_id", "first_point_id"), FILE))
+
+
+def set_ids_aside(files: DataFrame, location: str) -> None:
+    """Put the files' ids on record before a log shows them, so that no other writer gives them out."""
+    record_ids(files.sparkSession, location, building.last_ids(files))
 
 
 def point_totals(points: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from trailmill.ingest.parsing import FILE, MAX_POINTS
 from trailmill.operators import audit
 from trailmill.plans.workspace import new_folder, stage
 from trailmill.sources.folder_tree import read_delivery, read_diaries, read_labeled_ids, read_user_dirs
-from trailmill.sources.tables import create_table, read_table, write_result
+from trailmill.sources.tables import create_table, read_table, require_empty, write_result
 
 
 def ingest_dataset(
@@ -59,15 +59,17 @@ def load_users(spark: SparkSession, location: str, output: str | None = None) ->
 def load_activities(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the activities table of a delivery, and a log of the file that each came from."""
     output = output or new_folder(spark, "tables")
-    files = load.log_files(building.with_ids(_files_with_modes(spark, location)), output)
+    require_empty(spark, output, "activities")
+    files = load.log_files(_files_with_modes(spark, location), output)
     return building.trace_activities(create_table(building.activities_of(files), output, "activities"), files)
 
 
 def load_trackpoints(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the trackpoints table of a delivery, and return each point with its file and line."""
     output = output or new_folder(spark, "tables")
+    require_empty(spark, output, "trackpoints")
     tracks = read_delivery(spark, location).tracks
-    files = load.log_files(building.with_ids(building.judge_files(tracks)), output)
+    files = load.log_files(building.judge_files(tracks), output)
     check = partial(building.require_same_points, files=files)
     return building.trace_points(create_table(building.points_of(files, tracks), output, "trackpoints", check), files)
 

@@ -2,6 +2,7 @@
 
 import uuid
 from functools import partial
+from itertools import product
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from trailmill.sources.filesystem import Check, Folder, write_whole
 # SQL statements may name the stored tables in the plural or in the singular.
 SINGULAR_NAMES = {"users": "User", "activities": "Activity", "trackpoints": "TrackPoint"}
 
+# Holds the changes that have been committed, but whose jobs have not seen them through.
+COMMITTED = "_committed"
+
 
 class TableAlreadyFilled(RuntimeError):
     """A job that fills a table from scratch was pointed at one that has rows."""
@@ -49,11 +53,15 @@ def read_tracks(spark: SparkSession, location: str) -> tuple[DataFrame, DataFram
     return read_table(spark, location, "activities"), read_table(spark, location, "trackpoints")
 
 
+def pending_changes(spark: SparkSession, location: str) -> list[str]:
+    return [f"{location}/{COMMITTED}/{name}" for name in Folder(spark, f"{location}/{COMMITTED}").names()]
+
+
 def require_empty(spark: SparkSession, location: str, *names: str) -> None:
-    """Raise TableAlreadyFilled unless each of the tables is absent or has no rows."""
-    for name in names:
-        if table_exists(spark, location, name) and not read_table(spark, location, name).isEmpty():
-            raise TableAlreadyFilled(f"{table_path(location, name)} already holds rows")
+    """Raise TableAlreadyFilled if one of the tables has rows, be they only committed and not yet to be seen."""
+    for place, name in product([location, *pending_changes(spark, location)], names):
+        if table_exists(spark, place, name) and not read_table(spark, place, name).isEmpty():
+            raise TableAlreadyFilled(f"{table_path(place, name)} already holds rows")
 
 
 def conform(rows: DataFrame, name: str, *more: str) -> DataFrame:
@@ -75,10 +83,12 @@ def place_for_rows(spark: SparkSession, table: str) -> str:
     return f"{table}/added-{uuid.uuid4().hex}" if Folder(spark, table).exists() else table
 
 
-def write_result(rows: DataFrame, location: str, name: str, partition_by: str | None = None) -> DataFrame:
+def write_result(
+    rows: DataFrame, location: str, name: str, partition_by: str | None = None, check: Check | None = None
+) -> DataFrame:
     """Write a new table of any schema and read it back. An existing table raises an error."""
     path = table_path(location, name)
-    write_whole(rows, path, partition_by)
+    write_whole(rows, path, partition_by, check)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
