@@ -77,14 +77,14 @@ def test_prefixes_grow_until_every_group_fits(spark):
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_growing_snapshots_of_one_text_take_few_rounds(spark, monkeypatch, shuffled):
-    rng, attach, rounds = random.Random(5), suffix_trees.attach, []
-    monkeypatch.setattr(suffix_trees, "attach", lambda *given: rounds.append(given[2] == "part") or attach(*given))
+def test_growing_snapshots_of_one_text_take_few_passes(spark, monkeypatch, shuffled):
+    rng, attach, passes = random.Random(5), suffix_trees.attach, []
+    monkeypatch.setattr(suffix_trees, "attach", lambda *given: passes.append(given[2] == "part") or attach(*given))
     thread, ids = prose(rng, 520).split(), rng.sample(range(500), 500) if shuffled else range(500)
     rows = [(doc_id, " ".join(thread[: 15 + n])) for n, doc_id in enumerate(ids)]
     cleaned = repeats.remove_repeats(documents(spark, rows), group_words=20_000 if shuffled else 1000)
     assert kept_words(cleaned) == plain_kept_words(rows, 13)
-    assert 1 <= sum(rounds) <= len(rows).bit_length()
+    assert 1 <= sum(passes) <= len(rows).bit_length()
 
 
 def test_empty_table(spark):

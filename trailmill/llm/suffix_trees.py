@@ -52,7 +52,7 @@ def lengthen_prefixes(groups: DataFrame, min_words: int, group_words: int, hold:
 
     The trunk of an oversized group is one of its suffixes, drawn by size, and the others get the prefix with which
     they leave it. So a passage that millions of documents share takes one step, however long it is. As in
-    quicksort, a draw halves the group at least every other time, and the rounds grow with its logarithm.
+    quicksort, a draw halves the group at least every other time, and the passes grow with its logarithm.
     """
     finished = []
     while True:
