@@ -14,8 +14,8 @@ OBJECTS = {"top/u/": 0, "top/u/a.plt": 5, "top/u/b.plt": 6, "top/u/sub/c.plt": 7
 
 
 def batches_of(root: str, folder: str) -> list[list[tuple]]:
-    batches = listing._open_folders([pa.record_batch({"path": [folder]})], root)
-    return [sorted(zip(*batch.to_pydict().values())) for batch in batches]
+    batches = listing._open_folders([pa.record_batch({"path": [folder]})], root, allowance=0)
+    return [sorted(zip(*batch.to_pydict().values())) for batch in batches if not batch["size"].null_count]
 
 
 def object_pages(prefix: str, size: int) -> list[tuple[list[str], list[str]]]:

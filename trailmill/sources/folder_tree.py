@@ -46,7 +46,7 @@ def read_user_dirs(spark: SparkSession, location: str) -> DataFrame:
     data = Folder(spark, f"{location}/{DATA_FOLDER}")
     if not data.exists():
         return read_table(spark, location, "user_dirs")
-    return list_tree(spark, data.uri(), max_depth=1).where("is_folder").selectExpr("path AS user_dir")
+    return list_tree(spark, data.uri(), recursive=False).where("is_folder").selectExpr("path AS user_dir")
 
 
 def read_labeled_ids(spark: SparkSession, location: str) -> DataFrame:

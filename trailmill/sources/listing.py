@@ -1,7 +1,8 @@
-"""Listing a folder tree as a table, level by level and page by page.
+"""Listing a folder tree as a table, page by page.
 
-The folders of each level are dealt out among the tasks. A task asks for one page of a folder at a time and passes
-it on before it asks for the next, so a folder may have any number of entries.
+A task asks for one page of a folder at a time and passes it on before it asks for the next, so a folder may have
+any number of entries. While it has seen little, it goes on into the subfolders that it finds. After that it
+leaves them to the next sweep, which deals them out anew.
 """
 
 import os
@@ -9,7 +10,7 @@ import posixpath
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from trailmill.plans.workspace import stage
 
 # The most that S3 and Cloud Storage return at once.
 PAGE_ENTRIES = 1000
+_PAGES_PER_WALK = 2
 
 
 class Entry(NamedTuple):
@@ -34,15 +36,15 @@ class Entry(NamedTuple):
 Pager = Callable[[str], Iterator[list[Entry]]]
 
 
-def list_tree(spark: SparkSession, root: str, max_depth: int | None = None) -> DataFrame:
-    """`path, size, is_folder` of everything below the URI `root`, staged. Folders at `max_depth` stay closed."""
-    folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
+def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """`path, size, is_folder` of what lies below the URI `root`, staged."""
+    folders, sweeps = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
     while True:
-        contents = folders.mapInArrow(partial(_open_folders, root=root), "path STRING, size BIGINT, is_folder BOOLEAN")
-        levels.append(stage(contents))
-        unopened = levels[-1].where("is_folder").select("path")
-        if len(levels) == max_depth or unopened.isEmpty():
-            return union_all(levels)
+        open_folders = partial(_open_folders, root=root, allowance=_PAGES_PER_WALK * PAGE_ENTRIES if sweeps else 0)
+        sweeps.append(stage(folders.mapInArrow(open_folders, "path STRING, size BIGINT, is_folder BOOLEAN")))
+        unopened = sweeps[-1].where("size IS NULL").select("path")
+        if not recursive or unopened.isEmpty():
+            return union_all(sweeps).where("size IS NOT NULL")
         folders = unopened.repartition(shuffle_partitions(spark), "path")
 
 
@@ -106,11 +108,18 @@ def _pager_for(root: str) -> Pager:
     return arrow_pager(root)
 
 
-def _open_folders(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    pages = _pager_for(root)
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            yield from map(partial(_as_batch, folder), filter(None, pages(folder)))
+def _open_folders(batches: Iterable[pa.RecordBatch], root: str, allowance: int) -> Iterator[pa.RecordBatch]:
+    """The entries of some folders. Once `allowance` have been seen, subfolders are handed back as rows without size."""
+    pages, found = _pager_for(root), []
+    given = (folder for batch in batches for folder in batch["path"].to_pylist())
+    for folder in chain(given, iter(lambda: found and found.pop(), [])):
+        for page in map(partial(_as_batch, folder), filter(None, pages(folder))):
+            yield page
+            found += page["path"].filter(page["is_folder"]).to_pylist()
+            allowance -= len(page)
+            if allowance < 0 and found:
+                yield pa.RecordBatch.from_pylist([{"path": path} for path in found], page.schema)
+                found.clear()
 
 
 def _as_batch(folder: str, page: list[Entry]) -> pa.RecordBatch:
