@@ -83,6 +83,17 @@ def test_inserts_loads_streams_and_fixes_continue_each_others_ids(spark, store,
     assert_rows(errors(StoredTables.read(spark, output)), [])
 
 
+def test_a_stream_follows_a_whole_load_and_takes_only_new_files(spark, store, empty_tables, output):
+    files = {"u/a.plt": track_file(1, 2)}
+    loading.ingest_dataset(spark, store(**delivery_tables(files)), output)
+    for name in ("u/b.plt", "u/c.plt"):
+        files[name] = track_file(3)
+        write_table(Path(output, "landing", f"{name}.parquet"), "track_lines", delivery_tables(files)["track_lines"])
+        stored = live.follow(spark, empty_tables, "ingest_tracks", output)
+    assert_rows(stored.select("file_name", "n_points"), [("a.plt", 2), ("b.plt", 1), ("c.plt", 1)])
+    assert_rows(sql_rows(output, POINT_IDS), [(1, 1), (2, 1), (3, 2), (4, 3)])
+
+
 def test_the_ids_of_an_interrupted_load_are_kept_for_it(spark, store, output, insert):
     delivery = store(**delivery_tables({"u/a.plt": track_file(1, 2)}))
     with stopped_before(f"{output}/activities"):

@@ -17,7 +17,7 @@ SHAPES = {
     "closed ring": [(2, 2), (2, 3), (3, 3), (2, 2)],
     "car park": [(1, 1), (1, 1 + 2**-16), (1 + 2**-16, 1)],
     "date line": [(0, 178), (2, 183), (4, 178), (2, 180)],
-    "round the world": [(3, -180), (3, 180), (95, 180), (95, -180)],
+    "polar cap": [(3, -180), (3, 180), (95, 180), (95, -180)],
     "flat": [(2, -1), (2, 1)],
     "nothing": [],
 }

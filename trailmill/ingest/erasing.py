@@ -9,7 +9,7 @@ from trailmill.plans.frames import together
 from trailmill.plans.workspace import stage
 from trailmill.sources.filesystem import Folder
 from trailmill.sources.ids import highest_ids
-from trailmill.sources.publication import Draft, digests, files_of, finish_pending, publish
+from trailmill.sources.publication import Draft, files_of, finish_pending, publish
 from trailmill.sources.tables import read_table, require_empty
 
 
@@ -17,7 +17,7 @@ def erase(user_ids: DataFrame, stored: str, location: str) -> DataFrame:
     """Write the tables at `stored`, less the users in a one-column frame, to `location`, and report what went.
 
     The erased rows' ids are not given out again. Raises TableAlreadyFilled if `location` has rows, unless a
-    stopped run erased the same users from the same tables. The record of the change does not name them.
+    stopped run erased the same users from the same tables.
     """
     spark = user_ids.sparkSession
     finish_pending(spark, stored)
@@ -29,6 +29,6 @@ def erase(user_ids: DataFrame, stored: str, location: str) -> DataFrame:
         together(spark, (partial(draft.add, *table) for table in without_users(before, leavers).items()))
         draft.highest_ids = highest_ids(spark, stored)
 
-    sources = digests(erased_users=leavers, stored_files=files_of(spark, stored, PERSONAL_TABLES))
-    publish(spark, location, {"kind": "erasure", "stored": Folder(spark, stored).uri(), **sources}, prepare)
+    sources = {"erased_users": leavers, "stored_files": files_of(spark, stored, PERSONAL_TABLES)}
+    publish(spark, location, {"kind": "erasure", "stored": Folder(spark, stored).uri()}, sources, prepare)
     return erasure_report(before, {name: read_table(spark, location, name) for name in PERSONAL_TABLES})

@@ -15,7 +15,7 @@ from trailmill.plans.workspace import stage
 from trailmill.schemas import MAX_USER_ID_LENGTH, STORED_TABLES
 from trailmill.sources.delivery import Delivery
 from trailmill.sources.ids import Ids, highest_ids, record_ids
-from trailmill.sources.publication import Draft, digests, publish, require_empty_or_pending
+from trailmill.sources.publication import Draft, publish, require_empty_or_pending
 from trailmill.sources.tables import StoredTables, require_empty, table_exists, table_path, write_result
 
 # Written beside the stored tables: what became of every file, and every malformed line.
@@ -44,16 +44,12 @@ def load(
         logs = {FILE_LOG: files, QUARANTINE: parsed.rejected_lines(files)}
         draft_tables(draft, tables, logs, files, used, max_user_id_length)
 
-    request = {"kind": "load", "max_user_id_length": max_user_id_length, **describe(delivery, parsed, report)}
-    publish(spark, location, request, prepare)
+    limits = {"max_points": max_points, "max_user_id_length": max_user_id_length}
+    sources = {"users": parsed.users, "files": report}
+    publish(spark, location, {"kind": "load", "delivery": delivery.uri, **limits}, sources, prepare)
     return StoredTables.read(spark, location)
 
 
-def describe(delivery: Delivery, parsed: ParsedDelivery, files: DataFrame) -> dict[str, object]:
-    """What a request says of its delivery: where it lies, and all that the first pass found in it."""
-    return {"delivery": delivery.uri, "max_points": parsed.max_points, **digests(users=parsed.users, files=files)}
-
-
 def draft_tables(
     draft: Draft, tables: StoredTables, logs: Mapping[str, DataFrame], files: DataFrame, used: Ids, max_id_length: int
 ) -> None:

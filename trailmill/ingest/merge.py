@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.ingest.building import ACCEPTED, TRIP, ParsedDelivery, activities_of, with_ids
-from trailmill.ingest.load import FILE_LOG, QUARANTINE, describe, draft_tables, point_totals
+from trailmill.ingest.load import FILE_LOG, QUARANTINE, draft_tables, point_totals
 from trailmill.ingest.parsing import FILE, MAX_POINTS
 from trailmill.operators.diaries import first_label_per_interval
 from trailmill.plans.frames import aggregate
@@ -12,7 +12,7 @@ from trailmill.schemas import MAX_USER_ID_LENGTH, STORED_TABLES
 from trailmill.sources.delivery import Delivery
 from trailmill.sources.filesystem import Folder
 from trailmill.sources.ids import Ids, highest_ids
-from trailmill.sources.publication import Draft, digests, files_of, finish_pending, publish, require_empty_or_pending
+from trailmill.sources.publication import Draft, files_of, finish_pending, publish, require_empty_or_pending
 from trailmill.sources.tables import StoredTables, require_empty, table_path
 
 MERGE_LOG = "load_log/merged"
@@ -57,9 +57,10 @@ def merge(
         }
         draft_tables(draft, merged, logs, targets, used, max_user_id_length)
 
-    request = {"kind": "merge", "max_user_id_length": max_user_id_length, "stored": Folder(spark, stored).uri()}
-    request |= describe(delivery, parsed, files) | digests(stored_files=files_of(spark, stored, STORED_TABLES))
-    publish(spark, location, request, prepare)
+    parameters = {"kind": "merge", "delivery": delivery.uri, "stored": Folder(spark, stored).uri()}
+    parameters |= {"max_points": max_points, "max_user_id_length": max_user_id_length}
+    sources = {"users": parsed.users, "files": files, "stored_files": files_of(spark, stored, STORED_TABLES)}
+    publish(spark, location, parameters, sources, prepare)
     return StoredTables.read(spark, location)
 
 

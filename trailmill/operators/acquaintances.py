@@ -112,6 +112,9 @@ class _Stops:
         self.radius = np.maximum.reduceat(_chords(self.fixes, self.first.repeat(self.sizes, axis=1)), self.starts)
         self.box = self.fixes.min(axis=1), self.fixes.max(axis=1)
 
+    def nth_fix(self, stops: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return self.fixes[:, self.starts[stops] + n]
+
 
 def _search_tile(seekers: _Stops, residents: _Stops, closeness: Closeness, min_bits: int) -> Iterator[pa.RecordBatch]:
     own = pc.index_in(seekers.users["user"], residents.users["user"]).fill_null(-1).to_numpy()
@@ -126,6 +129,7 @@ def _search_tile(seekers: _Stops, residents: _Stops, closeness: Closeness, min_b
 def _users_met(seekers: _Stops, stops: np.ndarray, residents: _Stops, closeness: Closeness) -> np.ndarray:
     """For the users of some consecutive seeking stops, which of the residents' users they are close to there."""
     first, user = seekers.first[:, stops], seekers.user[stops] - seekers.user[stops[0]]
+    # Whoever is close to the furthest corner of the residents' box has met them all.
     low, high = (corner[:, None] for corner in residents.box)
     if _are_close(first, np.where(first - low > high - first, low, high), closeness).all():
         return np.ones((user[-1] + 1, len(residents.users)), bool)
@@ -141,17 +145,18 @@ def _users_met(seekers: _Stops, stops: np.ndarray, residents: _Stops, closeness:
     possible &= first[-1, :, None] - residents.last_second <= closeness.seconds
     possible &= residents.first[-1] - seekers.last_second[stops, None] <= closeness.seconds
     ours, theirs = np.nonzero(possible & ~met[user][:, residents.user])
-    n_done = 0
+
+    # Each open pair of stops tries a few pairs of its fixes, then twice as many, until its users are known to meet.
+    n_tried = 0
     while len(ours):
         n_pairs = seekers.sizes[stops[ours]] * residents.sizes[theirs]
-        width = min(max(_PAIRS_AT_ONCE // len(ours), 1), n_done + 2, n_pairs.max() - n_done)
-        pair = np.minimum(np.arange(n_done, n_done + width)[:, None], n_pairs - 1)
-        own_fix, other_fix = np.divmod(pair, residents.sizes[theirs])
-        fixes = seekers.fixes[:, seekers.starts[stops[ours]] + own_fix]
-        hit = _are_close(fixes, residents.fixes[:, residents.starts[theirs] + other_fix], closeness).any(axis=0)
+        n_more = min(max(_PAIRS_AT_ONCE // len(ours), 1), n_tried + 2, n_pairs.max() - n_tried)
+        pairs = np.minimum(np.arange(n_tried, n_tried + n_more)[:, None], n_pairs - 1)
+        own, other = np.divmod(pairs, residents.sizes[theirs])
+        hit = _are_close(seekers.nth_fix(stops[ours], own), residents.nth_fix(theirs, other), closeness).any(axis=0)
         met[user[ours[hit]], residents.user[theirs[hit]]] = True
-        n_done += width
-        still_open = (n_pairs > n_done) & ~met[user[ours], residents.user[theirs]]
+        n_tried += n_more
+        still_open = (n_pairs > n_tried) & ~met[user[ours], residents.user[theirs]]
         ours, theirs = ours[still_open], theirs[still_open]
     return met
 

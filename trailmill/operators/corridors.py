@@ -1,6 +1,6 @@
 """The main travel corridors: the longest sequences of different map cells that several users follow.
 
-Every place in every path bisects for the longest frequent sequence that starts there, all in step, so the rounds
+Every place in every path bisects for the longest frequent sequence that starts there, all in step, so the passes
 grow with the logarithm of the longest path and each handles about one row per place. A sequence of different cells
 is known by the set of its steps, and so by the difference of two running sums over their hashes.
 

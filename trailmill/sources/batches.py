@@ -117,7 +117,7 @@ class UpsertTable:
 
     def rows(self) -> DataFrame:
         """The table as it is now."""
-        return self.before(max(self.changes.batches(), default=-1) + 1)
+        return self.before(self.changes.next_batch())
 
     def history(self, before: int) -> DataFrame:
         """Every key's newest row before a batch, among some older ones."""

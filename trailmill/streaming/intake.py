@@ -58,7 +58,7 @@ class IngestTracks(StreamJob):
 
     A file that lands again, in the same batch or a later one, adds nothing. If two versions of it land in
     one batch, the lines in which they differ count as blank, so the file is quarantined and not spliced.
-    Loads in commits and inserts may add to the same tables before, between and after its batches.
+    It may follow any load, whose files it knows, and other writers may add to the tables between its batches.
     """
 
     input_table = "track_lines"
