@@ -26,6 +26,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
     def names(self) -> list[str]:
         """The names directly inside; none if the folder does not exist."""
         if not self.exists():
