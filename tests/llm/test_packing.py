@@ -96,6 +96,15 @@ def test_odd_rows(spark, tiny_limits):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in found)
 
 
+def test_each_epoch_is_packed_on_its_own(spark):
+    rows = [(n, " a" * n) for n in range(30) for _ in range(n % 3 + 1)]
+    found = packing.pack(packing.cut_copies(documents(spark, rows), 64, 2), 64, n_epochs=3).collect()
+    assert in_order([(*row[:4], zlib.crc32(row.ids)) for row in found]) == plain_pieces(rows, 64)
+    assert len({(row.sequence_id, row.doc_id) for row in found}) == len(rows)
+    fills = [fill for epoch in range(3) for fill in plain_fills([row.length for row in found if row.copy == epoch], 64)]
+    assert gapless_fills(found) == sorted(fills) and {row.sequence_id for row in found} == set(range(len(fills)))
+
+
 def test_empty_table_and_oversized_piece(spark):
     assert packing.pack(packing.cut_pieces(documents(spark, []), 8, 2), 8).collect() == []
     with pytest.raises(ValueError):

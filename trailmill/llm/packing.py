@@ -63,23 +63,30 @@ def cut_copies(docs: DataFrame, capacity: int, end_id: int, vocabulary: str | No
     return pieces.selectExpr("* EXCEPT (n_copies)", "explode(sequence(0, n_copies - 1)) AS copy")
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, n_epochs: int = 1) -> DataFrame:
     """Add or replace `sequence_id` and `offset` in rows of `doc_id, piece, length`, keeping all other columns.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of one length are taken in
     the order of a hash of their id, their number and any `copy`, and each repeated row gets a place of its own.
-    An empty table gives no rows. A length outside 1 to `capacity` raises ValueError.
+    Copies go to `n_epochs` in turn, each of which is packed on its own, so that up to that many never share a
+    sequence. An empty table gives no rows. A length outside 1 to `capacity` raises ValueError.
     """
-    rows = pieces.drop("sequence_id", "offset")
-    names = ", ".join(name for name in ("doc_id", "piece", "copy") if name in rows.columns)
-    rows = settle(rows.selectExpr("length", f"xxhash64({names}) AS draw", "struct(*) AS original"))
-    histogram = rows.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")).count()
-    placements = plan_placements(dict(histogram.collect()), capacity)
-    columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
-    plan = rows.sparkSession.createDataFrame(pa.table(list(columns), names=Placement._fields))
+    copy = "copy" if "copy" in pieces.columns else "NULL"
+    epoch = f"pmod(nvl({copy}, 0), {n_epochs}L)" if n_epochs > 1 else "0L"
+    keys = ("length", f"{epoch} AS epoch", f"xxhash64(doc_id, piece, {copy}) AS draw")
+    rows = settle(pieces.drop("sequence_id", "offset").selectExpr(*keys, "struct(*) AS original"))
+    counts = rows.groupBy("epoch", F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")).count().collect()
+    placements, n_sequences = [], 0
+    for number in range(n_epochs):
+        own = plan_placements({length: n for of, length, n in counts if of == number}, capacity, n_sequences)
+        placements += [(number, *placement) for placement in own]
+        n_sequences = max((one.first_sequence + one.n_pieces // one.per_sequence for one in own), default=n_sequences)
+    names = ["epoch", *Placement._fields]
+    columns = np.array(placements, np.int64).reshape(-1, len(names)).T
+    plan = rows.sparkSession.createDataFrame(pa.table(list(columns), names))
     return (
-        with_sum_before(rows, ["length"], "draw", "1", "rank")
-        .join(broadcast_if_small(plan, len(placements)), "length")
+        with_sum_before(rows, ["epoch", "length"], "draw", "1", "rank")
+        .join(broadcast_if_small(plan, len(placements)), ["epoch", "length"])
         .where("rank >= first_rank AND rank < first_rank + n_pieces")
         .selectExpr(
             "original.*",
@@ -97,11 +104,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.selectExpr("sequence_id", ids, "parts.doc_id AS doc_ids", "parts.length AS lengths")
 
 
-def plan_placements(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
+def plan_placements(histogram: Mapping[int, int], capacity: int, first_sequence: int = 0) -> list[Placement]:
     """Match the pieces above a third of the capacity in pairs, then fill the gaps by best fit, longest first."""
     if not all(1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have 1 to {capacity} tokens")
-    plan = _Plan(histogram, capacity)
+    plan = _Plan(histogram, capacity, first_sequence)
     lengths = sorted(histogram, reverse=True)
     large = [length for length in lengths if 3 * length > capacity]
     for length in large:
@@ -117,11 +124,11 @@ def plan_placements(histogram: Mapping[int, int], capacity: int) -> list[Placeme
 class _Plan:
     """Sequences that are being filled. Runs of them with the same contents are handled as one."""
 
-    def __init__(self, histogram: Mapping[int, int], capacity: int):
+    def __init__(self, histogram: Mapping[int, int], capacity: int, first_sequence: int):
         self.histogram, self.capacity = histogram, capacity
         self.left = dict(histogram)
         self.placements: list[Placement] = []
-        self.n_sequences = 0
+        self.n_sequences = first_sequence
         self.runs_by_gap: list[list[range]] = [[] for _ in range(capacity + 1)]
 
     def match(self, length: int, partner: int | None) -> None:
