@@ -70,10 +70,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row and place its pieces, with their token ids, in sequences of 1024 tokens.
 
-    `copy` counts a document's rows from 0, and so tells its epoch. Copies are placed independently of each other.
-    A null or empty text is the end token alone.
+    `copy` counts a document's rows from 0, and so tells its epoch. Each epoch has sequences of its own, so no
+    sequence holds two copies from a mixture. A null or empty text is the end token alone.
     """
-    return packing.pack(packing.cut_copies(docs, jobs.SEQUENCE_TOKENS, jobs.END_OF_DOCUMENT), jobs.SEQUENCE_TOKENS)
+    pieces = packing.cut_copies(docs, jobs.SEQUENCE_TOKENS, jobs.END_OF_DOCUMENT)
+    return packing.pack(pieces, jobs.SEQUENCE_TOKENS, jobs.RECIPE.max_epochs)
 
 
 STAGES = [
