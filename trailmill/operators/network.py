@@ -12,7 +12,7 @@ from trailmill.functions.clock import wall_clock
 from trailmill.plans.components import connected_components
 from trailmill.plans.frames import aggregate, both_ways, side
 from trailmill.plans.iteration import repeat
-from trailmill.plans.skew import look_up, max_group_rows
+from trailmill.plans.skew import MAX_BROADCAST_ROWS, look_up, max_group_rows
 from trailmill.plans.workspace import checkpoint, stage
 
 BEFORE_ALL_TIME = -(2**62)
@@ -83,23 +83,25 @@ def contact_chains(meetings: DataFrame, source_user: str | None = None) -> DataF
     follows any number of hops in it. Passes repeat until nobody's time improves, over ever fewer meetings:
     those in the source's part of the network, after the earliest improvement, that may still bring news.
     """
-    meetings = stage(meetings)
-    contacts = stage(meetings.select("user_a", "user_b").distinct())
+    meetings = checkpoint(meetings)
+    contacts = checkpoint(meetings.select("user_a", "user_b").distinct())
     if source_user is None:
         busiest = contact_counts(contacts).orderBy(F.desc("n_contacts"), "user_id").first()
         source_user = busiest.user_id if busiest else ""
     source = F.lit(source_user)
-    groups = stage(connected_components(contacts))
+    groups = checkpoint(connected_components(contacts))
     own_group = groups.where(F.col("node") == source).selectExpr("max(component)").first()[0]
     meetings = look_up(meetings, groups.where(F.col("component") == own_group).selectExpr("node user_a"), ["user_a"])
+    spans = meetings.repartitionByRange("second").sortWithinPartitions("second")
+    meetings = stage(spans.withColumn("span", F.spark_partition_id()))
     sweep = partial(_sweep, max_users=max_group_rows(meetings.sparkSession))
 
     reached = meetings.sparkSession.range(1, numPartitions=1).select(
         source.alias("user_id"), F.lit(BEFORE_ALL_TIME).alias("since"), F.lit(True).alias("improved")
     )
     while (news := reached.where("improved").selectExpr("count(*) AS n", "min(since) AS earliest").first()).n:
-        meetings = _undecided(meetings.where(f"second > {news.earliest}"), reached)
-        offers = meetings.sortWithinPartitions("second").mapInArrow(sweep, "user_id STRING, since BIGINT")
+        undecided = _undecided(meetings.where(f"second > {news.earliest}"), reached)
+        offers = undecided.sortWithinPartitions("second").mapInArrow(sweep, "user_id STRING, since BIGINT")
         candidates = offers.selectExpr("*", "true AS is_offer").unionByName(
             reached.selectExpr("user_id", "since", "false AS is_offer")
         )
@@ -116,12 +118,14 @@ def contact_chains(meetings: DataFrame, source_user: str | None = None) -> DataF
 
 
 def _undecided(meetings: DataFrame, reached: DataFrame) -> DataFrame:
-    """The meetings by whose time not both users have been reached, with when each was, staged in spans of time."""
-    known, meetings = reached.selectExpr("user_id AS user", "since"), meetings.select("user_a", "user_b", "second")
+    """The meetings by whose time not both users have been reached, with when each was. Spans stay together."""
+    known, n_known = reached.selectExpr("user_id AS user", "since"), reached.count()
     for end in "ab":
-        meetings = look_up(meetings, side(known, end), [f"user_{end}"], "left")
+        meetings = look_up(meetings, side(known, end), [f"user_{end}"], "left", size=n_known)
     undecided = meetings.where("(since_a <= second AND since_b <= second) IS NOT true")
-    return stage(undecided.repartitionByRange("second").select("second", "user_a", "since_a", "user_b", "since_b"))
+    if n_known > MAX_BROADCAST_ROWS:
+        undecided = undecided.repartition("span")
+    return undecided.select("second", "user_a", "since_a", "user_b", "since_b")
 
 
 def _sweep(batches: Iterator[pa.RecordBatch], max_users: int) -> Iterator[pa.RecordBatch]:
