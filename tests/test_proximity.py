@@ -10,8 +10,9 @@ from tests.comparison import assert_matches_sql, assert_rows
 from tests.measuring import measured
 from trailmill.functions.closeness import Closeness
 from trailmill.jobs import geography, social
-from trailmill.operators import clusters_sql, network, routes_sql
+from trailmill.operators import clusters_sql, network, network_sql, routes_sql
 from trailmill.operators.proximity import CloseSearch
+from trailmill.plans import skew
 from trailmill.plans.frames import together
 
 FIXES = "user STRING, second BIGINT, lat DOUBLE, lon DOUBLE"
@@ -136,6 +137,12 @@ def test_chains_pass_on_only_strictly_later(spark):
     assert_rows(chains.selectExpr("user_id", "second(reached_at)"), [("b", 10), ("f", 11), ("e", 12), ("g", 13)])
 
 
+def test_chains_among_more_users_than_can_be_broadcast(spark, sample, monkeypatch):
+    for module in (network, skew):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 1)
+    assert_matches_sql(social.contact_chains(spark, sample), sample, network_sql.CONTACT_CHAINS)
+
+
 def test_episode_ends_only_after_more_than_five_minutes(spark, store):
     made = Recordings()
     for user in "ab":
