@@ -4,29 +4,32 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import NOON, track_file, write_tree
 from tests.comparison import assert_rows
 from tests.measuring import measured
 from trailmill.ingest import building, inserts
-from trailmill.jobs import loading
+from trailmill.jobs import loading, upkeep
 from trailmill.operators.audit import ConstraintViolation
 from trailmill.plans import probing, skew
 from trailmill.plans.ranking import ranked
 from trailmill.plans.uniqueness import possible_repeats
 from trailmill.plans.workspace import stage
 from trailmill.schemas import schema_of
-from trailmill.sources.tables import create_table
+from trailmill.sources.tables import StoredTables, create_table
 
 N_STORED = 2_000_000
 
 
-@pytest.fixture(params=["broadcast", "Bloom filter", "coarse Bloom filter"])
+@pytest.fixture(params=["broadcast", "Bloom filter", "several Bloom filters", "coarse Bloom filter"])
 def any_probe(request, monkeypatch, no_broadcasts) -> None:
     if request.param != "broadcast":
         monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
-    if request.param == "coarse Bloom filter":
+    if request.param in ("several Bloom filters", "coarse Bloom filter"):
         monkeypatch.setattr(probing, "_FILTER_KEYS", 200)
+    if request.param == "coarse Bloom filter":
+        monkeypatch.setattr(probing, "MAX_FILTERS", 1)
 
 
 def test_a_probe_finds_exactly_the_offered_keys_and_shuffles_no_others(spark, any_probe):
@@ -43,6 +46,44 @@ def test_a_probe_finds_exactly_the_offered_keys_and_shuffles_no_others(spark, an
     assert probing.among(stored, offered.where("id IS NULL")).isEmpty()
 
 
+@pytest.mark.parametrize("key", [["id"], ["IF(id < 900000, 'hot', 'é') AS user", "lpad(id, 7, '0') AS name"]])
+def test_a_scattered_batch_too_large_for_one_filter_lets_few_strangers_pass(spark, monkeypatch, no_broadcasts, key):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(probing, "_WORD_BITS", 9)
+    monkeypatch.setattr(probing, "_FILTER_KEYS", 2**10)
+    n_stored, n_offered = 1_000_000, 8000
+    stored = stage(spark.range(n_stored, numPartitions=16).selectExpr(*key))
+    offered = stage(spark.range(0, n_stored, n_stored // n_offered, 2).selectExpr(*key))
+    expected = offered.collect()
+    with measured(spark) as work:
+        assert_rows(probing.among(stored, offered), expected)
+    assert work.rows_shuffled < 6 * n_offered and work.rows_read < 2 * n_stored
+
+
+def test_a_dense_batch_needs_no_filter(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.delattr(probing, "_through_filter")
+    stored, offered = stage(spark.range(0, N_STORED, 2, 3)), spark.range(70_000, 71_000).where("id % 5 > 0")
+    with measured(spark) as work:
+        assert_rows(probing.among(stored, offered), [(key,) for key in range(70_000, 71_000, 2) if key % 5])
+    assert work.rows_shuffled < 2000
+
+
+@pytest.mark.parametrize("layout", ["id", "xxhash64(id)"])
+def test_an_audit_finds_repeated_ids_and_moves_only_unordered_points(spark, store, output, no_broadcasts, layout):
+    n_points = 200_000
+    parents = store(users=[("u", False)], activities=[(n, "u", None, NOON, NOON) for n in range(100)])
+    StoredTables.read(spark, parents).create_at(output)
+    ids = spark.range(n_points, numPartitions=3).sortWithinPartitions(F.expr(layout))
+    planted = spark.createDataFrame([(7,), (7,), (150_000,)], "id BIGINT").coalesce(1)
+    values = ("id DIV 2000 activity_id", "0 lat", "0 lon", "0 altitude", "0 date_days", f"'{NOON}' date_time")
+    create_table(ids.union(planted).selectExpr("id", *values), output, "trackpoints")
+    with measured(spark) as work:
+        violations = dict(upkeep.integrity_audit(spark, output).select("rule", "violations").collect())
+    assert violations["duplicate_key"] == 3
+    assert work.rows_shuffled < 1000 + (0 if layout == "id" else n_points)
+
+
 def test_two_far_apart_ids_neither_read_nor_shuffle_what_lies_between(spark, output, no_broadcasts):
     time, ids = f"TIMESTAMP_NTZ '{NOON}'", spark.range(N_STORED, numPartitions=20)
     trip = ("'u' user_id", "NULL transportation_mode", f"{time} start_date_time", f"{time} end_date_time")

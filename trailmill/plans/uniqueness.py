@@ -5,6 +5,7 @@ order consist of a few such runs, about one per file, and the scan reduces each
 can then occur twice only where two runs overlap.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,20 @@ from trailmill.plans.workspace import stage
 # Runs are cut into blocks of 2^16 ids, so that overlaps are found block by block and not in one sorted list.
 _BLOCK_BITS = 16
 
+# Looking for overlaps shuffles two rows per run, so it pays only for runs of some length.
+_MIN_MEAN_RUN = 4
+_GLANCED_ROWS = 10_000
+
+
+def worth_grouping(rows: DataFrame, key: str) -> DataFrame:
+    """For a table of unknown layout: its `possible_repeats` if it starts with ids in runs, and else all its rows.
+
+    Either holds every copy of a repeated id, so the glance at the first rows decides only the cost.
+    """
+    ids = [value for (value,) in rows.select(key).dropna().take(_GLANCED_ROWS)]
+    n_runs = np.count_nonzero(np.diff(ids) != 1) + 1
+    return possible_repeats(rows, key) if len(ids) >= _MIN_MEAN_RUN * n_runs else rows
+
 
 def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose whole-number `key` lies where runs overlap. All copies of a repeated id are among them.
