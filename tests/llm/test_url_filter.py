@@ -12,8 +12,10 @@ import pytest
 from tests.llm.corpus import frame, in_order, table, with_extras
 from trailmill.llm import jobs, reputation
 from trailmill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, site_reputations
+from trailmill.plans import skew
 
 OUTCOMES = "url STRING, is_bad BOOLEAN"
+RULES = "verdict STRING, host STRING, path STRING"
 
 
 def labelled(site: str, n_bad: int, n_good: int) -> list[tuple]:
@@ -63,7 +65,7 @@ def plain_rule(url: str | None, rules) -> tuple:
     host, slash, path = rest.partition("/")
     host, path = re.sub("[A-Z]", lambda letter: letter[0].lower(), host), slash + path
     fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
-    best = max(fitting, key=lambda rule: (len(rule.name), rule.verdict), default=None)
+    best = max(fitting, key=lambda rule: (len(rule.name), rule.verdict, len(rule.host)), default=None)
     return host, path, best and best.name, best.verdict if best else ALLOW
 
 
@@ -147,6 +149,35 @@ def test_odd_urls_repeated_rows_and_clashing_columns_without_any_label(spark):
     assert judge_urls(pages.limit(0), frame(spark, [], OUTCOMES)).isEmpty()
 
 
+def test_a_table_of_rules_decides_like_trying_each(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 20)
+    rng = random.Random(5)
+
+    def host(max_labels: int) -> str:
+        return ".".join(rng.choices(["a", "b", "ab", "é", ""], k=rng.randint(1, max_labels)))
+
+    def path(max_chars: int) -> str:
+        return ("/" + "".join(rng.choices("/x😀", k=max_chars)))[: rng.randint(0, max_chars)]
+
+    rows = [(rng.choice([ALLOW, BLOCK]), host(3), path(4)) for _ in range(80)]
+    rules = [*(Rule(*row) for row in rows), Rule(BLOCK, "shout.test")]
+    rows += [rows[0], (BLOCK, "SHOUT.test", None), (None, None, "/")]
+    urls = [f"http://{host(5)}{path(6)}" for _ in range(400)] + ["x://shout.test/a"] * 200
+    urls += [None, "", f"http://{'a.' * 100_000}shout.test/{'x' * 300_000}"]
+    pages = with_extras(frame(spark, [(url,) for url in urls], "url STRING"), "address", "decisive", "name")
+    judged = judge_urls(pages, frame(spark, [], OUTCOMES), with_extras(frame(spark, rows, RULES), "blocks"))
+    expected = [(url, *plain_rule(url, rules)) for url in urls]
+    assert in_order(judged.select("url", "host", "path", "rule", "verdict")) == in_order(expected)
+    assert len({row[3] for row in expected}) > 20
+
+
+def test_an_empty_table_of_rules_decides_nothing_and_a_faulty_one_is_refused(spark):
+    pages, outcomes = frame(spark, [("http://a.test/",)], "url STRING"), frame(spark, [], OUTCOMES)
+    assert in_order(judge_urls(pages, outcomes, frame(spark, [], RULES)).select("rule", "verdict")) == [(None, ALLOW)]
+    with pytest.raises(ValueError, match="a.test has the unknown verdict None"):
+        judge_urls(pages, outcomes, frame(spark, [(None, "a.test", "/")], RULES))
+
+
 def test_registered_domains(spark):
     expected = {
         "a.b.shop.co.uk": ("shop.co.uk", "co.uk"),

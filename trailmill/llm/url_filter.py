@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.llm.reputation import lower_bound, with_posterior
+from trailmill.llm.rule_lists import decisive_rules
 from trailmill.llm.spreading import attach, settle
 from trailmill.plans.frames import aggregate
 
@@ -77,7 +78,7 @@ def site_reputations(
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
     suffixes: Sequence[str] = PUBLIC_SUFFIXES,
@@ -89,6 +90,10 @@ def judge_urls(
     longest that fits decides; among equals blocking wins, and then the longer host. Without one, a page is
     blocked if its site's `min_bad_rate`, by the `site_reputations` of `outcomes`, is above `max_bad_rate`. Without
     any label the default limits block nothing. All rows, repeated or not, and all other columns are kept.
+
+    More than some dozens of `rules` should come as a table of `verdict, host, path`, which may have any length. Its
+    hosts have A to Z lowered, a null path is empty, a row without a host is ignored, and an unknown verdict raises
+    ValueError.
     """
     unlabelled = pages.selectExpr("url", "boolean(NULL) AS is_bad")
     sites = site_reputations(outcomes.select("url", "is_bad").unionByName(unlabelled), confidence, suffixes)
@@ -96,8 +101,8 @@ def judge_urls(
     parsed = pages.drop(*added).select(
         F.struct("*").alias("page"), _host_of("url").alias("host"), _part_of("url", 2).alias("path")
     )
-    parsed = parsed.withColumns({"site": _site_of(F.col("host")), "decisive": _decisive_rule(rules)})
     hashable = ", ".join(f"page.`{name}`" for name, kind in pages.drop(*added).dtypes if "map<" not in kind)
+    parsed = _with_decisive_rule(parsed, rules, hashable).withColumn("site", _site_of(F.col("host")))
     rated = attach(parsed, settle(sites.select("site", "n_rows", "bad_rate", "min_bad_rate")), "site", hashable)
     verdict = f"coalesce(decisive.verdict, IF(min_bad_rate > {max_bad_rate}D, '{BLOCK}', '{ALLOW}')) AS verdict"
     return rated.selectExpr("page.*", "host", "path", "decisive.name AS rule", verdict, "bad_rate", "min_bad_rate")
@@ -108,15 +113,32 @@ def _part_of(url: str, group: int) -> Column:
 
 
 def _host_of(url: str) -> Column:
-    return F.translate(_part_of(url, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return _lowered(_part_of(url, 1))
+
+
+def _lowered(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _site_of(host: Column) -> Column:
     return F.regexp_replace(host, _USER_PORT_OR_FINAL_DOT, "")
 
 
-def _decisive_rule(rules: Sequence[Rule]) -> Column:
-    """`struct(name, verdict)` of the rule that decides on `host` and `path`, or null."""
+def _with_decisive_rule(pages: DataFrame, rules: Sequence[Rule] | DataFrame, spread_by: str) -> DataFrame:
+    """Add `decisive`: the `struct(name, verdict)` of the rule that decides on `host` and `path`, or null."""
+    if not isinstance(rules, DataFrame):
+        return pages.withColumn("decisive", _first_that_fits(rules))
+    rules = rules.where("host IS NOT NULL")
+    if faulty := rules.where(f"verdict IS NULL OR verdict NOT IN ('{ALLOW}', '{BLOCK}')").first():
+        raise ValueError(f"The rule on {faulty.host} has the unknown verdict {faulty.verdict!r}")
+    listed = rules.select(_lowered(F.col("host")), F.coalesce("path", F.lit("")), F.col("verdict") == BLOCK)
+    decided = decisive_rules(pages, listed.toDF("rule_host", "rule_path", "blocks"))
+    address, verdict = "concat(host, path) AS address", f"IF(blocks, '{BLOCK}', '{ALLOW}') AS verdict"
+    decided = decided.selectExpr(address, "n_rows", f"struct(name, {verdict}) AS decisive")
+    return attach(pages.selectExpr("*", address), decided, "address", spread_by, "left").drop("address")
+
+
+def _first_that_fits(rules: Sequence[Rule]) -> Column:
     in_order = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, -len(rule.host)))
     fitting = (
         F.when(rule.fits(F.col("host"), F.col("path")), F.struct(F.lit(rule.name), F.lit(rule.verdict)))
