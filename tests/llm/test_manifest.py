@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, in_order, table, with_extras
 from trailmill.llm import jobs
-from trailmill.llm.manifest import Shape, build_manifest, fold, verify
+from trailmill.llm.manifest import PROOF, Shape, build_manifest, fold, omitted_branches, verify
 
 SCHEMA = "id BIGINT, part STRING, text STRING"
 FIELDS = ["id", "part", "text"]
@@ -63,6 +63,7 @@ def test_matches_a_plain_tree_at_every_size_around_a_full_level(spark, shape, no
     manifest = build_manifest(docs, "id", "part", FIELDS, keep=["leaf"], shape=shape)
     assert entries(manifest) == in_order(plain_manifest([(*row[:2], plain_leaf(row)) for row in rows], shape.fanout))
     assert manifest.where(fold("leaf") != F.col("root")).isEmpty()
+    assert omitted_branches(manifest, manifest.first().root).isEmpty()
 
 
 def test_a_lone_row_is_the_root_and_no_rows_give_none(spark):
@@ -86,6 +87,25 @@ def test_verification_names_what_happened_to_each_key(spark):
     assert statuses == {0: "intact", 4: "intact", None: "intact", **faults}
 
 
+def test_rows_dropped_from_a_manifest_are_betrayed_by_the_proofs_that_are_left(spark):
+    leaves = [plain_leaf([min(n, 20)]) for n in range(29)]
+    root, proofs = plain_tree(leaves, 3)
+    listed = list(zip(leaves, proofs))
+
+    def omitted(rows: list[tuple]) -> list[tuple]:
+        manifest = with_extras(frame(spark, rows, f"leaf STRING, proof {PROOF}"), "place", "steps")
+        return in_order(omitted_branches(manifest, root))
+
+    assert omitted(listed) == []
+    assert omitted([]) == [([], root)]
+    # Made-up tampering: a forged leaf, a null proof, and a copy that poses as its twin by padding its siblings.
+    (before, after), *upper = proofs[22]
+    forged = [(plain_leaf(["new"]), proofs[4]), (leaves[4], None), (leaves[22], [([*before, ""], after), *upper])]
+    left = [row for n, row in enumerate(listed) if n not in (4, *range(9, 18), 23)]
+    expected = [([0, 0, 1, 1], leaves[4]), ([0, 1], plain_tree(leaves[9:18], 3)[0]), ([0, 2, 1, 2], leaves[23])]
+    assert omitted(left + forged) == in_order(expected)
+
+
 def test_manifest_of_the_recorded_documents(spark, sample, output):
     docs = table(sample, "documents")
     leaves = [(doc["doc_id"], doc["lang"], plain_leaf(doc[name] for name in jobs.MANIFEST_FIELDS)) for doc in docs]

@@ -22,6 +22,7 @@ from trailmill.plans.ranking import ranked
 PROOF = "ARRAY<STRUCT<before: ARRAY<STRING>, after: ARRAY<STRING>>>"
 
 _RESULTS = ("leaf", "subroot", "root", "proof")
+_HEX_DIGITS = 64
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def verify(rows: DataFrame, manifest: DataFrame, root: str, key: str, fields: Se
 
     The status is 'forged' if a proof does not lead to that root. Otherwise it is 'unlisted' if the table has
     rows that the manifest lacks, 'missing' for the reverse, 'changed' for both, and else 'intact'. Copies count.
-    Proofs only show that rows belong: one dropped from table and manifest alike shows in a rebuilt root.
+    Proofs only show that rows belong: one dropped from table and manifest alike shows in `omitted_branches`.
     """
     listed = manifest.select(key, "leaf", F.lit(-1), ~fold("leaf").eqNullSafe(root))
     present = rows.select(key, leaf_hash(*fields), F.lit(1), F.lit(False))
@@ -102,6 +103,31 @@ def verify(rows: DataFrame, manifest: DataFrame, root: str, key: str, fields: Se
     return aggregate(versions, ["key"], status).toDF(key, "status")
 
 
+def omitted_branches(manifest: DataFrame, root: str) -> DataFrame:
+    """`place, hash` of each largest branch below a trusted `root` of which the manifest proves no leaf.
+
+    There are none just if the manifest is complete. Every proof names the siblings along its path, so the rows
+    that are left bear witness to those that went. A `place` counts children from 0, from the root down; the `hash`
+    of a lone row is its leaf. Forged or null proofs prove nothing, and repeating one does not make up for another
+    copy of its row. Without any sound proof the root itself is omitted, at the empty place.
+    """
+    sound = manifest.where(fold("leaf") == root).selectExpr("reverse(proof) AS steps")
+    if sound.isEmpty():
+        return manifest.sparkSession.sql("SELECT CAST(array() AS ARRAY<BIGINT>) AS place, ? AS hash", [root])
+    # The root vouches for the siblings' digits, but not for how a proof divides them into elements.
+    place = f"transform(steps, step -> length(concat_ws('', step.before)) DIV {_HEX_DIGITS}) AS place"
+    visits = sound.selectExpr(place, "posexplode(steps) AS (depth, step)").selectExpr(
+        "slice(place, 1, depth) AS parent",
+        "place[depth] AS child",
+        f"concat_ws('', step.before, space({_HEX_DIGITS}), step.after) AS hashes",
+    )
+    nodes = aggregate(visits, ["parent"], "collect_set(child) AS visited", "any_value(hashes) AS hashes")
+    unvisited = f"explode(array_except(sequence(0L, length(hashes) DIV {_HEX_DIGITS} - 1), visited)) AS child"
+    return nodes.selectExpr("parent", "hashes", unvisited).selectExpr(
+        "array_append(parent, child) AS place", f"substr(hashes, int(child) * {_HEX_DIGITS} + 1, {_HEX_DIGITS}) AS hash"
+    )
+
+
 def _prove(nodes: DataFrame, shape: Shape, prove_tops: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add `proof, subroot, root` to `tree, rank, n_ranked, hash, below`. `prove_tops` does so for the trees' tops."""
     size = shape.block_leaves
