@@ -105,3 +105,24 @@ def test_the_hash_is_minimal_and_perfect_and_knows_strangers(n):
     slots = hashed.slots(own)
     assert len(hashed) == n and sorted(slots[:n]) == list(range(n)) and np.array_equal(slots[:n], slots[n:])
     assert (hashed.slots(strangers) == ABSENT).all()
+
+
+def test_conversations_can_be_read_back_from_the_nodes_with_their_texts(spark, no_broadcasts):
+    # The turns are made up. Most say the same, and one is very long.
+    rng = random.Random(7)
+    texts, roles = ["ok"] * 6 + [None, "", "é"], ["user", "assistant", None]
+    rows = [(n, turn, rng.choice(roles), rng.choice(texts)) for n in range(80) for turn in range(rng.randint(1, 5))]
+    rows += [(80, None, "b", "x" * 3_000_000), (80, None, "a", "tie"), (80, 1, "a", "twice"), (80, 1, "a", "twice")]
+    turns = with_extras(frame(spark, [*rows, (None, 0, "user", "stray")], SCHEMA), "content", "n_rows")
+    trie = build_trie(turns)
+    stored = trie.with_texts(turns).collect()
+    nodes = {row.node: row for row in stored}
+
+    def opening(node: bytes) -> list[tuple]:
+        return [*opening(nodes[node].parent), (nodes[node].role, nodes[node].text)] if nodes[node].depth else []
+
+    expected = {n: [] for n in range(81)}
+    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] or 0, row[2] or "")):
+        expected[conv_id].append((role or "", text or ""))
+    assert {conv_id: opening(node) for conv_id, node in trie.ends().collect()} == expected
+    assert len(stored) == len({tuple(own[:depth]) for own in expected.values() for depth in range(len(own) + 1)})

@@ -6,7 +6,7 @@ shards have compared notes, a node's own figures are credited to the one that ha
 then adds them up through an array of parent slots, deepest level first, and the shards' sums add up to the trie's.
 
 A long conversation is cut into bands of depths that go to different shards. What its deeper bands are credited
-with is handed to the last node of each earlier one. No text is shuffled.
+with is handed to the last node of each earlier one. Building shuffles no text.
 """
 
 import math
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from trailmill.llm.arrays import map_rows
 from trailmill.llm.perfect_hash import ABSENT, DIGEST_BYTES, PerfectHash
-from trailmill.llm.spreading import scratch_space, settle
+from trailmill.llm.spreading import attach, scratch_space, settle
 from trailmill.plans.frames import aggregate
 from trailmill.plans.sequences import Sequences
 from trailmill.plans.skew import shuffle_partitions
@@ -32,6 +32,7 @@ _COLLISION = "Two different prefixes have one digest"
 _IDS_PER_PIECE = 4096
 _LANES = [f"lane_{n}" for n in range(DIGEST_BYTES // 4)]
 _SUMMED = ("n_leaves", "saved_tokens")
+_ROLE, _CONTENT = "coalesce(role, '') AS role", "unhex(sha2(coalesce(text, ''), 256)) AS content"
 
 _NODE = "node BINARY, parent BINARY, depth BIGINT, conv_id BIGINT, n_tokens BIGINT, n_convs BIGINT"
 _COUNTED = f"{_NODE}, shard INT, band BIGINT, has_child BOOLEAN"
@@ -39,7 +40,8 @@ _ACCUMULATED = f"{_NODE}, parent_conv_id BIGINT, n_children BIGINT, n_leaves BIG
 
 
 class PrefixTrie(NamedTuple):
-    """`paths` has the `node` that each `conv_id` reaches at each `depth`, and the `turn` that leads there.
+    """`paths` has the `node` that each `conv_id` reaches at each `depth`, and the `turn` that leads there, with its
+    `role` and, as `content`, the SHA-256 of its text.
 
     `nodes` has a row for every distinct sequence of first turns, from the empty one at depth 0 on:
 
@@ -57,6 +59,19 @@ class PrefixTrie(NamedTuple):
         """`conv_id, node`: where each conversation ends. Those that end together are copies."""
         return aggregate(self.paths, ["conv_id"], "max_by(node, depth) AS node")
 
+    def with_texts(self, turns: DataFrame) -> DataFrame:
+        """`nodes`, with the `role` and `text` of their last turn, from the `turns` that the trie was built of.
+
+        This and `ends` hold all conversations, with each shared opening stored once. Nulls come back as empty, and
+        only the root has neither. A task sends each distinct text once, and a text that many nodes have is spread.
+        """
+        reached = self.nodes.join(self.paths.select("conv_id", "depth", "role", "content"), ["conv_id", "depth"])
+        reached = settle(reached)
+        texts = turns.selectExpr(_CONTENT, "coalesce(text, '') AS text")
+        uses = aggregate(reached, ["content"], "count(*) AS n_rows")
+        texts = settle(aggregate(texts, ["content"], "any_value(text) AS text").join(uses, "content"))
+        return attach(reached, texts, "content", "node", "left").select(*self.nodes.columns, "role", "text")
+
     def with_end_digests(self) -> DataFrame:
         """`nodes`, with `ends_sha256` of the ascending, comma-separated ids of the conversations that end there.
 
@@ -95,7 +110,8 @@ def build_trie(
 
     # The last node of a band is lent to the next as its top, where it has no members.
     bands = f"posexplode(sequence(greatest(depth - 1, 0) DIV {band_turns}, depth DIV {band_turns})) AS (lent, band)"
-    visits = paths.drop("turn").selectExpr("*", bands).selectExpr("* EXCEPT (lent)", "1L - lent AS n_convs", shard)
+    visits = paths.drop("turn", "role", "content").selectExpr("*", bands)
+    visits = visits.selectExpr("* EXCEPT (lent)", "1L - lent AS n_convs", shard)
     credited = settle(_credit_owners(per_shard(visits, _count_members, _COUNTED)))
     handed_up = _from_deeper_bands(credited, paths, band_turns).selectExpr("node", "band", shard, *_SUMMED)
     shares = per_shard(credited.unionByName(handed_up, allowMissingColumns=True), _accumulate, _ACCUMULATED)
@@ -107,11 +123,11 @@ def build_trie(
         "sum(n_children) AS n_children",
         *(f"sum({name}) FILTER (WHERE n_convs > 0) AS {name}" for name in _SUMMED),
     )
-    return PrefixTrie(nodes, paths.select("conv_id", "depth", "turn", "node"))
+    return PrefixTrie(nodes, paths.drop("parent", "n_tokens"))
 
 
 def _paths(turns: DataFrame, conversations: DataFrame | None, n_tokens: str) -> DataFrame:
-    """`conv_id, depth, turn, node, parent, n_tokens` for every prefix of every conversation.
+    """`conv_id, depth, turn, node, role, content, parent, n_tokens` for every prefix of every conversation.
 
     A digest is made from running sums over the hashes of the turns at their depths. Unlike a chain of hashes,
     sums can be carried from one slice of a long conversation to the next.
@@ -120,8 +136,8 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, n_tokens: str) ->
         "bigint(conv_id) AS conv_id",
         "1 AS step",
         "turn",
-        "coalesce(role, '') AS role",
-        "unhex(sha2(coalesce(text, ''), 256)) AS content",
+        _ROLE,
+        _CONTENT,
         "monotonically_increasing_id() AS copy",
         f"coalesce(bigint({n_tokens}), 0) AS n_tokens",
     )
@@ -143,7 +159,7 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, n_tokens: str) ->
         node = _digest("depth", *(f"sum_{lane}" for lane in _LANES))
         parent = _digest("depth - 1", *(f"sum_{lane} - {lane}" for lane in _LANES))
         paths = summed.with_columns(node=node, parent=parent).rows
-        return settle(paths.select("conv_id", "depth", "turn", "node", "parent", "n_tokens"))
+        return settle(paths.select("conv_id", "depth", "turn", "node", "role", "content", "parent", "n_tokens"))
 
 
 def _digest(*numbers: str) -> str:
