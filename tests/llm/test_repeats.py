@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import Text, assert_matches_sql, documents, frame, in_order, prose
-from trailmill.llm import jobs, jobs_sql, parcels, repeats, suffix_trees
+from trailmill.llm import arrays, jobs, jobs_sql, parcels, repeats, suffix_trees, suffixes
 
 
 def plain_kept_words(rows: list[Text], length: int) -> list[tuple]:
@@ -59,6 +61,37 @@ def test_odd_rows(spark):
     assert cleaned.columns == [*docs.columns, "n_removed"]
 
 
+def test_passages_are_found_at_every_offset_from_the_border_between_two_slices(spark):
+    word_bytes = 64
+    border = arrays.CHUNK_BYTES // word_bytes
+    words = [str(n).rjust(word_bytes - 1, "w") for n in range(2 * border + 100)]
+    rows = [(0, " ".join(words)), (-1, " ".join(words[2 * border - 20 : 2 * border + 20]))]
+    rows += [(n, f"own{n} " + " ".join(words[border - n + 3 : border - n + 16])) for n in range(1, 20)]
+    assert kept_words(repeats.remove_repeats(documents(spark, rows))) == plain_kept_words(rows, 13)
+
+
+def test_slices_change_neither_the_seed_of_a_window_nor_a_suffix_nor_a_cut(monkeypatch):
+    rng = random.Random(6)
+
+    def results(texts: list[str], spans: list[tuple], marks: bytes) -> tuple:
+        chunk = pa.record_batch({"doc_id": [1, 2], "version": [0, 0], "text": texts, "marks": [b"", marks]})
+        runs = [run for batch in suffixes._seeds([chunk], 4) for run in batch.to_pylist()]
+        seeds = [(run["doc_id"], run["start"] + n, run["seed"]) for run in runs for n in range(run["n_windows"])]
+        labels = [row for batch in suffixes.suffixes_of([chunk], 4) for row in batch.to_pylist()]
+        return seeds, labels, [repeats._cut(texts[1].encode(), spans, keep_spacing) for keep_spacing in (False, True)]
+
+    for _ in range(200):
+        text = "".join(rng.choice([" ", "\n", " " * 30]) + rng.choice(["a", "é", "long" * 9]) for _ in range(43))
+        ends = sorted(rng.sample(range(41), 8))
+        spans = [(start, stop - start) for start, stop in zip(ends, ends[1:]) if start == ends[0] or rng.random() < 0.6]
+        given = ["a b c d e", text], spans, np.array([(*span, rng.random() < 0.3) for span in spans], "<i4").tobytes()
+        whole = results(*given)
+        with monkeypatch.context() as patch:
+            for module in (arrays, repeats):
+                patch.setattr(module, "CHUNK_BYTES", 20)
+            assert results(*given) == whole
+
+
 def test_a_repeat_is_reported_at_its_full_length_with_its_first_document(spark):
     rng = random.Random(3)
     passage = prose(rng, 200)

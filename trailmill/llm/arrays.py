@@ -97,6 +97,12 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return hash_slices(data, at[:-1], at[1:])
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """Like `hash_strings`, but quicker where most recur."""
+    coded = words.dictionary_encode()
+    return hash_strings(coded.dictionary)[coded.indices.to_numpy()]
+
+
 def hash_runs(symbols: np.ndarray, length: int) -> np.ndarray:
     """For every position, a hash of the `length` symbols from there on. Zeros follow the last symbol."""
     padded = np.r_[symbols.astype(np.uint64), np.zeros(length, np.uint64)]
@@ -138,6 +144,15 @@ def text_slices(texts: pa.Array, overlap: int = 0, cut: re.Pattern = _AFTER_WORD
     yield row, pa.array([bytes(data[start:])], texts.type)
 
 
+def word_slices(texts: pa.Array, overlap: int = 0) -> Iterator[tuple[slice, Ragged, int]]:
+    """The rows and the words of the `text_slices`, each with how many words of its text come before it."""
+    earlier_rows, n_passed = None, 0
+    for rows, part in text_slices(texts, overlap):
+        words, n_before = split_words(part), n_passed if rows == earlier_rows else 0
+        yield rows, words, n_before
+        earlier_rows, n_passed = rows, n_before + len(words.items) - overlap
+
+
 def readable_text() -> Column:
     """The column `text`, with null as empty and any bytes that are not UTF-8 replaced."""
     return F.expr("make_valid_utf8(coalesce(text, '')) AS text")

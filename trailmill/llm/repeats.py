@@ -25,6 +25,8 @@ _PART_BYTES = 8 << 20
 _STRETCHES = "doc_id BIGINT, version INT, start INT, n_words BIGINT, source_id BIGINT"
 _CUT = "STRUCT<kept: BINARY, n_words: BIGINT, n_removed: BIGINT>"
 _WORD_AND_BLANKS = re.compile(rb"\S+\s*")
+_BLANKS = re.compile(rb"\s*")
+_BEFORE_WORD = re.compile(rb"\s(?=\S)")
 
 
 def find_repeats(docs: DataFrame, min_words: int = 13, group_words: int = GROUP_WORDS) -> DataFrame:
@@ -106,11 +108,28 @@ def _cut_texts(texts: pa.Array, cuts: pa.Array, keep_spacing: bool) -> pa.Array:
 def _cut(text: bytes, spans: list[tuple[int, int]], keep_spacing: bool) -> tuple[bytes | None, int, int]:
     """What is left of a text (None if it is unchanged), its words, and how many of them went."""
     if keep_spacing and not spans:
-        return None, len(text.split()), 0
-    words, kept, reached = _WORD_AND_BLANKS.findall(text) if keep_spacing else text.split(), [], 0
-    for start, n_words in spans:
-        kept += words[reached:start]
-        reached = start + n_words
-    kept += words[reached:]
-    rest = text[: len(text) - len(text.lstrip())] + b"".join(kept) if keep_spacing else b" ".join(kept)
-    return rest, len(words), len(words) - len(kept)
+        return None, sum(len(part.split()) for part in _in_slices(text)), 0
+    split, gap = (_WORD_AND_BLANKS.findall, b"") if keep_spacing else (bytes.split, b" ")
+    pieces, waiting = [_BLANKS.match(text)[0]] if keep_spacing else [], spans[::-1]
+    n_words = n_kept = reached = 0
+    for words in map(split, _in_slices(text)):
+        kept = []
+        while waiting and waiting[-1][0] < n_words + len(words):
+            start, n_cut = waiting.pop()
+            kept += words[reached - n_words : start - n_words]
+            reached = start + n_cut
+        kept += words[reached - n_words :]
+        if kept:
+            pieces.append(gap.join(kept))
+        n_words, n_kept = n_words + len(words), n_kept + len(kept)
+        reached = max(reached, n_words)
+    return gap.join(pieces), n_words, n_words - n_kept
+
+
+def _in_slices(text: bytes) -> Iterator[bytes]:
+    """Parts of bounded size that end where a word begins."""
+    start = 0
+    while border := _BEFORE_WORD.search(text, start + CHUNK_BYTES):
+        yield text[start : border.end()]
+        start = border.end()
+    yield text[start:]

@@ -28,15 +28,16 @@ from trailmill.llm import parcels
 from trailmill.llm.arrays import (
     Ragged,
     as_rows,
+    bounds_of,
     emit_rows,
     end_to_end,
     hash_runs,
-    hash_strings,
+    hash_words,
     map_rows,
     ranges,
-    split_words,
     surrounded,
     text_chunks,
+    word_slices,
 )
 from trailmill.llm.spreading import scratch_space, settle
 from trailmill.plans.skew import broadcast_if_small
@@ -70,26 +71,43 @@ def mark_windows(docs: DataFrame, min_words: int, n_parts: int) -> DataFrame:
 def suffixes_of(marked_texts: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """`doc_id, version, start, n_words, label` and a hash of the `first_word`. Each word of a label ends in a space."""
     for chunk in text_chunks(marked_texts):
-        words, (packed, bounds) = split_words(chunk["text"]), end_to_end(chunk["marks"])
-        marks = Ragged(np.frombuffer(packed, _MARK), bounds // _MARK.itemsize)
-        start, n_windows, opens = marks.items.T
-        windows = ranges(words.bounds[marks.owners] + start, n_windows)
-        heads = np.flatnonzero(np.repeat(opens, n_windows) | (np.diff(windows, prepend=-2) != 1))
-        first, n_words = windows[heads], np.diff(heads, append=len(windows)) + min_words - 1
-        data, at = end_to_end(surrounded("", words.items, " "))
-        labels = [data[begin:end] for begin, end in zip(at[first].tolist(), at[first + n_words].tolist())]
-        first_words, doc = words.items.take(first).dictionary_encode(), words.owners[first]
+        packed, bounds = end_to_end(chunk["marks"])
+        doc, start, n_windows = _heads(Ragged(np.frombuffer(packed, _MARK), bounds // _MARK.itemsize))
+        n_words = n_windows + min_words - 1
+        labels, first_words = _spell_out(chunk["text"], doc, start, start + n_words)
         yield pa.record_batch(
             {
                 **{name: chunk[name].take(doc) for name in DOCUMENT},
-                "start": (first - words.bounds[doc]).astype(np.int32),
+                "start": start.astype(np.int32),
                 "n_words": n_words.astype(np.int32),
                 "label": pa.array(labels, pa.binary()).view(pa.string()),
-                "first_word": hash_strings(first_words.dictionary)[first_words.indices.to_numpy()],
+                "first_word": first_words,
             }
         )
 
 
+def _heads(marks: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and number of windows of each suffix. A mark that opens none extends the one that it touches."""
+    (start, n_windows, opens), doc = marks.items.T, marks.owners
+    touches = np.r_[False, (doc[1:] == doc[:-1]) & (start[1:] == (start + n_windows)[:-1])]
+    n_heads, n_before = np.where(opens, n_windows, ~touches), bounds_of(n_windows)
+    return np.repeat(doc, n_heads), ranges(start, n_heads), np.diff(ranges(n_before[:-1], n_heads), append=n_before[-1])
+
+
+def _spell_out(texts: pa.Array, doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Ranges of words as labels, and a hash of each one's first word. A label may run through several slices."""
+    labels, first_words = [b""] * len(doc), np.zeros(len(doc), np.uint64)
+    for rows, words, n_before in word_slices(texts):
+        own = np.arange(*np.searchsorted(doc, [rows.start, rows.start + len(words.sizes)]))
+        own = own[(stop[own] > n_before) & (start[own] < n_before + len(words.items))]
+        first, last = (words.bounds[doc[own] - rows.start] + end[own] - n_before for end in (start, stop))
+        first_words[own[first >= 0]] = hash_words(words.items.take(first[first >= 0]))
+        data, at = end_to_end(surrounded("", words.items, " "))
+        for n, begin, end in zip(own.tolist(), *(at.take(word, mode="clip").tolist() for word in (first, last))):
+            labels[n] += data[begin:end]
+    return labels, first_words
+
+
 def in_text_order(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
     columns = {name: rows[name].to_numpy(zero_copy_only=False) for name in rows.column_names}
     order = np.lexsort([columns[name] for name in ("start", "version", "doc_id")])
@@ -97,16 +115,19 @@ def in_text_order(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """A row per run of windows with one seed. `context` hashes the words before it; without enough, it `opens`."""
+    """A row per run of windows with one seed. `context` hashes the words before it; without enough, it `opens`.
+
+    A long text is taken in slices. A seed at their border may then open suffixes that were not needed, but it does
+    so wherever it occurs.
+    """
     seed_words = max(min_words // 2, 1)
     n_choices = min_words - seed_words + 1
-    for chunk in text_chunks(batches):
-        words = split_words(chunk["text"])
+    slices = ((chunk, *own) for chunk in text_chunks(batches) for own in word_slices(chunk["text"], min_words - 1))
+    for chunk, rows, words, n_before in slices:
         windows = ranges(words.bounds[:-1], np.maximum(words.sizes - min_words + 1, 0))
         if not len(windows):
             continue
-        coded = words.items.dictionary_encode()
-        symbols = hash_strings(coded.dictionary)[coded.indices.to_numpy()]
+        symbols = hash_words(words.items)
         hashes = hash_runs(symbols, seed_words).view(np.int64)
         chosen = windows + sliding_window_view(hashes, n_choices).argmin(axis=1)[windows]
         runs = np.flatnonzero(np.diff(chosen, prepend=-1))
@@ -114,8 +135,8 @@ def _seeds(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
         context = hash_runs(symbols, n_choices).view(np.int64)[chosen - n_choices]
         yield pa.record_batch(
             {
-                **{name: chunk[name].take(doc) for name in DOCUMENT},
-                "start": (windows[runs] - words.bounds[doc]).astype(np.int32),
+                **{name: chunk[name][rows].take(doc) for name in DOCUMENT},
+                "start": (windows[runs] - words.bounds[doc] + n_before).astype(np.int32),
                 "n_windows": np.diff(runs, append=len(windows)).astype(np.int32),
                 "seed": hashes[chosen],
                 "context": context,
