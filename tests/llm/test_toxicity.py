@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import documents, frame, in_order, prose, table
-from trailmill.llm import jobs, toxicity
+from trailmill.llm import arrays, jobs, toxicity, toxicity_lexicon
 from trailmill.llm.toxicity import ToxicityModel
 from trailmill.llm.toxicity_features import ABUSIVE_WORDS, FEATURES, SECOND_PERSON, measure
 from trailmill.llm.toxicity_lexicon import learn_cues
@@ -74,6 +74,24 @@ def test_features_match_a_plain_version():
     assert np.allclose(rows.to_pylist(), [plain_features(text, cues) for text in texts])
 
 
+def test_a_long_text_has_the_same_features_family_and_cues_in_slices(monkeypatch):
+    # The insults are made up for the test.
+    rng, words = random.Random(2), "you idiot Z0rb! fine fine fine OK ...".split()
+
+    def results(texts: pa.Array) -> tuple:
+        (rows,) = measure(texts, pa.array(ABUSIVE_WORDS), pa.array(["zorb"]), np.array([0.5]))
+        counts = toxicity_lexicon._count_cues([pa.record_batch({"text": texts, "label": [0, 1], "fold": [0, 1]})])
+        cues = sorted(tuple(row.values()) for batch in counts for row in batch.to_pylist())
+        return rows.to_pylist(), toxicity._families(texts)[0].tolist(), cues
+
+    for _ in range(100):
+        texts = pa.array([rng.choice(["", "you"]), " ".join(rng.choices(words, k=rng.randrange(25)))])
+        whole = results(texts)
+        with monkeypatch.context() as patch:
+            patch.setattr(arrays, "CHUNK_BYTES", 8)
+            assert results(texts) == whole
+
+
 def test_cues_need_only_evidence_and_none_comes_from_its_own_fold(spark):
     # Made-up insults: very many in every toxic text, one very long, and one that only the last fold has.
     insults = [*(f"{n:x}q" for n in range(0x20000, 0x26000)), "x" * 90]

@@ -13,7 +13,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.arrays import hash_runs, hash_strings, readable_text, split_words, with_text_columns
+from trailmill.llm.arrays import hash_runs, hash_words, readable_text, with_text_columns, word_slices
 from trailmill.llm.spreading import settle
 from trailmill.llm.toxicity_features import ABUSIVE_WORDS, measure
 from trailmill.llm.toxicity_lexicon import learn_cues
@@ -100,11 +100,14 @@ def _calibrate(scored: DataFrame) -> IsotonicRegressionModel:
 
 def _families(texts: pa.Array) -> list[np.ndarray]:
     """A key that near copies mostly share: the lowest and the highest hash of a text's runs of five words."""
-    words = split_words(texts)
-    distinct = words.items.dictionary_encode()
-    per_text = np.split(hash_strings(distinct.dictionary)[distinct.indices.to_numpy()], words.bounds[1:-1])
-    runs = (hash_runs(symbols, 5).view(np.int64) for symbols in per_text)
-    return [np.array([hashes.min(initial=0) ^ hashes.max(initial=0) for hashes in runs])]
+    keys, extremes = np.zeros(len(texts), np.int64), np.zeros((len(texts), 2), np.int64)
+    for rows, words, _ in word_slices(texts, overlap=4):
+        for row, symbols in enumerate(np.split(hash_words(words.items), words.bounds[1:-1]), rows.start):
+            hashes = np.concatenate([extremes[row], hash_runs(symbols, 5).view(np.int64)])
+            # The last runs are cut short, and count only if the text ends there too.
+            lasting = hashes[: max(len(hashes) - 4, 2)]
+            keys[row], extremes[row] = hashes.min() ^ hashes.max(), (lasting.min(), lasting.max())
+    return [keys]
 
 
 def _with_features(docs: DataFrame, kernel: Callable[[pa.Array], list]) -> DataFrame:

@@ -1,13 +1,14 @@
 """The dense features from which toxicity is predicted."""
 
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trailmill.llm.arrays import Ragged, byte_lengths, end_to_end, reduce_lists, split_words, surrounded
+from trailmill.llm.arrays import byte_lengths, end_to_end, reduce_lists, surrounded, word_slices
 
 # Common insults and profanities in English, German, French and Spanish. Labelled texts add more.
 ABUSIVE_WORDS = """
@@ -74,52 +75,72 @@ def possible_cues(plain: pa.Array) -> Iterator[pa.Array]:
 
 def measure(texts: pa.Array, listed: pa.Array, cues: pa.Array, cue_weights: np.ndarray) -> list[pa.Array]:
     """The FEATURES of each text. Listed words are cues of weight 1. A text without words has all zeros."""
-    tokens = split_words(texts)
-    distinct = tokens.items.dictionary_encode()
-    spellings, spelling = distinct.dictionary, distinct.indices.to_numpy()
+    totals, strongest, marks = defaultdict(lambda: np.zeros(len(texts))), np.zeros(len(texts)), []
+    for rows, tokens, n_before in word_slices(texts):
+        distinct = tokens.items.dictionary_encode()
+        traits, spelling = _traits(distinct.dictionary, listed, cues, cue_weights), distinct.indices.to_numpy()
+        totals["words"][rows] += tokens.sizes
+        for name, values in traits.items():
+            totals[name][rows] += reduce_lists(np.add, values[spelling], tokens.bounds)
+        weights = reduce_lists(np.maximum, traits["weight"][spelling], tokens.bounds)
+        strongest[rows] = np.maximum(strongest[rows], weights)
+        marked = np.flatnonzero((traits["cues"] | traits["addresses"])[spelling])
+        text = rows.start + np.searchsorted(tokens.bounds, marked, "right") - 1
+        marks.append((text, n_before + marked, traits["addresses"][spelling[marked]]))
+
+    n_words, n_bytes = np.maximum(totals["words"], 1), np.maximum(byte_lengths(texts), 1)
+    values = {
+        "n_words": totals["words"],
+        "n_listed": totals["listed"],
+        "listed_density": totals["listed"] / n_words,
+        "n_cues": totals["cues"],
+        "cue_density": totals["cues"] / n_words,
+        "strongest_cue": strongest,
+        "total_cue_weight": totals["weight"],
+        "second_person_rate": totals["addresses"] / n_words,
+        "second_person_proximity": _proximity(len(texts), *map(np.concatenate, zip(*marks))),
+        "capital_letter_rate": totals["capitals"] / n_bytes,
+        "shouted_word_rate": totals["shouted"] / n_words,
+        "punctuation_rate": totals["punctuation"] / n_bytes,
+        "exclamation_rate": totals["exclamations"] / n_bytes,
+        "obfuscation_rate": totals["disguised"] / n_words,
+        "n_obfuscated_cues": totals["disguised_cues"],
+    }
+    matrix = np.column_stack([values[name] for name in FEATURES])
+    return [pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES), matrix.ravel())]
+
+
+def _traits(spellings: pa.Array, listed: pa.Array, cues: pa.Array, cue_weights: np.ndarray) -> dict[str, np.ndarray]:
+    """What each spelling adds to the totals of a text."""
     plain, disguised = plain_forms(spellings)
-    is_listed, addresses = _flags(pc.is_in(plain, listed)), _flags(pc.is_in(plain, pa.array(SECOND_PERSON)))
+    is_listed = _flags(pc.is_in(plain, listed))
     matched = [pc.index_in(forms, cues).fill_null(-1).to_numpy() for forms in possible_cues(plain)]
     weight = np.maximum(np.r_[cue_weights, 0][matched].max(axis=0), is_listed)
     data, at = end_to_end(spellings)
 
-    def total(per_spelling: np.ndarray) -> np.ndarray:
-        return reduce_lists(np.add, per_spelling[spelling], tokens.bounds)
-
-    def rate_of(characters: str) -> np.ndarray:
+    def count(characters: str) -> np.ndarray:
         wanted = np.isin(np.arange(256), list(characters.encode()))
-        return total(reduce_lists(np.add, wanted[np.frombuffer(data, np.uint8)], at)) / n_bytes
-
-    n_words, n_bytes = np.maximum(tokens.sizes, 1), np.maximum(byte_lengths(texts), 1)
-    n_listed, n_cues = total(is_listed), total(weight > 0)
-    values = {
-        "n_words": tokens.sizes,
-        "n_listed": n_listed,
-        "listed_density": n_listed / n_words,
-        "n_cues": n_cues,
-        "cue_density": n_cues / n_words,
-        "strongest_cue": reduce_lists(np.maximum, weight[spelling], tokens.bounds),
-        "total_cue_weight": total(weight),
-        "second_person_rate": total(addresses) / n_words,
-        "second_person_proximity": _proximity(tokens, (weight > 0)[spelling], addresses[spelling]),
-        "capital_letter_rate": rate_of(string.ascii_uppercase),
-        "shouted_word_rate": total(_flags(pc.utf8_is_upper(spellings)) & (byte_lengths(plain) > 2)) / n_words,
-        "punctuation_rate": rate_of(string.punctuation),
-        "exclamation_rate": rate_of("!?"),
-        "obfuscation_rate": total(disguised) / n_words,
-        "n_obfuscated_cues": total(disguised & (weight > 0)),
+        return reduce_lists(np.add, wanted[np.frombuffer(data, np.uint8)], at)
+
+    return {
+        "listed": is_listed,
+        "cues": weight > 0,
+        "weight": weight,
+        "addresses": _flags(pc.is_in(plain, pa.array(SECOND_PERSON))),
+        "capitals": count(string.ascii_uppercase),
+        "shouted": _flags(pc.utf8_is_upper(spellings)) & (byte_lengths(plain) > 2),
+        "punctuation": count(string.punctuation),
+        "exclamations": count("!?"),
+        "disguised": disguised,
+        "disguised_cues": disguised & (weight > 0),
     }
-    matrix = np.column_stack([values[name] for name in FEATURES])
-    return [pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES), matrix.ravel())]
 
 
-def _proximity(tokens: Ragged, is_cue: np.ndarray, addresses: np.ndarray) -> np.ndarray:
-    """One over the smallest distance, in words, between a cue and a second-person word; 0 without both."""
-    marked = np.flatnonzero(is_cue | addresses)
-    text = np.searchsorted(tokens.bounds, marked, "right") - 1
-    meet = (text[1:] == text[:-1]) & (addresses[marked[1:]] != addresses[marked[:-1]])
-    proximity = np.zeros(len(tokens.sizes))
-    np.maximum.at(proximity, text[1:][meet], 1 / np.diff(marked)[meet])
+def _proximity(n_texts: int, text: np.ndarray, place: np.ndarray, addresses: np.ndarray) -> np.ndarray:
+    """From the places of cues and second-person words: one over the smallest distance between the two, or 0."""
+    meet = (text[1:] == text[:-1]) & (addresses[1:] != addresses[:-1])
+    proximity = np.zeros(n_texts)
+    np.maximum.at(proximity, text[1:][meet], 1 / np.diff(place)[meet])
     return proximity
 
 

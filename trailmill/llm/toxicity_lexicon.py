@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from trailmill.llm.arrays import Ragged, split_words, text_chunks
+from trailmill.llm.arrays import Ragged, bounds_of, text_chunks, word_slices
 from trailmill.llm.spreading import settle
 from trailmill.llm.toxicity_features import plain_forms, possible_cues
 from trailmill.plans.frames import aggregate
@@ -55,9 +55,21 @@ def _once_per_text(tokens: Ragged, values: np.ndarray) -> tuple[np.ndarray, np.n
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _vocabularies(texts: pa.Array) -> Ragged:
+    """Every word of each text at least once. Those of a long text shed their repeats slice by slice."""
+    parts = []
+    for _, words, n_before in word_slices(texts):
+        if n_before:
+            distinct = pa.concat_arrays([parts.pop().items, words.items]).unique()
+            words = Ragged(distinct, bounds_of([len(distinct)]))
+        parts.append(words)
+    sizes = np.concatenate([part.sizes for part in parts])
+    return Ragged(pa.concat_arrays([part.items for part in parts]), bounds_of(sizes))
+
+
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        tokens = split_words(chunk["text"])
+        tokens = _vocabularies(chunk["text"])
         spellings = tokens.items.dictionary_encode()
         kinds = list(possible_cues(plain_forms(spellings.dictionary)[0]))
         cues = pa.concat_arrays(kinds).dictionary_encode()
