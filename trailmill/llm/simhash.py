@@ -20,7 +20,7 @@ from trailmill.llm.covering import Segment, choose_code, spanning_links
 from trailmill.llm.spreading import attach, settle
 from trailmill.plans.components import connected_components
 from trailmill.plans.frames import aggregate
-from trailmill.plans.skew import shuffle_partitions
+from trailmill.plans.skew import broadcast_if_small, shuffle_partitions
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -57,12 +57,15 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 4, code: list[Segmen
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row, with all its columns, of the document with the lowest id in each group of `near_duplicates`.
 
-    Of several rows with that id, the one with the lowest hash of its text stays. Only such rows are grouped.
+    Of several rows with that id, the one with the lowest hash of its text stays. Only such rows are grouped, and
+    while few ids go or repeat, no other text is shuffled.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
     ids = aggregate(groups, ["doc_id"], "count(*) > 1 AS repeats", "bool_or(doc_id = component_id) AS is_first")
-    firsts = settle(ids.where("is_first"))
-    single, repeated = (docs.join(firsts.where(f"repeats = {flag}"), "doc_id", "left_semi") for flag in (False, True))
+    affected = settle(ids.where("repeats OR NOT is_first"))
+    n_affected, n_repeated = affected.selectExpr("count(*)", "count_if(is_first)").first()
+    single = docs.where("doc_id IS NOT NULL").join(broadcast_if_small(affected, n_affected), "doc_id", "left_anti")
+    repeated = docs.join(broadcast_if_small(affected.where("is_first"), n_repeated), "doc_id", "left_semi")
     repeated = repeated.selectExpr("doc_id", "struct(*) AS doc")
     chosen = aggregate(repeated, ["doc_id"], "min_by(doc, xxhash64(doc.text)) AS doc")
     return single.union(chosen.select("doc.*")).select(*(f"`{name}`" for name in docs.columns))
