@@ -56,7 +56,8 @@ def cut_copies(docs: DataFrame, capacity: int, end_id: int, vocabulary: str | No
     """
     docs = docs.select("doc_id", "text")
     repeated = aggregate(docs, ["doc_id"], "count(*) AS n").where("n > 1").selectExpr("doc_id AS repeated_id")
-    repeated, repeats = settle(repeated), F.expr("doc_id <=> repeated_id")
+    repeated = settle(repeated)
+    repeated, repeats = broadcast_if_small(repeated, repeated.count()), F.expr("doc_id <=> repeated_id")
     once = docs.join(repeated, repeats, "left_anti").selectExpr("*", "1L AS n_copies")
     distinct = once.union(aggregate(docs.join(repeated, repeats, "left_semi"), docs.columns, "count(*)"))
     pieces = cut_pieces(distinct, capacity, end_id, vocabulary, "n_copies")
