@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailmill.ingest import building
 from trailmill.ingest.building import ParsedDelivery
@@ -41,7 +42,7 @@ def load(
         used = highest_ids(spark, location)
         files = stage(building.with_ids(report, used))
         tables = StoredTables(parsed.users, building.activities_of(files), parsed.points(files))
-        logs = {FILE_LOG: files, QUARANTINE: parsed.rejected_lines(files)}
+        logs = {FILE_LOG: with_request(files, delivery.uri, max_points), QUARANTINE: parsed.rejected_lines(files)}
         draft_tables(draft, tables, logs, files, used, max_user_id_length)
 
     limits = {"max_points": max_points, "max_user_id_length": max_user_id_length}
@@ -66,6 +67,11 @@ def draft_tables(
     draft.highest_ids = {name: max(highest, given.get(name, 0)) for name, highest in used.items()}
 
 
+def with_request(files: DataFrame, uri: str | None, max_points: int) -> DataFrame:
+    """Note, for the log, the `delivery` that files came from and the `max_points` that they were judged by."""
+    return files.withColumns({"delivery": F.lit(uri).cast("string"), "max_points": F.lit(max_points).cast("bigint")})
+
+
 def log_files(report: DataFrame, location: str) -> DataFrame:
     """The files with their ids, for a job that loads a single table.
 

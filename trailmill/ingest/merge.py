@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.ingest.building import ACCEPTED, TRIP, ParsedDelivery, activities_of, with_ids
-from trailmill.ingest.load import FILE_LOG, QUARANTINE, draft_tables, point_totals
+from trailmill.ingest.commits import CommitLog
+from trailmill.ingest.load import FILE_LOG, QUARANTINE, draft_tables, point_totals, with_request
 from trailmill.ingest.parsing import FILE, MAX_POINTS
 from trailmill.operators.diaries import first_label_per_interval
 from trailmill.plans.frames import aggregate
@@ -12,7 +13,7 @@ from trailmill.schemas import MAX_USER_ID_LENGTH, STORED_TABLES
 from trailmill.sources.delivery import Delivery
 from trailmill.sources.filesystem import Folder
 from trailmill.sources.ids import Ids, highest_ids
-from trailmill.sources.publication import Draft, files_of, finish_pending, publish, require_empty_or_pending
+from trailmill.sources.publication import Draft, files_of, publish, require_empty_or_pending
 from trailmill.sources.tables import StoredTables, require_empty, table_path
 
 MERGE_LOG = "load_log/merged"
@@ -35,7 +36,7 @@ def merge(
     """
     spark = delivery.spark
     require_empty_or_pending(spark, location, *STORED_TABLES)
-    finish_pending(spark, stored)
+    history = CommitLog(spark, stored).hand_over()
     before = StoredTables.read(spark, stored)
     parsed = ParsedDelivery.of(delivery, max_points)
     files = stage(parsed.files())
@@ -50,8 +51,10 @@ def merge(
             before.activities.unionByName(activities_of(targets.where("action = 'inserted'"))),
             kept_points.unionByName(parsed.points(targets)),
         )
+        placed = files.join(targets.select(*FILE, "activity_id", "first_point_id"), FILE, "left")
         logs = {
-            FILE_LOG: files,
+            **history,
+            FILE_LOG: with_request(placed, delivery.uri, max_points),
             QUARANTINE: parsed.rejected_lines(files),
             MERGE_LOG: targets.select("activity_id", "file_name", "action"),
         }

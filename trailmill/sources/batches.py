@@ -44,6 +44,9 @@ class BatchTable:
             limit *= 2
         return bisect_left(range(limit), True, limit // 2, key=lambda batch: not self.has(batch))
 
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).exists()
+
     def has(self, batch: int) -> bool:
         return Folder(self.spark, self._path_of(batch)).exists()
 
@@ -55,7 +58,7 @@ class BatchTable:
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their `batch` number."""
         if batches is None:
-            return self._scan([self.path] if Folder(self.spark, self.path).exists() else [])
+            return self._scan([self.path] if self.exists() else [])
         return self._scan([self._path_of(batch) for batch in batches])
 
     def rows(self) -> DataFrame:
