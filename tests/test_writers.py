@@ -1,44 +1,24 @@
 """Loads, streams, inserts, merges and erasures may follow each other in any order, and stop anywhere."""
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 
 from tests.building import NOON, Recordings, at, delivery_tables, read_rows, track_file, write_table, write_tree
 from tests.comparison import assert_rows, sql_rows
+from tests.stopping import stopped_before
 from trailmill.ingest import inserts
 from trailmill.jobs import live, loading, upkeep
 from trailmill.operators.audit import ConstraintViolation, errors
 from trailmill.schemas import schema_of
-from trailmill.sources.filesystem import Folder
 from trailmill.sources.publication import FINISHED, MANIFEST
 from trailmill.sources.tables import COMMITTED, StoredTables, TableAlreadyFilled
 
 POINT_IDS = "SELECT id, activity_id FROM trackpoints"
 
 
-class Interrupted(Exception):
-    pass
-
-
-@contextmanager
-def stopped_before(target: str) -> Iterator[None]:
-    """The job in the block is stopped when it is about to rename something to a path that starts with `target`."""
-    rename = Folder.publish_as
-
-    def stop_or_rename(folder, path):
-        if path.startswith(target):
-            raise Interrupted
-        rename(folder, path)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(Folder, "publish_as", stop_or_rename)
-        yield
-
-
 @pytest.fixture
 def insert(spark, output) -> Callable[..., dict[str, str]]:
     def run(name: str, *rows: tuple, go_on: bool = False) -> dict[str, str]:

@@ -4,31 +4,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from trailmill.ingest.versions import write_version
 from trailmill.operators.erasure import PERSONAL_TABLES, erasure_report, without_users
-from trailmill.plans.frames import together
 from trailmill.plans.workspace import stage
-from trailmill.sources.filesystem import Folder
-from trailmill.sources.ids import highest_ids
-from trailmill.sources.publication import Draft, files_of, finish_pending, publish
-from trailmill.sources.tables import read_table, require_empty
+from trailmill.sources.tables import read_table
 
 
 def erase(user_ids: DataFrame, stored: str, location: str) -> DataFrame:
     """Write the tables at `stored`, less the users in a one-column frame, to `location`, and report what went.
 
-    The erased rows' ids are not given out again. Raises TableAlreadyFilled if `location` has rows, unless a
-    stopped run erased the same users from the same tables.
+    The erased rows' ids are not given out again, and their files leave the log of loads. Raises TableAlreadyFilled
+    if `location` has rows, unless a stopped run erased the same users from the same tables.
     """
     spark = user_ids.sparkSession
-    finish_pending(spark, stored)
     leavers = stage(user_ids.toDF("user_id").distinct())
-    before = {name: read_table(spark, stored, name) for name in PERSONAL_TABLES}
-
-    def prepare(draft: Draft) -> None:
-        require_empty(spark, location, *PERSONAL_TABLES)
-        together(spark, (partial(draft.add, *table) for table in without_users(before, leavers).items()))
-        draft.highest_ids = highest_ids(spark, stored)
-
-    sources = {"erased_users": leavers, "stored_files": files_of(spark, stored, PERSONAL_TABLES)}
-    publish(spark, location, {"kind": "erasure", "stored": Folder(spark, stored).uri()}, sources, prepare)
-    return erasure_report(before, {name: read_table(spark, location, name) for name in PERSONAL_TABLES})
+    change = partial(without_users, erased=leavers)
+    write_version(spark, stored, location, "erasure", PERSONAL_TABLES, change, erased_users=leavers)
+    before, after = ({name: read_table(spark, place, name) for name in PERSONAL_TABLES} for place in (stored, location))
+    return erasure_report(before, after)

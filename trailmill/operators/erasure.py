@@ -14,13 +14,13 @@ Tables = Mapping[str, DataFrame]
 
 
 def without_users(tables: Tables, erased: DataFrame) -> dict[str, DataFrame]:
-    """The PERSONAL_TABLES less all rows of the users in a staged frame of `user_id`. Ids are compared exactly."""
+    """The PERSONAL_TABLES, and any logs, less all rows of the users in a staged frame of exact `user_id` values."""
     # Staging tells Spark the size of the two lists, so the large tables are not shuffled for short ones.
     trips = stage(owners(tables["activities"]).join(erased, "user_id", "left_semi").select("activity_id"))
     keys = {"users": erased.toDF("id"), "trackpoints": trips}
     return {
         name: tables[name].join(keys.get(name, erased), keys.get(name, erased).columns, "left_anti")
-        for name in PERSONAL_TABLES
+        for name in tables
     }
 
 

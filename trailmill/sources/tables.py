@@ -92,6 +92,11 @@ def write_result(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def read_result(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table that has no declared schema, as it was written."""
+    return spark.read.parquet(table_path(location, name), recursiveFileLookup=True)
+
+
 class StoredTables(NamedTuple):
     """The three tables that a load produces."""
 
