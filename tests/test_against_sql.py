@@ -5,7 +5,7 @@ import pytest
 from tests import awkward
 from tests.comparison import assert_matches_sql, check_each
 from trailmill.cli import all_jobs
-from trailmill.ingest import building_sql, fixes_sql, merge_sql, parsing_sql
+from trailmill.ingest import building_sql, comparing_sql, fixes_sql, merge_sql, parsing_sql
 from trailmill.jobs import geography, live, loading, movement, questions, social, upkeep, upkeep_sql
 from trailmill.operators import (
     altitude_sql,
@@ -35,6 +35,8 @@ from trailmill.streaming import results_sql
 
 SQL = {
     loading.ingest_in_commits: building_sql.STORED_FILES,
+    loading.ingest_new_files: building_sql.FILES_ADDED_TO_STORED,
+    loading.compare_delivery: comparing_sql.FILES_AGAINST_STORED_TRIPS,
     loading.track_file_report: parsing_sql.FILE_REPORT,
     loading.scan_labels: parsing_sql.MODE_LABELS,
     loading.load_users: building_sql.LOADED_USERS,

@@ -36,3 +36,12 @@ FILES_WITH_MODES = f"""
 """
 
 STORED_FILES = f"WITH {LOADED} SELECT * EXCLUDE (id, altitude_sum) FROM new_trips"
+
+FILES_ADDED_TO_STORED = f"""
+    WITH {LOADED}
+    SELECT * EXCLUDE (id, altitude_sum),
+           (SELECT greatest(max(id), 0) FROM activities) + id AS activity_id,
+           (SELECT greatest(max(id), 0) FROM trackpoints)
+               + (sum(n_points) OVER (ORDER BY id))::BIGINT - n_points + 1 AS first_point_id
+    FROM new_trips
+"""

@@ -4,14 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.ingest import building, load, merge, parsing
+from trailmill.ingest import building, comparing, load, merge, parsing
 from trailmill.ingest.building import ACCEPTED
 from trailmill.ingest.commits import IncrementalLoad
 from trailmill.ingest.parsing import FILE, MAX_POINTS
+from trailmill.ingest.versions import Tables, copy_tables, write_version
 from trailmill.operators import audit
 from trailmill.plans.workspace import new_folder, stage
 from trailmill.sources.folder_tree import read_delivery, read_diaries, read_labeled_ids, read_user_dirs
-from trailmill.sources.tables import create_table, read_table, require_empty, write_result
+from trailmill.sources.tables import create_table, read_table, read_tracks, require_empty, write_result
 
 
 def ingest_dataset(
@@ -31,6 +32,30 @@ def ingest_in_commits(
     return incremental.stored_files()
 
 
+def ingest_new_files(
+    spark: SparkSession, location: str, output: str | None = None, n_commits: int = 1, max_points: int = MAX_POINTS
+) -> DataFrame:
+    """Add to the tables in `output`, however they were filled, the files that they have not had, and list all loaded.
+
+    Files are known by name, so a trip that is sent again under another becomes a second activity; `merge_delivery`
+    replaces it instead. A default `output` is first given a copy of the stored tables at `location`.
+    """
+    if not output:
+        output = new_folder(spark, "tables")
+        copy_tables(spark, location, output)
+    incremental = IncrementalLoad(spark, output, max_points)
+    incremental.add_delivery(read_delivery(spark, location), n_commits)
+    return incremental.receipts()
+
+
+def compare_delivery(
+    spark: SparkSession, location: str, stored: str | None = None, max_points: int = MAX_POINTS
+) -> DataFrame:
+    """For each acceptable file, whether the `stored` tables lack its trip, hold it point for point, or differ."""
+    files = building.judge_files(read_delivery(spark, location).tracks, max_points)
+    return comparing.compare_files(files, *read_tracks(spark, stored or location))
+
+
 def merge_delivery(
     spark: SparkSession, location: str, stored: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -44,9 +69,14 @@ def relabel_activities(
     spark: SparkSession, location: str, stored: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the `stored` activities with the modes from a delivery's diaries, and report on the changes."""
-    activities = read_table(spark, stored or location, "activities")
-    relabelled = merge.relabel(activities, scan_labels(spark, location))
-    return merge.mode_changes(activities, create_table(relabelled, output or new_folder(spark, "tables"), "activities"))
+    stored, output = stored or location, output or new_folder(spark, "tables")
+    labels = stage(scan_labels(spark, location))
+
+    def relabel(tables: Tables) -> Tables:
+        return {"activities": merge.relabel(tables["activities"], labels)}
+
+    write_version(spark, stored, output, "relabelling", ["activities"], relabel, labels=labels)
+    return merge.mode_changes(*(read_table(spark, place, "activities") for place in (stored, output)))
 
 
 def load_users(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
