@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    peak_task_bytes: int = 0
 
 
 @contextmanager
@@ -42,3 +43,4 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             if metrics := json.loads(line).get("Task Metrics"):
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.peak_task_bytes = max(work.peak_task_bytes, metrics["Peak Execution Memory"])

@@ -1,5 +1,8 @@
+import random
+
 from tests.building import METER, NOON, Recordings
 from tests.comparison import assert_matches_sql
+from tests.measuring import measured
 from trailmill.jobs import geography
 from trailmill.operators import nearest
 from trailmill.operators.nearest_sql import NEAREST_TRIPS
@@ -24,3 +27,28 @@ def test_the_cubes_opened_grow_with_k_even_where_no_cube_has_k_trips(spark, stor
         found = geography.nearest_trips(spark, location, k=k)
         assert_matches_sql(found, location, NEAREST_TRIPS.replace("rank <= 5", f"rank <= {k}"))
         assert opened[-1] < 1.2 * k * len(feed)
+
+
+def test_many_positions_are_shared_among_tasks(spark, store, monkeypatch):
+    rng, made = random.Random(0), Recordings()
+    for n in range(1600):
+        made.track("u", [(0, 10 + n // 40 * 400 * METER, n % 40 * 400 * METER)])
+    places = [(10 + rng.uniform(0, 16_000) * METER, rng.uniform(0, 16_000) * METER) for _ in range(1500)]
+    location = store(**made.tables(), fix_feed=[(n, "u", *place, 0, NOON, NOON) for n, place in enumerate(places)])
+    monkeypatch.setattr(nearest, "MAX_PAIRS_PER_TASK", 100_000, raising=False)
+    with measured(spark) as work:
+        assert_matches_sql(geography.nearest_trips(spark, location), location, NEAREST_TRIPS)
+    assert work.peak_task_bytes < 30e6
+
+
+def test_a_crowded_place_is_split_without_losing_a_trip(spark, store):
+    rng, made = random.Random(0), Recordings()
+
+    def around(meters: float) -> tuple[float, float]:
+        return 10 + rng.gauss(0, meters) * METER, 20 + rng.gauss(0, meters) * METER
+
+    for meters in (0.3, 10, 300) * 100:
+        made.track("u", [(n, *around(meters)) for n in range(20)])
+    feed = [(n, "u", *around(meters), 0, NOON, NOON) for n, meters in enumerate((0.3, 10, 300, 50_000) * 15)]
+    location = store(**made.tables(), fix_feed=feed)
+    assert_matches_sql(geography.nearest_trips(spark, location), location, NEAREST_TRIPS)

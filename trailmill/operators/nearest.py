@@ -3,21 +3,31 @@
 Points are summarised in nested Earth-centred cubes. Each position descends from the largest to the smallest.
 Every cube names up to k of its trips, each by one point. The k-th nearest trip is no further than the k-th nearest
 of those that a position has seen, in whichever cubes, and cubes beyond that are not opened. So a position reads
-only the points around its answers, be it inside a city or far from any track.
+only the points around its answers, be it inside a city or far from any track. Opened cubes that are still
+crowded are split further, so the work per position does not grow with the traffic around it.
 """
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.functions.geo import AXES, EARTH_RADIUS_METERS, IN_RANGE, XYZ_COLUMNS, distance_meters
+from trailmill.functions.geo import AXES, EARTH_RADIUS_METERS, IN_RANGE, XYZ_COLUMNS, distance_meters, earth_centred
 from trailmill.functions.grid import bounding_box
 from trailmill.operators.tracks import owners
 from trailmill.plans import skew
-from trailmill.plans.frames import aggregate
+from trailmill.plans.frames import aggregate, union_all
 from trailmill.plans.workspace import stage
 
 # The width of the cubes on each level, as powers of two in metres. The first one holds the whole Earth.
-LEVELS = (25, 21, 17, 13, 9, 5)
+LEVELS = (25, 21, 17, 13, 9)
+
+# An opened cube with more points than this for each trip sought is split, on these further levels.
+MAX_SPOTS_PER_TRIP = 100
+FINER_LEVELS = (6, 3, 0, -3, -6)
+
+MAX_PAIRS_PER_TASK = 500_000
 
 # Distances are compared in whole millimetres, so bounds must let near-ties through.
 _SLACK_METERS = 0.01
@@ -25,6 +35,9 @@ _SLACK_METERS = 0.01
 _BOX = [f"{axis}_{end}" for axis in AXES for end in ("low", "high")]
 _MERGED_BOX = [f"{'min' if side.endswith('low') else 'max'}({side}) AS {side}" for side in _BOX]
 _FIRST_POINT = ["min(point_id) AS point_id", *(f"min_by({axis}, point_id) AS {axis}" for axis in AXES)]
+_SEEKER = ["seeker", "own_lat", "own_lon", *(f"own_{axis}" for axis in AXES)]
+_SQUARED_CHORD = " + ".join(f"pow({value} - own_{axis}, 2)" for axis, value in earth_centred().items())
+_WITHIN_REACH = f"gap <= reach + {_SLACK_METERS}D"
 
 
 def nearest_trips(activities: DataFrame, points: DataFrame, positions: DataFrame, k: int = 5) -> DataFrame:
@@ -33,13 +46,11 @@ def nearest_trips(activities: DataFrame, points: DataFrame, positions: DataFrame
     Distances are compared to the millimetre. Ties go to the lowest point id, and then the lowest activity id.
     """
     key = positions.columns[0]
-    seekers = positions.where(IN_RANGE).selectExpr(f"{key} AS seeker", "lat AS own_lat", "lon AS own_lon", *XYZ_COLUMNS)
+    seekers = positions.where(IN_RANGE).selectExpr(key, "lat", "lon", *XYZ_COLUMNS).toDF(*_SEEKER)
     spots = stage(_spots(activities, points, k))
-    nearby = stage(_descend(seekers, stage(_cubes(spots, k)), k))
-    meters = distance_meters("own_lat", "own_lon", "lat", "lon")
-    pairs = skew.spread_join(nearby, spots.drop(*AXES), ["cube"]).selectExpr("*", f"{meters} AS meters")
-    closest = "min(struct(round(meters, 3) AS rounded, point_id, date_time, meters)) AS closest"
-    trips = aggregate(pairs, ["seeker", "activity_id", "user_id"], closest)
+    nearby = _descend(seekers, stage(_cubes(spots, k)), k)
+    pairs = union_all(_closest_spots(nearby, spots, k))
+    trips = aggregate(pairs, ["seeker", "activity_id", "user_id"], "min(closest) AS closest")
     rank = "row_number() OVER (PARTITION BY seeker ORDER BY closest.rounded, activity_id) AS rank"
     ranked = trips.selectExpr(f"seeker AS {key}", rank, "activity_id", "user_id", "closest.*")
     return ranked.where(f"rank <= {k}").drop("rounded")
@@ -57,59 +68,106 @@ def _spots(activities: DataFrame, points: DataFrame, k: int) -> DataFrame:
         points.where(IN_RANGE), ["activity_id", "lat", "lon"], "min(id) AS point_id", "min_by(date_time, id) date_time"
     ).join(owners(activities), "activity_id")
     ranked = visits.selectExpr("*", "row_number() OVER (PARTITION BY lat, lon ORDER BY activity_id) AS nth")
-    located = ranked.where(f"nth <= {k}").selectExpr(*visits.columns, *XYZ_COLUMNS)
-    return located.selectExpr("*", f"{_cube(LEVELS[-1])} AS cube")
+    return _in_cubes(ranked.where(f"nth <= {k}").drop("nth"), LEVELS[-1])
+
+
+def _in_cubes(spots: DataFrame, level: int) -> DataFrame:
+    return spots.selectExpr("*", *XYZ_COLUMNS).selectExpr(*spots.columns, f"{_cube(level)} AS cube")
 
 
 def _cube(level: int | str, suffix: str = "") -> str:
-    indexes = (f"shiftright(floor({axis}{suffix} + {EARTH_RADIUS_METERS + 1}D), {level})" for axis in AXES)
-    return f"({' | '.join(f'shiftleft({index}, {21 * n})' for n, index in enumerate(indexes))})"
+    """Cubes under eight metres that lie far apart can share a number, which only adds candidates."""
+    indexes = (f"floor(({axis}{suffix} + {EARTH_RADIUS_METERS + 1}D) / pow(2, {level}))" for axis in AXES)
+    return f"({' | '.join(f'shiftleft({index} & {2**21 - 1}, {21 * n})' for n, index in enumerate(indexes))})"
+
+
+def _passes(spots: DataFrame, *keys: str) -> DataFrame:
+    """The bounding box and the first point of each trip in each cube."""
+    return aggregate(spots.selectExpr("*", *XYZ_COLUMNS), [*keys, "activity_id"], *bounding_box(AXES), *_FIRST_POINT)
+
+
+def _boxes(passes: DataFrame, within: str, k: int) -> DataFrame:
+    """Bounding boxes by the column `within`: of every occupied `cube`, and of a point of its `k` lowest `trip`s."""
+    ranked = passes.selectExpr("*", f"row_number() OVER (PARTITION BY {within}, cube ORDER BY activity_id) AS nth")
+    point = (f"{side[0]} AS {side}" for side in _BOX)
+    named = ranked.where(f"nth <= {k}").selectExpr(within, "activity_id AS trip", *point)
+    return aggregate(passes, [within, "cube"], *_MERGED_BOX).unionByName(named, allowMissingColumns=True)
 
 
 def _cubes(spots: DataFrame, k: int) -> DataFrame:
-    """Bounding boxes by `level` and `parent`: of every occupied `cube`, and of a point of its `k` lowest `trip`s."""
-    # A trip is reduced to a box per second-smallest cube before it is repeated for all the larger ones.
-    smallest = aggregate(spots, ["cube", "activity_id"], *bounding_box(AXES), *_FIRST_POINT)
-    coarser = spots.selectExpr("activity_id", "point_id", *AXES, f"{_cube(LEVELS[-2])} AS cube")
-    on_levels = (
-        aggregate(coarser, ["cube", "activity_id"], *bounding_box(AXES), *_FIRST_POINT)
-        .selectExpr("* EXCEPT (cube)", f"explode(array{LEVELS[1:-1]}) AS level")
-        .selectExpr("*", f"{_cube('level', '_low')} AS cube")
+    """The boxes of all `LEVELS` below the first, by `level` and `parent`."""
+    # A trip is reduced to a box per smallest cube before it is repeated for all the larger ones.
+    smallest = stage(_passes(spots, "cube"))
+    on_levels = smallest.selectExpr("* EXCEPT (cube)", f"explode(array{LEVELS[1:-1]}) AS level").selectExpr(
+        "*", f"{_cube('level', '_low')} AS cube"
     )
-    passes = aggregate(on_levels, ["level", "cube", "activity_id"], *_MERGED_BOX, *_FIRST_POINT)
-    passes = stage(passes.unionByName(smallest.selectExpr("*", f"{LEVELS[-1]} AS level")))
-    ranked = passes.selectExpr("*", "row_number() OVER (PARTITION BY level, cube ORDER BY activity_id) AS nth")
-    point = (f"{side[0]} AS {side}" for side in _BOX)
-    named = ranked.where(f"nth <= {k}").selectExpr("level", "activity_id AS trip", *point)
-    boxes = aggregate(passes, ["level", "cube"], *_MERGED_BOX).unionByName(named, allowMissingColumns=True)
+    larger = stage(aggregate(on_levels, ["level", "cube", "activity_id"], *_MERGED_BOX, *_FIRST_POINT))
+    boxes = _boxes(larger.unionByName(smallest.selectExpr("*", f"{LEVELS[-1]} AS level")), "level", k)
     return boxes.selectExpr("*", f"{_cube(f'level + {LEVELS[0] - LEVELS[1]}', '_low')} AS parent")
 
 
 def _descend(seekers: DataFrame, cubes: DataFrame, k: int) -> DataFrame:
-    """The smallest cubes that can hold an answer for each seeker."""
-    n_boxes = dict(cubes.groupBy("level").count().collect())
-    gap = _length("greatest({0}_low - {0}, {0} - {0}_high, 0)")
-    within_reach = f"gap <= reach + {_SLACK_METERS}D"
+    """The cubes on the last of the `LEVELS` that can hold an answer for each seeker."""
+    opened = stage(seekers.selectExpr("*", "0L AS cube", "double('inf') AS reach"))
+    for level in LEVELS[1:]:
+        opened = _open_children(opened, cubes.where(f"level = {level}"), k)
+    return opened
+
+
+def _open_children(opened: DataFrame, boxes: DataFrame, k: int) -> DataFrame:
+    """Go one level down: shorten each seeker's `reach` by the trips that it sees, and keep the cubes within it."""
+    parents = opened.withColumnRenamed("cube", "parent")
+    gap = _length("greatest({0}_low - own_{0}, own_{0} - {0}_high, 0)")
     is_new = "trip IS NOT NULL AND row_number() OVER (PARTITION BY seeker, trip ORDER BY gap) = 1 AS is_new"
     n_seen = "count_if(is_new) OVER (PARTITION BY seeker ORDER BY gap ROWS UNBOUNDED PRECEDING) AS n_seen"
     reach = f"least(reach, min(IF(n_seen >= {k}, gap, NULL)) OVER (PARTITION BY seeker)) AS reach"
-    opened = seekers.selectExpr("*", f"{_cube(LEVELS[0])} AS cube", "double('inf') AS reach")
-    for level in LEVELS[1:]:
-        parents, children = opened.selectExpr(*seekers.columns, "cube parent", "reach"), cubes.where(f"level = {level}")
-        if n_boxes.get(level, 0) <= skew.MAX_BROADCAST_ROWS:
-            seen = parents.join(F.broadcast(children), "parent")
-        else:
-            seen = skew.spread_join(stage(parents), children, ["parent"])
-        opened = (
-            seen.selectExpr(*seekers.columns, "cube", "trip", "reach", f"{gap} AS gap")
-            .where(within_reach)
-            .repartition("seeker")
-            .selectExpr("*", is_new)
-            .selectExpr("*", n_seen)
-            .selectExpr(*seekers.columns, "cube", "gap", reach)
-            .where(f"cube IS NOT NULL AND {within_reach}")
-        )
-    return opened.select("seeker", "own_lat", "own_lon", "cube")
+    return stage(
+        _candidates(parents, boxes, "parent", gap)
+        .selectExpr(*_SEEKER, "cube", "reach", "gap", is_new)
+        .selectExpr("*", n_seen)
+        .selectExpr(*_SEEKER, "cube", "gap", reach)
+        .where(f"cube IS NOT NULL AND {_WITHIN_REACH}")
+        .drop("gap")
+    )
+
+
+def _closest_spots(opened: DataFrame, spots: DataFrame, k: int) -> Iterator[DataFrame]:
+    """Level by level, each trip's `closest` spot in those of a seeker's cubes that need no further splitting."""
+    for level in FINER_LEVELS:
+        wanted = spots.select("cube").join(opened.select("cube").distinct(), "cube", "left_semi")
+        sizes = aggregate(wanted, ["cube"], "count(*) AS n_spots")
+        crowded = stage(sizes.where(f"n_spots > {MAX_SPOTS_PER_TRIP * k}").select("cube"))
+        if not (n_crowded := crowded.count()):
+            break
+        crowded = skew.broadcast_if_small(crowded, n_crowded)
+        yield _measure(opened.join(crowded, "cube", "left_anti"), spots)
+        split = stage(_in_cubes(spots.join(crowded, "cube", "left_semi").withColumnRenamed("cube", "parent"), level))
+        boxes = stage(_boxes(_passes(split, "parent", "cube"), "parent", k))
+        opened, spots = _open_children(opened.join(crowded, "cube", "left_semi"), boxes, k), split.drop("parent")
+    yield _measure(opened, spots)
+
+
+def _measure(opened: DataFrame, spots: DataFrame) -> DataFrame:
+    near = _candidates(opened, spots, "cube", f"sqrt({_SQUARED_CHORD})")
+    pairs = near.selectExpr("*", f"{distance_meters('own_lat', 'own_lon', 'lat', 'lon')} AS meters")
+    closest = "min(struct(round(meters, 3) AS rounded, point_id, date_time, meters)) AS closest"
+    return aggregate(pairs, ["seeker", "activity_id", "user_id"], closest)
+
+
+def _candidates(opened: DataFrame, contents: DataFrame, key: str, gap: str) -> DataFrame:
+    """What lies within reach in each seeker's cubes, with its `gap`, dealt to tasks by seeker.
+
+    Spark sizes tasks by the bytes that they read, and a few bytes of seekers turn into thousands of rows to sort.
+    So the pairs are counted first, and get as many tasks as they need.
+    """
+    spark = opened.sparkSession
+    sizes = aggregate(opened, [key], "count(*) AS n_seekers").join(aggregate(contents, [key], "count(*) AS n"), key)
+    sizes = stage(sizes)
+    n_keys, n_pairs = sizes.selectExpr("count(*)", "nvl(sum(n_seekers * n), 0)").first()
+    n_tasks = max(math.ceil(n_pairs / MAX_PAIRS_PER_TASK), spark.sparkContext.defaultParallelism)
+    wanted = contents.join(skew.broadcast_if_small(sizes.select(key), n_keys), key, "left_semi")
+    seen = skew.spread_join(opened, wanted.repartition(n_tasks, key), [key])
+    return seen.selectExpr("*", f"{gap} AS gap").where(_WITHIN_REACH).repartition(n_tasks, "seeker")
 
 
 def _length(component: str) -> str:
