@@ -5,7 +5,12 @@ import numpy as np
 import pytest
 
 from tests.building import METER, Recordings, meters_between, read_rows
+from tests.comparison import assert_rows, rows_of
+from tests.conftest import settings
+from tests.measuring import measured
 from trailmill.jobs import geography
+from trailmill.operators import roads
+from trailmill.plans.skew import MAX_GROUP_ROWS_SETTING
 
 
 @pytest.mark.parametrize("centre", [(0.0, 180.0), (1.3, 103.8)])
@@ -63,3 +68,35 @@ def test_a_grid_sampled_once_a_minute_is_connected_and_fully_counted(spark, stor
     middles = [(street.from_lat + street.to_lat, street.from_lon + street.to_lon - 60) for street in streets]
     places = [tuple(round(degrees / METER / block) for degrees in middle) for middle in middles]
     assert dict(zip(places, (street.n_passes for street in streets))) == pytest.approx(dict(expected), abs=1)
+
+
+def town(n_streets: int, block: int) -> Recordings:
+    """A square grid of streets, each driven one to six times with a fix every 200 metres."""
+    rng, made = random.Random(2), Recordings()
+    for street in range(2 * n_streets):
+        for _ in range(1 + street % 6):
+            marks = range(rng.randrange(-400, -200), n_streets * block, 200)
+            places = np.array([(mark + rng.gauss(0, 5), street // 2 * block + rng.gauss(0, 5)) for mark in marks])
+            north, east = places.T if street % 2 else places.T[::-1]
+            made.track("u", zip(range(0, 20 * len(marks), 20), north * METER - 20, east * METER - 50), "car")
+    return made
+
+
+def test_the_cells_along_the_tracks_are_not_shuffled(spark, store, no_broadcasts):
+    made = town(6, 1500)
+    with measured(spark) as work:
+        assert geography.infer_road_network(spark, store(**made.tables())).count() > 20
+    assert work.rows_shuffled < 25 * len(made.trackpoints)
+
+
+def test_small_and_busy_tiles_give_the_same_network(spark, store, output, monkeypatch):
+    location = store(**town(6, 500).tables())
+    monkeypatch.setattr(roads, "TILE_CELLS", 10**6)
+    in_one_tile = rows_of(geography.infer_road_network(spark, location))
+    monkeypatch.setattr(roads, "TILE_CELLS", 16)
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: "100"}):
+        assert_rows(geography.infer_road_network(spark, location, output), in_one_tile)
+    ends = Counter((link[f"lat_{end}"], link[f"lon_{end}"]) for link in read_rows(output, "links") for end in "ab")
+    junctions = {(row["lat"], row["lon"]): row["n_streets"] for row in read_rows(output, "junctions")}
+    assert len(junctions) > 20
+    assert {place: degree for place, degree in ends.items() if degree != 2} == junctions

@@ -5,20 +5,26 @@ work depends on the area covered and no longer on the number of points. Cells ga
 one nearby, which merges the lanes that GPS noise draws beside a street (compare Stanojevic et al.,
 "Robust road map inference", SDM 2018). Links that several trips used form the network, and its chains
 between forks and dead ends are the streets.
+
+There are several moves, cells and links for every segment, so it is the segments that are shuffled, to the tiles of
+the map. Only the links that may belong to a street leave their tile again.
 """
 
+import math
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trailmill.functions.clock import MAX_GAP_SECONDS
-from trailmill.functions.geo import AXES, earth_centred, latitude_of, longitude_of
+from trailmill.functions.geo import AXES, IN_RANGE, XYZ_COLUMNS, earth_centred, latitude_of, longitude_of
 from trailmill.functions.grid import Axis, Grid
 from trailmill.functions.modes import any_spelling
+from trailmill.operators.road_tiles import CELL_METERS, LINK_SCHEMA, MARGIN_CELLS, tile_links
 from trailmill.operators.tracks import segments
 from trailmill.plans.components import connected_components
-from trailmill.plans.frames import aggregate, both_ways, side
-from trailmill.plans.skew import join_where
+from trailmill.plans.frames import aggregate, union_all
+from trailmill.plans.skew import hot_groups, max_group_rows
 from trailmill.plans.workspace import stage
 
 OFF_ROAD_MODES = ("airplane", "boat", "kayak", "subway", "train")
@@ -37,13 +43,20 @@ MAX_CORNER_DETOUR = 1.6
 # A way is a street if at least this share of its length has enough passes.
 MIN_PROVEN_SHARE = 0.25
 
-CELL_METERS = 25.0
-NODE_RADIUS_METERS = 40.0
+# Trust is a whole multiple of this, so its sums are exact in any order and all tiles agree on the busiest cell.
+TRUST_UNIT = 2.0**-28
+
+TILE_CELLS = 384
+POINTS_PER_TASK = 200_000
 
-_LINK = ["node_a", "node_b"]
-_METERS = f"sqrt({' + '.join(f'pow({axis}_a - {axis}_b, 2)' for axis in AXES)})"
+_TILE = [f"tile_{axis}" for axis in AXES]
+_PLACES = [f"{degrees}_{end}" for end in "ab" for degrees in ("lat", "lon")]
+_LINK = ["link", "node_a", "node_b", "meters", "n_passes", "kmh_sum", *_PLACES]
+_IS_PROVEN = f"try_divide(proven_meters, way_meters) >= {MIN_PROVEN_SHARE}D"
 _HEADING = f"struct({', '.join(f'd{axis} / sqrt(dx * dx + dy * dy + dz * dz) AS d{axis}' for axis in AXES)})"
-_TRAFFIC = ("sum(n_passes) AS n_passes", "sum(kmh_sum) AS kmh_sum")
+
+# A move that ends in a tile's margin starts at most one cell further out. The extra metre covers rounding.
+_MARGIN_METERS = (MARGIN_CELLS + 1) * CELL_METERS + 1
 
 
 class RoadNetwork(NamedTuple):
@@ -56,22 +69,23 @@ class RoadNetwork(NamedTuple):
 
 def infer_road_network(activities: DataFrame, points: DataFrame, min_passes: int = 3) -> RoadNetwork:
     """The ways that were passed at least `min_passes` times, on more than one trip."""
-    moves = stage(_moves(_road_segments(activities, points)))
-    cells = stage(_gather_cells(moves))
-    nodes = stage(aggregate(cells, ["node"], *(f"sum({axis} * weight) / sum(weight) AS {axis}" for axis in AXES)))
-    links = stage(_links(moves, cells, nodes))
-    ways = _number_streets(stage(_without_stubs(stage(_without_shortcuts(links)))))
-    links = _number_streets(stage(_without_stubs(_well_used(ways, min_passes))))
-
-    places = nodes.selectExpr("node", f"{latitude_of('x', 'y', 'z')} AS lat", f"{longitude_of('x', 'y')} AS lon")
+    pieces = _pieces(_in_tiles(_road_segments(activities, points)), points, min_passes)
+    used = stage(_well_used(stage(pieces.where(f"is_cut OR {_IS_PROVEN}"))))
+    links = _number_streets(used.join(stage(_stubs(used)), "link", "left_anti"))
+
     ends = _link_ends(links)
-    junctions = stage(
-        aggregate(ends, ["node"], "count(*) AS n_streets", "ceil(sum(n_passes) / least(count(*), 2)) AS n_passes")
-        .where("n_streets != 2")
-        .join(places, "node")
+    forks = aggregate(ends, ["node"], "count(*) AS degree").where("degree != 2")
+    outer_ends = stage(ends.select("node", "lat", "lon", "street_id", "n_passes").join(forks, "node", "left_semi"))
+    junctions = aggregate(
+        outer_ends,
+        ["node"],
+        "min(lat) AS lat",
+        "min(lon) AS lon",
+        "count(*) AS n_streets",
+        "ceil(sum(n_passes) / least(count(*), 2)) AS n_passes",
     )
     street_ends = aggregate(
-        ends.join(junctions.select("node", "lat", "lon"), "node"),
+        outer_ends,
         ["street_id"],
         "min(struct(node AS from_junction, lat AS from_lat, lon AS from_lon)) AS start",
         "max(struct(node AS to_junction, lat AS to_lat, lon AS to_lon)) AS finish",
@@ -83,13 +97,12 @@ def infer_road_network(activities: DataFrame, points: DataFrame, min_passes: int
         "bigint(round(sum(n_passes * meters) / sum(meters))) AS n_passes",
         "sum(kmh_sum) / sum(n_passes) AS mean_kmh",
     )
-    drawn = links.join(side(places, "a"), "node_a").join(side(places, "b"), "node_b")
     return RoadNetwork(
         streets=streets.join(street_ends, "street_id", "left").select(
             "street_id", "start.*", "finish.*", "meters", "n_passes", "mean_kmh"
         ),
         junctions=junctions.selectExpr("node AS junction_id", "lat", "lon", "n_streets", "n_passes"),
-        links=drawn.select("street_id", "lat_a", "lon_a", "lat_b", "lon_b", "meters", "n_passes"),
+        links=links.select("street_id", "lat_a", "lon_a", "lat_b", "lon_b", "meters", "n_passes"),
     )
 
 
@@ -124,7 +137,8 @@ def _road_segments(activities: DataFrame, points: DataFrame) -> DataFrame:
     to_corner = _leg({axis: f"{axis} - d{axis} + {lead_in[axis]}" for axis in AXES}, lead_in, "1D")
     ends, whole = {axis: axis for axis in AXES}, {axis: f"d{axis}" for axis in AXES}
     from_corner = _leg(ends, {axis: f"d{axis} - {lead_in[axis]}" for axis in AXES}, "1D")
-    direct = _leg(ends, whole, f"IF(is_straight, 1D, least({SHORT_SEGMENT_KM}D / km, 1D))")
+    shortness = f"rint({SHORT_SEGMENT_KM}D / km / {TRUST_UNIT}D) * {TRUST_UNIT}D"
+    direct = _leg(ends, whole, f"IF(is_straight, 1D, least({shortness}, 1D))")
     legs = f"inline(IF({turns}, array({to_corner}, {from_corner}), array({direct})))"
     return solved.selectExpr("activity_id", "kmh", legs)
 
@@ -144,12 +158,52 @@ def _leg(end: dict[str, str], vector: dict[str, str], trust: str) -> str:
     return f"struct({fields}, {trust} AS trust)"
 
 
+def _tile(meters: str) -> str:
+    return f"int(floor(({meters}) / {TILE_CELLS * CELL_METERS}D))"
+
+
+def _in_tiles(legs: DataFrame) -> DataFrame:
+    """Repeat each leg for every tile whose margin its bounding box touches."""
+    for axis in AXES:
+        first = _tile(f"{axis} - greatest(d{axis}, 0) - {_MARGIN_METERS}D")
+        last = _tile(f"{axis} - least(d{axis}, 0) + {_MARGIN_METERS}D")
+        legs = legs.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
+    return legs
+
+
+def _pieces(legs: DataFrame, points: DataFrame, min_passes: int) -> DataFrame:
+    """The links of all tiles, each with the `piece` of a way that it belongs to there.
+
+    The legs of a tile with too many points for one task stay spread out, and only their summed moves are gathered.
+    """
+    spark, tile_cells = legs.sparkSession, TILE_CELLS
+
+    def find_links(tile: tuple[pa.Scalar, ...], moves: pa.Table) -> pa.Table:
+        return tile_links(tuple(index.as_py() for index in tile), moves, tile_cells, min_passes)
+
+    located = points.where(IN_RANGE).selectExpr(*XYZ_COLUMNS, *(f"0 AS d{axis}" for axis in AXES))
+    busy = hot_groups(_in_tiles(located), _TILE, max_group_rows(spark))
+    n_tasks = max(math.ceil(points.count() / POINTS_PER_TASK), spark.sparkContext.defaultParallelism)
+    quiet = (busy.outside(legs) if busy else legs).repartition(n_tasks, *_TILE)
+    parts = [quiet, busy.inside(legs)] if busy else [quiet]
+    links = union_all(_moves(part).groupBy(*_TILE).applyInArrow(find_links, LINK_SCHEMA) for part in parts)
+    named = links.selectExpr(
+        "*",
+        "xxhash64(node_a, node_b) AS link",
+        "xxhash64(lead_a, lead_b) AS piece",
+        *(f"{latitude_of(f'x_{end}', f'y_{end}', f'z_{end}')} AS lat_{end}" for end in "ab"),
+        *(f"{longitude_of(f'x_{end}', f'y_{end}')} AS lon_{end}" for end in "ab"),
+    )
+    return named.select(*_LINK, "is_home_a", "is_home_b", "piece", "is_cut", "way_meters", "proven_meters")
+
+
 def _moves(road_segments: DataFrame) -> DataFrame:
-    """Traffic from `cell_a` to `cell_b`, with the mean positions at which it left the one and entered the other."""
+    """Traffic from `cell_a` to `cell_b` in and around each tile, with the mean positions at which it left and came."""
     steps = (
         road_segments.selectExpr("*", f"floor(sqrt({_dot('', '')}) / {CELL_METERS}D) + 1 AS n_steps")
         .selectExpr("*", "explode(sequence(1, n_steps)) AS step")
         .selectExpr(
+            *_TILE,
             "activity_id",
             "kmh",
             "trust",
@@ -157,12 +211,15 @@ def _moves(road_segments: DataFrame) -> DataFrame:
             *(f"{axis} - d{axis} * (step - 1) / n_steps AS {axis}_b" for axis in AXES),
         )
     )
+    for axis in AXES:
+        first, last = (_tile(f"{axis}_a {sign} {_MARGIN_METERS}D") for sign in "-+")
+        steps = steps.where(f"tile_{axis} BETWEEN {first} AND {last}")
     for end in "ab":
         grid = Grid([Axis(f"{axis}_{end}", CELL_METERS, 0) for axis in AXES])
         steps = grid.home(steps).withColumnRenamed("cell", f"cell_{end}")
     return aggregate(
         steps.where("cell_a != cell_b"),
-        ["cell_a", "cell_b"],
+        [*_TILE, "cell_a", "cell_b"],
         "count(*) AS n_passes",
         "sum(trust) AS trust",
         "sum(kmh) AS kmh_sum",
@@ -172,98 +229,48 @@ def _moves(road_segments: DataFrame) -> DataFrame:
     )
 
 
-def _gather_cells(moves: DataFrame) -> DataFrame:
-    """Each cell's centre of traffic and `weight`, and its `node`: the busiest cell within the radius."""
-    ends = moves.selectExpr("trust", "stack(2, cell_a, x_a, y_a, z_a, cell_b, x_b, y_b, z_b) AS (id, x, y, z)")
-    cells = stage(
-        aggregate(
-            ends,
-            ["id"],
-            "sum(trust) AS weight",
-            *(f"sum({axis} * trust) / sum(trust) AS {axis}" for axis in AXES),
-        )
-    )
-    # A search cell has room for a fixed number of fine cells, so this join has no hot keys.
-    grid = Grid([Axis(axis, 4 * NODE_RADIUS_METERS, NODE_RADIUS_METERS) for axis in AXES])
-    near = join_where(
-        side(grid.within_reach(cells), "a", ["cell"]),
-        side(grid.home(cells), "b", ["cell"]),
-        ["cell"],
-        f"{_METERS} <= {NODE_RADIUS_METERS}D",
-    )
-    busiest = aggregate(near, ["id_a"], "max(struct(weight_b, id_b)).id_b AS node")
-    return cells.join(busiest.withColumnRenamed("id_a", "id"), "id").withColumnRenamed("id", "cell")
-
-
-def _links(moves: DataFrame, cells: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The credible connections between nodes, both directions together, with their length in `meters`."""
-    membership = cells.select("cell", "node")
-    between = (
-        moves.join(side(membership, "a"), "cell_a")
-        .join(side(membership, "b"), "cell_b")
-        .where("node_a != node_b")
-        .selectExpr(
-            "* EXCEPT (node_a, node_b)", "least(node_a, node_b) AS node_a", "greatest(node_a, node_b) AS node_b"
-        )
-    )
-    used = aggregate(between, _LINK, *_TRAFFIC, "sum(trust) AS trust", "min(first_trip) != max(last_trip) is_shared")
-    return (
-        used.where("trust >= 1")
-        .join(side(nodes, "a"), "node_a")
-        .join(side(nodes, "b"), "node_b")
-        .selectExpr("xxhash64(node_a, node_b) AS link", *used.columns, f"{_METERS} AS meters")
-    )
+def _well_used(links: DataFrame) -> DataFrame:
+    """Keep or drop each `way` from fork to fork as a whole, so that a dip in its count does not break it up.
 
-
-def _without_shortcuts(links: DataFrame) -> DataFrame:
-    """Drop the costliest side of every triangle, and send its traffic over the other two.
-
-    The cost of a link is its length, and up to twice that if there is little evidence for it.
+    Ways that were cut by the borders of tiles are first put together again, by the links that cross those.
     """
-    priced = links.selectExpr("*", "meters * (1 + 1 / trust) AS cost")
-    hops = both_ways(priced.select("link", "cost", *_LINK), *_LINK)
-    first = hops.selectExpr("node_a", "node_b AS via", "link AS first_link", "cost AS first_cost")
-    second = hops.selectExpr("node_a AS via", "node_b", "link AS second_link", "cost AS second_cost")
-    triangles = priced.join(first, "node_a").join(second, ["via", "node_b"])
-    shortcuts = aggregate(
-        triangles.where("cost > greatest(first_cost, second_cost)"),
-        ["link", "n_passes", "kmh_sum"],
-        "min_by(array(first_link, second_link), first_cost + second_cost) AS way",
-    )
-    changes = shortcuts.selectExpr(
-        "stack(3, link, true, way[0], false, way[1], false) AS (link, dropped)", "n_passes", "kmh_sum"
-    )
-    merged = aggregate(
-        links.unionByName(changes, allowMissingColumns=True),
-        ["link"],
-        *(f"max({name}) AS {name}" for name in (*_LINK, "meters", "trust", "is_shared", "dropped")),
-        *_TRAFFIC,
-    )
-    return merged.where("dropped IS NOT TRUE").drop("dropped")
+    cut, crosses = links.where("is_cut"), "is_home_a != is_home_b"
+    crossings = cut.where(crosses).repartitionByRange("node_a").select("link", "piece")
+    # One row per piece and tile. Two pieces share a name if the link between them leads both.
+    totals = cut.where("link = piece").select("piece", "way_meters", "proven_meters")
+    pieces = stage(totals.join(connected_components(crossings).toDF("piece", "way"), "piece"))
+    ways = aggregate(pieces, ["way"], "sum(way_meters) AS way_meters", "sum(proven_meters) AS proven_meters")
+    proven = stage(pieces.join(ways.where(_IS_PROVEN), "way", "left_semi").select("piece", "way").distinct())
+    kept = cut.join(proven, "piece")
+    # Each end takes its position from its own tile, so links that meet agree on it to the last digit.
+    halves = (f"max_by({name}, is_home_{'b' if name.endswith('_b') else 'a'}) AS {name}" for name in _LINK[1:])
+    uncut = links.where(f"NOT is_cut AND {_IS_PROVEN}").selectExpr("*", "piece AS way")
+    inner = uncut.unionByName(kept.where(f"NOT ({crosses})")).select(*_LINK, "way")
+    return inner.unionByName(aggregate(kept.where(crosses), ["link"], *halves, "min(way) AS way"))
 
 
 def _link_ends(links: DataFrame) -> DataFrame:
-    """Each link at both of its nodes, with the `degree` of that `node`. Only nearby nodes are ever linked."""
-    ends = links.selectExpr("*", "explode(array(node_a, node_b)) AS node")
-    return ends.selectExpr("*", "count(*) OVER (PARTITION BY node) AS degree")
-
-
-def _without_stubs(links: DataFrame) -> DataFrame:
-    """Drop dead ends of a single link, which noise leaves beside busy streets."""
-    degrees = aggregate(_link_ends(links), links.columns, "min(degree) AS lower", "max(degree) AS higher")
-    return degrees.where("lower > 1 OR higher = 2").select(*links.columns)
+    """Each link at both of its nodes, with the position of that `node` and the `other` one."""
+    both = links.selectExpr("*", "explode(array(true, false)) AS is_a")
+    own = (f"IF(is_a, {name}_a, {name}_b) AS {name}" for name in ("node", "lat", "lon"))
+    return both.selectExpr(*links.columns, *own, "IF(is_a, node_b, node_a) AS other")
 
 
-def _well_used(ways: DataFrame, min_passes: int) -> DataFrame:
-    """Keep or drop each way from fork to fork as a whole, so that a dip in its count does not break it up."""
-    proven = f"sum(IF(is_shared AND trust >= {min_passes}, meters, 0)) / sum(meters) AS proven"
-    kept = aggregate(ways, ["street_id"], proven).where(f"proven >= {MIN_PROVEN_SHARE}D")
-    return ways.join(kept, "street_id", "left_semi").drop("street_id")
+def _stubs(links: DataFrame) -> DataFrame:
+    """The dead ends of a single `link` that are left where a little-used way was dropped."""
+    degrees = aggregate(_link_ends(links), ["node"], "count(*) AS degree", "min(other) AS other")
+    junctions = stage(degrees.where("degree != 2"))
+    stubs = junctions.where("degree = 1").join(junctions.selectExpr("node AS other"), "other", "left_semi")
+    return stubs.selectExpr("xxhash64(least(node, other), greatest(node, other)) AS link")
 
 
 def _number_streets(links: DataFrame) -> DataFrame:
-    """Add `street_id`, which links share if they meet at a node that has no third link."""
-    meetings = aggregate(_link_ends(links).where("degree = 2"), ["node"], "min(link)", "max(link)")
+    """Add `street_id`, the lowest link of the ways that are chained by nodes without a third link."""
+    meetings = aggregate(_link_ends(links), ["node"], "min(way) AS way", "max(way) AS next_way", "count(*) AS degree")
+    meetings = stage(meetings.where("degree = 2 AND way != next_way").drop("degree"))
     # Node numbers follow position, so with ranges of them most streets are joined up within one task.
-    chains = connected_components(meetings.repartitionByRange("node").drop("node")).toDF("link", "chain")
-    return stage(links.join(chains, "link", "left").selectExpr(*links.columns, "coalesce(chain, link) AS street_id"))
+    chains = connected_components(meetings.repartitionByRange("node").drop("node")).toDF("way", "chain")
+    ways = aggregate(links, ["way"], "min(link) AS lowest").join(chains, "way", "left")
+    ways = stage(ways.selectExpr("way", "lowest", "coalesce(chain, way) AS chain"))
+    numbers = ways.join(aggregate(ways, ["chain"], "min(lowest) AS street_id"), "chain")
+    return stage(links.join(numbers, "way").select(*_LINK, "street_id"))
