@@ -36,3 +36,14 @@ def test_a_long_corridor_costs_far_less_than_its_parts(spark, store):
         corridors = geography.frequent_corridors(spark, store(**made.tables()))
         assert_rows(corridors, [(";".join(f"0,{column}" for column in range(7, 1990)), 1983, 4, 3)])
     assert work.rows_shuffled < 60 * len(made.trackpoints)
+
+
+def test_one_long_path_adds_no_passes_over_the_short_ones(spark, store, no_broadcasts):
+    made = Recordings()
+    for n in range(1500):
+        made.track(f"u{n % 3}", through(range(n // 3 * 4, n // 3 * 4 + 3)))
+    made.track("far", through(range(-300, -1)))
+    location = store(**made.tables())
+    with measured(spark) as work:
+        assert_matches_sql(geography.frequent_corridors(spark, location), location, FREQUENT_CORRIDORS)
+    assert work.rows_shuffled < 18 * len(made.trackpoints)

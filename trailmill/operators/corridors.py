@@ -1,8 +1,9 @@
 """The main travel corridors: the longest sequences of different map cells that several users follow.
 
 Every place in every path bisects for the longest frequent sequence that starts there, all in step, so the passes
-grow with the logarithm of the longest path and each handles about one row per place. A sequence of different cells
-is known by the set of its steps, and so by the difference of two running sums over their hashes.
+grow with the logarithm of the longest path. A place takes part only in the passes whose stride fits into the rest of
+its path, so a few long paths cost the many short ones nothing. A sequence of different cells is known by the set of
+its steps, and so by the exclusive or of two running hashes.
 
 Places that succeed with a long sequence no longer vote on the shorter ones that others go on to try. So each
 frequent sequence leaves a witness behind: one of its places, which vouches for every beginning that it shares.
@@ -19,10 +20,16 @@ from trailmill.plans.workspace import stage
 
 MIN_CELLS = 3
 
+# Cells are numbered row by row from the south-west corner of the map.
+_MAX_Y, _MAX_X = 9000, 18000
+_N_COLUMNS = 2 * _MAX_X + 1
+_CELL = f"({map_cell('lat')} + {_MAX_Y}) * {_N_COLUMNS} + {map_cell('lon')} + {_MAX_X}"
+_CELL_NAME = f"concat(cell DIV {_N_COLUMNS} - {_MAX_Y}, ',', cell % {_N_COLUMNS} - {_MAX_X})"
+
 # A search from the place `start` of a path, which has found the sequence of its first `n_steps` to be frequent.
-_ORIGIN = ("activity_id", "user_id", "start", "first_cell", "start_sum")
-_SEARCH = (*_ORIGIN, "n_steps", "is_witness")
-_SEQUENCE = ["first_cell", "n_steps", "step_sum"]
+_ORIGIN = ("activity_id", "start", "start_hash", "room")
+_SEARCH = (*_ORIGIN, "user_id", "first_cell", "n_steps", "is_witness")
+_SEQUENCE = ["first_cell", "n_steps", "step_hash"]
 
 
 def frequent_corridors(activities: DataFrame, points: DataFrame, min_users: int = 3) -> DataFrame:
@@ -32,55 +39,58 @@ def frequent_corridors(activities: DataFrame, points: DataFrame, min_users: int
     more different cells that paths of at least `min_users` users hold unbroken and in that direction.
     """
     places = _places(activities, points)
-    longest = places.selectExpr("nvl(max(position - earliest_start), 0)").first()[0]
-    searches = places.selectExpr("activity_id", "user_id", "position", "cell", "running_sum", "0L", "false")
-    searches = searches.toDF(*_SEARCH)
-    for power in reversed(range(longest.bit_length())):
-        searches = _try_further(searches, places, 2**power, min_users)
+    longest = places.selectExpr("nvl(max(room), 0)").first()[0]
+    starts = places.selectExpr("activity_id", "position", "running_hash", "room", "user_id", "cell", "0L", "false")
+    starts = starts.toDF(*_SEARCH)
+    searches = starts.limit(0)
+    for further in (2**power for power in reversed(range(longest.bit_length()))):
+        searches = searches.union(starts.where(f"room BETWEEN {further} AND {2 * further - 1}"))
+        hopeful = searches.where(f"n_steps + {2 * further} >= {MIN_CELLS}")
+        searches = _try_further(hopeful, places, further, min_users)
     return _spelt_out(_maximal(stage(_with_sequence(searches.where(f"n_steps >= {MIN_CELLS - 1}"), places, 0))), places)
 
 
 def _places(activities: DataFrame, points: DataFrame) -> DataFrame:
-    """Each path's cells by `position`. A sequence that ends at one has no cell twice if it has `earliest_start` on."""
+    """Each path's cells by `position`, with the `room` for steps before it ends or returns to a cell."""
     entered = (
-        tracks(points, "lat", "lon")
-        .where(IN_RANGE)
+        tracks(points.where(IN_RANGE), f"{_CELL} AS cell")
         .join(owners(activities))
-        .with_columns(cell=f"concat({map_cell('lat')}, ',', {map_cell('lon')})")
         .with_previous(previous_cell="cell")
         .where("cell IS DISTINCT FROM previous_cell")
-        .with_running_sum(position="1", running_sum="CAST(xxhash64(previous_cell, cell) AS DECIMAL(20))")
+        .with_running_sum(position="1")
+        .with_running_xor(running_hash="xxhash64(shiftleft(bigint(previous_cell), 32) + cell)")
     )
-    entered = stage(entered.rows.select("activity_id", "user_id", "position", "cell", "running_sum"))
-    returns = Sequences.per_group(entered, ["activity_id", "cell"], ["position"]).with_previous(last_time="position")
-    paths = Sequences.per_group(returns.rows, ["activity_id"], ["position"])
-    return stage(paths.with_running_max(earliest_start="nvl(last_time, 0) + 1").rows.drop("last_time"))
+    entered = stage(entered.rows.select("activity_id", "user_id", "position", "cell", "running_hash"))
+    returns = Sequences.per_group(entered, ["activity_id", "cell"], ["position"]).with_next(next_time="position")
+    backwards = Sequences.per_group(returns.rows.selectExpr("*", "-position AS back"), ["activity_id"], ["back"])
+    limited = backwards.with_running_max(last_position="position", return_back="-next_time")
+    return stage(limited.rows.selectExpr(*entered.columns, "least(last_position, -return_back - 1) - position AS room"))
 
 
 def _with_sequence(searches: DataFrame, places: DataFrame, further: int) -> DataFrame:
-    """Add the `step_sum` of going some steps further; null if the path ends before, or returns to a cell."""
+    """Add the `step_hash` of going some steps further, for which the searches must have room."""
     reached = searches.selectExpr("*", f"start + n_steps + {further} AS position")
-    reached = reached.join(places.drop("user_id"), ["activity_id", "position"], "left")
-    return reached.selectExpr(*_SEARCH, "IF(start >= earliest_start, running_sum - start_sum, NULL) AS step_sum")
+    ends = places.where(f"position > {further}").select("activity_id", "position", "running_hash")
+    return reached.join(ends, ["activity_id", "position"]).selectExpr(*_SEARCH, "running_hash ^ start_hash step_hash")
 
 
 def _try_further(searches: DataFrame, places: DataFrame, further: int, min_users: int) -> DataFrame:
-    tried = stage(_with_sequence(searches, places, further))
-    possible = tried.where("step_sum IS NOT NULL")
+    has_room = f"n_steps + {further} <= room"
+    tried = stage(_with_sequence(searches.where(has_room), places, further))
     votes = aggregate(
-        possible,
+        tried,
         _SEQUENCE,
         f"bool_or(is_witness) OR count(DISTINCT user_id) >= {min_users} AS is_frequent",
         "NOT bool_and(is_witness) AS is_sought",
         f"min(struct({', '.join(_ORIGIN)})) AS origin",
     )
     frequent = stage(votes.where("is_frequent"))
-    judged = look_up(possible, frequent.select(*_SEQUENCE, "is_sought"), _SEQUENCE, "left")
+    judged = look_up(tried, frequent.select(*_SEQUENCE, "is_sought"), _SEQUENCE, "left")
     moved = judged.where("is_sought IS NOT false").selectExpr(
-        *_ORIGIN, f"n_steps + IF(is_sought, {further}, 0) AS n_steps", "is_witness"
+        *_ORIGIN, "user_id", "first_cell", f"n_steps + IF(is_sought, {further}, 0) AS n_steps", "is_witness"
     )
-    witnesses = frequent.selectExpr("origin.*", "n_steps", "true")
-    return moved.union(witnesses).union(tried.where("step_sum IS NULL").select(*_SEARCH))
+    witnesses = frequent.selectExpr("origin.*", "NULL", "first_cell", "n_steps", "true")
+    return stage(moved.union(witnesses).union(searches.where(f"NOT ({has_room})")))
 
 
 def _maximal(found: DataFrame) -> DataFrame:
@@ -103,6 +113,6 @@ def _maximal(found: DataFrame) -> DataFrame:
 
 def _spelt_out(corridors: DataFrame, places: DataFrame) -> DataFrame:
     members = corridors.selectExpr("*", "explode(sequence(start, start + n_steps)) AS position")
-    in_order = "array_join(sort_array(collect_list(struct(position, cell))).cell, ';') AS cells"
+    in_order = f"array_join(sort_array(collect_list(struct(position, {_CELL_NAME} AS name))).name, ';') AS cells"
     spelt = aggregate(members.join(places, ["activity_id", "position"]), corridors.columns, in_order)
     return spelt.selectExpr("cells", "int(n_steps + 1) AS n_cells", "n_activities", "n_users")

@@ -53,6 +53,12 @@ _RUNNING_SUM = _Scan(
     across_slices=f"sum({{value}}) OVER ({{window}} {_BEFORE})",
     combined="{own} + coalesce({carried}, 0)",
 )
+_RUNNING_XOR = _Scan(
+    within_slice="bit_xor({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
+    slice_summary="bit_xor({value})",
+    across_slices=f"bit_xor({{value}}) OVER ({{window}} {_BEFORE})",
+    combined="{own} ^ coalesce({carried}, 0)",
+)
 _RUNNING_MAX = _Scan(
     within_slice="max({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
     slice_summary="max({value})",
@@ -137,6 +143,10 @@ class Sequences:
         """Add the sum of a never-null value up to and including each row."""
         return self._scan(_RUNNING_SUM, values)
 
+    def with_running_xor(self, **values: str) -> Self:
+        """Add the bitwise exclusive or of a never-null integer up to and including each row."""
+        return self._scan(_RUNNING_XOR, values)
+
     def with_running_max(self, **values: str) -> Self:
         """Add the greatest value up to and including each row."""
         return self._scan(_RUNNING_MAX, values)
