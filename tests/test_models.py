@@ -6,12 +6,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.building import METER, Recordings, at, read_rows
 from tests.comparison import assert_rows, rows_of, sql_rows
+from tests.conftest import settings
+from tests.measuring import measured
 from trailmill.jobs import learning
-from trailmill.models import anomalies, features
+from trailmill.models import anomalies, features, modes
 from trailmill.operators.tracks_sql import POINTS
+from trailmill.plans.skew import MAX_GROUP_ROWS_SETTING
 from trailmill.sources.tables import read_table
 
 TRAINING_DAY, HELD_OUT_DAY = datetime(2024, 3, 4, 8), datetime(2024, 3, 5, 8)
@@ -87,6 +91,32 @@ def test_blocks_do_not_affect_the_features_of_a_long_track(spark, store, monkeyp
     assert_rows(features.point_features(points), [tuple(row) for row in blocked])
 
 
+def test_point_features_take_one_shuffle_and_equal_those_of_sliced_tracks(spark, store):
+    rng, made = random.Random(0), Recordings()
+    for n_points in (1, 2, 30, 9000):
+        made.track("u", [(10 * n, (n + rng.random()) * 10 * METER, 0) for n in range(n_points)])
+    points = read_table(spark, store(**made.tables()), "trackpoints")
+    with measured(spark) as work:
+        whole = rows_of(features.point_features(points))
+    assert work.rows_shuffled < 1.1 * len(made.trackpoints)
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: "2000"}):
+        assert_rows(features.point_features(points), whole)
+
+
+def test_batches_are_classified_as_by_the_saved_pipeline(spark, output):
+    examples = spark.range(4000).selectExpr(
+        "id",
+        "nullif(hash(id) % 7, 0) AS a",
+        "hash(id, 1) / 1e9 AS b",
+        "concat('mode ', pmod(hash(id) % 7 + hash(id, 1) DIV 1000000000 + id % 3, 9)) AS actual_mode",
+    )
+    modes.train_classifier(examples.where("id < 2000"), ["a", "b"]).save(output)
+    by_row = PipelineModel.load(output).transform(examples.fillna(features.MISSING))
+    expected = rows_of(by_row.select("id", "predicted_mode"))
+    assert len({mode for _, mode in expected}) == 9
+    assert_rows(modes.classify(examples, output).select("id", "predicted_mode"), expected)
+
+
 @pytest.mark.parametrize("day, predicted", [(TRAINING_DAY, "bús"), (HELD_OUT_DAY, None)])
 def test_one_training_trip_or_none(spark, store, day, predicted):
     made = Recordings()

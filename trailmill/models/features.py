@@ -15,8 +15,8 @@ IMPOSSIBLE_KMH = 1200
 # What a feature is when a track has no usable speed. Trees treat it as a value of its own.
 MISSING = -1.0
 
-# Rolling figures look this many points to either side. They are computed in blocks that overlap by as much,
-# so the size of a block bounds a window without affecting any value.
+# Rolling figures look this many points to either side. If a track is too long for one task, they are computed in
+# blocks that overlap by as much, so the size of a block bounds a window without affecting any value.
 CONTEXT_POINTS = 8
 BLOCK_POINTS = 4096
 
@@ -41,7 +41,7 @@ TRIP_FEATURES = {
 
 
 def _around(points: int) -> str:
-    return f"OVER (PARTITION BY activity_id, block ORDER BY id ROWS BETWEEN {points} PRECEDING AND {points} FOLLOWING)"
+    return f"OVER (PARTITION BY {{keys}} ORDER BY id ROWS BETWEEN {points} PRECEDING AND {points} FOLLOWING)"
 
 
 _LOCAL_FEATURES = {
@@ -71,10 +71,11 @@ def trip_features(points: DataFrame, *aggregates: str) -> DataFrame:
     return aggregate(speeds.rows, ["activity_id"], *features, *aggregates)
 
 
-def point_features(points: DataFrame) -> DataFrame:
-    """`id`, `activity_id`, `date_time` and `POINT_FEATURES` of every in-range point."""
+def point_features(points: DataFrame, *columns: str) -> DataFrame:
+    """`id`, `activity_id`, `date_time`, further `columns` and `POINT_FEATURES` of every in-range point."""
+    kept = ("id", "activity_id", "date_time", *columns)
     speeds = (
-        tracks(points, "lat", "lon", "date_time")
+        tracks(points, "lat", "lon", "date_time", *columns)
         .where(IN_RANGE)
         .with_previous(previous_lat="lat", previous_lon="lon", previous_time="date_time")
         .with_running_sum(position="1")
@@ -82,12 +83,23 @@ def point_features(points: DataFrame) -> DataFrame:
         .with_columns(kmh=_SPEED)
         .with_columns(log_moving=f"ln({_MOVING_SPEED})", standing=f"int(kmh < {STANDING_KMH})")
     )
-    speeds = stage(speeds.rows.select("id", "activity_id", "date_time", "position", "kmh", "log_moving", "standing"))
+    rows = speeds.rows.select(*kept, "position", "kmh", "log_moving", "standing")
+    if speeds.is_sliced:
+        return _in_blocks(stage(rows)).select(*kept, *POINT_FEATURES)
+    whole = (f"{value} OVER (PARTITION BY activity_id) AS {name}" for name, value in _TRACK_FEATURES.items())
+    return rows.selectExpr(*kept, *_local_features("activity_id"), *whole)
+
+
+def _local_features(keys: str) -> list[str]:
+    return [f"{value.format(keys=keys)} AS {name}" for name, value in _LOCAL_FEATURES.items()]
+
+
+def _in_blocks(speeds: DataFrame) -> DataFrame:
     first, last = (f"(position {sign} {CONTEXT_POINTS}) DIV {BLOCK_POINTS}" for sign in "-+")
     local = (
         speeds.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in _LOCAL_FEATURES.items()))
+        .selectExpr("*", *_local_features("activity_id, block"))
         .where(f"block = position DIV {BLOCK_POINTS}")
     )
     whole = aggregate(speeds, ["activity_id"], *(f"{value} AS {name}" for name, value in _TRACK_FEATURES.items()))
-    return local.join(stage(whole), "activity_id").select("id", "activity_id", "date_time", *POINT_FEATURES)
+    return local.join(stage(whole), "activity_id")

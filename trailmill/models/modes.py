@@ -8,12 +8,14 @@ from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmill.functions.geo import IN_RANGE
 from trailmill.models.features import MISSING, POINT_FEATURES, TRIP_FEATURES, point_features, trip_features
+from trailmill.models.forests import predicted_class
 from trailmill.models.holdout import HELD_OUT, ROLE, in_fixed_order
 from trailmill.operators.diaries import with_covering_labels
 from trailmill.operators.tracks import owners
 from trailmill.plans.frames import aggregate
-from trailmill.plans.workspace import stage
+from trailmill.plans.workspace import checkpoint, stage
 
 
 def predict_trip_modes(activities: DataFrame, points: DataFrame, model_path: str) -> DataFrame:
@@ -25,8 +27,11 @@ def predict_trip_modes(activities: DataFrame, points: DataFrame, model_path: str
 
 def predict_point_modes(activities: DataFrame, points: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
     """Learn from the points on whose mode the diary is unanimous, and predict that of every in-range point."""
-    owned = point_features(points).join(owners(activities, f"{HELD_OUT} AS held_out"), "activity_id")
-    examples = with_covering_labels(owned, labels).withColumnsRenamed({"id": "point_id", "agreed_mode": "actual_mode"})
+    located = points.where(IN_RANGE).select("id", "activity_id", "lat", "lon", "date_time")
+    owned = located.join(owners(activities, f"{HELD_OUT} AS held_out"), "activity_id")
+    labelled = stage(with_covering_labels(owned, labels).select(*located.columns, "held_out", "agreed_mode"))
+    examples = point_features(labelled, "held_out", "agreed_mode")
+    examples = examples.withColumnsRenamed({"id": "point_id", "agreed_mode": "actual_mode"})
     return _learn_and_predict(examples, ["point_id", "activity_id"], list(POINT_FEATURES), model_path)
 
 
@@ -66,7 +71,8 @@ def train_classifier(examples: DataFrame, features: list[str]) -> PipelineModel:
         rawPredictionCol="",
         probabilityCol="",
     )
-    forest = learner.fit(assembler.transform(examples.fillna(MISSING)).select("features", label, weight))
+    # The learner reads its input several times. A checkpoint keeps the order of the rows, which it draws by.
+    forest = learner.fit(checkpoint(assembler.transform(examples.fillna(MISSING)).select("features", label, weight)))
     return PipelineModel(
         [assembler, forest, IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=modes)]
     )
@@ -74,7 +80,11 @@ def train_classifier(examples: DataFrame, features: list[str]) -> PipelineModel:
 
 def classify(examples: DataFrame, model_path: str) -> DataFrame:
     """Add `predicted_mode` to rows that have the features of a saved model."""
-    return PipelineModel.load(model_path).transform(examples.fillna(MISSING))
+    assembler, forest, naming = PipelineModel.load(model_path).stages
+    features = [F.col(name).cast("double") for name in assembler.getInputCols()]
+    forest_path = f"{model_path}/stages/1_{forest.uid}"
+    index = predicted_class(examples.sparkSession, forest_path, forest.getMaxDepth(), features)
+    return examples.fillna(MISSING).withColumn("predicted_mode", F.lit(list(naming.getLabels()))[index])
 
 
 def confusion_counts(predictions: DataFrame) -> DataFrame:
